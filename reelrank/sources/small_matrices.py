@@ -1,0 +1,21 @@
+"""Matrices of fixed size, such as centres and axes, as tables of numbered vectors."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from reelrank.functions.matrices import to_matrix, to_vectors
+
+
+def matrix_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """One row of ``number``, from 0, and ``vector`` per row of the matrix."""
+    numbers = np.arange(len(matrix), dtype=np.int32)
+    rows = pa.table({"number": numbers, "vector": to_vectors(matrix)})
+    return spark.createDataFrame(rows).coalesce(1)
+
+
+def collect_matrix(table: DataFrame) -> np.ndarray:
+    """The matrix that :func:`matrix_table` was given."""
+    return to_matrix(table.toArrow().sort_by("number")["vector"])
