@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 
+TOKEN_PATTERN = "[a-z0-9_]+"
+
 
 def video_text() -> Column:
     """What is embedded for a video: title, one space, category, with null parts skipped."""
@@ -15,7 +17,7 @@ def video_text() -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9_]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
 def clean_category(category: Column | str) -> Column:
@@ -23,6 +25,11 @@ def clean_category(category: Column | str) -> Column:
     return F.coalesce(F.lower(F.trim(category)), F.lit(""))
 
 
+def whole_number(text: Column) -> Column:
+    """Digits with an optional minus as a 64-bit integer; null for any other text."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+
+
 def event_watches() -> Column:
     """The watches that a new event adds: its count, or the default if none was sent."""
     return F.coalesce("watch_count", F.lit(defaults.WATCH_COUNT))

@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""Small NumPy and Arrow helpers for use inside tasks."""
 
 from __future__ import annotations
 
@@ -30,3 +30,23 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to length 1; all-zero rows stay zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1.0)
+
+
+def run_places(*keys: np.ndarray) -> np.ndarray:
+    """Each entry's position, from 0, within its run of neighbours that agree in all keys."""
+    index = np.arange(len(keys[0]))
+    starts = np.any([np.diff(key, prepend=key[:1]) for key in keys], axis=0)
+    return index - np.maximum.accumulate(index * starts)
+
+
+def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The whole numbers of several ranges, one range after the other."""
+    return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
+
+
+def grouped_sums(
+    groups: np.ndarray, group_count: int, matrix: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """Per group, the sum of the rows of ``matrix`` that the aligned ``rows`` name for it."""
+    columns = np.ascontiguousarray(matrix.T)
+    return np.column_stack([np.bincount(groups, column[rows], group_count) for column in columns])

@@ -38,8 +38,8 @@ BUCKET_VECTORS = Limit("spark.reelrank.bucketVectors", 4096)
 # Smallest average number of vectors in a cell of an approximate index.
 CELL_VECTORS = Limit("spark.reelrank.cellVectors", 64)
 
-# Videos of one viewer that travel together in one row when audiences are compared.
-BASKET_VIDEOS = Limit("spark.reelrank.basketVideos", 512)
+# Co-views, each one viewer of two videos, that a task counts when audiences are compared.
+CO_VIEWS_PER_TASK = Limit("spark.reelrank.coViewsPerTask", 2_000_000)
 
 # Links of a graph that one task joins into groups at a time.
 LINKS_PER_TASK = Limit("spark.reelrank.linksPerTask", 1_000_000)

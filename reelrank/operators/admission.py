@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.fields import video_text
+from reelrank.functions.fields import clean_category, video_text
 from reelrank.functions.vectors import has_direction, is_finite, is_usable
 from reelrank.operators.encoders import DELIVERED, Encoder
 from reelrank.operators.skew import salted_join
@@ -23,6 +23,11 @@ def directed(rows: DataFrame, dimension: int = defaults.DIMENSION) -> DataFrame:
     return usable(rows, dimension).where(has_direction("embedding"))
 
 
+def categorised(videos: DataFrame) -> DataFrame:
+    """The videos that have a category, with that category cleaned."""
+    return videos.withColumn("category", clean_category("category")).where(F.col("category") != "")
+
+
 def common_dimension(videos: DataFrame) -> int | None:
     """The most frequent length of the non-empty embeddings; the smaller one in a tie."""
     lengths = videos.groupBy(F.array_size("embedding").alias("length")).count()

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from typing import Protocol
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.fields import tokens, video_text
-from reelrank.functions.matrices import to_vectors, unit_rows
+from reelrank.functions.matrices import grouped_sums, to_vectors, unit_rows
 
 _CACHED_TOKENS = 2**18
 
@@ -35,20 +35,24 @@ class Encoder(Protocol):
         """A column of 32-bit vectors, null where a text has none."""
 
 
-def sum_token_vectors(texts: pa.ListArray, slots: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Per list of tokens, the sum of the rows of ``table`` that ``slots`` names for its tokens."""
-    text = pc.list_parent_indices(texts).to_numpy()
-    columns = np.ascontiguousarray(table.T)
-    return np.column_stack([np.bincount(text, column[slots], len(texts)) for column in columns])
+def token_hasher(dimension: int) -> Callable[[pa.ListArray], pa.ListArray]:
+    """A function from lists of tokens to their vectors, which remembers the tokens it has seen."""
 
+    @lru_cache(_CACHED_TOKENS)
+    def positive_components(token: str) -> bytes:
+        """Per component, 1 if the MD5 of ``token:component`` starts with a hex digit below 8."""
+        texts = (f"{token}:{component}".encode() for component in range(dimension))
+        return bytes(hashlib.md5(text, usedforsecurity=False).digest()[0] < 0x80 for text in texts)
 
-def _token_signs(token: str, dimension: int) -> bytes:
-    """Per component, 1 if the MD5 of ``token:component`` starts with a hex digit below 8."""
-    digests = (
-        hashlib.md5(f"{token}:{component}".encode(), usedforsecurity=False).digest()
-        for component in range(dimension)
-    )
-    return bytes(digest[0] < 0x80 for digest in digests)
+    def hash_tokens(texts: pa.ListArray) -> pa.ListArray:
+        words = texts.flatten().dictionary_encode()
+        bits = b"".join(map(positive_components, words.dictionary.to_pylist()))
+        signs = 2.0 * np.frombuffer(bits, np.int8).reshape(-1, dimension) - 1
+        owners = pc.list_parent_indices(texts).to_numpy()
+        sums = grouped_sums(owners, len(texts), signs, words.indices.to_numpy())
+        return to_vectors(unit_rows(sums).astype(np.float32), missing=~sums.any(axis=1))
+
+    return hash_tokens
 
 
 @dataclass(frozen=True)
@@ -70,13 +74,7 @@ class TokenHashEncoder:
 
         @F.arrow_udf("array<float>")
         def hash_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            signs_of = lru_cache(_CACHED_TOKENS)(partial(_token_signs, dimension=dimension))
-            for texts in batches:
-                words = texts.flatten().dictionary_encode()
-                bits = np.frombuffer(b"".join(map(signs_of, words.dictionary.to_pylist())), np.int8)
-                signs = 2.0 * bits.reshape(-1, dimension) - 1
-                sums = sum_token_vectors(texts, words.indices.to_numpy(), signs)
-                yield to_vectors(unit_rows(sums).astype(np.float32), missing=~sums.any(axis=1))
+            yield from map(token_hasher(dimension), batches)
 
         return hash_tokens(tokens(text))
 

@@ -50,16 +50,12 @@ def rows_of_videos(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return kept.select(*rows.columns)
 
 
-def total_changes(events: DataFrame, totals: DataFrame) -> DataFrame:
-    """The ``old_total`` (null if unwatched) and ``new_total`` of each video the events touch."""
-    added = watch_totals(as_log_rows(events)).withColumnRenamed("total", "added")
+def new_totals(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """The totals, after ``events``, of just the videos that those touch."""
+    added = watch_totals(as_log_rows(events))
     # Narrowing the totals first lets a small batch be broadcast instead of shuffling them all.
     touched = totals.join(added.select("video_id"), "video_id", "left_semi")
-    return added.join(touched, "video_id", "left").select(
-        "video_id",
-        F.col("total").alias("old_total"),
-        (F.coalesce("total", F.lit(0)) + F.col("added")).alias("new_total"),
-    )
+    return added.unionByName(touched).groupBy("video_id").agg(F.sum("total").alias("total"))
 
 
 def interaction_receipts(events: DataFrame, totals: DataFrame) -> DataFrame:

@@ -23,12 +23,28 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` reads too little for any key to overload a task."""
+    return input_bytes(frame) <= limits.SMALL_INPUT_BYTES.of(frame)
+
+
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(plan.stats().sizeInBytes())) <= threshold
+
+
 def task_slots(frame: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(frame: DataFrame, bytes_per_task: int) -> DataFrame:
+def shuffle_tasks(frame: DataFrame) -> int:
+    """How many tasks to share a shuffled table among."""
+    return max(task_slots(frame), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(frame: DataFrame, bytes_per_task: int = 2 * 2**20) -> DataFrame:
     """Share a modest input among idle cores ahead of costly per-row work.
 
     Large inputs already come in many splits and are left alone.
@@ -49,24 +65,21 @@ def every_part(parts: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts) - 1))
 
 
+def keys_to_split(needs: DataFrame) -> DataFrame | None:
+    """Of keys with the parts that each needs, the largest that need several; None if none does."""
+    largest = needs.where(F.col(PARTS) > 1).orderBy(F.desc(PARTS)).limit(MAX_HOT_KEYS).toArrow()
+    return needs.sparkSession.createDataFrame(largest) if len(largest) else None
+
+
 def large_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame | None:
     """The keys with more than ``rows_per_part`` rows and the parts each needs, if there are any."""
-    found = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_part).cast("int").alias(PARTS))
-        .where(F.col(PARTS) > 1)
-        .orderBy(F.desc(PARTS))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return rows.sparkSession.createDataFrame(found) if found.num_rows else None
+    parts = F.ceil(F.count("*") / rows_per_part).cast("int")
+    return keys_to_split(rows.groupBy(*keys).agg(parts.alias(PARTS)))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that have too many rows for one task, as :func:`large_keys` returns them."""
-    if input_bytes(rows) <= limits.SMALL_INPUT_BYTES.of(rows):
-        return None
-    return large_keys(rows, keys, limits.ROWS_PER_KEY.of(rows))
+    return None if is_small(rows) else large_keys(rows, keys, limits.ROWS_PER_KEY.of(rows))
 
 
 def with_parts(rows: DataFrame, large: DataFrame | None) -> DataFrame:
@@ -79,27 +92,34 @@ def with_parts(rows: DataFrame, large: DataFrame | None) -> DataFrame:
     return joined.drop("_key").fillna({PARTS: 1})
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+def split_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], large: DataFrame | None, how: str
 ) -> DataFrame:
-    """Join so that the rows of a hot key of ``left`` are shared among many tasks.
+    """Join so that the rows that ``left`` has for a key in ``large`` are shared among tasks.
 
-    Each such row draws a salt, and the key's rows of ``right`` are copied once per salt; other
-    keys are joined as they are. ``left`` is read twice, first to count its keys, so materialize
-    it if it is costly.
+    Each such row draws a salt, and the key's rows of ``right`` are copied once per salt. Other
+    keys are joined as they are.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied rows of the right side")
-    keys = [on] if isinstance(on, str) else list(on)
-    hot = hot_keys(left, keys)
-    if hot is None:
-        return left.join(right, keys, how)
-
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(PARTS, F.lit(4 * max(partitions, task_slots(left))))
+    if large is None:
+        return left.join(right, list(keys), how)
+    salts = F.least(PARTS, F.lit(4 * shuffle_tasks(left)))
     # The partition number separates rows that are equal in every column, and a retried task
     # draws the same salts again.
     draw = hash_part(salts, F.spark_partition_id(), *left.columns)
-    salted = with_parts(left, hot).withColumn(_SALT, draw).drop(PARTS)
-    copied = with_parts(right, hot).withColumn(_SALT, every_part(salts)).drop(PARTS)
+    salted = with_parts(left, large).withColumn(_SALT, draw).drop(PARTS)
+    copied = with_parts(right, large).withColumn(_SALT, every_part(salts)).drop(PARTS)
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join that finds the hot keys of ``left`` and splits them, unless Spark broadcasts anyway.
+
+    A large ``left`` is read twice, first to count its keys, so materialize it if it is costly.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    is_safe = is_small(left) or _will_be_broadcast(right)
+    return split_join(left, right, keys, None if is_safe else hot_keys(left, keys), how)

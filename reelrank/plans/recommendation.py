@@ -19,7 +19,7 @@ from reelrank.sources.store import Commit, Store
 from reelrank.state import lists, startup
 from reelrank.state.catalog import answer_requests
 from reelrank.state.feeds import apply_in_batches
-from reelrank.state.watch_log import add_to_totals
+from reelrank.state.watch_log import record_events
 
 
 def recommend(
@@ -159,7 +159,7 @@ def refresh_recommendations(
 
     def merge_updates(commit: Commit, submissions: DataFrame, events: DataFrame) -> None:
         judged = judge_submissions(submissions, commit.read(lists.SEARCHED_VIDEOS))
-        add_to_totals(commit, events)
+        record_events(commit, events)
         lists.refresh_lists(commit, queries, admitted(judged))
 
     feeds = ("video_submissions", "watch_events")

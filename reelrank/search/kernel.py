@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.functions.matrices import to_matrix
+from reelrank.functions.matrices import run_places, to_matrix
 from reelrank.search.metrics import Metric
 
 # Shape of one matrix product, and the matches sought at a time. These bound a task's memory.
@@ -27,13 +27,6 @@ def slab_grid(rows: int, columns: int) -> Iterator[tuple[slice, slice]]:
             yield slice(row, row + SLAB_PROBES), slice(column, column + SLAB_ITEMS)
 
 
-def _places(*keys: np.ndarray) -> np.ndarray:
-    """Each entry's position, from 0, within its run of neighbours that agree in all keys."""
-    index = np.arange(len(keys[0]))
-    starts = np.any([np.diff(key, prepend=key[:1]) for key in keys], axis=0)
-    return index - np.maximum.accumulate(index * starts)
-
-
 def _kth_at_most(estimates: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """A close upper bound on each row's ``wanted``-th smallest value; infinite if it has fewer.
 
@@ -110,7 +103,7 @@ def _shortlist(
         tighten(rows, _kth_at_most(estimates, wanted[rows]))
         row, column = np.divmod(np.flatnonzero(estimates <= cut[rows, None]), estimates.shape[1])
         # Of any number of equal vectors, only the k with the lowest ids can win.
-        able = _places(row, items.copy_group[columns][column]) < wanted[rows][row]
+        able = run_places(row, items.copy_group[columns][column]) < wanted[rows][row]
         if not precise:
             undecided = np.bincount(row[able], minlength=len(rows)) > 4 * wanted[rows] + 32
             cut[rows[undecided]] = -np.inf
@@ -123,7 +116,7 @@ def _shortlist(
     row, column, estimate = (np.concatenate(part) for part in zip(*found))
     close = np.flatnonzero(estimate <= cut[row])
     close = close[np.lexsort((estimate[close], row[close]))]
-    kth = close[_places(row[close]) == wanted[row[close]] - 1]
+    kth = close[run_places(row[close]) == wanted[row[close]] - 1]
     tighten(row[kth], estimate[kth])
     close = close[estimate[close] <= cut[row[close]]]
     row, column = row[close], column[close]
@@ -141,7 +134,7 @@ def _best_of(probes: pa.Table, items: _Items, metric: Metric) -> pa.Table:
     measured = [metric.measure(vectors[row[p]], items.vectors[column[p]]) for p in pieces]
     values = {name: np.concatenate([piece[name] for piece in measured]) for name in measured[0]}
     order = np.lexsort((items.id_rank[column], values["cost"], row))
-    best = order[_places(row[order]) < probes["k"].to_numpy()[row[order]]]
+    best = order[run_places(row[order]) < probes["k"].to_numpy()[row[order]]]
     return pa.table(
         {
             "probe": probes["probe"].take(row[best]),

@@ -17,8 +17,6 @@ from reelrank.operators.skew import every_part, hash_part, spread, task_slots
 # Reduces a non-empty block of probes and a non-empty block of items to a few rows per probe.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
-SCAN_BYTES_PER_TASK = 2 * 2**20
-
 
 def tile_rows(frame: DataFrame, dimension: int) -> int:
     """How many vectors of one side a task holds at a time."""
@@ -55,7 +53,7 @@ def _scan_past(
         for block in _blocks(batches, rows):
             yield from kernel(shared.value, block).to_batches()
 
-    blocks = spread(many, SCAN_BYTES_PER_TASK) if len(few) else many.limit(0)
+    blocks = spread(many) if len(few) else many.limit(0)
     return blocks.mapInArrow(scan, schema)
 
 

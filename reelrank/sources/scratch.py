@@ -39,9 +39,9 @@ def new_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return it as read back from the shared folder."""
-    spark = frame.sparkSession
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once and return it as read back, by ``spark`` or by its own session."""
+    spark = spark or frame.sparkSession
     folder = new_folder(spark)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

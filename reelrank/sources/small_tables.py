@@ -1,14 +1,25 @@
-"""Matrices of fixed size, such as centres and axes, as tables of numbered vectors."""
+"""Values of fixed size, such as weights, centres and axes, as tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelrank.functions.matrices import to_matrix, to_vectors
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows as a table whose size Spark knows and that needs no Python task to read."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(1)
+
+
 def matrix_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     """One row of ``number``, from 0, and ``vector`` per row of the matrix."""
     numbers = np.arange(len(matrix), dtype=np.int32)

@@ -74,6 +74,10 @@ class Snapshot:
             rows = rows.groupBy(*entry["key"]).agg(*newest).select(*rows.columns)
         return rows.drop(_VERSION)
 
+    def attachment(self, name: str) -> str:
+        """The location of something that was saved through :meth:`Commit.attach`."""
+        return f"{self.root}/{self.properties[name]}"
+
 
 class Commit:
     """Changes on top of ``base`` that stay invisible until they are all written.
@@ -108,6 +112,14 @@ class Commit:
         """Rewrite a table as one folder of evenly sized files, with the same rows."""
         self.replace(table, self.read(table).hint("rebalance"))
 
+    def attach(self, name: str) -> str:
+        """A new location for something that saves itself, such as a fitted model."""
+        self.properties[name] = self._new_folder(name)
+        return f"{self.base.root}/{self.properties[name]}"
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, table: Table | str, rows: DataFrame, earlier: list[str]) -> DataFrame:
         name, key = table, ()
         if isinstance(table, Table):
@@ -115,7 +127,7 @@ class Commit:
             rows = rows.select(*schema.names).to(schema)
         if key:
             rows = rows.withColumn(_VERSION, F.lit(len(earlier)))
-        folder = f"{name}/{self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name)
         rows.write.parquet(f"{self.base.root}/{folder}")
         entry = {"schema": rows.schema.jsonValue(), "key": key, "folders": [folder]}
         self.tables[name] = {**entry, "folders": [*earlier, folder]}

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import admission, ranking
-from reelrank.operators.encoders import Encoder, encode_videos
+from reelrank.operators.encoders import Encoder, encode_requests, encode_videos
 from reelrank.operators.popularity import with_popularity
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
 from reelrank.sources import schemas
+from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Commit, Snapshot, Table
 from reelrank.state.watch_log import TOTALS
 
@@ -24,6 +25,12 @@ SUBMISSION_RECEIPTS = Table(
     f"seq BIGINT, {schemas.VIDEO_DETAILS}, status STRING, message STRING, reason STRING,"
     " refused_embedding ARRAY<FLOAT>",
 )
+ANSWERS = Table(
+    "answers",
+    f"query_id BIGINT, rank INT, {schemas.VIDEO_DETAILS}, l2_sq DOUBLE, final_score DOUBLE,"
+    " state_version BIGINT",
+)
+UNANSWERED = Table("unanswered_requests", "query_id BIGINT, reason STRING")
 
 
 def require_encoder(snapshot: Snapshot, encoder: Encoder) -> None:
@@ -96,3 +103,11 @@ def answer_requests(snapshot: Snapshot, requests: DataFrame, encoder: Encoder) -
         snapshot.read(TOTALS),
         ranking.Blend(decimals=encoder.tie_decimals),
     )
+
+
+def record_answers(commit: Commit, requests: DataFrame, encoder: Encoder) -> None:
+    """Store the answers to ``requests``, with the version of the state that they came from."""
+    encoded = materialize(encode_requests(requests, encoder))
+    answers = answer_requests(commit.base, encoded, encoder)
+    commit.append(ANSWERS, answers.withColumn("state_version", F.lit(commit.base.version)))
+    commit.append(UNANSWERED, ranking.skipped(encoded, encoder.dimension))

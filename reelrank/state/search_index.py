@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from reelrank.search.cells import CellIndex, file_in_cells, train_centres
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
-from reelrank.sources.small_matrices import collect_matrix, matrix_table
+from reelrank.sources.small_tables import collect_matrix, matrix_table
 from reelrank.sources.store import Commit, Snapshot, Table
 
 CENTRES = "index_centres"

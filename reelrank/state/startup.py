@@ -5,17 +5,20 @@ from __future__ import annotations
 from reelrank.operators.encoders import Encoder
 from reelrank.operators.popularity import watch_totals
 from reelrank.sources.inputs import read_input, read_log
-from reelrank.sources.store import Store
+from reelrank.sources.store import Commit, Store
 from reelrank.state import catalog, watch_log
+from reelrank.state.feeds import apply_in_batches
 
 
-def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder) -> None:
-    """Replace the stored videos, vectors and totals in one commit.
-
-    A store that has taken calls is refused, because the rebuild would silently undo them.
-    """
+def require_no_calls(store: Store) -> None:
+    """Refuse to rebuild a store that has taken calls, since that would silently undo them."""
     if fed_by := sorted(store.snapshot().positions):
         raise ValueError(f"{store.root} holds live state from {fed_by}; rebuild into a new folder")
+
+
+def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder) -> None:
+    """Replace the stored videos, vectors and totals in one commit."""
+    require_no_calls(store)
     with store.commit() as commit:
         catalog.import_videos(commit, read_input(store.spark, data_dir, "videos"), encoder)
         commit.replace(watch_log.TOTALS, watch_totals(read_log(store.spark, data_dir)))
@@ -40,3 +43,15 @@ def ensure_totals(store: Store, data_dir: str) -> None:
     if not store.has(watch_log.TOTALS):
         with store.commit() as commit:
             commit.replace(watch_log.TOTALS, watch_totals(read_log(store.spark, data_dir)))
+
+
+def catch_up(store: Store, data_dir: str, encoder: Encoder, batches: int) -> None:
+    """Apply the input submissions and events that the store lacks, both in each commit."""
+
+    def update(commit: Commit, submissions: DataFrame, events: DataFrame) -> None:
+        catalog.admit_videos(commit, submissions, encoder)
+        watch_log.record_events(commit, events)
+
+    feeds = ("video_submissions", "watch_events")
+    calls = {name: read_input(store.spark, data_dir, name) for name in feeds}
+    apply_in_batches(store, calls, update, batches)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.operators import popularity
 from reelrank.sources import schemas
@@ -22,22 +21,20 @@ def import_log(commit: Commit, log: DataFrame) -> None:
     commit.replace(TOTALS, popularity.watch_totals(commit.replace(LOG, log)))
 
 
-def add_to_totals(commit: Commit, events: DataFrame) -> DataFrame:
+def record_events(commit: Commit, events: DataFrame) -> DataFrame:
     """Upsert the totals of the videos that ``events`` touch, and return those new totals.
 
-    The log is not read, and untouched totals are not rewritten.
+    The events are also appended to the log, unless the store was set up with totals alone. The
+    log is never read, and untouched totals are not rewritten.
     """
-    changes = popularity.total_changes(events, commit.read(TOTALS))
-    return commit.append(TOTALS, changes.withColumn("total", F.col("new_total")))
+    if LOG.name in commit.base.tables or TOTALS.name not in commit.base.tables:
+        commit.append(LOG, popularity.as_log_rows(events))
+    return commit.append(TOTALS, popularity.new_totals(events, commit.read(TOTALS)))
 
 
-def record_events(commit: Commit, events: DataFrame) -> None:
-    """Append ``events`` to the log and bring the totals up to date."""
-    add_to_totals(commit, commit.append(LOG, popularity.as_log_rows(events)))
-
-
-def acknowledge_events(commit: Commit, events: DataFrame) -> None:
-    """Store a receipt for each event, counting on from the totals before this commit."""
-    touched = events.select("video_id").distinct()
-    totals = commit.base.read(TOTALS).join(touched, "video_id", "left_semi")
-    commit.append(EVENT_RECEIPTS, popularity.interaction_receipts(events, totals))
+def accept_events(commit: Commit, events: DataFrame) -> None:
+    """Record ``events`` and store a receipt for each, with its video's total just after it."""
+    videos = events.select("video_id").distinct()
+    touched = commit.read(TOTALS).join(videos, "video_id", "left_semi")
+    commit.append(EVENT_RECEIPTS, popularity.interaction_receipts(events, touched))
+    record_events(commit, events)
