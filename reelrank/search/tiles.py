@@ -64,10 +64,12 @@ def map_tiles(
 
     Each tile gets a task of its own, since its cost lies in arithmetic and not in its bytes.
     """
-    nothing = to_arrow_schema(schema).empty_table()
+    columns = to_arrow_schema(schema)
 
     def run(probe_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        return kernel(probe_block, item_block) if len(probe_block) and len(item_block) else nothing
+        if not len(probe_block) or not len(item_block):
+            return columns.empty_table()
+        return kernel(probe_block, item_block).cast(columns)
 
     left, right = (side.repartitionById(tiles, "tile").groupBy("tile") for side in (probes, items))
     return left.cogroup(right).applyInArrow(run, schema)
