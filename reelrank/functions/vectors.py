@@ -53,12 +53,11 @@ def cosine(left: Vector, right: Vector) -> Column:
 
 
 def mean_vector(vector: str, dimension: int, weight: str = "1") -> Column:
-    """Aggregate: the element-wise mean of column ``vector``, weighted by column ``weight``.
+    """Aggregate: the element-wise mean of ``vector``, weighted by a positive ``weight``.
 
     Each element has a sum of its own, so Spark combines rows before the shuffle and a group of
     any size needs only ``dimension`` numbers of state.
     """
-    means = (
-        f"sum(double({vector}[{i}]) * {weight}) / sum(double({weight}))" for i in range(dimension)
-    )
+    mass = f"double({weight})"
+    means = (f"sum(get({vector}, {i}) * {mass}) / sum({mass})" for i in range(dimension))
     return F.expr(f"array({', '.join(means)})")

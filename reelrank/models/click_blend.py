@@ -99,7 +99,7 @@ class ClickBlend:
 def save_blend(commit: Commit, blend: ClickBlend | None, examples: int) -> DataFrame:
     """Store one row per term, or none without a blend, and return the stored rows."""
     rows = [(term, weight, examples) for term, weight in (asdict(blend) if blend else {}).items()]
-    return commit.replace(WEIGHTS, small_table(commit.base.spark, rows, WEIGHTS.columns))
+    return commit.replace(WEIGHTS, small_table(commit.spark, rows, WEIGHTS.columns))
 
 
 def load_blend(snapshot: Snapshot) -> ClickBlend | None:

@@ -127,7 +127,7 @@ class LocalEncoder:
     def save(self, commit: Commit) -> None:
         """Store the word vectors and the mean."""
         words = pa.table({"slot": self._weights.slots, "vector": to_vectors(self._weights.vectors)})
-        commit.replace(_TABLE, commit.base.spark.createDataFrame(words))
+        commit.replace(_TABLE, commit.spark.createDataFrame(words))
         commit.properties["mean_embedding"] = self.mean.tolist()
 
     @classmethod

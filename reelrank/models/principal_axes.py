@@ -38,7 +38,7 @@ class PrincipalAxes:
 
     def save(self, commit: Commit) -> None:
         """Store the mean as vector number 0, followed by the axes."""
-        commit.replace(_TABLE, matrix_table(commit.base.spark, np.vstack([self.mean, self.axes])))
+        commit.replace(_TABLE, matrix_table(commit.spark, np.vstack([self.mean, self.axes])))
 
     @classmethod
     def load(cls, snapshot: Snapshot) -> PrincipalAxes:

@@ -11,6 +11,7 @@ from reelrank import defaults
 from reelrank.functions import vectors
 from reelrank.operators.popularity import with_popularity
 from reelrank.operators.skew import salted_join
+from reelrank.search.exact import ExactIndex
 from reelrank.search.neighbours import Index, nearest
 
 RESULT_COLUMNS = ("query_id", "rank", "video_id", "title", "category", "l2_sq", "final_score")
@@ -81,6 +82,13 @@ def retrieve(queries: DataFrame, index: Index) -> DataFrame:
     return nearest(queries, index).withColumnRenamed("rank", "pool_rank")
 
 
+def titled_hits(queries: DataFrame, index: ExactIndex, videos: DataFrame) -> DataFrame:
+    """Each query's nearest videos with their titles and the index's measure, not re-ranked."""
+    measure = "l2_sq" if index.metric.kind == "l2" else "cosine"
+    hits = salted_join(nearest(queries, index), videos.select("video_id", "title"), "video_id")
+    return hits.select("query_id", "rank", "video_id", "title", measure)
+
+
 def describe(candidates: DataFrame, videos: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``popularity_score`` and all columns of ``videos`` to each candidate.
 

@@ -52,7 +52,8 @@ def spread(frame: DataFrame, bytes_per_task: int = 2 * 2**20) -> DataFrame:
     size, slots = input_bytes(frame), task_slots(frame)
     tasks = min(size // bytes_per_task, slots)
     is_modest = size <= slots * limits.SMALL_INPUT_BYTES.of(frame)
-    return frame.repartition(tasks) if tasks > 1 and is_modest else frame
+    is_bunched = is_modest and tasks > max(1, len(frame.inputFiles()))
+    return frame.repartition(tasks) if is_bunched else frame
 
 
 def hash_part(parts: Column | int, *columns: Column | str) -> Column:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.fields import clean_category, total_watches
 from reelrank.operators import popularity
-from reelrank.operators.encoders import DELIVERED
 from reelrank.operators.graphs import rank_videos
 from reelrank.operators.history import real_views
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.store import Commit, Store, Table
-from reelrank.state import startup, viewer_sketches, watch_log
+from reelrank.state import catalog, startup, viewer_sketches, watch_log
 from reelrank.state.feeds import BATCHES, apply_in_batches
 
 TOTAL_CHANGES = Table("total_changes", "video_id BIGINT, old_total BIGINT, new_total BIGINT")
@@ -53,7 +52,7 @@ def append_interactions(
 ) -> DataFrame:
     """Append the new events to the stored log, batch by batch, and return the whole log."""
     store = Store(spark, output_dir)
-    startup.ensure_log(store, data_dir)
+    startup.ensure(store, data_dir, watch_log.LOG)
     apply_in_batches(store, _event_feed(spark, data_dir), watch_log.record_events, batches)
     return store.read(watch_log.LOG)
 
@@ -63,8 +62,7 @@ def apply_interactions(
 ) -> DataFrame:
     """Log the new events, update their videos' popularity and return a receipt for each event."""
     store = Store(spark, output_dir)
-    startup.ensure_videos(store, data_dir, DELIVERED)
-    startup.ensure_log(store, data_dir)
+    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.LOG)
     apply_in_batches(store, _event_feed(spark, data_dir), watch_log.accept_events, batches)
     return store.read(watch_log.EVENT_RECEIPTS)
 
@@ -74,7 +72,7 @@ def upsert_popularity(
 ) -> DataFrame:
     """Upsert the stored totals of the videos that new events touch, and return old beside new."""
     store = Store(spark, output_dir)
-    startup.ensure_totals(store, data_dir)
+    startup.ensure(store, data_dir, watch_log.TOTALS)
 
     def upsert(commit: Commit, events: DataFrame) -> None:
         old = commit.read(watch_log.TOTALS).withColumnRenamed("total", "old_total")

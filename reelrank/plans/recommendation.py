@@ -16,10 +16,9 @@ from reelrank.search.exact import ExactIndex
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Commit, Store
-from reelrank.state import lists, startup
+from reelrank.state import lists, startup, watch_log
 from reelrank.state.catalog import answer_requests
 from reelrank.state.feeds import apply_in_batches
-from reelrank.state.watch_log import record_events
 
 
 def recommend(
@@ -152,14 +151,14 @@ def refresh_recommendations(
     """
     store = Store(spark, output_dir)
     queries = ranking.pool_queries(ranking.answerable(read_input(spark, data_dir, "requests")))
-    startup.ensure_totals(store, data_dir)
+    startup.ensure(store, data_dir, watch_log.TOTALS)
     if not store.has(lists.LISTS):
         with store.commit() as commit:
             lists.build_lists(commit, queries, read_input(spark, data_dir, "videos"))
 
     def merge_updates(commit: Commit, submissions: DataFrame, events: DataFrame) -> None:
         judged = judge_submissions(submissions, commit.read(lists.SEARCHED_VIDEOS))
-        record_events(commit, events)
+        watch_log.record_events(commit, events)
         lists.refresh_lists(commit, queries, admitted(judged))
 
     feeds = ("video_submissions", "watch_events")

@@ -7,39 +7,26 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import ranking
 from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests
-from reelrank.operators.skew import salted_join
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import COSINE, L2, Metric
 from reelrank.search.neighbours import nearest
 from reelrank.sources.inputs import read_input
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
-from reelrank.state import catalog
-
-
-def _titled_hits(queries: DataFrame, index: ExactIndex, videos: DataFrame) -> DataFrame:
-    measure = "l2_sq" if index.metric.kind == "l2" else "cosine"
-    hits = salted_join(nearest(queries, index), videos.select("video_id", "title"), "video_id")
-    return hits.select("query_id", "rank", "video_id", "title", measure)
+from reelrank.state import catalog, startup
 
 
 def _search_vectors(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
     videos = read_input(spark, data_dir, "videos")
     requests = ranking.answerable(read_input(spark, data_dir, "requests"))
     queries = requests.withColumnRenamed("top_k", "k")
-    return _titled_hits(queries, ExactIndex.of_videos(videos, metric), videos)
+    return ranking.titled_hits(queries, ExactIndex.of_videos(videos, metric), videos)
 
 
 def _search_texts(store: Store, data_dir: str, encoder: Encoder, kind: str, k: int) -> DataFrame:
-    with store.commit() as commit:
-        catalog.import_videos(commit, read_input(store.spark, data_dir, "videos"), encoder)
-    stored = store.snapshot()
+    startup.rebuild_catalog(store, data_dir, encoder, totals=False)
     requests = materialize(encode_requests(read_input(store.spark, data_dir, "requests"), encoder))
-    return _titled_hits(
-        ranking.fixed_queries(requests, k, encoder.dimension),
-        catalog.catalog_index(stored, encoder, kind),
-        stored.read(catalog.VIDEOS),
-    )
+    return catalog.search_videos(store.snapshot(), requests, encoder, kind, k)
 
 
 def l2_topk(spark: SparkSession, data_dir: str) -> DataFrame:

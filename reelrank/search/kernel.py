@@ -57,20 +57,30 @@ class _Items:
         self.copy_group, self.id_rank, self.cell = copy_group[order], id_rank[order], cell[order]
 
     def slabs(self, probes: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
-        """Probe rows with a range of items to compare; only their ``cells`` if they name any."""
-        rows, cells = np.arange(len(probes)), np.zeros(len(probes))
-        if "cells" in probes.column_names:
-            visits = probes["cells"].combine_chunks()
-            cells = visits.flatten().to_numpy()
-            order = np.argsort(cells, kind="stable")
-            rows, cells = np.repeat(rows, visits.value_lengths())[order], cells[order]
-        visited, firsts = np.unique(cells, return_index=True)
-        for cell, visitors in zip(visited, np.split(rows, firsts[1:])):
-            start, stop = np.searchsorted(self.cell, [cell, cell + 1])
+        """Probe rows with a range of items to compare; only their ``cells`` if they name any.
+
+        Every probe's first cell comes first, as good matches early on rule out most later ones.
+        """
+        rows = np.arange(len(probes))
+        if "cells" not in probes.column_names:
+            yield from self._visit(rows, np.zeros(len(probes)))
+            return
+        visits = probes["cells"].combine_chunks()
+        rows, cells = rows.repeat(visits.value_lengths()), visits.flatten().to_numpy()
+        is_first = run_places(rows) == 0
+        yield from self._visit(rows[is_first], cells[is_first])
+        yield from self._visit(rows[~is_first], cells[~is_first])
+
+    def _visit(self, rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        order = np.argsort(cells, kind="stable")
+        visited, firsts = np.unique(cells[order], return_index=True)
+        for cell, visitors in zip(visited, np.split(rows[order], firsts[1:])):
+            start, stop = np.searchsorted(self.cell, np.array([cell, cell + 1], self.cell.dtype))
             for first in range(start, stop, SLAB_ITEMS):
                 columns = slice(first, min(first + SLAB_ITEMS, stop))
-                for row in range(0, len(visitors), SLAB_PROBES):
-                    yield visitors[row : row + SLAB_PROBES], columns
+                height = SLAB_PROBES * SLAB_ITEMS // (columns.stop - columns.start)
+                for row in range(0, len(visitors), height):
+                    yield visitors[row : row + height], columns
 
 
 def _shortlist(
@@ -88,7 +98,7 @@ def _shortlist(
     number = np.finfo(np.float64 if precise else np.float32)
     rounding = 10 * (terms.shape[1] + 2) * float(number.eps)
     slack = rounding * np.square(terms).sum(axis=1) + metric.tie_width + number.tiny / number.eps
-    terms = terms.astype(number.dtype)
+    terms, item_terms = terms.astype(number.dtype), items.terms.astype(number.dtype, copy=False)
     cut = np.full(len(probes), number.max)
 
     def tighten(rows: np.ndarray, kth_best: np.ndarray) -> None:
@@ -96,15 +106,18 @@ def _shortlist(
 
     found = []
     for rows, columns in items.slabs(probes):
-        estimates = terms[rows] @ items.terms[columns].astype(number.dtype).T
+        estimates = terms[rows] @ item_terms[columns].T
         if "as_of" in probes.column_names:
             as_of = probes["as_of"].take(rows).to_numpy()
             estimates[as_of[:, None] <= items.table["since"][columns].to_numpy()] = np.inf
-        tighten(rows, _kth_at_most(estimates, wanted[rows]))
-        row, column = np.divmod(np.flatnonzero(estimates <= cut[rows, None]), estimates.shape[1])
+        near = estimates <= cut[rows, None]
+        if is_loose := np.count_nonzero(near) > wanted[rows].sum():
+            tighten(rows, _kth_at_most(estimates, wanted[rows]))
+            near = estimates <= cut[rows, None]
+        row, column = np.divmod(np.flatnonzero(near), near.shape[1])
         # Of any number of equal vectors, only the k with the lowest ids can win.
         able = run_places(row, items.copy_group[columns][column]) < wanted[rows][row]
-        if not precise:
+        if is_loose and not precise:
             undecided = np.bincount(row[able], minlength=len(rows)) > 4 * wanted[rows] + 32
             cut[rows[undecided]] = -np.inf
             able &= ~undecided[row]

@@ -11,15 +11,17 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.concurrency import side_by_side
 from reelrank.sources import files, scratch
 from reelrank.sources.schemas import empty_frame
 
@@ -87,7 +89,7 @@ class Commit:
     """
 
     def __init__(self, base: Snapshot) -> None:
-        self.base = base
+        self.base, self.spark = base, base.spark
         self.tables: dict[str, dict[str, Any]] = {}
         self.positions: dict[str, int] = {}
         self.properties: dict[str, Any] = {}
@@ -108,6 +110,14 @@ class Commit:
             self.compact(table)
         return written
 
+    def replace_all(self, tables: Mapping[Table | str, DataFrame]) -> list[DataFrame]:
+        """:meth:`replace` several tables side by side."""
+        return side_by_side(self.spark, *(partial(self.replace, *item) for item in tables.items()))
+
+    def append_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """:meth:`append` to several tables side by side."""
+        return side_by_side(self.spark, *(partial(self.append, *item) for item in tables.items()))
+
     def compact(self, table: Table) -> None:
         """Rewrite a table as one folder of evenly sized files, with the same rows."""
         self.replace(table, self.read(table).hint("rebalance"))
@@ -134,7 +144,7 @@ class Commit:
         return self._view({name: entry}).read(name)
 
     def _view(self, tables: dict[str, dict[str, Any]]) -> Snapshot:
-        return Snapshot(self.base.spark, self.base.root, tables=tables)
+        return Snapshot(self.spark, self.base.root, tables=tables)
 
 
 class Store:
@@ -183,8 +193,7 @@ class Store:
     def publish(self, **tables: DataFrame) -> Snapshot:
         """Replace the named tables in one commit."""
         with self.commit() as commit:
-            for name, rows in tables.items():
-                commit.replace(name, rows)
+            commit.replace_all(tables)
         return self.snapshot()
 
     def _listing(self, version: int) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import admission, ranking
 from reelrank.operators.encoders import Encoder, encode_requests, encode_videos
 from reelrank.operators.popularity import with_popularity
+from reelrank.operators.skew import spread
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
 from reelrank.sources import schemas
@@ -45,18 +46,18 @@ def require_encoder(snapshot: Snapshot, encoder: Encoder) -> None:
 
 def import_videos(commit: Commit, videos: DataFrame, encoder: Encoder) -> None:
     """Embed ``videos`` and make them the stored catalog."""
-    commit.replace(VIDEOS, encode_videos(videos, encoder).withColumn("added_seq", F.lit(None)))
+    embedded = encode_videos(spread(videos), encoder)
+    commit.replace(VIDEOS, embedded.withColumn("added_seq", F.lit(None)))
     commit.properties.update(encoder=encoder.name, dimension=encoder.dimension)
 
 
-def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> None:
-    """Add the submissions that qualify, each with its vector, and keep a receipt for all.
+def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add the submissions that qualify, each with its vector; store and return receipts for all.
 
     A receipt gives the reason for a refusal and holds the vector if that was at fault.
     """
     require_encoder(commit.base, encoder)
     judged = admission.judge_submissions(submissions, commit.read(VIDEOS), encoder)
-    commit.append(VIDEOS, admission.admitted(judged))
     failed, duplicate = F.col("status") == "failed", F.col("status") == "duplicate"
     refusal = {
         "reason": F.when(duplicate, "id_taken").when(
@@ -64,7 +65,8 @@ def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> No
         ),
         "refused_embedding": F.when(failed, F.col("embedding")),
     }
-    commit.append(SUBMISSION_RECEIPTS, judged.withColumns(refusal))
+    receipts = judged.withColumns(refusal)
+    return commit.append_all({SUBMISSION_RECEIPTS: receipts, VIDEOS: admission.admitted(judged)})[0]
 
 
 def read_catalog(snapshot: Snapshot) -> DataFrame:
@@ -94,6 +96,15 @@ def catalog_index(snapshot: Snapshot, encoder: Encoder, kind: str = "l2") -> Exa
     return ExactIndex.of_videos(snapshot.read(VIDEOS), metric, encoder.dimension)
 
 
+def search_videos(
+    snapshot: Snapshot, requests: DataFrame, encoder: Encoder, kind: str, k: int
+) -> DataFrame:
+    """The ``k`` stored videos that are closest, by ``l2`` or ``cosine``, to embedded requests."""
+    queries = ranking.fixed_queries(requests, k, encoder.dimension)
+    index = catalog_index(snapshot, encoder, kind)
+    return ranking.titled_hits(queries, index, snapshot.read(VIDEOS))
+
+
 def answer_requests(snapshot: Snapshot, requests: DataFrame, encoder: Encoder) -> DataFrame:
     """Recommend, from the stored catalog and totals, for requests embedded by ``encoder``."""
     return ranking.recommend_videos(
@@ -109,5 +120,9 @@ def record_answers(commit: Commit, requests: DataFrame, encoder: Encoder) -> Non
     """Store the answers to ``requests``, with the version of the state that they came from."""
     encoded = materialize(encode_requests(requests, encoder))
     answers = answer_requests(commit.base, encoded, encoder)
-    commit.append(ANSWERS, answers.withColumn("state_version", F.lit(commit.base.version)))
-    commit.append(UNANSWERED, ranking.skipped(encoded, encoder.dimension))
+    commit.append_all(
+        {
+            ANSWERS: answers.withColumn("state_version", F.lit(commit.base.version)),
+            UNANSWERED: ranking.skipped(encoded, encoder.dimension),
+        }
+    )

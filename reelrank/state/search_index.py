@@ -22,7 +22,7 @@ def _filed(exact: ExactIndex, centres: np.ndarray) -> DataFrame:
 def save_index(commit: Commit, exact: ExactIndex) -> None:
     """Train centres for the items of an exact index, and store both."""
     centres = train_centres(exact)
-    commit.replace(CENTRES, matrix_table(commit.base.spark, centres))
+    commit.replace(CENTRES, matrix_table(commit.spark, centres))
     commit.replace(FILED_VECTORS, _filed(exact, centres))
     commit.properties["index_metric"] = exact.metric.kind
 

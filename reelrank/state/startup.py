@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from reelrank.operators.encoders import Encoder
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from reelrank.concurrency import side_by_side
+from reelrank.operators.encoders import DELIVERED, Encoder
 from reelrank.operators.popularity import watch_totals
 from reelrank.sources.inputs import read_input, read_log
-from reelrank.sources.store import Commit, Store
+from reelrank.sources.store import Commit, Store, Table
 from reelrank.state import catalog, watch_log
+from reelrank.state.catalog import VIDEOS
 from reelrank.state.feeds import apply_in_batches
+from reelrank.state.watch_log import LOG, TOTALS
 
 
 def require_no_calls(store: Store) -> None:
@@ -16,41 +24,47 @@ def require_no_calls(store: Store) -> None:
         raise ValueError(f"{store.root} holds live state from {fed_by}; rebuild into a new folder")
 
 
-def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder) -> None:
-    """Replace the stored videos, vectors and totals in one commit."""
-    require_no_calls(store)
+def _fill(store: Store, data_dir: str, tables: Collection[Table], encoder: Encoder) -> None:
+    spark, steps = store.spark, []
     with store.commit() as commit:
-        catalog.import_videos(commit, read_input(store.spark, data_dir, "videos"), encoder)
-        commit.replace(watch_log.TOTALS, watch_totals(read_log(store.spark, data_dir)))
-
-
-def ensure_videos(store: Store, data_dir: str, encoder: Encoder) -> None:
-    """Embed and store the input videos, unless the store already has a catalog."""
-    if not store.has(catalog.VIDEOS):
-        with store.commit() as commit:
-            catalog.import_videos(commit, read_input(store.spark, data_dir, "videos"), encoder)
-
+        if VIDEOS in tables:
+            videos = read_input(spark, data_dir, "videos")
+            steps.append(partial(catalog.import_videos, commit, videos, encoder))
+        if LOG in tables:
+            steps.append(partial(watch_log.import_log, commit, read_log(spark, data_dir)))
+        elif TOTALS in tables:
+            steps.append(partial(commit.replace, TOTALS, watch_totals(read_log(spark, data_dir))))
+        side_by_side(spark, *steps)
+
+
+def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder, totals: bool = True) -> None:
+    """Replace the stored videos and vectors, and their ``totals``, in one commit."""
+    require_no_calls(store)
+    watches = LOG if store.has(LOG) else TOTALS
+    _fill(store, data_dir, [VIDEOS, watches] if totals else [VIDEOS], encoder)
 
-def ensure_log(store: Store, data_dir: str) -> None:
-    """Store the input log and its totals, unless the store already has a log."""
-    if not store.has(watch_log.LOG):
-        with store.commit() as commit:
-            watch_log.import_log(commit, read_log(store.spark, data_dir))
 
+def ensure(store: Store, data_dir: str, *tables: Table, encoder: Encoder = DELIVERED) -> None:
+    """Load those of ``VIDEOS``, ``LOG`` and ``TOTALS`` that are asked for and not yet stored.
 
-def ensure_totals(store: Store, data_dir: str) -> None:
-    """Store just the totals of the input log, unless the store already has totals."""
-    if not store.has(watch_log.TOTALS):
-        with store.commit() as commit:
-            commit.replace(watch_log.TOTALS, watch_totals(read_log(store.spark, data_dir)))
+    The log comes with its totals. Totals that have already taken calls are never reloaded.
+    """
+    missing = [table for table in tables if not store.has(table)]
+    if LOG in missing and store.has(TOTALS):
+        require_no_calls(store)
+    if missing:
+        _fill(store, data_dir, missing, encoder)
 
 
 def catch_up(store: Store, data_dir: str, encoder: Encoder, batches: int) -> None:
     """Apply the input submissions and events that the store lacks, both in each commit."""
 
     def update(commit: Commit, submissions: DataFrame, events: DataFrame) -> None:
-        catalog.admit_videos(commit, submissions, encoder)
-        watch_log.record_events(commit, events)
+        side_by_side(
+            store.spark,
+            partial(catalog.admit_videos, commit, submissions, encoder),
+            partial(watch_log.record_events, commit, events),
+        )
 
     feeds = ("video_submissions", "watch_events")
     calls = {name: read_input(store.spark, data_dir, name) for name in feeds}

@@ -21,20 +21,25 @@ def import_log(commit: Commit, log: DataFrame) -> None:
     commit.replace(TOTALS, popularity.watch_totals(commit.replace(LOG, log)))
 
 
+def _changes(commit: Commit, events: DataFrame) -> dict[Table, DataFrame]:
+    changes = {TOTALS: popularity.new_totals(events, commit.read(TOTALS))}
+    if LOG.name in commit.base.tables or TOTALS.name not in commit.base.tables:
+        changes[LOG] = popularity.as_log_rows(events)
+    return changes
+
+
 def record_events(commit: Commit, events: DataFrame) -> DataFrame:
     """Upsert the totals of the videos that ``events`` touch, and return those new totals.
 
     The events are also appended to the log, unless the store was set up with totals alone. The
     log is never read, and untouched totals are not rewritten.
     """
-    if LOG.name in commit.base.tables or TOTALS.name not in commit.base.tables:
-        commit.append(LOG, popularity.as_log_rows(events))
-    return commit.append(TOTALS, popularity.new_totals(events, commit.read(TOTALS)))
+    return commit.append_all(_changes(commit, events))[0]
 
 
-def accept_events(commit: Commit, events: DataFrame) -> None:
-    """Record ``events`` and store a receipt for each, with its video's total just after it."""
+def accept_events(commit: Commit, events: DataFrame) -> DataFrame:
+    """Record ``events``; store and return their receipts, each with the total just after it."""
     videos = events.select("video_id").distinct()
     touched = commit.read(TOTALS).join(videos, "video_id", "left_semi")
-    commit.append(EVENT_RECEIPTS, popularity.interaction_receipts(events, touched))
-    record_events(commit, events)
+    receipts = popularity.interaction_receipts(events, touched)
+    return commit.append_all({EVENT_RECEIPTS: receipts, **_changes(commit, events)})[0]

@@ -7,7 +7,6 @@ stop after each delivery and resume from their checkpoints, so a job can be reru
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,28 +31,26 @@ _ARRIVAL_NUMBERS = {
 }
 
 
-@dataclass(frozen=True)
 class _Recording:
-    """The calls of an input table that its inbox has not had yet."""
+    """The calls of an input table that have not yet reached a store under the name ``feed``.
 
-    inbox: Inbox
-    pending: DataFrame
-    number: str
-
-    @classmethod
-    def of(cls, store: Store, data_dir: str, table: str) -> _Recording:
-        inbox = Inbox(store.spark, f"{store.root}/inboxes/{table}", INPUT_TABLES[table])
-        calls, number = read_input(store.spark, data_dir, table), _ARRIVAL_NUMBERS[table]
-        return cls(inbox, arrived_after(calls, number, inbox.position()), number)
+    The batch jobs use the same names, so either kind of job goes on where the other left off.
+    """
 
-    @property
-    def arrivals(self) -> DataFrame:
-        return self.pending.select(self.number)
+    def __init__(self, store: Store, data_dir: str, table: str, feed: str | None = None) -> None:
+        self._store, self._feed, self._number = store, feed or table, _ARRIVAL_NUMBERS[table]
+        self.inbox = Inbox(store.spark, f"{store.root}/inboxes/{self._feed}", INPUT_TABLES[table])
+        marks = self.inbox.position(), store.snapshot().positions.get(self._feed)
+        self._start = max((mark for mark in marks if mark is not None), default=None)
+        calls = read_input(store.spark, data_dir, table)
+        self._pending = arrived_after(calls, self._number, self._start)
+        self.arrivals = self._pending.select(self._number)
 
     def deliver(self, low: int, high: int) -> None:
-        position = self.inbox.position()
-        if position is None or high > position:
-            self.inbox.deliver(self.pending.where(F.col(self.number).between(low, high)), high)
+        if self._start is None or high > self._start:
+            self.inbox.deliver(self._pending.where(F.col(self._number).between(low, high)), high)
+            with self._store.commit() as commit:
+                commit.positions[self._feed] = high
 
 
 def _play(
@@ -62,8 +59,9 @@ def _play(
     table: str,
     writer: Callable[[DataFrame, Store], DataStreamWriter],
     batches: int,
+    feed: str | None = None,
 ) -> None:
-    recording = _Recording.of(store, data_dir, table)
+    recording = _Recording(store, data_dir, table, feed)
     query = writer(recording.inbox.read_stream(), store).trigger(availableNow=True)
     if recording.inbox.position() is not None:
         query.start().awaitTermination()
@@ -77,7 +75,7 @@ def stream_popularity(
 ) -> DataFrame:
     """Stream the events into the stored log and totals, and return every video's final total."""
     store = Store(spark, output_dir)
-    startup.ensure_log(store, data_dir)
+    startup.ensure(store, data_dir, watch_log.LOG)
     _play(store, data_dir, "watch_events", writers.popularity_writer, batches)
     return store.read(watch_log.TOTALS).withColumnRenamed("total", "popularity_score")
 
@@ -87,7 +85,7 @@ def stream_interaction_receipts(
 ) -> DataFrame:
     """Stream the events, and return each with its video's popularity at that moment."""
     store = Store(spark, output_dir)
-    startup.ensure_totals(store, data_dir)
+    startup.ensure(store, data_dir, watch_log.TOTALS)
     _play(store, data_dir, "watch_events", writers.receipt_writer, batches)
     return store.read(watch_log.EVENT_RECEIPTS).drop("message")
 
@@ -102,8 +100,7 @@ def stream_category_leaders(
 ) -> DataFrame:
     """Stream the events, and return each category's ``k`` most popular videos at the end."""
     store = Store(spark, output_dir)
-    startup.ensure_videos(store, data_dir, DELIVERED)
-    startup.ensure_totals(store, data_dir)
+    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.TOTALS)
     if not store.has(charts.LEADERS):
         with store.commit() as commit:
             charts.update_leaders(commit, k)
@@ -121,7 +118,8 @@ def stream_daily_trending(
 ) -> DataFrame:
     """Stream the events, and return each UTC day's ``k`` most watched videos at the end."""
     store = Store(spark, output_dir)
-    _play(store, data_dir, "watch_events", partial(writers.trending_writer, k=k), batches)
+    writer = partial(writers.trending_writer, k=k)
+    _play(store, data_dir, "watch_events", writer, batches, feed="trending_events")
     return store.read(charts.TRENDING)
 
 
@@ -135,7 +133,7 @@ def stream_add_videos(
 ) -> DataFrame:
     """Stream the submissions into the stored catalog, and return the videos that were admitted."""
     store = Store(spark, output_dir)
-    startup.ensure_videos(store, data_dir, encoder)
+    startup.ensure(store, data_dir, catalog.VIDEOS, encoder=encoder)
     writer = partial(writers.video_writer, encoder=encoder)
     _play(store, data_dir, "video_submissions", writer, batches)
     added = catalog.added_videos(store.snapshot())
@@ -147,8 +145,7 @@ def stream_recommend(
 ) -> DataFrame:
     """Store all submissions and events, then stream the requests and return their answers."""
     store = Store(spark, output_dir)
-    startup.ensure_videos(store, data_dir, DELIVERED)
-    startup.ensure_totals(store, data_dir)
+    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.TOTALS)
     startup.catch_up(store, data_dir, DELIVERED, batches=1)
     _play(store, data_dir, "requests", partial(writers.answer_writer, encoder=DELIVERED), batches)
     return store.read(catalog.ANSWERS).drop("state_version")
@@ -178,14 +175,13 @@ def stream_live_service(
     of the store from which it can be reproduced.
     """
     store = Store(spark, output_dir)
-    startup.ensure_videos(store, data_dir, encoder)
-    startup.ensure_log(store, data_dir)
+    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.LOG, encoder=encoder)
     tables = ("watch_events", "video_submissions", "requests")
-    recordings = [_Recording.of(store, data_dir, table) for table in tables]
+    recordings = [_Recording(store, data_dir, table) for table in tables]
     events, submissions, requests = recordings
     streams = [recording.inbox.read_stream() for recording in recordings]
 
-    if events.inbox.position() is not None:
+    if any(recording.inbox.position() is not None for recording in recordings):
         with writers.live_service(*streams, store, encoder) as service:
             service.catch_up()
     for period in arrival_ranges([recording.arrivals for recording in recordings], batches):

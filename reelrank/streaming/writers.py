@@ -95,8 +95,7 @@ def call_writer(calls: DataFrame, store: Store) -> DataStreamWriter:
     """Route each raw call, once however late it is repeated, to its table or to quarantine."""
 
     def file_calls(commit: Commit, batch: DataFrame) -> None:
-        for table, rows in split_calls(materialize(route_calls(batch)), ENDPOINTS).items():
-            commit.append(table, rows)
+        commit.append_all(split_calls(materialize(route_calls(batch)), ENDPOINTS))
 
     return store_writer(calls.dropDuplicates(["call_id"]), store, "calls", file_calls)
 
