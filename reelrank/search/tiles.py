@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from reelrank.operators.skew import every_part, hash_part, spread, task_slots
 # Reduces a non-empty block of probes and a non-empty block of items to a few rows per probe.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
+# For fewer probes than this, copying a shard to one more task costs more than it saves.
+_MIN_PROBES_PER_TILE = 2000
+
 
 def tile_rows(frame: DataFrame, dimension: int) -> int:
     """How many vectors of one side a task holds at a time."""
@@ -57,7 +61,7 @@ def _scan_past(
     return blocks.mapInArrow(scan, schema)
 
 
-def map_tiles(
+def _map_tiles(
     probes: DataFrame, items: DataFrame, tiles: int, kernel: Kernel, schema: StructType
 ) -> DataFrame:
     """Run ``kernel`` on the probes and items of each ``tile``, numbered from 0 to ``tiles - 1``.
@@ -97,10 +101,40 @@ def scan_all(
         placed = side.select("*", probe_block.alias("probe_block"), item_block.alias("item_block"))
         return placed.select(*side.columns, tile.alias("tile"))
 
-    return map_tiles(
+    return _map_tiles(
         on_tiles(probes, hash_part(probe_blocks, "probe"), every_part(item_blocks)),
         on_tiles(items, every_part(probe_blocks), hash_part(item_blocks, "item")),
         probe_blocks * item_blocks,
         kernel,
         schema,
     )
+
+
+def scan_shards(
+    probes: DataFrame, items: DataFrame, rows: int, kernel: Kernel, schema: StructType
+) -> DataFrame:
+    """Run ``kernel`` on each ``shard`` of items with the probes that name it, ``rows`` at a time.
+
+    A busy shard is copied to as many tiles as its probes need, and an unvisited one is not
+    shuffled. ``probes`` is read twice.
+    """
+    # At most one row per task, so no more than Spark itself keeps in one place to schedule them.
+    load = probes.groupBy("shard").count().toArrow()
+    visitors = load["count"].to_numpy()
+    per_tile = min(rows, max(_MIN_PROBES_PER_TILE, visitors.sum() / task_slots(probes)))
+    tiles = np.ceil(visitors / per_tile).astype(np.int32)
+    first_tiles = (tiles.cumsum() - tiles).astype(np.int32)
+    plan = pa.table({"shard": load["shard"], "first_tile": first_tiles, "tiles": tiles})
+    shards = F.broadcast(probes.sparkSession.createDataFrame(plan))
+
+    def on_tiles(side: DataFrame, copy: Column) -> DataFrame:
+        placed = side.join(shards, "shard").withColumn("copy", copy)
+        return placed.select(*side.columns, (F.col("first_tile") + F.col("copy")).alias("tile"))
+
+    return _map_tiles(
+        on_tiles(probes, hash_part(F.col("tiles"), "probe")),
+        on_tiles(items, every_part(F.col("tiles"))),
+        max(1, int(tiles.sum())),
+        kernel,
+        schema,
+    )

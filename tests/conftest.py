@@ -43,6 +43,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs gain nothing from the JVM's slower, optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
