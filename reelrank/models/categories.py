@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.vectors import cosine, mean_vector
 from reelrank.operators.admission import categorised, directed
-from reelrank.operators.skew import salted_join, spread
+from reelrank.operators.skew import materialize_if_large, salted_join, spread
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import COSINE
 from reelrank.search.neighbours import best_items
@@ -41,7 +41,7 @@ def misfiled_videos(videos: DataFrame, dimension: int = defaults.DIMENSION) -> D
     strays = videos.join(closest, "video_id").where(F.col("category") != F.col("nearest_category"))
     own_centres = centres.withColumnRenamed("embedding", "centre")
     return (
-        salted_join(materialize(strays), own_centres, "category")
+        salted_join(materialize_if_large(strays), own_centres, "category")
         .withColumn("own_cosine", cosine("embedding", "centre"))
         .where(F.col("nearest_cosine") > F.col("own_cosine"))
         .select("video_id", "category", "own_cosine", "nearest_category", "nearest_cosine")

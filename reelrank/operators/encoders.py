@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.fields import tokens, video_text
 from reelrank.functions.matrices import grouped_sums, to_vectors, unit_rows
+from reelrank.sources.scratch import materialize
 
 _CACHED_TOKENS = 2**18
 
@@ -104,3 +105,9 @@ def encode_videos(videos: DataFrame, encoder: Encoder = TOKEN_HASH) -> DataFrame
 def encode_requests(requests: DataFrame, encoder: Encoder = TOKEN_HASH) -> DataFrame:
     """Add or overwrite each request's ``embedding``, from its raw ``query_text``."""
     return requests.withColumn("embedding", encoder.encode(F.col("query_text")))
+
+
+def encode_requests_once(requests: DataFrame, encoder: Encoder) -> DataFrame:
+    """Like :func:`encode_requests`, but reading the result again does not encode again."""
+    encoded = encode_requests(requests, encoder)
+    return encoded if isinstance(encoder, DeliveredEmbeddings) else materialize(encoded)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.fields import event_watches, total_watches
 from reelrank.operators.ordering import running_totals
-from reelrank.operators.skew import salted_join
+from reelrank.operators.skew import narrow_to, salted_join
 
 
 def popularity_score(total: Column | str = "total") -> Column:
@@ -40,7 +40,7 @@ def with_popularity(videos: DataFrame, totals: DataFrame) -> DataFrame:
 
 def look_up_popularity(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``popularity_score`` to rows of which many may name the same video."""
-    joined = salted_join(rows, totals, "video_id", "left")
+    joined = salted_join(rows, narrow_to(totals, rows, "video_id"), "video_id", "left")
     return joined.withColumn("popularity_score", popularity_score()).drop("total")
 
 
@@ -62,7 +62,7 @@ def interaction_receipts(events: DataFrame, totals: DataFrame) -> DataFrame:
     """Acknowledge each event with its video's total just after it, starting from ``totals``."""
     counted = events.select("seq", "user_id", "video_id", event_watches().alias("watch_count"))
     running = running_totals(
-        salted_join(counted, totals, "video_id", "left"),
+        salted_join(counted, narrow_to(totals, events, "video_id"), "video_id", "left"),
         keys=["video_id"],
         order=["seq"],
         amounts={"added": F.col("watch_count")},

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions import vectors
 from reelrank.operators.popularity import with_popularity
-from reelrank.operators.skew import salted_join
+from reelrank.operators.skew import narrow_to, salted_join
 from reelrank.search.exact import ExactIndex
 from reelrank.search.neighbours import Index, nearest
 
@@ -25,14 +25,18 @@ def _compared(column: str, decimals: int | None) -> Column:
 class Blend:
     """The re-ranking score, ``cosine + weight * popularity``, and the order it gives.
 
-    With ``decimals``, scores and distances that round alike count as ties.
+    With ``decimals``, scores and distances that round alike count as ties. A ``formula`` over
+    ``cosine`` and ``popularity_score`` takes the place of the weighted sum.
     """
 
     weight: Column | float = defaults.POPULARITY_WEIGHT
     decimals: int | None = None
+    formula: Column | None = None
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add ``final_score``. Without a ``popularity_score`` column, the default applies."""
+        if self.formula is not None:
+            return candidates.withColumn("final_score", self.formula)
         known = "popularity_score" in candidates.columns
         popularity = F.col("popularity_score") if known else F.lit(defaults.POPULARITY)
         return candidates.withColumn("final_score", F.col("cosine") + self.weight * popularity)
@@ -97,8 +101,8 @@ def describe(candidates: DataFrame, videos: DataFrame, totals: DataFrame) -> Dat
     """
     if "category" not in videos.columns:
         videos = videos.withColumn("category", F.lit(""))
-    catalog = with_popularity(videos, totals).drop("logged_total")
-    return salted_join(candidates, catalog, "video_id")
+    catalog = with_popularity(*(narrow_to(t, candidates, "video_id") for t in (videos, totals)))
+    return salted_join(candidates, catalog.drop("logged_total"), "video_id")
 
 
 def rerank_pools(pools: DataFrame, blend: Blend = STANDARD_BLEND, *within: str) -> DataFrame:
@@ -150,16 +154,10 @@ def measure_pairs(
     ``"left"``.
     """
     joined = pairs
-    for table, key, side in ((requests, "query_id", "query"), (videos, "video_id", "video")):
-        usable = table.where(vectors.is_usable("embedding", dimension)).select(
-            key,
-            F.col("embedding").alias(f"{side}_vector"),
-            vectors.norm("embedding").alias(f"{side}_length"),
-        )
-        joined = salted_join(joined, usable, key, how)
-    lengths = F.col("query_length") * F.col("video_length")
-    return joined.select(
-        *pairs.columns,
-        vectors.l2_sq("query_vector", "video_vector").alias("l2_sq"),
-        F.try_divide(vectors.dot("query_vector", "video_vector"), lengths).alias("cosine"),
-    )
+    for table, key in ((requests, "query_id"), (videos, "video_id")):
+        usable = narrow_to(table, pairs, key).where(vectors.is_usable("embedding", dimension))
+        side = usable.select(key, F.col("embedding").alias(f"vector_of_{key}"))
+        joined = salted_join(joined, side, key, how)
+    both = "vector_of_query_id", "vector_of_video_id"
+    measures = vectors.l2_sq(*both).alias("l2_sq"), vectors.cosine(*both).alias("cosine")
+    return joined.select(*pairs.columns, *measures)

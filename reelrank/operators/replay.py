@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators import ranking
-from reelrank.operators.encoders import DELIVERED, Encoder
-from reelrank.operators.popularity import popularity_at_arrival
+from reelrank.operators import ranking, validation
+from reelrank.operators.admission import admitted, judge_submissions
+from reelrank.operators.encoders import DELIVERED, Encoder, encode_requests_once, encode_videos
+from reelrank.operators.ordering import number_rows
+from reelrank.operators.popularity import interaction_receipts, popularity_at_arrival
+from reelrank.operators.replies import gather_replies, serialise_replies
+from reelrank.operators.skew import materialize_if_large, salted_join, spread
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
+from reelrank.sources.scratch import materialize
 
 
 def recommend_as_of_arrival(
@@ -40,6 +45,47 @@ def recommend_as_of_arrival(
         ),
         encoder.tie_decimals,
     )
-    candidates = popularity_at_arrival(pools, totals, events)
+    candidates = popularity_at_arrival(materialize_if_large(pools), totals, events)
     blend = ranking.Blend(decimals=encoder.tie_decimals)
     return ranking.rerank_pools(candidates, blend).where(ranking.is_listed())
+
+
+def _json_reply(**fields: Column) -> Column:
+    """A JSON object of the fields that are not null."""
+    named = (value.alias(name) for name, value in fields.items())
+    return F.to_json(F.struct(*named)).alias("reply")
+
+
+def reply_to_calls(
+    calls: DataFrame, videos: DataFrame, totals: DataFrame, encoder: Encoder
+) -> DataFrame:
+    """For distinct raw calls to any endpoint, whether each is ``accepted``, and its ``reply``."""
+    routed = materialize(validation.route_calls(calls).withColumn("service", F.lit(0)).drop("body"))
+    timeline = materialize(number_rows(routed, ["service"], ["received_at", "call_id"], "seq"))
+    is_accepted = F.col("reason").isNull()
+
+    def accepted(endpoint: validation.Endpoint) -> DataFrame:
+        own = timeline.where(is_accepted & (F.col("endpoint") == endpoint.path))
+        return own.select("seq", *endpoint.names)
+
+    totals, videos = materialize(totals), materialize(encode_videos(spread(videos), encoder))
+    events = accepted(validation.LOG_INTERACTION)
+    judged = materialize(judge_submissions(accepted(validation.ADD_VIDEO), videos, encoder))
+    asked = accepted(validation.RECOMMEND).withColumnRenamed("seq", "query_id")
+    answers = recommend_as_of_arrival(
+        encode_requests_once(asked, encoder), videos, totals, admitted(judged), events, encoder
+    )
+    catalog = admitted(judged).unionByName(videos, allowMissingColumns=True)
+    lists = gather_replies(asked, salted_join(materialize_if_large(answers), catalog, "video_id"))
+
+    message, added = F.col("message"), F.col("status") == "added"
+    refusal = F.when(~added, F.coalesce(message, F.lit("unusable_embedding")))
+    receipt = _json_reply(message=message, current_popularity=F.col("current_popularity"))
+    replies = (
+        judged.select("seq", _json_reply(message=F.when(added, message), error=refusal))
+        .union(interaction_receipts(events, totals).select("seq", receipt))
+        .union(serialise_replies(lists).select("query_id", "reply"))
+        .union(timeline.where(~is_accepted).select("seq", _json_reply(error=F.col("reason"))))
+    )
+    answered = timeline.join(replies, "seq")
+    return answered.select("call_id", "endpoint", is_accepted.alias("accepted"), "reply")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import limits
+from reelrank.sources.scratch import materialize
 
 # Only the largest keys are split, which bounds the broadcast list of them. A key that misses the
 # list holds under a 100,000th of the rows, and is still processed in full.
@@ -15,6 +16,7 @@ MAX_HOT_KEYS = 100_000
 
 PARTS = "_parts"
 _SALT = "_salt"
+_EXACT_TYPES = ("bigint", "int", "string", "boolean", "date")
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -28,6 +30,11 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= limits.SMALL_INPUT_BYTES.of(frame)
 
 
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """Write down a costly table if it is large enough to be searched for hot keys later."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 def _will_be_broadcast(frame: DataFrame) -> bool:
     plan = frame._jdf.queryExecution().optimizedPlan()
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -41,7 +48,9 @@ def task_slots(frame: DataFrame) -> int:
 
 def shuffle_tasks(frame: DataFrame) -> int:
     """How many tasks to share a shuffled table among."""
-    return max(task_slots(frame), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    choose = min if is_small(frame) else max
+    return choose(task_slots(frame), partitions)
 
 
 def spread(frame: DataFrame, bytes_per_task: int = 2 * 2**20) -> DataFrame:
@@ -106,9 +115,10 @@ def split_join(
     if large is None:
         return left.join(right, list(keys), how)
     salts = F.least(PARTS, F.lit(4 * shuffle_tasks(left)))
-    # The partition number separates rows that are equal in every column, and a retried task
-    # draws the same salts again.
-    draw = hash_part(salts, F.spark_partition_id(), *left.columns)
+    # The partition number separates equal rows. Floats and lists are left out of the draw, since
+    # they can depend on the order of rows and a retried task must draw the same salts again.
+    exact = [name for name, kind in left.dtypes if kind in _EXACT_TYPES]
+    draw = hash_part(salts, F.spark_partition_id(), *exact)
     salted = with_parts(left, large).withColumn(_SALT, draw).drop(PARTS)
     copied = with_parts(right, large).withColumn(_SALT, every_part(salts)).drop(PARTS)
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
@@ -124,3 +134,13 @@ def salted_join(
     keys = [on] if isinstance(on, str) else list(on)
     is_safe = is_small(left) or _will_be_broadcast(right)
     return split_join(left, right, keys, None if is_safe else hot_keys(left, keys), how)
+
+
+def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with a few ``rows``, drop from a large ``table`` the keys that they lack.
+
+    The filter runs in the table's scan, so only what is left gets aggregated or shuffled.
+    """
+    keys = rows.select(key)
+    pays_off = not is_small(table) and _will_be_broadcast(keys)
+    return table.join(keys, key, "left_semi") if pays_off else table

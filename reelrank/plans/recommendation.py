@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import defaults
+from reelrank.concurrency import side_by_side
 from reelrank.operators import ranking
 from reelrank.operators.admission import admitted, judge_submissions
-from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests
+from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests_once
 from reelrank.operators.ordering import number_rows
 from reelrank.operators.popularity import look_up_popularity, watch_totals
 from reelrank.operators.replay import recommend_as_of_arrival
+from reelrank.operators.skew import materialize_if_large
+from reelrank.search.duplicates import duplicate_groups
 from reelrank.search.exact import ExactIndex
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.scratch import materialize
@@ -54,11 +59,17 @@ def recommend_from_text(
     output_dir: str | None = None,
     *,
     encoder: Encoder = TOKEN_HASH,
+    rebuild: bool = True,
 ) -> DataFrame:
-    """Run the whole service as one batch: embed and store the catalog, then answer query texts."""
+    """Run the whole service as one batch: embed and store the catalog, then answer query texts.
+
+    Without ``rebuild``, the answers come from the catalog that ``output_dir`` already holds.
+    """
     store = Store(spark, output_dir)
-    startup.rebuild_catalog(store, data_dir, encoder)
-    requests = materialize(encode_requests(read_input(spark, data_dir, "requests"), encoder))
+    steps = [partial(encode_requests_once, read_input(spark, data_dir, "requests"), encoder)]
+    if rebuild:
+        steps.append(partial(startup.rebuild_catalog, store, data_dir, encoder))
+    requests = side_by_side(spark, *steps)[0]
     stored = store.publish(
         recommendations=answer_requests(store.snapshot(), requests, encoder),
         skipped_requests=ranking.skipped(requests, encoder.dimension),
@@ -83,6 +94,24 @@ def recommend_fixed_pool(
     )
 
 
+def recommend_without_reuploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend as usual, but let each group of re-uploads take only one place in a list.
+
+    The video with the lowest id stands for its group and is credited with the group's watches.
+    """
+    videos = read_input(spark, data_dir, "videos")
+    reuploads = materialize(duplicate_groups(videos).where(F.col("video_id") != F.col("group_id")))
+    originals = videos.join(reuploads, "video_id", "left_anti")
+    totals = (
+        watch_totals(read_log(spark, data_dir))
+        .join(reuploads, "video_id", "left")
+        .groupBy(F.coalesce("group_id", "video_id").alias("video_id"))
+        .agg(F.sum("total").alias("total"))
+    )
+    queries = ranking.pool_queries(ranking.answerable(read_input(spark, data_dir, "requests")))
+    return ranking.recommend_videos(queries, ExactIndex.of_videos(originals), videos, totals)
+
+
 def retrieve_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pool_size: int = 20
 ) -> DataFrame:
@@ -120,8 +149,8 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Candidates that cannot be scored go to the end of their list.
     """
-    totals = watch_totals(read_log(spark, data_dir))
-    candidates = look_up_popularity(materialize(_feedback_pairs(spark, data_dir, "left")), totals)
+    measured = materialize_if_large(_feedback_pairs(spark, data_dir, "left"))
+    candidates = look_up_popularity(measured, watch_totals(read_log(spark, data_dir)))
     blend = ranking.STANDARD_BLEND
     ranked = number_rows(blend.score(candidates), ["query_id"], blend.order, "rank")
     return ranked.select("query_id", "video_id", "final_score", F.col("rank").cast("int"))
@@ -133,7 +162,7 @@ def replay_calls_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = recommend_as_of_arrival(
         read_input(spark, data_dir, "requests"),
         videos,
-        watch_totals(read_log(spark, data_dir)),
+        materialize_if_large(watch_totals(read_log(spark, data_dir))),
         admitted(judge_submissions(read_input(spark, data_dir, "video_submissions"), videos)),
         read_input(spark, data_dir, "watch_events"),
     )

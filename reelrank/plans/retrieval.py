@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.operators import ranking
-from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests
+from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests_once
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import COSINE, L2, Metric
 from reelrank.search.neighbours import nearest
 from reelrank.sources.inputs import read_input
-from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
 from reelrank.state import catalog, startup
 
@@ -24,8 +26,11 @@ def _search_vectors(spark: SparkSession, data_dir: str, metric: Metric) -> DataF
 
 
 def _search_texts(store: Store, data_dir: str, encoder: Encoder, kind: str, k: int) -> DataFrame:
-    startup.rebuild_catalog(store, data_dir, encoder, totals=False)
-    requests = materialize(encode_requests(read_input(store.spark, data_dir, "requests"), encoder))
+    _, requests = side_by_side(
+        store.spark,
+        partial(startup.rebuild_catalog, store, data_dir, encoder, totals=False),
+        partial(encode_requests_once, read_input(store.spark, data_dir, "requests"), encoder),
+    )
     return catalog.search_videos(store.snapshot(), requests, encoder, kind, k)
 
 

@@ -129,7 +129,8 @@ class _Search:
         )
         keys, min_cosine = ["bucket", "low", "high"], self.min_cosine
         groups = tiles.repartition(skew.shuffle_tasks(tiles), *keys).groupBy(*keys)
-        return groups.applyInArrow(lambda tile: kernel(tile, min_cosine), columns)
+        # In order of id, so that a retried task returns the very same links.
+        return groups.applyInArrow(lambda tile: kernel(tile.sort_by("node"), min_cosine), columns)
 
     def connect(self, entries: DataFrame, partner: Column) -> DataFrame:
         """Just enough links to connect what is linked in the compared blocks."""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.fields import fingerprint
 from reelrank.operators.ordering import top_per_group
-from reelrank.operators.skew import salted_join
-from reelrank.sources.scratch import materialize
+from reelrank.operators.skew import materialize_if_large, salted_join
 
 
 class Index(Protocol):
@@ -37,9 +36,9 @@ def nearest(queries: DataFrame, index: Index) -> DataFrame:
     queries = queries.withColumn("k", F.col("k").cast("bigint"))
     question = [column for column in ("embedding", "k", "as_of") if column in queries.columns]
     keyed = queries.withColumn("probe", fingerprint(*question))
-    hits = materialize(best_items(keyed.select("probe", *question).distinct(), index))
+    hits = best_items(keyed.select("probe", *question).distinct(), index)
     answered = salted_join(keyed.drop(*question), hits, "probe")
-    return answered.drop("probe").withColumnRenamed("item", "video_id")
+    return materialize_if_large(answered.drop("probe").withColumnRenamed("item", "video_id"))
 
 
 def nearest_unseen(users: DataFrame, index: Index, seen: DataFrame, k: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from reelrank import limits
 from reelrank.operators.skew import every_part, hash_part, spread, task_slots
+from reelrank.sources.scratch import materialize
 
 # Reduces a non-empty block of probes and a non-empty block of items to a few rows per probe.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -93,6 +94,7 @@ def scan_all(
     if (few := _if_few(items)) is not None:
         return _scan_past(few, probes, lambda held, block: kernel(block, held), schema, rows)
 
+    probes = materialize(probes)
     item_blocks = math.ceil(items.count() / rows)
     probe_blocks = math.ceil(max(probes.count() / rows, task_slots(probes) / item_blocks))
     tile = F.col("probe_block") * item_blocks + F.col("item_block")

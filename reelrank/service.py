@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from reelrank import defaults
-from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests
+from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests_once
 from reelrank.sources import schemas
-from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.small_tables import small_table
 from reelrank.sources.store import Commit, Store
 from reelrank.state import catalog, watch_log
@@ -62,7 +62,7 @@ class Recommender:
             raise ValueError(f"top_k must be at least 1, not {top_k}")
         columns = "query_id BIGINT, query_text STRING, top_k INT"
         request = small_table(self.store.spark, [(0, query_text, top_k)], columns)
-        return materialize(encode_requests(request, self.encoder))
+        return encode_requests_once(request, self.encoder)
 
     def _apply(
         self, call: tuple, columns: str, change: Callable[[Commit, DataFrame], DataFrame]

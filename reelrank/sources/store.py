@@ -25,8 +25,8 @@ from reelrank.concurrency import side_by_side
 from reelrank.sources import files, scratch
 from reelrank.sources.schemas import empty_frame
 
-# A keyed table is rewritten in one piece once this many changes have piled up on it.
-MAX_PENDING_CHANGES = 16
+# So many appended folders are merged into one, so many of those into one again, and so on.
+FOLDERS_PER_MERGE = 16
 
 _VERSION = "_version"
 _commit_lock = threading.Lock()
@@ -100,14 +100,16 @@ class Commit:
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(table, rows, earlier=[])
+        return self._write(table, rows, earlier=[], appends=0)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, or upsert them if it has a key; return them as read back."""
-        entry = self.tables.get(table.name) or self.base.tables.get(table.name, {"folders": []})
-        written = self._write(table, rows, entry["folders"])
-        if table.key and len(entry["folders"]) >= MAX_PENDING_CHANGES:
-            self.compact(table)
+        entry = self.tables.get(table.name) or self.base.tables.get(table.name, {})
+        appends = carry = entry.get("appends", 0) + 1
+        written = self._write(table, rows, entry.get("folders", []), appends)
+        while carry % FOLDERS_PER_MERGE == 0:
+            self._merge_newest(table)
+            carry //= FOLDERS_PER_MERGE
         return written
 
     def replace_all(self, tables: Mapping[Table | str, DataFrame]) -> list[DataFrame]:
@@ -130,17 +132,25 @@ class Commit:
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: Table | str, rows: DataFrame, earlier: list[str]) -> DataFrame:
+    def _merge_newest(self, table: Table) -> None:
+        entry = self.tables[table.name]
+        older, newest = entry["folders"][:-FOLDERS_PER_MERGE], entry["folders"][-FOLDERS_PER_MERGE:]
+        rows = self._view({table.name: {**entry, "folders": newest}}).read(table)
+        self._write(table, rows.hint("rebalance"), older, entry["appends"])
+
+    def _write(
+        self, table: Table | str, rows: DataFrame, earlier: list[str], appends: int
+    ) -> DataFrame:
         name, key = table, ()
         if isinstance(table, Table):
             name, key, schema = table.name, table.key, table.schema
             rows = rows.select(*schema.names).to(schema)
         if key:
-            rows = rows.withColumn(_VERSION, F.lit(len(earlier)))
+            rows = rows.withColumn(_VERSION, F.lit(appends))
         folder = self._new_folder(name)
         rows.write.parquet(f"{self.base.root}/{folder}")
         entry = {"schema": rows.schema.jsonValue(), "key": key, "folders": [folder]}
-        self.tables[name] = {**entry, "folders": [*earlier, folder]}
+        self.tables[name] = {**entry, "folders": [*earlier, folder], "appends": appends}
         return self._view({name: entry}).read(name)
 
     def _view(self, tables: dict[str, dict[str, Any]]) -> Snapshot:

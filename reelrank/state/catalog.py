@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import admission, ranking
-from reelrank.operators.encoders import Encoder, encode_requests, encode_videos
+from reelrank.operators.encoders import Encoder, encode_requests_once, encode_videos
 from reelrank.operators.popularity import with_popularity
 from reelrank.operators.skew import spread
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
 from reelrank.sources import schemas
-from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Commit, Snapshot, Table
 from reelrank.state.watch_log import TOTALS
 
@@ -118,7 +117,7 @@ def answer_requests(snapshot: Snapshot, requests: DataFrame, encoder: Encoder) -
 
 def record_answers(commit: Commit, requests: DataFrame, encoder: Encoder) -> None:
     """Store the answers to ``requests``, with the version of the state that they came from."""
-    encoded = materialize(encode_requests(requests, encoder))
+    encoded = encode_requests_once(requests, encoder)
     answers = answer_requests(commit.base, encoded, encoder)
     commit.append_all(
         {

@@ -39,7 +39,5 @@ def record_events(commit: Commit, events: DataFrame) -> DataFrame:
 
 def accept_events(commit: Commit, events: DataFrame) -> DataFrame:
     """Record ``events``; store and return their receipts, each with the total just after it."""
-    videos = events.select("video_id").distinct()
-    touched = commit.read(TOTALS).join(videos, "video_id", "left_semi")
-    receipts = popularity.interaction_receipts(events, touched)
+    receipts = popularity.interaction_receipts(events, commit.read(TOTALS))
     return commit.append_all({EVENT_RECEIPTS: receipts, **_changes(commit, events)})[0]

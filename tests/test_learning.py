@@ -78,6 +78,17 @@ def test_one_sided_clicks_give_no_blend(spark, tmp_path, clicked):
     assert learning.learn_blend_weights(spark, folder).isEmpty()
 
 
+def test_learned_weights_rerank_the_pool(spark, tmp_path):
+    feedback = [(110, video, video in (1, 5)) for video in range(1, 8)] * 20
+    folder = write_tables(tmp_path, **pocket_tables(), feedback=feedback)
+    store = Store(spark, str(tmp_path / "store"))
+    result = learning.recommend_with_learned_blend(spark, folder, store.root)
+    blend = load_blend(store.snapshot())
+    log_odds = blend.intercept + blend.cosine + blend.log_popularity * math.log(2)
+    best = rows(result.where("query_id = 101"), "video_id", "final_score")
+    assert best == [(1, pytest.approx(log_odds))]
+
+
 def test_latent_tastes_beat_the_most_viewed(data, store):
     result = learning.learn_user_recommendations(*data, store.root).toArrow()
     check_personal_lists(result, data.folder)

@@ -109,6 +109,19 @@ def test_stored_candidates_keep_vectors_and_further_columns(pocket, tmp_path):
     ]
 
 
+def test_a_group_of_reuploads_takes_one_place_with_all_its_watches(spark, tmp_path):
+    embeddings = [vector(1), vector(1), vector(2, 0.01), vector(1, 1), vector(), None]
+    folder = write_tables(
+        tmp_path,
+        videos=[(number, "", "", v) for number, v in enumerate(embeddings, start=1)],
+        interactions=[(9, 2, 10), (9, 3, 40)],
+        requests=[(1, "", 4, vector(1))],
+    )
+    result = recommendation.recommend_without_reuploads(spark, folder)
+    expected = [(1, 1, 2.0), (2, 4, 0.5**0.5 + 0.02), (3, 5, None)]
+    assert_same_rows(rows(result, "rank", "video_id", "final_score"), expected)
+
+
 def test_a_replayed_request_sees_only_earlier_calls(any_session, tmp_path):
     folder = write_tables(
         tmp_path,

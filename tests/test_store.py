@@ -56,13 +56,16 @@ def test_a_failed_write_publishes_no_table_of_its_commit(store):
     assert rows(store.read("good")) == [(0,), (1,), (2,)]
 
 
-def test_upserts_keep_the_newest_row_across_compactions(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 2)
+def test_merging_folders_keeps_every_row_and_the_newest_upsert(store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    texts = ["a", "b", "c", None]
     append(store, LATEST, (1, "kept"), (2, "first"))
-    for text in ("second", None, "fourth", "fifth"):
+    for count, text in enumerate(texts, start=1):
         append(store, LATEST, (2, text))
+        append(store, NOTES, (2, text))
         assert rows(store.read(LATEST)) == [(1, "kept"), (2, text)]
-        assert len(store.snapshot().tables[LATEST.name]["folders"]) <= 2
+        assert rows(store.read(NOTES)) == [(2, text) for text in texts[:count]]
+        assert all(len(entry["folders"]) <= 2 for entry in store.snapshot().tables.values())
 
 
 def test_overlapping_commits_merge_unless_they_share_a_table(store):
