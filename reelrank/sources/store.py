@@ -206,5 +206,14 @@ class Store:
             commit.replace_all(tables)
         return self.snapshot()
 
+    def unused_folders(self, oldest_kept: int) -> list[str]:
+        """The table folders that only versions before ``oldest_kept`` refer to."""
+
+        def folders(version: int) -> set[str]:
+            entries = self.snapshot(version).tables.values()
+            return {f"{self.root}/{folder}" for entry in entries for folder in entry["folders"]}
+
+        return sorted(set().union(*map(folders, range(oldest_kept))) - folders(oldest_kept))
+
     def _listing(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"

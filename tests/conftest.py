@@ -4,35 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from typing import NamedTuple
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelrank import limits
 from reelrank.session import create_session
 from reelrank.sources.schemas import INPUT_TABLES
 from tests.support import tables
-
-# Bounds so low that a few hundred rows take the routes that huge, skewed tables take.
-LOW_LIMITS = {
-    limits.SMALL_INPUT_BYTES.key: 0,
-    limits.ROWS_PER_KEY.key: 15,
-    limits.BROADCAST_VECTORS.key: 3,
-    limits.TILE_VALUES.key: 64 * 60,
-    limits.BUCKET_VECTORS.key: 16,
-    limits.CELL_VECTORS.key: 8,
-    limits.CO_VIEWS_PER_TASK.key: 900,
-    limits.LINKS_PER_TASK.key: 30,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
-
-
-class DataSet(NamedTuple):
-    """A folder of input tables and the session to run jobs on it with."""
-
-    spark: SparkSession
-    folder: str
+from tests.support.runs import LOW_LIMITS, DataSet, Job, Outcome, run_job, session_with
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +23,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs gain nothing from the JVM's slower, optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -55,10 +33,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
     """A session that salts, slices and tiles even tiny inputs, and broadcasts nothing by itself."""
-    session = spark.newSession()
-    for key, value in LOW_LIMITS.items():
-        session.conf.set(key, value)
-    return session
+    return session_with(spark, LOW_LIMITS)
 
 
 @pytest.fixture(scope="session", params=["spark", "cramped"])
@@ -98,3 +73,21 @@ def pocket(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dat
 def data(request: pytest.FixtureRequest) -> DataSet:
     """Each of the full data sets in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def runs(
+    request: pytest.FixtureRequest, data: DataSet, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[dict[Job, Future[Outcome]]]:
+    """The jobs of all selected tests, started together because small jobs mostly wait."""
+    tests = (item for item in request.session.items if "outcome" in item.fixturenames)
+    outputs = {test.callspec.params["job"]: str(tmp_path_factory.mktemp("out")) for test in tests}
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(run_job, job, data, output) for job, output in outputs.items()}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(job: Job, runs: dict[Job, Future[Outcome]]) -> Outcome:
+    """The outcome of the job that the test names with ``of_job``."""
+    return runs[job].result()

@@ -11,6 +11,7 @@ from reelrank.sources.small_tables import small_table
 from reelrank.sources.store import Store
 from tests.support.brute_force import Vectors, read_records
 from tests.support.compare import rows
+from tests.support.runs import DataSet, Outcome, of_job, run_job
 from tests.support.tables import vector, write_tables
 
 
@@ -46,26 +47,28 @@ def reuploads(tmp_path_factory) -> str:
     return catalog_of(tmp_path_factory.mktemp("reuploads"), rng.permutation(everything))
 
 
-def check_pairs(spark, folder: str) -> None:
+def check_pairs(result, folder: str) -> None:
     expected = true_links(Vectors.of(read_records(folder, "videos"), directed=True))
-    pairs = rows(curation.near_duplicate_videos(spark, folder))
+    pairs = rows(result)
     found = {(video, other): cosine for video, other, cosine in pairs}
     assert len(found) == len(pairs) >= 0.95 * len(expected)
     assert found == pytest.approx({pair: expected[pair] for pair in found}, rel=1e-12)
     assert all(pair in found for pair, cosine in expected.items() if cosine > 1 - 1e-12)
 
 
-def test_near_duplicates(data):
-    check_pairs(*data)
+@of_job(curation.near_duplicate_videos)
+def test_near_duplicates(outcome):
+    check_pairs(outcome.result, outcome.folder)
 
 
 def test_near_duplicates_among_many_reuploads(any_session, reuploads):
-    check_pairs(any_session, reuploads)
+    check_pairs(curation.near_duplicate_videos(any_session, reuploads), reuploads)
 
 
-def test_duplicate_groups(data):
-    videos = Vectors.of(read_records(data.folder, "videos"), directed=True)
-    assert rows(curation.duplicate_video_groups(*data)) == true_groups(videos)
+@of_job(curation.duplicate_video_groups)
+def test_duplicate_groups(outcome):
+    videos = Vectors.of(read_records(outcome.folder, "videos"), directed=True)
+    assert rows(outcome.result) == true_groups(videos)
 
 
 def test_chains_and_masses_become_one_group_each(any_session, reuploads):
@@ -74,9 +77,9 @@ def test_chains_and_masses_become_one_group_each(any_session, reuploads):
     assert {size for _, _, size in groups} == {1, 40, 150}
 
 
-def check_clusters(spark, folder: str, output: str) -> None:
-    videos = Vectors.of(read_records(folder, "videos"))
-    result = curation.cluster_videos(spark, folder, output).toArrow().sort_by("video_id")
+def check_clusters(outcome: Outcome) -> None:
+    videos = Vectors.of(read_records(outcome.folder, "videos"))
+    result = outcome.result.sort_by("video_id")
     assert result["video_id"].to_pylist() == videos.ids.tolist()
     cluster = result["cluster"].to_numpy()
     distinct = len(np.unique(videos.matrix, axis=0))
@@ -84,7 +87,7 @@ def check_clusters(spark, folder: str, output: str) -> None:
     assert len(np.unique(np.column_stack([videos.matrix, cluster]), axis=0)) == distinct
     if distinct:
         centres = np.array([videos.matrix[cluster == c].mean(axis=0) for c in np.unique(cluster)])
-        stored = [centre for _, centre in rows(Store(spark, output).read("cluster_centres"))]
+        stored = [centre for _, centre in rows(outcome.store.read("cluster_centres"))]
         assert np.array(stored) == pytest.approx(centres)
         distances = np.column_stack([videos.l2_sq(centre) for centre in centres])
         own = distances[np.arange(len(cluster)), cluster]
@@ -92,19 +95,22 @@ def check_clusters(spark, folder: str, output: str) -> None:
         assert np.mean(own <= distances.min(axis=1)) >= 0.98
 
 
-def test_clusters_are_occupied_and_settled(data, tmp_path):
-    check_clusters(*data, str(tmp_path))
+@of_job(curation.cluster_videos)
+def test_clusters_are_occupied_and_settled(outcome):
+    check_clusters(outcome)
 
 
 @pytest.mark.parametrize("distinct", [1, 32, 34])
 def test_clusters_of_few_and_barely_different_vectors(spark, tmp_path, distinct):
     embeddings = [vector(1, step * 1e-9) for step in range(distinct)]
-    check_clusters(spark, catalog_of(tmp_path / "in", embeddings * 3), str(tmp_path / "out"))
+    few = DataSet(spark, catalog_of(tmp_path / "in", embeddings * 3))
+    check_clusters(run_job(curation.cluster_videos, few, str(tmp_path / "out")))
 
 
-def test_principal_components(data):
-    videos = Vectors.of(read_records(data.folder, "videos"))
-    result = curation.reduce_vector_dimensions(*data).toArrow().sort_by("video_id")
+@of_job(curation.reduce_vector_dimensions)
+def test_principal_components(outcome):
+    videos = Vectors.of(read_records(outcome.folder, "videos"))
+    result = outcome.result.sort_by("video_id")
     assert result["video_id"].to_pylist() == videos.ids.tolist()
     if len(result):
         centred = videos.matrix - videos.matrix.mean(axis=0)

@@ -8,6 +8,7 @@ import numpy as np
 
 from reelrank.plans import popularity, popularity_sql, shared_sql
 from tests.support.compare import rows, run_sql
+from tests.support.runs import of_job
 from tests.support.tables import write_tables
 
 EXACT_VIEWERS = f"""
@@ -15,9 +16,10 @@ EXACT_VIEWERS = f"""
     WHERE video_id IS NOT NULL GROUP BY ALL"""
 
 
-def test_distinct_viewers(data):
-    estimates = dict(rows(popularity.approx_unique_viewers(*data)))
-    exact = dict(rows(run_sql(data.folder, EXACT_VIEWERS)))
+@of_job(popularity.approx_unique_viewers)
+def test_distinct_viewers(outcome):
+    estimates = dict(rows(outcome.result))
+    exact = dict(rows(run_sql(outcome.folder, EXACT_VIEWERS)))
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[video] - true) <= 0.03 * true for video, true in exact.items())
 
@@ -34,13 +36,14 @@ def test_new_viewers_are_folded_in_without_the_log(spark, tmp_path):
     assert estimates[2] == 0
 
 
-def test_popularity_quantiles(data):
+@of_job(popularity.approx_popularity_quantiles)
+def test_popularity_quantiles(outcome):
     scores = defaultdict(list)
-    catalog = run_sql(data.folder, popularity_sql.CATALOG_WITH_POPULARITY)
+    catalog = run_sql(outcome.folder, popularity_sql.CATALOG_WITH_POPULARITY)
     for category, score in rows(catalog, "category", "popularity_score"):
         scores[(category or "").strip(" ").lower()].append(score)
 
-    result = rows(popularity.approx_popularity_quantiles(*data))
+    result = rows(outcome.result)
     assert [row[:2] for row in result] == sorted((name, len(s)) for name, s in scores.items())
     for category, _, *quantiles in result:
         values = np.array(scores[category])

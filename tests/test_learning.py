@@ -19,14 +19,10 @@ from reelrank.sources.small_tables import small_table
 from reelrank.sources.store import Store
 from tests.support.brute_force import Vectors, ranked_lists, read_records
 from tests.support.compare import rows, run_sql
+from tests.support.runs import of_job
 from tests.support.tables import pocket_tables, vector, write_tables
 
 
-@pytest.fixture
-def store(data, tmp_path) -> Store:
-    return Store(data.spark, str(tmp_path))
-
-
 def seen_videos(folder: str) -> dict[int, set[int]]:
     seen = defaultdict(set)
     for record in read_records(folder, "interactions"):
@@ -48,14 +44,15 @@ def check_personal_lists(result, folder: str) -> None:
     assert not lists
 
 
-def test_blend_weights_zero_the_gradient_of_the_loss(data, store):
-    result = rows(learning.learn_blend_weights(*data, store.root))
-    requests = Vectors.of(read_records(data.folder, "requests"), "query_id", directed=True)
-    videos = Vectors.of(read_records(data.folder, "videos"), directed=True)
-    catalog = run_sql(data.folder, popularity_sql.CATALOG_WITH_POPULARITY)
+@of_job(learning.learn_blend_weights)
+def test_blend_weights_zero_the_gradient_of_the_loss(outcome):
+    result = rows(outcome.result)
+    requests = Vectors.of(read_records(outcome.folder, "requests"), "query_id", directed=True)
+    videos = Vectors.of(read_records(outcome.folder, "videos"), directed=True)
+    catalog = run_sql(outcome.folder, popularity_sql.CATALOG_WITH_POPULARITY)
     popularity = dict(rows(catalog, "video_id", "popularity_score"))
     features, clicks = [], []
-    for query, video, clicked in map(dict.values, read_records(data.folder, "feedback")):
+    for query, video, clicked in map(dict.values, read_records(outcome.folder, "feedback")):
         if clicked is not None and query in requests.ids and video in videos.ids:
             cosines = videos.cosines(requests.matrix[requests.places([query])[0]])
             watches = max(popularity[video], 0)
@@ -64,7 +61,7 @@ def test_blend_weights_zero_the_gradient_of_the_loss(data, store):
 
     assert [examples for _, _, examples in result] == [len(clicks)] * (3 if clicks else 0)
     if clicks:
-        blend = load_blend(store.snapshot())
+        blend = load_blend(outcome.store.snapshot())
         assert blend == ClickBlend(**{term: weight for term, weight, _ in result})
         weights, features = np.array(list(vars(blend).values())), np.array(features)
         errors = 1 / (1 + np.exp(-features @ weights)) - np.array(clicks)
@@ -89,14 +86,15 @@ def test_learned_weights_rerank_the_pool(spark, tmp_path):
     assert best == [(1, pytest.approx(log_odds))]
 
 
-def test_latent_tastes_beat_the_most_viewed(data, store):
-    result = learning.learn_user_recommendations(*data, store.root).toArrow()
-    check_personal_lists(result, data.folder)
+@of_job(learning.learn_user_recommendations)
+def test_latent_tastes_beat_the_most_viewed(outcome):
+    result = outcome.result
+    check_personal_lists(result, outcome.folder)
 
-    seen = seen_videos(data.folder)
-    users = {record["user_id"] for record in read_records(data.folder, "users")}
-    catalog = {record["video_id"] for record in read_records(data.folder, "videos")}
-    events = ((e["user_id"], e["video_id"]) for e in read_records(data.folder, "watch_events"))
+    seen = seen_videos(outcome.folder)
+    users = {record["user_id"] for record in read_records(outcome.folder, "users")}
+    catalog = {record["video_id"] for record in read_records(outcome.folder, "videos")}
+    events = ((e["user_id"], e["video_id"]) for e in read_records(outcome.folder, "watch_events"))
     test = {(u, v) for u, v in events if u in users and v in catalog and v not in seen[u]}
     viewers = Counter(video for videos in seen.values() for video in videos)
     most_viewed = sorted(catalog, key=lambda video: (-viewers[video], video))
@@ -106,25 +104,27 @@ def test_latent_tastes_beat_the_most_viewed(data, store):
         "hits": len(test.intersection(rows(result, "user_id", "video_id"))),
         "baseline_hits": len(test & baseline),
     }
-    assert store.snapshot().properties["latent_tastes_report"] == figures
+    assert outcome.store.snapshot().properties["latent_tastes_report"] == figures
     assert len(test) < 1000 or figures["hits"] >= 1.3 * figures["baseline_hits"]
-    assert LatentTastes.load(store.snapshot()).users.count() == len(users)
+    assert LatentTastes.load(outcome.store.snapshot()).users.count() == len(users)
 
 
-def test_personal_reranker_beats_ranking_by_viewers(data, store):
-    check_personal_lists(learning.learn_personal_reranker(*data, store.root).toArrow(), data.folder)
-    report = store.snapshot().properties["personal_reranker_report"]
+@of_job(learning.learn_personal_reranker)
+def test_personal_reranker_beats_ranking_by_viewers(outcome):
+    check_personal_lists(outcome.result, outcome.folder)
+    report = outcome.store.snapshot().properties["personal_reranker_report"]
     assert report["test_pairs"] < 500 or report["hits"] >= 1.2 * report["baseline_hits"]
 
 
-def test_categories_are_predicted_for_submissions_and_unlabelled_videos(data, store):
+@of_job(learning.predict_video_category)
+def test_categories_are_predicted_for_submissions_and_unlabelled_videos(outcome):
     def stated(table: str, key: str) -> dict[int, str]:
-        records = read_records(data.folder, table)
+        records = read_records(outcome.folder, table)
         names = {record[key]: (record["category"] or "").strip(" ").lower() for record in records}
         return {number: names[number] for number in Vectors.of(records, key).ids.tolist()}
 
     videos, submissions = stated("videos", "video_id"), stated("video_submissions", "seq")
-    result = rows(learning.predict_video_category(*data, store.root))
+    result = rows(outcome.result)
     unlabelled = [("video", video) for video, category in videos.items() if not category]
     assert [row[:2] for row in result] == [("submission", seq) for seq in submissions] + unlabelled
     assert all(guess in set(videos.values()) - {""} and 0 <= p <= 1 for _, _, guess, p in result)
@@ -132,7 +132,7 @@ def test_categories_are_predicted_for_submissions_and_unlabelled_videos(data, st
         guesses = {number: guess for source, number, guess, _ in result if source == "submission"}
         accuracy = np.mean([guesses[seq] == name for seq, name in submissions.items() if name])
         assert accuracy >= 0.8
-        report = store.snapshot().properties["category_model_report"]
+        report = outcome.store.snapshot().properties["category_model_report"]
         assert report["accuracy"] == pytest.approx(accuracy)
 
 
@@ -145,19 +145,20 @@ def test_a_single_category_is_always_predicted(pocket, tmp_path):
     assert set(rows(predictions, "predicted_category", "confidence")) == {("pets", 1.0)}
 
 
-def test_local_encoder_imitates_the_service(data, store):
-    predicted = dict(rows(learning.learn_local_encoder(*data, store.root)))
-    submissions = read_records(data.folder, "video_submissions")
+@of_job(learning.learn_local_encoder)
+def test_local_encoder_imitates_the_service(outcome):
+    predicted = dict(rows(outcome.result))
+    submissions = read_records(outcome.folder, "video_submissions")
     assert sorted(predicted) == sorted(record["seq"] for record in submissions)
     assert all(np.linalg.norm(guess) == pytest.approx(1, abs=1e-6) for guess in predicted.values())
 
-    training = Vectors.of(read_records(data.folder, "videos"), directed=True)
+    training = Vectors.of(read_records(outcome.folder, "videos"), directed=True)
     if len(training.ids) >= 500:
         labels = Vectors.of(submissions, "seq", directed=True)
         reached = np.mean([labels.cosines(predicted[seq])[n] for n, seq in enumerate(labels.ids)])
         baseline = labels.cosines(training.matrix.mean(axis=0)).mean()
         assert reached >= baseline + 0.15
-        report = store.snapshot().properties["local_encoder_report"]
+        report = outcome.store.snapshot().properties["local_encoder_report"]
         reported = report["mean_cosine"], report["baseline_mean_cosine"]
         assert reported == pytest.approx((reached, baseline))
 

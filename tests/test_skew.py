@@ -13,6 +13,7 @@ from reelrank.operators.skew import salted_join
 from reelrank.plans import personal, personal_sql
 from reelrank.sources.small_tables import small_table
 from tests.support.compare import assert_same_rows, rows, run_sql
+from tests.support.runs import LOW_LIMITS, session_with
 from tests.support.tables import write_tables
 
 
@@ -29,13 +30,12 @@ def test_salted_join_equals_a_plain_join(cramped, lopsided, how):
     assert rows(salted_join(left, right, "key", how)) == rows(left.join(right, "key", how))
 
 
-def test_salted_join_shares_even_equal_rows_among_tasks(cramped, lopsided):
-    cramped.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        joined = salted_join(lopsided.select("key"), cramped.range(1).toDF("key"), "key")
-        loads = [load for _, load in rows(joined.groupBy(F.spark_partition_id()).count())]
-    finally:
-        cramped.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_salted_join_shares_even_equal_rows_among_tasks(spark):
+    settings = {**LOW_LIMITS, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    session = session_with(spark, settings)
+    equal_rows = session.range(300, numPartitions=6).selectExpr("id div 1000 AS key")
+    joined = salted_join(equal_rows, session.range(1).toDF("key"), "key")
+    loads = [load for _, load in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(loads) < 0.6 * sum(loads)
 
 

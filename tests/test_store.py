@@ -68,6 +68,15 @@ def test_merging_folders_keeps_every_row_and_the_newest_upsert(store, monkeypatc
         assert all(len(entry["folders"]) <= 2 for entry in store.snapshot().tables.values())
 
 
+def test_superseded_folders_are_listed_but_kept(store):
+    append(store, NOTES, (1, "stays"))
+    old = store.publish(numbers=store.spark.range(1))
+    new = store.publish(numbers=store.spark.range(2))
+    assert store.unused_folders(oldest_kept=old.version) == []
+    (unused,) = store.unused_folders(oldest_kept=new.version)
+    assert rows(store.spark.read.parquet(unused)) == rows(old.read("numbers")) == [(0,)]
+
+
 def test_overlapping_commits_merge_unless_they_share_a_table(store):
     note = small_table(store.spark, [(1, "slow")], NOTES.columns)
     with store.commit() as commit:

@@ -36,14 +36,15 @@ class PowerCut(Exception):
 
 
 @contextmanager
-def power_cut(when, after_commit: bool = False):
+def power_cut(store: Store, when, after_commit: bool = False):
     """Expect the block to die just before, or just after, the first commit that ``when`` picks."""
     publish = files.create_text
 
     def interrupted(spark, path: str, listing: str) -> None:
-        if after_commit or not when(listing):
+        dies = path.startswith(store.root) and when(listing)
+        if after_commit or not dies:
             publish(spark, path, listing)
-        if when(listing):
+        if dies:
             raise PowerCut("power cut")
 
     with pytest.MonkeyPatch.context() as patch:
@@ -71,7 +72,7 @@ def assert_matches(result, folder: str, statement: str) -> None:
 
 
 def test_updates_resume_with_other_batch_boundaries(spark, folder, store):
-    with power_cut(writes_version(3)):
+    with power_cut(store, writes_version(3)):
         catalog_jobs.catalog_after_updates(spark, folder, store.root, batches=3)
     halfway = store.snapshot()
     applied = read_input(spark, folder, "watch_events").where(
@@ -95,7 +96,7 @@ def test_updates_resume_with_other_batch_boundaries(spark, folder, store):
     ids=["videos", "interactions", "totals"],
 )
 def test_a_stopped_or_repeated_batch_counts_once(spark, folder, store, job, statement):
-    with power_cut(writes_version(2)):
+    with power_cut(store, writes_version(2)):
         job(spark, folder, store.root)
     for _ in range(2):
         assert_matches(job(spark, folder, store.root), folder, statement)
@@ -113,7 +114,7 @@ def test_a_stopped_or_repeated_batch_counts_once(spark, folder, store, job, stat
     ids=["lost receipts", "repeated videos", "lost day totals", "repeated day totals"],
 )
 def test_a_stream_resumes_exactly(spark, folder, store, job, stream, statement, after_commit):
-    with power_cut(lambda listing: f'"stream of {stream}": 1' in listing, after_commit):
+    with power_cut(store, lambda listing: f'"stream of {stream}": 1' in listing, after_commit):
         job(spark, folder, store.root)
     assert_matches(job(spark, folder, store.root, batches=1), folder, statement)
 
@@ -138,9 +139,10 @@ def test_a_call_that_is_repeated_batches_later_is_filed_once(spark, folder, stor
 
 
 def test_live_answers_follow_from_the_state_that_they_name(spark, folder, store):
-    with power_cut(lambda listing: '"stream of requests": 0' in listing):
-        streams.stream_live_service(spark, folder, store.root, batches=2)
-    assert not spark.streams.active
+    doomed = spark.newSession()
+    with power_cut(store, lambda listing: '"stream of requests": 0' in listing):
+        streams.stream_live_service(doomed, folder, store.root, batches=2)
+    assert not doomed.streams.active
     answers = streams.stream_live_service(spark, folder, store.root, batches=1)
 
     assert_matches(store.read(watch_log.EVENT_RECEIPTS), folder, popularity_sql.EVENT_RECEIPTS)
@@ -180,7 +182,7 @@ def test_events_leave_the_stored_vectors_alone(spark, folder, store):
 def test_a_rebuild_replaces_the_catalog_only_when_it_completes(pocket, store, tmp_path):
     old = rows(catalog_jobs.build_catalog(*pocket, store.root), "video_id", "popularity_score")
     other = write_tables(tmp_path / "other", videos=[(50, "fresh", None)])
-    with power_cut(writes_version(2)):
+    with power_cut(store, writes_version(2)):
         catalog_jobs.build_catalog(pocket.spark, other, store.root)
     assert rows(catalog.read_catalog(store.snapshot()), "video_id", "popularity_score") == old
     rebuilt = catalog_jobs.build_catalog(pocket.spark, other, store.root)
@@ -194,7 +196,7 @@ def test_a_rebuild_replaces_the_catalog_only_when_it_completes(pocket, store, tm
 def test_a_stopped_save_keeps_the_previous_csv(pocket, store):
     saved_files.save_and_reload_catalog(*pocket, store.root)
     previous = store.snapshot().attachment("catalog_csv")
-    with power_cut(writes_version(2)):
+    with power_cut(store, writes_version(2)):
         saved_files.save_and_reload_catalog(*pocket, store.root)
     assert store.snapshot().attachment("catalog_csv") == previous
     (saved,) = Path(previous).glob("videos/*.csv")
