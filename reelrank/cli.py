@@ -70,8 +70,14 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.table:
         snapshot.read(args.table).show()
     else:
-        facts = {"positions": snapshot.positions, "properties": snapshot.properties}
-        print(json.dumps({"version": snapshot.version, "tables": sorted(snapshot.tables), **facts}))
+        facts = {
+            "version": snapshot.version,
+            "tables": sorted(snapshot.tables),
+            "attachments": {name: snapshot.attachment(name) for name in snapshot.attachments},
+            "positions": snapshot.positions,
+            "properties": snapshot.properties,
+        }
+        print(json.dumps(facts))
 
 
 def _call(spark: SparkSession, args: argparse.Namespace) -> None:

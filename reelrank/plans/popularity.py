@@ -9,6 +9,7 @@ from reelrank.functions.fields import clean_category, total_watches
 from reelrank.operators import popularity
 from reelrank.operators.graphs import rank_videos
 from reelrank.operators.history import real_views
+from reelrank.operators.skew import narrow_to
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.store import Commit, Store, Table
 from reelrank.state import catalog, startup, viewer_sketches, watch_log
@@ -77,12 +78,13 @@ def upsert_popularity(
     def upsert(commit: Commit, events: DataFrame) -> None:
         old = commit.read(watch_log.TOTALS).withColumnRenamed("total", "old_total")
         new = watch_log.record_events(commit, events).withColumnRenamed("total", "new_total")
-        commit.replace(TOTAL_CHANGES, new.join(old, "video_id", "left"))
+        commit.replace(TOTAL_CHANGES, new.join(narrow_to(old, new, "video_id"), "video_id", "left"))
 
     apply_in_batches(store, _event_feed(spark, data_dir), upsert, batches=1)
-    videos = read_input(spark, data_dir, "videos")
+    changes = store.read(TOTAL_CHANGES)
+    videos = narrow_to(read_input(spark, data_dir, "videos"), changes, "video_id")
     known = videos.select("video_id", F.lit(True).alias("in_catalog"))
-    return store.read(TOTAL_CHANGES).join(known, "video_id", "left").fillna({"in_catalog": False})
+    return changes.join(known, "video_id", "left").fillna({"in_catalog": False})
 
 
 def approx_unique_viewers(

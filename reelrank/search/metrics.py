@@ -53,7 +53,10 @@ class Metric:
         lengths = np.sqrt(row_sums(np.square(probes))) * np.sqrt(row_sums(np.square(items)))
         cosine = np.divide(dot, lengths, out=np.full(len(dot), np.nan), where=lengths > 0)
         costs = {"l2": l2_sq, "cosine": np.nan_to_num(-cosine, nan=_NO_COSINE), "dot": -dot}
-        cost = costs[self.kind] if self.decimals is None else costs[self.kind].round(self.decimals)
+        cost = costs[self.kind]
+        if self.decimals is not None:
+            # Halves go away from zero, as in Spark; NumPy would send them to the even neighbour.
+            cost = np.trunc(cost * 10**self.decimals + np.copysign(0.5, cost)) * self.tie_width
         return {"cost": cost, "l2_sq": l2_sq, "cosine": cosine}
 
 

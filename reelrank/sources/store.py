@@ -57,6 +57,7 @@ class Snapshot:
     root: str
     version: int = 0
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    attachments: dict[str, str] = field(default_factory=dict)
     positions: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -78,7 +79,7 @@ class Snapshot:
 
     def attachment(self, name: str) -> str:
         """The location of something that was saved through :meth:`Commit.attach`."""
-        return f"{self.root}/{self.properties[name]}"
+        return f"{self.root}/{self.attachments[name]}"
 
 
 class Commit:
@@ -91,6 +92,7 @@ class Commit:
     def __init__(self, base: Snapshot) -> None:
         self.base, self.spark = base, base.spark
         self.tables: dict[str, dict[str, Any]] = {}
+        self.attachments: dict[str, str] = {}
         self.positions: dict[str, int] = {}
         self.properties: dict[str, Any] = {}
 
@@ -125,9 +127,9 @@ class Commit:
         self.replace(table, self.read(table).hint("rebalance"))
 
     def attach(self, name: str) -> str:
-        """A new location for something that saves itself, such as a fitted model."""
-        self.properties[name] = self._new_folder(name)
-        return f"{self.base.root}/{self.properties[name]}"
+        """A new location for what is no Parquet table, such as an export or a fitted model."""
+        self.attachments[name] = self._new_folder(name)
+        return f"{self.base.root}/{self.attachments[name]}"
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -195,6 +197,7 @@ class Store:
                     raise RuntimeError(f"another writer changed table {name!r} in {self.root}")
             listing = {
                 "tables": newest.tables | commit.tables,
+                "attachments": newest.attachments | commit.attachments,
                 "positions": newest.positions | commit.positions,
                 "properties": newest.properties | commit.properties,
             }

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from reelrank.operators.admission import categorised
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.popularity import with_popularity
-from reelrank.operators.skew import salted_join
+from reelrank.operators.skew import materialize_if_large, salted_join
+from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Commit, Table
 from reelrank.state.catalog import VIDEOS
 from reelrank.state.watch_log import TOTALS
 
 LEADERS = Table(
-    "category_leaders",
-    "category STRING, rank INT, video_id BIGINT, popularity_score BIGINT",
-    key=("category", "rank"),
+    "category_leaders", "category STRING, rank INT, video_id BIGINT, popularity_score BIGINT"
 )
 DAY_TOTALS = Table(
     "day_totals",
@@ -24,28 +23,55 @@ DAY_TOTALS = Table(
     key=("day", "video_id"),
 )
 TRENDING = Table(
-    "daily_trending",
-    "day DATE, rank INT, video_id BIGINT, watches BIGINT, events BIGINT",
-    key=("day", "rank"),
+    "daily_trending", "day DATE, rank INT, video_id BIGINT, watches BIGINT, events BIGINT"
 )
 
 
-def update_leaders(commit: Commit, k: int, touched: DataFrame | None = None) -> None:
-    """Rank anew the categories of the ``touched`` videos, or all categories.
+def _top(rows: DataFrame, group: str, merit: str, k: int) -> DataFrame:
+    return top_per_group(rows, [group], [F.desc(merit), "video_id"], k)
 
-    Whole categories are ranked, because a negative count can let any video back into the lead.
+
+def _contenders(
+    listed: DataFrame, changed: DataFrame, everything: DataFrame, group: str, merit: str
+) -> DataFrame:
+    """The rows that can be in a top list now that some have ``changed`` their ``merit``.
+
+    Usually those are just the listed and the changed rows. Only where a negative count has set
+    back a listed video can any other take its place, and only then is ``everything`` read.
     """
-    videos = categorised(commit.read(VIDEOS)).select("video_id", "category")
-    if touched is not None:
-        affected = videos.join(touched, "video_id", "left_semi").select("category").distinct()
-        videos = salted_join(videos, affected, "category", "left_semi")
-    scored = with_popularity(videos, commit.read(TOTALS))
-    order = [F.desc("popularity_score"), "video_id"]
-    commit.append(LEADERS, top_per_group(scored, ["category"], order, k))
-
-
-def update_trending(commit: Commit, changed: DataFrame, k: int) -> None:
-    """Upsert ``changed`` totals per day and video, and rank their days anew, however old."""
-    days = commit.append(DAY_TOTALS, changed).select("day").distinct()
-    totals = salted_join(commit.read(DAY_TOTALS), days, "day", "left_semi")
-    commit.append(TRENDING, top_per_group(totals, ["day"], [F.desc("watches"), "video_id"], k))
+    entry = [group, "video_id"]
+    contenders = changed.unionByName(listed.drop("rank").join(changed, entry, "left_anti"))
+    before = listed.select(*entry, F.col(merit).alias("before"))
+    setbacks = changed.join(before, entry).where(F.col(merit) < F.col("before"))
+    if setbacks.isEmpty():
+        return contenders
+    reopened = materialize(setbacks.select(group).distinct())
+    return contenders.unionByName(salted_join(everything, reopened, group, "left_semi")).distinct()
+
+
+def _standings(videos: DataFrame, totals: DataFrame) -> DataFrame:
+    scored = with_popularity(categorised(videos), totals)
+    return scored.select("category", "video_id", "popularity_score")
+
+
+def rank_leaders(commit: Commit, k: int) -> None:
+    """Store each category's ``k`` most popular videos, from the whole catalog."""
+    standings = _standings(commit.read(VIDEOS), commit.read(TOTALS))
+    commit.replace(LEADERS, _top(standings, "category", "popularity_score", k))
+
+
+def update_leaders(commit: Commit, new_totals: DataFrame, k: int) -> None:
+    """Bring the stored leaders up to date with totals that this commit has just upserted."""
+    videos, chart = commit.read(VIDEOS), ("category", "popularity_score")
+    touched = videos.join(new_totals, "video_id", "left_semi")
+    changed = materialize_if_large(_standings(touched, new_totals))
+    everything = _standings(videos, commit.read(TOTALS))
+    contenders = _contenders(commit.read(LEADERS), changed, everything, *chart)
+    commit.replace(LEADERS, _top(contenders, *chart, k))
+
+
+def update_trending(commit: Commit, day_totals: DataFrame, k: int) -> None:
+    """Upsert changed totals per day and video, and correct the lists of their days, however old."""
+    changed, chart = commit.append(DAY_TOTALS, day_totals), ("day", "watches")
+    contenders = _contenders(commit.read(TRENDING), changed, commit.read(DAY_TOTALS), *chart)
+    commit.replace(TRENDING, _top(contenders, *chart, k))

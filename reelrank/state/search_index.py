@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from reelrank.operators.skew import narrow_to
 from reelrank.search.cells import CellIndex, file_in_cells, train_centres
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
@@ -22,8 +23,8 @@ def _filed(exact: ExactIndex, centres: np.ndarray) -> DataFrame:
 def save_index(commit: Commit, exact: ExactIndex) -> None:
     """Train centres for the items of an exact index, and store both."""
     centres = train_centres(exact)
-    commit.replace(CENTRES, matrix_table(commit.spark, centres))
-    commit.replace(FILED_VECTORS, _filed(exact, centres))
+    filed = _filed(exact, centres)
+    commit.replace_all({CENTRES: matrix_table(commit.spark, centres), FILED_VECTORS: filed})
     commit.properties["index_metric"] = exact.metric.kind
 
 
@@ -37,6 +38,6 @@ def insert_videos(commit: Commit, videos: DataFrame) -> None:
     """File the videos that the index lacks under its existing centres."""
     index = load_index(commit.base)
     stored_ids = commit.read(FILED_VECTORS).withColumnRenamed("item", "video_id")
-    new = videos.join(stored_ids, "video_id", "left_anti")
+    new = videos.join(narrow_to(stored_ids, videos, "video_id"), "video_id", "left_anti")
     exact = ExactIndex.of_videos(new, index.metric, index.centres.shape[1])
     commit.append(FILED_VECTORS, _filed(exact, index.centres))

@@ -101,9 +101,6 @@ def stream_category_leaders(
     """Stream the events, and return each category's ``k`` most popular videos at the end."""
     store = Store(spark, output_dir)
     startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.TOTALS)
-    if not store.has(charts.LEADERS):
-        with store.commit() as commit:
-            charts.update_leaders(commit, k)
     _play(store, data_dir, "watch_events", partial(writers.leader_writer, k=k), batches)
     return store.read(charts.LEADERS)
 

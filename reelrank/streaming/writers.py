@@ -58,9 +58,12 @@ def receipt_writer(events: DataFrame, store: Store) -> DataStreamWriter:
 
 def leader_writer(events: DataFrame, store: Store, k: int) -> DataStreamWriter:
     """Like :func:`popularity_writer`, and keep each category's ``k`` leaders current."""
+    # Other writers may have changed the totals since this query last ran.
+    with store.commit() as commit:
+        charts.rank_leaders(commit, k)
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        charts.update_leaders(commit, k, touched=watch_log.record_events(commit, batch))
+        charts.update_leaders(commit, watch_log.record_events(commit, batch), k)
 
     return store_writer(events, store, "events", update)
 

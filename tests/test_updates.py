@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -164,6 +165,16 @@ def test_live_answers_follow_from_the_state_that_they_name(spark, folder, store)
         assert earlier.join(state.read(watch_log.EVENT_RECEIPTS), "seq", "anti").isEmpty()
 
 
+def test_a_negative_count_lets_an_untouched_video_back_into_the_charts(spark, tmp_path):
+    noon = datetime(2025, 3, 9, 12, tzinfo=UTC)
+    events = [(1, 9, 3, 50, noon), (2, 9, 2, 20, noon), (9, 9, 3, -140, noon)]
+    folder = write_tables(tmp_path, **pocket_tables(), watch_events=events)
+    leaders = streams.stream_category_leaders(spark, folder, k=1, batches=2)
+    assert rows(leaders) == [("pets", 1, 4, 60)]
+    trending = streams.stream_daily_trending(spark, folder, k=1, batches=2)
+    assert rows(trending) == [(noon.date(), 1, 2, 20, 1)]
+
+
 def test_totals_replace_the_default_and_reach_back_before_a_submission(spark, store, tmp_path):
     updates = {"watch_events": [(1, 1, 5, None)], "video_submissions": [(2, 99, "", "", vector(1))]}
     folder = write_tables(tmp_path, **pocket_tables(), **updates)
@@ -199,7 +210,7 @@ def test_a_stopped_save_keeps_the_previous_csv(pocket, store):
     with power_cut(store, writes_version(2)):
         saved_files.save_and_reload_catalog(*pocket, store.root)
     assert store.snapshot().attachment("catalog_csv") == previous
-    (saved,) = Path(previous).glob("videos/*.csv")
+    (saved,) = Path(previous).glob("*.csv")
     assert saved.read_text().startswith("video_id,title,category,popularity_score,embedding\n")
 
 
