@@ -84,7 +84,7 @@ def _call(spark: SparkSession, args: argparse.Namespace) -> None:
     service = Recommender(Store(spark, args.store), args.encoder)
     match args.command:
         case "ask":
-            _print_rows(*service.recommend(args.text, args.top_k))
+            _print_rows(*service.recommend(args.text, args.top_k, args.pool_size))
         case "search":
             _print_rows(*service.search(args.text, args.top_k, args.metric))
         case "watch":
@@ -135,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     ask = call("ask", "recommend videos for a text")
     ask.add_argument("text")
     ask.add_argument("--top-k", type=int, default=defaults.TOP_K)
+    ask.add_argument("--pool-size", type=int, help="videos to re-rank; twice top-k by default")
 
     search = call("search", "find the videos closest to a text, ignoring popularity")
     search.add_argument("text")

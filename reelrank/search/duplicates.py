@@ -36,7 +36,7 @@ _Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _buckets(count: int, bucket_size: int, min_cosine: float, dimension: int) -> Column:
-    """An array with each vector's bucket in every sorting, sized for ``count`` vectors."""
+    """An ascending array of each vector's bucket in every sorting, sized for ``count`` vectors."""
     # Real vectors are far from evenly spread, so the average bucket aims well below the limit.
     bits = math.ceil(math.log2(8 * count / bucket_size)) if count > bucket_size else 0
     stays_together = (1 - math.acos(min_cosine) / math.pi) ** bits
@@ -51,37 +51,47 @@ def _buckets(count: int, bucket_size: int, min_cosine: float, dimension: int) ->
     return sides_of_planes("embedding")
 
 
-def _links_in(tile: pa.Table, min_cosine: float) -> Iterator[_Links]:
-    """The rows and cosine of the linked pairs within a tile's one block, or between its two."""
+def _links_in(
+    tile: pa.Table, min_cosine: float, is_news: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[_Links]:
+    """The rows and cosine of the linked pairs within a tile's one block, or between its two.
+
+    Only the pairs count that ``is_news`` marks, given a column and a row of row numbers.
+    """
     vectors, block = to_matrix(tile["embedding"]), tile["block"].to_numpy()
     units = unit_rows(vectors)
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     lefts, rights = np.flatnonzero(block == low), np.flatnonzero(block == high)
     for rows, columns in slab_grid(len(lefts), len(rights)):
         left, right = lefts[rows], rights[columns]
-        if low == high:
-            right = right[right > left[0]]
+        wanted = is_news(left[:, None], right) & ((left[:, None] < right) | (low != high))
+        right, wanted = right[wanted.any(axis=0)], wanted[:, wanted.any(axis=0)]
         if len(right):
             cosines = units[left] @ units[right].T
-            linked = reaches_cosine(cosines, vectors[left], vectors[right], min_cosine)
+            linked = wanted & reaches_cosine(cosines, vectors[left], vectors[right], min_cosine)
             row, column = np.divmod(np.flatnonzero(linked), len(right))
-            once = (left[row] < right[column]) | (low != high)
-            yield left[row[once]], right[column[once]], cosines[row[once], column[once]]
+            yield left[row], right[column], cosines[row, column]
 
 
 def _all_links(tile: pa.Table, min_cosine: float) -> pa.Table:
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0)), *_links_in(tile, min_cosine)]
-    left, right, cosines = (np.concatenate(part) for part in zip(*found))
-    nodes = tile["node"].to_numpy()
-    ends = nodes[left], nodes[right]
-    return pa.table({"node": np.minimum(*ends), "other": np.maximum(*ends), "cosine": cosines})
+    """The tile's links, except those that an earlier sorting has put in one bucket already."""
+    buckets, nodes = to_matrix(tile["buckets"]), tile["node"].to_numpy()
+    earlier = buckets.T[buckets[0] < tile["bucket"][0].as_py()]
+
+    def meet_first_here(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.all([bucket[left] != bucket[right] for bucket in earlier], axis=0)
+
+    none = np.empty(0, int), np.empty(0, int), np.empty(0)
+    found = zip(none, *_links_in(tile, min_cosine, meet_first_here))
+    left, right, cosines = map(np.concatenate, found)
+    return pa.table({"node": nodes[left], "other": nodes[right], "cosine": cosines})
 
 
 def _spanning_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     """One link per vector at most, connecting the same groups as all the tile's links do."""
     nodes, labels = tile["node"].to_numpy(), np.arange(len(tile))
-    for left, right, _ in _links_in(tile, min_cosine):
-        labels = merge_labels(labels, left, right)
+    for left, right, _ in _links_in(tile, min_cosine, lambda a, b: labels[a] != labels[b]):
+        labels[:] = merge_labels(labels, left, right)
     joined = nodes != nodes[labels]
     return pa.table({"node": nodes[joined], "other": nodes[labels[joined]]})
 
@@ -108,7 +118,7 @@ class _Search:
         copies = skew.salted_join(
             keyed.select("key", "video_id"), originals.select("key", "node"), "key"
         ).drop("key")
-        entries = originals.select("node", "embedding", F.explode("buckets").alias("bucket"))
+        entries = originals.drop("key", "videos").withColumn("bucket", F.explode("buckets"))
         crowded = skew.large_keys(entries, ["bucket"], bucket_size)
         blocks = skew.with_parts(entries, crowded).withColumn(
             "block", skew.hash_part(F.col(skew.PARTS), "node", "bucket")
@@ -122,6 +132,7 @@ class _Search:
         tiles = entries.withColumn("partner", partner).select(
             "node",
             "embedding",
+            "buckets",
             "bucket",
             "block",
             F.least("block", "partner").alias("low"),
@@ -153,9 +164,7 @@ def near_duplicate_pairs(
     among_copies = search.originals.where(F.col("videos") > 1).select(
         "node", F.col("node").alias("other"), cosine("embedding", "embedding").alias("cosine")
     )
-    links = found.groupBy("node", "other").agg(F.max("cosine").alias("cosine")).union(among_copies)
-
-    halves = materialize(skew.salted_join(search.copies, links, "node"))
+    halves = materialize(skew.salted_join(search.copies, found.union(among_copies), "node"))
     others = search.copies.select(F.col("node").alias("other"), F.col("video_id").alias("partner"))
     # Each row of a large group fans out to the whole group, so these are split early.
     large = skew.large_keys(halves, ["other"], math.isqrt(limits.ROWS_PER_KEY.of(videos)))

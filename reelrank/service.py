@@ -28,18 +28,21 @@ class Recommender:
         catalog.require_encoder(store.snapshot(), encoder)
         self.store, self.encoder = store, encoder
 
-    def recommend(self, query_text: str, top_k: int = defaults.TOP_K) -> list[Row]:
+    def recommend(
+        self, query_text: str, top_k: int = defaults.TOP_K, pool_size: int | None = None
+    ) -> list[Row]:
         """The best ``top_k`` videos for a text by similarity and popularity, best first."""
+        if pool_size is not None and pool_size < top_k:
+            raise ValueError(f"a pool of {pool_size} cannot fill a list of {top_k}")
         with scratch_scope():
-            request = self._request(query_text, top_k)
-            answer = catalog.answer_requests(self.store.snapshot(), request, self.encoder)
+            request, stored = self._request(query_text, top_k), self.store.snapshot()
+            answer = catalog.answer_requests(stored, request, self.encoder, pool_size)
             return answer.drop("query_id").orderBy("rank").take(top_k)
 
     def search(self, query_text: str, top_k: int = 3, metric: str = "cosine") -> list[Row]:
         """The ``top_k`` closest videos by ``cosine`` or ``l2`` alone, closest first."""
         with scratch_scope():
-            request = self._request(query_text, top_k)
-            stored = self.store.snapshot()
+            request, stored = self._request(query_text, top_k), self.store.snapshot()
             hits = catalog.search_videos(stored, request, self.encoder, metric, top_k)
             return hits.drop("query_id").orderBy("rank").take(top_k)
 

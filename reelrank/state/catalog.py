@@ -104,10 +104,16 @@ def search_videos(
     return ranking.titled_hits(queries, index, snapshot.read(VIDEOS))
 
 
-def answer_requests(snapshot: Snapshot, requests: DataFrame, encoder: Encoder) -> DataFrame:
-    """Recommend, from the stored catalog and totals, for requests embedded by ``encoder``."""
+def answer_requests(
+    snapshot: Snapshot, requests: DataFrame, encoder: Encoder, pool_size: int | None = None
+) -> DataFrame:
+    """Recommend, from the stored catalog and totals, for requests embedded by ``encoder``.
+
+    With a ``pool_size``, every pool has that size instead of one that follows from ``top_k``.
+    """
+    queries = ranking.pool_queries(ranking.answerable(requests, encoder.dimension))
     return ranking.recommend_videos(
-        ranking.pool_queries(ranking.answerable(requests, encoder.dimension)),
+        queries if pool_size is None else queries.withColumn("k", F.lit(pool_size)),
         catalog_index(snapshot, encoder),
         snapshot.read(VIDEOS),
         snapshot.read(TOTALS),

@@ -177,12 +177,13 @@ def stream_live_service(
     recordings = [_Recording(store, data_dir, table) for table in tables]
     events, submissions, requests = recordings
     streams = [recording.inbox.read_stream() for recording in recordings]
+    run_service = partial(writers.live_service, *streams, store, encoder, "50 milliseconds")
 
     if any(recording.inbox.position() is not None for recording in recordings):
-        with writers.live_service(*streams, store, encoder) as service:
+        with run_service() as service:
             service.catch_up()
     for period in arrival_ranges([recording.arrivals for recording in recordings], batches):
-        with writers.live_service(*streams, store, encoder) as service:
+        with run_service() as service:
             events.deliver(*period)
             submissions.deliver(*period)
             service.catch_up()

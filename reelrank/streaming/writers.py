@@ -124,7 +124,7 @@ def live_service(
     requests: DataFrame,
     store: Store,
     encoder: Encoder,
-    interval: str = "50 milliseconds",
+    interval: str = "10 seconds",
 ) -> Iterator[LiveService]:
     """Run all three streams side by side on one store for the duration of the block."""
     with ExitStack() as running:

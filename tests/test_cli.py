@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -30,6 +31,11 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert all(summary.endswith(".") for summary in summaries.values())
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert [name for name in cli.find_jobs() if f"| `{name}` |" not in guide] == []
+
+
 def test_a_job_takes_options_and_stores_its_result(run, pocket, tmp_path):
     store, plain = Store(pocket.spark, str(tmp_path / "store")), str(tmp_path / "plain")
     options = ["--option", "result_size=1", "--output", store.root, "--parquet", plain]
@@ -60,3 +66,7 @@ def test_the_demo_service_takes_all_its_calls(run, tmp_path):
     (best,) = run("ask", store, "space moon landing", "--top-k", 1)
     assert (best["title"], best["final_score"]) == ("Moon landing", pytest.approx(1.06))
     assert len(run("ask", store, text, "--top-k", 50)) == 11
+
+    run("watch", store, 12, 3, "--count", 1000)
+    (best,) = run("ask", store, "Video_1 Category_2", "--top-k", 1, "--pool-size", 11)
+    assert best["video_id"] == 3
