@@ -47,7 +47,7 @@ def task_slots(frame: DataFrame) -> int:
 
 
 def shuffle_tasks(frame: DataFrame) -> int:
-    """How many tasks to share a shuffled table among."""
+    """How many tasks to share a shuffled table among; for a small one, at most one per core."""
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     choose = min if is_small(frame) else max
     return choose(task_slots(frame), partitions)
@@ -102,38 +102,46 @@ def with_parts(rows: DataFrame, large: DataFrame | None) -> DataFrame:
     return joined.drop("_key").fillna({PARTS: 1})
 
 
-def split_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], large: DataFrame | None, how: str
-) -> DataFrame:
-    """Join so that the rows that ``left`` has for a key in ``large`` are shared among tasks.
-
-    Each such row draws a salt, and the key's rows of ``right`` are copied once per salt. Other
-    keys are joined as they are.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copied rows of the right side")
-    if large is None:
-        return left.join(right, list(keys), how)
+def _salted(left: DataFrame, right: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Have each left row of a large key draw a salt, and copy its right rows once per salt."""
     salts = F.least(PARTS, F.lit(4 * shuffle_tasks(left)))
     # The partition number separates equal rows. Floats and lists are left out of the draw, since
     # they can depend on the order of rows and a retried task must draw the same salts again.
     exact = [name for name, kind in left.dtypes if kind in _EXACT_TYPES]
     draw = hash_part(salts, F.spark_partition_id(), *exact)
-    salted = with_parts(left, large).withColumn(_SALT, draw).drop(PARTS)
-    copied = with_parts(right, large).withColumn(_SALT, every_part(salts)).drop(PARTS)
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return (
+        with_parts(left, large).withColumn(_SALT, draw).drop(PARTS),
+        with_parts(right, large).withColumn(_SALT, every_part(salts)).drop(PARTS),
+    )
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A join that finds the hot keys of ``left`` and splits them, unless Spark broadcasts anyway.
+    """A join that shares each hot key of ``left`` among tasks, unless Spark broadcasts anyway.
 
     A large ``left`` is read twice, first to count its keys, so materialize it if it is costly.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copied rows of the right side")
     keys = [on] if isinstance(on, str) else list(on)
-    is_safe = is_small(left) or _will_be_broadcast(right)
-    return split_join(left, right, keys, None if is_safe else hot_keys(left, keys), how)
+    hot = None if is_small(left) or _will_be_broadcast(right) else hot_keys(left, keys)
+    if hot is None:
+        return left.join(right, keys, how)
+    left, right = _salted(left, right, hot)
+    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, large: DataFrame | None) -> DataFrame:
+    """An inner join whose result dwarfs its inputs, with the keys in ``large`` shared among tasks.
+
+    Both sides are partitioned outright, since Spark would size the tasks by the small inputs.
+    """
+    keys, tasks = [key], shuffle_tasks(left)
+    if large is not None:
+        keys, (left, right) = [key, _SALT], _salted(left, right, large)
+    left, right = (side.repartition(tasks, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), keys).drop(_SALT)
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

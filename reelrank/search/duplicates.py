@@ -168,7 +168,7 @@ def near_duplicate_pairs(
     others = search.copies.select(F.col("node").alias("other"), F.col("video_id").alias("partner"))
     # Each row of a large group fans out to the whole group, so these are split early.
     large = skew.large_keys(halves, ["other"], math.isqrt(limits.ROWS_PER_KEY.of(videos)))
-    pairs = skew.split_join(halves, others, ["other"], large, "inner")
+    pairs = skew.fan_out_join(halves, others, "other", large)
     once = (F.col("node") != F.col("other")) | (F.col("video_id") < F.col("partner"))
     return pairs.where(once).select(
         F.least("video_id", "partner").alias("video_id"),

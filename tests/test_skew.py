@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelrank.operators.graphs import connected_groups
 from reelrank.operators.ordering import number_rows, running_totals
 from reelrank.operators.skew import salted_join
-from reelrank.plans import personal, personal_sql
+from reelrank.plans import curation, personal, personal_sql
 from reelrank.sources.small_tables import small_table
 from tests.support.compare import assert_same_rows, rows, run_sql
 from tests.support.runs import LOW_LIMITS, session_with
-from tests.support.tables import write_tables
+from tests.support.tables import vector, write_tables
 
 
 @pytest.fixture
@@ -39,6 +39,13 @@ def test_salted_join_shares_even_equal_rows_among_tasks(spark):
     assert max(loads) < 0.6 * sum(loads)
 
 
+def test_the_pairs_of_one_group_of_copies_come_from_many_tasks(spark, tmp_path):
+    folder = write_tables(tmp_path, videos=[(video, "", "", vector(1)) for video in range(2000)])
+    pairs = curation.near_duplicate_videos(spark, folder)
+    loads = [load for _, load in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert max(loads) < sum(loads) == 2000 * 1999 // 2
+
+
 def test_salted_join_refuses_to_return_copied_rows(lopsided):
     with pytest.raises(ValueError, match="full"):
         salted_join(lopsided, lopsided.select("key"), "key", "full")
