@@ -91,6 +91,8 @@ def _call(spark: SparkSession, args: argparse.Namespace) -> None:
             _print_rows(service.log_interaction(args.user_id, args.video_id, args.count))
         case "add":
             _print_rows(service.add_video(args.video_id, args.title, args.category))
+        case "export":
+            service.export_csv()
 
 
 def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,16 +153,26 @@ def _parser() -> argparse.ArgumentParser:
     add.add_argument("video_id", type=int)
     add.add_argument("title")
     add.add_argument("category")
+
+    call("export", "export the catalog and the log as CSV")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     if args.command == "jobs":
         for name, job in find_jobs().items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return
+    if args.command == "run":
+        known = inspect.getfullargspec(find_jobs()[args.job]).kwonlyargs
+        if unknown := dict(args.option).keys() - set(known):
+            parser.error(f"{args.job} has no option {min(unknown)}; its options are {known}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
-    args.action(create_session(), args)
+    try:
+        args.action(create_session(), args)
+    except FileNotFoundError as missing:
+        parser.exit(1, f"reelrank: {missing}\n")

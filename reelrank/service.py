@@ -9,10 +9,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests_once
 from reelrank.sources import schemas
+from reelrank.sources.exports import export_csv
 from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.small_tables import small_table
 from reelrank.sources.store import Commit, Store
@@ -60,6 +62,15 @@ class Recommender:
         receipt = self._apply((video_id, title, category), schemas.VIDEO_DETAILS, admit)
         return receipt.select("status", "message").first()
 
+    def export_csv(self) -> None:
+        """Export the catalog and the log as the CSV tables that a restart can load."""
+        with self.store.commit() as commit:
+            if watch_log.LOG.name not in commit.base.tables:
+                raise FileNotFoundError(f"{self.store.root} keeps totals but no watch log")
+            videos = catalog.read_catalog(commit.base).drop("added_seq")
+            export_csv(commit, "videos", videos.withColumn("embedding", F.to_json("embedding")))
+            export_csv(commit, "interactions", commit.read(watch_log.LOG))
+
     def _request(self, query_text: str, top_k: int) -> DataFrame:
         if top_k < 1:
             raise ValueError(f"top_k must be at least 1, not {top_k}")

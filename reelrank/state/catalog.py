@@ -35,7 +35,9 @@ UNANSWERED = Table("unanswered_requests", "query_id BIGINT, reason STRING")
 
 def require_encoder(snapshot: Snapshot, encoder: Encoder) -> None:
     """Refuse an encoder whose vectors cannot be compared with the stored ones."""
-    stored = snapshot.properties.get("encoder"), snapshot.properties.get("dimension")
+    if VIDEOS.name not in snapshot.tables:
+        raise FileNotFoundError(f"no catalog is stored in {snapshot.root}")
+    stored = snapshot.properties["encoder"], snapshot.properties["dimension"]
     if stored != (encoder.name, encoder.dimension):
         raise ValueError(
             f"the catalog in {snapshot.root} holds vectors of encoder {stored[0]!r} with dimension"

@@ -70,3 +70,16 @@ def test_the_demo_service_takes_all_its_calls(run, tmp_path):
     run("watch", store, 12, 3, "--count", 1000)
     (best,) = run("ask", store, "Video_1 Category_2", "--top-k", 1, "--pool-size", 11)
     assert best["video_id"] == 3
+
+    run("export", store)
+    run("run", "restart_from_saved_files", store, "--output", tmp_path / "restarted")
+    assert run("ask", tmp_path / "restarted", "moon") == run("ask", store, "moon")
+
+
+def test_mistakes_are_reported_plainly(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("run", "recommend", tmp_path, "--option", "speed=11")
+    with pytest.raises(SystemExit):
+        run("ask", tmp_path, "anything")
+    complaints = capsys.readouterr().err
+    assert "no option speed" in complaints and "no catalog is stored" in complaints
