@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.fields import tokens, video_text
 from reelrank.functions.matrices import grouped_sums, to_vectors, unit_rows
+from reelrank.functions.vectors import is_usable
 from reelrank.sources.scratch import materialize
 
 _CACHED_TOKENS = 2**18
@@ -82,15 +83,23 @@ class TokenHashEncoder:
 
 @dataclass(frozen=True)
 class DeliveredEmbeddings:
-    """Stands for an outside service whose vectors arrive in each row's ``embedding`` column."""
+    """Stands for an outside service whose vectors arrive in each row's ``embedding`` column.
+
+    A ``stand_in`` that imitates the service encodes the rows for which it has failed.
+    """
 
     dimension: int = defaults.DIMENSION
     name: str = "delivered"
     tie_decimals: int | None = None
+    stand_in: Encoder | None = None
 
     def encode(self, text: Column) -> Column:
-        """The delivered vector, rounded to 32-bit floats. The text plays no part."""
-        return F.col("embedding").cast("array<float>")
+        """The delivered vector, rounded to 32-bit floats."""
+        delivered = F.col("embedding").cast("array<float>")
+        if self.stand_in is None:
+            return delivered
+        failed = ~is_usable(delivered, self.dimension)
+        return F.when(failed, self.stand_in.encode(F.when(failed, text))).otherwise(delivered)
 
 
 TOKEN_HASH = TokenHashEncoder()

@@ -44,12 +44,13 @@ class _Side:
 
     def pass_on(self, scores: DataFrame) -> DataFrame:
         """What each node of the other side ``received`` when these nodes share out their scores."""
-        parts = skew.every_part(F.col(skew.PARTS)).alias("part")
-        senders = skew.with_parts(scores, self.hubs).select("node", "score", parts)
+        if self.hubs is not None:
+            parts = skew.every_part(F.col(skew.PARTS)).alias("part")
+            scores = skew.with_parts(scores, self.hubs).select("node", "score", parts)
         return (
-            self.lists.join(senders.hint("shuffle_hash"), self.keys)
-            .select((F.col("score") / F.col("degree")).alias("share"), "targets")
-            .select("share", F.explode("targets").alias("node"))
+            self.lists.join(scores.hint("shuffle_hash"), self.keys)
+            .selectExpr("score / degree AS share", "targets")
+            .selectExpr("share", "explode(targets) AS node")
             .groupBy("node")
             .agg(F.sum("share").alias("received"))
         )

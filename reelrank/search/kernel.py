@@ -19,6 +19,8 @@ _MATCHES_AT_ONCE = 65_536
 # Products of terms up to this size cannot overflow a 32-bit float.
 _SINGLE_PRECISION_RANGE = 1e15
 
+_Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def slab_grid(rows: int, columns: int) -> Iterator[tuple[slice, slice]]:
     """Row and column ranges that cover a matrix in pieces of bounded size."""
@@ -83,58 +85,81 @@ class _Items:
                     yield visitors[row : row + height], columns
 
 
-def _shortlist(
-    probes: pa.Table, items: _Items, metric: Metric, precise: bool = False
-) -> tuple[np.ndarray, np.ndarray]:
+class _Screen:
+    """Weeds out pairs by estimated cost, keeping all that rounding could have misjudged.
+
+    ``cut`` holds, per probe, the highest estimate that may still be among its ``wanted`` best.
+    """
+
+    def __init__(
+        self, terms: np.ndarray, wanted: np.ndarray, tie_width: float, precise: bool
+    ) -> None:
+        number = np.finfo(np.float64 if precise else np.float32)
+        self.dtype, self.wanted, self._precise = number.dtype, wanted, precise
+        self.cut = np.full(len(terms), number.max)
+        # The error of a product grows with the probe's squared length and with the cost itself.
+        self._rounding = 10 * (terms.shape[1] + 2) * float(number.eps)
+        underflow = number.tiny / number.eps
+        self._slack = self._rounding * np.square(terms).sum(axis=1) + tie_width + underflow
+
+    @property
+    def undecided(self) -> np.ndarray:
+        """The probes that were given up because 32-bit floats cannot tell their items apart."""
+        return np.flatnonzero(self.cut == -np.inf)
+
+    def _tighten(self, rows: np.ndarray, kth_best: np.ndarray) -> None:
+        bound = kth_best + self._rounding * np.abs(kth_best) + self._slack[rows]
+        self.cut[rows] = np.minimum(self.cut[rows], bound)
+
+    def pass_slab(self, rows: np.ndarray, estimates: np.ndarray, copy_group: np.ndarray) -> _Pairs:
+        """The rows and columns of the estimates in one slab that stay in the running."""
+        wanted = self.wanted[rows]
+        near = estimates <= self.cut[rows, None]
+        if is_loose := np.count_nonzero(near) > wanted.sum():
+            self._tighten(rows, _kth_at_most(estimates, wanted))
+            near = estimates <= self.cut[rows, None]
+        row, column = np.divmod(np.flatnonzero(near), near.shape[1])
+        # Of any number of equal vectors, only the k with the lowest ids can win.
+        able = run_places(row, copy_group[column]) < wanted[row]
+        if is_loose and not self._precise:
+            too_many = np.bincount(row[able], minlength=len(rows)) > 4 * wanted + 32
+            self.cut[rows[too_many]] = -np.inf
+            able &= ~too_many[row]
+        return row[able], column[able]
+
+    def pass_finally(self, row: np.ndarray, estimate: np.ndarray) -> np.ndarray:
+        """The positions of the pairs that stay now that each probe's k-th best is known."""
+        close = np.flatnonzero(estimate <= self.cut[row])
+        close = close[np.lexsort((estimate[close], row[close]))]
+        kth = close[run_places(row[close]) == self.wanted[row[close]] - 1]
+        self._tighten(row[kth], estimate[kth])
+        return close[estimate[close] <= self.cut[row[close]]]
+
+
+def _shortlist(probes: pa.Table, items: _Items, metric: Metric, precise: bool = False) -> _Pairs:
     """The probe rows and item rows of all pairs that may be among their probe's ``k`` best.
 
-    Costs are estimated by matrix products, and whatever lies within the worst-case rounding error
-    of a probe's k-th best is kept. The products use 32-bit floats; probes for which those leave
-    too many pairs undecided are done again with doubles.
+    Costs are estimated by matrix products of 32-bit floats. Probes for which those leave too many
+    pairs undecided are done again with doubles.
     """
-    wanted = probes["k"].to_numpy()
     terms = metric.probe_terms(to_matrix(probes["embedding"]))
     precise |= max(items.largest_term, np.abs(terms).max()) > _SINGLE_PRECISION_RANGE
-    number = np.finfo(np.float64 if precise else np.float32)
-    rounding = 10 * (terms.shape[1] + 2) * float(number.eps)
-    slack = rounding * np.square(terms).sum(axis=1) + metric.tie_width + number.tiny / number.eps
-    terms, item_terms = terms.astype(number.dtype), items.terms.astype(number.dtype, copy=False)
-    cut = np.full(len(probes), number.max)
-
-    def tighten(rows: np.ndarray, kth_best: np.ndarray) -> None:
-        cut[rows] = np.minimum(cut[rows], kth_best + rounding * np.abs(kth_best) + slack[rows])
+    screen = _Screen(terms, probes["k"].to_numpy(), metric.tie_width, precise)
+    terms, item_terms = terms.astype(screen.dtype), items.terms.astype(screen.dtype, copy=False)
 
-    found = []
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0, screen.dtype))]
     for rows, columns in items.slabs(probes):
         estimates = terms[rows] @ item_terms[columns].T
         if "as_of" in probes.column_names:
             as_of = probes["as_of"].take(rows).to_numpy()
             estimates[as_of[:, None] <= items.table["since"][columns].to_numpy()] = np.inf
-        near = estimates <= cut[rows, None]
-        if is_loose := np.count_nonzero(near) > wanted[rows].sum():
-            tighten(rows, _kth_at_most(estimates, wanted[rows]))
-            near = estimates <= cut[rows, None]
-        row, column = np.divmod(np.flatnonzero(near), near.shape[1])
-        # Of any number of equal vectors, only the k with the lowest ids can win.
-        able = run_places(row, items.copy_group[columns][column]) < wanted[rows][row]
-        if is_loose and not precise:
-            undecided = np.bincount(row[able], minlength=len(rows)) > 4 * wanted[rows] + 32
-            cut[rows[undecided]] = -np.inf
-            able &= ~undecided[row]
-        row, column = row[able], column[able]
+        row, column = screen.pass_slab(rows, estimates, items.copy_group[columns])
         found.append((rows[row], columns.start + column, estimates[row, column]))
-    if not found:
-        return np.empty(0, int), np.empty(0, int)
-
-    row, column, estimate = (np.concatenate(part) for part in zip(*found))
-    close = np.flatnonzero(estimate <= cut[row])
-    close = close[np.lexsort((estimate[close], row[close]))]
-    kth = close[run_places(row[close]) == wanted[row[close]] - 1]
-    tighten(row[kth], estimate[kth])
-    close = close[estimate[close] <= cut[row[close]]]
-    row, column = row[close], column[close]
-
-    if len(again := np.flatnonzero(cut == -np.inf)):
+    row, column, estimate = map(np.concatenate, zip(*found))
+    kept = screen.pass_finally(row, estimate)
+    row, column = row[kept], column[kept]
+
+    if len(again := screen.undecided):
         more_rows, more_columns = _shortlist(probes.take(again), items, metric, precise=True)
         return np.append(row, again[more_rows]), np.append(column, more_columns)
     return row, column

@@ -11,6 +11,8 @@ from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -94,13 +96,21 @@ def answer_writer(requests: DataFrame, store: Store, encoder: Encoder) -> DataSt
     return store_writer(requests, store, "requests", answer)
 
 
+def _thin_out_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["call_id"].to_numpy(), return_index=True)[1])
+
+
 def call_writer(calls: DataFrame, store: Store) -> DataStreamWriter:
     """Route each raw call, once however late it is repeated, to its table or to quarantine."""
 
     def file_calls(commit: Commit, batch: DataFrame) -> None:
         commit.append_all(split_calls(materialize(route_calls(batch)), ENDPOINTS))
 
-    return store_writer(calls.dropDuplicates(["call_id"]), store, "calls", file_calls)
+    # Streaming deduplication shuffles every row, so a flood of one call is thinned out first.
+    calls = calls.select("call_id", "endpoint", "body")
+    first_seen = calls.mapInArrow(_thin_out_repeats, calls.schema).dropDuplicates(["call_id"])
+    return store_writer(first_seen, store, "calls", file_calls)
 
 
 class LiveService(NamedTuple):

@@ -69,25 +69,27 @@ def pocket(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dat
     return DataSet(spark, tables.write_tables(folder, **tables.pocket_tables()))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def data(request: pytest.FixtureRequest) -> DataSet:
-    """Each of the full data sets in turn."""
-    return request.getfixturevalue(request.param)
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Put the tests that wait for a job last, so that the others run in the meantime."""
+    items.sort(key=lambda item: "outcome" in item.fixturenames)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def runs(
-    request: pytest.FixtureRequest, data: DataSet, tmp_path_factory: pytest.TempPathFactory
-) -> Iterator[dict[Job, Future[Outcome]]]:
-    """The jobs of all selected tests, started together because small jobs mostly wait."""
-    tests = (item for item in request.session.items if "outcome" in item.fixturenames)
-    outputs = {test.callspec.params["job"]: str(tmp_path_factory.mktemp("out")) for test in tests}
-    with ThreadPoolExecutor(6) as pool:
-        yield {job: pool.submit(run_job, job, data, output) for job, output in outputs.items()}
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[dict[str, Future[Outcome]]]:
+    """By test, the run of its job. Small jobs mostly wait, so several run in the background."""
+    with ThreadPoolExecutor(4) as pool:
+        started = {}
+        for test in (item for item in request.session.items if "outcome" in item.fixturenames):
+            data = request.getfixturevalue(test.callspec.params["outcome"])
+            job, output_dir = test.callspec.params["job"], str(tmp_path_factory.mktemp("out"))
+            started[test.nodeid] = pool.submit(run_job, job, data, output_dir)
+        yield started
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def outcome(job: Job, runs: dict[Job, Future[Outcome]]) -> Outcome:
-    """The outcome of the job that the test names with ``of_job``."""
-    return runs[job].result()
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def outcome(request: pytest.FixtureRequest, job: Job, runs: dict[str, Future[Outcome]]) -> Outcome:
+    """What the job that the test names with ``of_job`` made of each data set in turn."""
+    return runs[request.node.nodeid].result()

@@ -13,6 +13,7 @@ from reelrank.models.click_blend import ClickBlend, load_blend
 from reelrank.models.latent_tastes import LatentTastes
 from reelrank.models.local_encoder import LocalEncoder
 from reelrank.operators.encoders import encode_videos
+from reelrank.plans import catalog as catalog_jobs
 from reelrank.plans import learning, popularity_sql
 from reelrank.sources.inputs import read_input
 from reelrank.sources.small_tables import small_table
@@ -183,3 +184,16 @@ def test_local_encoder_without_any_words(spark, tmp_path):
     tables = {"videos": [(1, None, None, vector(0, 3))], "video_submissions": [(7, 2, "cat", "")]}
     result = learning.learn_local_encoder(spark, write_tables(tmp_path, **tables))
     assert rows(result) == [(7, vector(0, 1))]
+
+
+def test_the_local_encoder_fills_in_only_where_the_service_failed(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        videos=[(1, "cat", "", vector(2)), (2, "dog", "", vector(-2)), (3, "cat", "", [1.0])],
+        video_submissions=[(7, 4, "dog", "", None), (8, 4, "", "", vector(1))],
+    )
+    store = Store(spark, str(tmp_path / "store"))
+    receipts = catalog_jobs.add_videos_with_fallback(spark, folder, store.root)
+    assert rows(receipts, "seq", "status") == [(7, "added"), (8, "duplicate")]
+    stored = rows(store.read("videos"), "video_id", "embedding")
+    assert stored == [(1, vector(2)), (2, vector(-2)), (3, vector(1)), (4, vector(-1))]
