@@ -176,19 +176,20 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Update stored lists after new videos and events, and return the places that changed.
 
-    Only the new videos are searched, as the stored pools already hold the best of the others.
+    The first run stores the lists of its requests. From then on only new videos are searched, as
+    the stored pools already hold the best of the others.
     """
     store = Store(spark, output_dir)
-    queries = ranking.pool_queries(ranking.answerable(read_input(spark, data_dir, "requests")))
     startup.ensure(store, data_dir, watch_log.TOTALS)
     if not store.has(lists.LISTS):
+        queries = ranking.pool_queries(ranking.answerable(read_input(spark, data_dir, "requests")))
         with store.commit() as commit:
             lists.build_lists(commit, queries, read_input(spark, data_dir, "videos"))
 
     def merge_updates(commit: Commit, submissions: DataFrame, events: DataFrame) -> None:
         judged = judge_submissions(submissions, commit.read(lists.SEARCHED_VIDEOS))
         watch_log.record_events(commit, events)
-        lists.refresh_lists(commit, queries, admitted(judged))
+        lists.refresh_lists(commit, admitted(judged))
 
     feeds = ("video_submissions", "watch_events")
     calls = {name: read_input(spark, data_dir, name) for name in feeds}

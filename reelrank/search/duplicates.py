@@ -164,8 +164,9 @@ def near_duplicate_pairs(
     among_copies = search.originals.where(F.col("videos") > 1).select(
         "node", F.col("node").alias("other"), cosine("embedding", "embedding").alias("cosine")
     )
-    halves = materialize(skew.salted_join(search.copies, found.union(among_copies), "node"))
-    others = search.copies.select(F.col("node").alias("other"), F.col("video_id").alias("partner"))
+    copies = skew.materialize_if_large(search.copies)
+    halves = materialize(skew.salted_join(copies, found.union(among_copies), "node"))
+    others = copies.select(F.col("node").alias("other"), F.col("video_id").alias("partner"))
     # Each row of a large group fans out to the whole group, so these are split early.
     large = skew.large_keys(halves, ["other"], math.isqrt(limits.ROWS_PER_KEY.of(videos)))
     pairs = skew.fan_out_join(halves, others, "other", large)

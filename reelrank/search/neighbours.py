@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.fields import fingerprint
 from reelrank.operators.ordering import top_per_group
-from reelrank.operators.skew import materialize_if_large, salted_join
+from reelrank.operators.skew import materialize_if_large, narrow_to, salted_join
 
 
 class Index(Protocol):
@@ -47,6 +47,7 @@ def nearest_unseen(users: DataFrame, index: Index, seen: DataFrame, k: int) -> D
     A user asks for as many extra matches as they have seen videos, so ``k`` always remain and
     nobody's history is gathered in one place.
     """
+    seen = narrow_to(seen, users, "user_id")
     history = seen.groupBy("user_id").agg(F.count("*").alias("videos_seen"))
     probes = users.join(history, "user_id", "left").select(
         F.col("user_id").alias("probe"),

@@ -210,11 +210,12 @@ class Store:
         return self.snapshot()
 
     def unused_folders(self, oldest_kept: int) -> list[str]:
-        """The table folders that only versions before ``oldest_kept`` refer to."""
+        """The folders that only versions before ``oldest_kept`` refer to."""
 
         def folders(version: int) -> set[str]:
-            entries = self.snapshot(version).tables.values()
-            return {f"{self.root}/{folder}" for entry in entries for folder in entry["folders"]}
+            state = self.snapshot(version)
+            of_tables = (folder for entry in state.tables.values() for folder in entry["folders"])
+            return {f"{self.root}/{folder}" for folder in (*of_tables, *state.attachments.values())}
 
         return sorted(set().union(*map(folders, range(oldest_kept))) - folders(oldest_kept))
 

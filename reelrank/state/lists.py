@@ -13,6 +13,7 @@ from reelrank.state.watch_log import TOTALS
 
 _PAIR = ["query_id", "video_id"]
 
+QUERIES = Table("listed_queries", "query_id BIGINT, embedding ARRAY<FLOAT>, top_k BIGINT, k BIGINT")
 SEARCHED_VIDEOS = Table("searched_videos", "video_id BIGINT")
 POOLS = Table(
     "pools",
@@ -42,15 +43,15 @@ def _lists_of(pools: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def build_lists(commit: Commit, queries: DataFrame, videos: DataFrame) -> None:
-    """Store the pool and the list of each query, ranked with the stored totals."""
+    """Store each query with its pool and its list, ranked with the stored totals."""
     pools = commit.replace(POOLS, ranking.retrieve(queries, ExactIndex.of_videos(videos)))
-    commit.replace(LISTS, _lists_of(pools, commit.read(TOTALS)))
-    commit.replace(SEARCHED_VIDEOS, videos)
+    lists = _lists_of(pools, commit.read(TOTALS))
+    commit.replace_all({LISTS: lists, QUERIES: queries, SEARCHED_VIDEOS: videos})
 
 
-def refresh_lists(commit: Commit, queries: DataFrame, new_videos: DataFrame) -> None:
+def refresh_lists(commit: Commit, new_videos: DataFrame) -> None:
     """Let ``new_videos`` compete for the pools, re-rank with the stored totals and merge."""
-    challengers = ranking.retrieve(queries, ExactIndex.of_videos(new_videos))
+    challengers = ranking.retrieve(commit.read(QUERIES), ExactIndex.of_videos(new_videos))
     pools = commit.replace(POOLS, ranking.merge_pools(commit.read(POOLS), challengers))
     old = commit.read(LISTS)
     changes = commit.replace(LIST_CHANGES, list_changes(old, _lists_of(pools, commit.read(TOTALS))))

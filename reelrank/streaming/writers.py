@@ -31,15 +31,18 @@ def store_writer(
 ) -> DataStreamWriter:
     """A writer that commits ``change(commit, batch)`` together with the batch's number.
 
-    After a stop, Spark may hand over a batch again. If its number is stored, it is skipped.
+    After a stop, Spark may hand over the last batch again. If its number is stored, it is skipped.
     """
     feed = f"stream of {name}"
 
     def apply(batch: DataFrame, number: int) -> None:
+        applied = store.snapshot().positions.get(feed, -1)
+        if number < applied:
+            raise RuntimeError(f"the checkpoint of the {feed} is older than the store")
         with scratch_scope():
             # Even a skipped batch must be computed, so that stateful operators save their state.
             rows = materialize(batch, store.spark)
-            if number > store.snapshot().positions.get(feed, -1):
+            if number > applied:
                 with store.commit() as commit:
                     change(commit, rows)
                     commit.positions[feed] = number

@@ -129,6 +129,13 @@ def test_a_stream_goes_on_where_a_batch_job_left_off(spark, store, tmp_path):
     assert rows(log, "watch_count") == [(1,), (10,), (100,)]
 
 
+def test_a_stream_without_its_checkpoint_fails_instead_of_skipping_events(spark, folder, store):
+    with store.commit() as commit:
+        commit.positions["stream of events"] = 7
+    with pytest.raises(StreamingQueryException, match="older than the store"):
+        streams.stream_interaction_receipts(spark, folder, store.root)
+
+
 def test_a_call_that_is_repeated_batches_later_is_filed_once(spark, folder, store, tmp_path):
     inbox = Inbox(spark, str(tmp_path / "inbox"), API_CALLS)
     recorded = read_input(spark, folder, "api_calls")
@@ -238,3 +245,19 @@ def test_merging_the_changes_gives_the_new_lists_once_and_for_all(spark, folder,
     new = run_sql(folder, recommendation_sql.RECOMMENDATIONS_AFTER_UPDATES)
     stored = store.read(lists.LISTS)
     assert rows(stored) == rows(lists.merge_changes(stored, changes)) == rows(new, *stored.columns)
+
+
+def test_lists_can_be_refreshed_again_and_again(spark, store, tmp_path):
+    near, exact = vector(1, 1), vector(1)
+    submissions = [(1, 2, "", "", near), (2, 2, "", "", exact), (3, 3, "", "", exact)]
+    changes = []
+    for arrived in (1, 3):
+        folder = write_tables(
+            tmp_path / str(arrived),
+            videos=[(1, "", "", vector(0, 1))],
+            requests=[(50, "", 1, vector(1))],
+            video_submissions=submissions[:arrived],
+            watch_events=[],
+        )
+        changes.append(rows(recommendation.refresh_recommendations(spark, folder, store.root)))
+    assert changes == [[(50, 1, 1, None), (50, 2, None, 1)], [(50, 2, 1, None), (50, 3, None, 1)]]
