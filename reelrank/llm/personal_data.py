@@ -13,6 +13,9 @@ from reelrank.llm.corpus import KEY
 
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
+# Takes alternatives, and matches them in any case but not as part of a longer word.
+WHOLE_WORDS = f"(?iu)(?<!{WORD_CHARACTER})(?:%s)(?!{WORD_CHARACTER})"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -22,7 +25,7 @@ class Kind:
     """
 
     name: str
-    pattern: str
+    pattern: str | Column
     hint: str = ""
     valid: Callable[[Column], Column] = F.isnotnull
     identity: Callable[[Column], Column] = F.lower
@@ -69,8 +72,7 @@ def listed_kind(name: str, entities: Sequence[str]) -> Kind:
         "".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in entity)
         for entity in sorted(filter(None, entities), key=len, reverse=True)
     )
-    any_of = "|".join(quoted) or "(?!)"
-    return Kind(name, f"(?iu)(?<!{WORD_CHARACTER})(?:{any_of})(?!{WORD_CHARACTER})")
+    return Kind(name, WHOLE_WORDS % ("|".join(quoted) or "(?!)"))
 
 
 def matches(kind: Kind, reach: int) -> Column:

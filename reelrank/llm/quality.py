@@ -86,7 +86,7 @@ class LikelihoodRatio:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, trusted: Column, buckets: int = 2**16) -> LikelihoodRatio:
+    def fit(cls, docs: DataFrame, trusted: Column, buckets: int = 2**13) -> LikelihoodRatio:
         """Count the n-grams of all documents, and apart those for which ``trusted`` is true.
 
         The trusted counts are smoothed towards the raw ones, so a bucket without evidence has a
@@ -117,7 +117,7 @@ class LikelihoodRatio:
 def assess_quality(
     docs: DataFrame,
     model: LikelihoodRatio,
-    min_score: float = -0.1,
+    min_score: float = -0.25,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -127,7 +127,7 @@ def assess_quality(
     ``n_symbols`` of ``#*$%&|<>``, ``n_dup_lines`` that have a word and equal an earlier line, and
     ``n_repeat_words`` in three-word windows that occur twice. A text fails the base rules if it has
     too few words or too many in repeats. Otherwise it is kept if its score reaches ``min_score``,
-    ties included; the default asks that its n-grams be about 90% as likely in trusted text.
+    ties included; the default asks that its n-grams be 78% as likely in trusted text.
 
     A null or empty text measures and scores 0. Texts are read whole and judged one by one, so ids,
     repeated rows and other columns play no part, and no rows give none.

@@ -37,19 +37,25 @@ class Policy:
     """What is protected, and how strictly.
 
     A term co-occurs with an entity within ``reach`` characters of it. It is risky if it does so in
-    ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. ``generalise`` maps
-    a lower-case term to a broader one, or to null if there is none.
+    ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. One text is enough
+    by default, since a name found nowhere but beside one address tells all about it. ``generalise``
+    maps a lower-case term to a broader one, or to null if there is none.
     """
 
     kinds: Sequence[Kind] = STANDARD_KINDS
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     reach: int = 80
     generalise: Callable[[Column], Column] = initial
 
 
+def _folded(text: Column) -> Column:
+    """Lower case, character for character; the dotted capital I alone would become two."""
+    return F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+
+
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHARACTER}++"), 0))
+    return F.array_distinct(F.regexp_extract_all(_folded(text), F.lit(f"{WORD_CHARACTER}++"), 0))
 
 
 def _forms(text: Column, policy: Policy) -> Column:
@@ -67,6 +73,12 @@ def _find_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     return materialize(personal_data.locate(keyed.select(KEY, F.inline(F.concat(*each)))))
 
 
+def _narrowed(forms: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the terms that a later join would, if the wanted ones are few."""
+    terms = materialize(wanted.select(TERM).distinct())
+    return forms.join(F.broadcast(terms), TERM, "left_semi") if corpus.fits_broadcast(terms) else forms
+
+
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     form = F.explode(_forms(F.col("context"), policy)).alias(TERM)
     near = mentions.select(KEY, "rows", *_ENTITY, form).where(F.col(TERM).isNotNull()).distinct()
@@ -77,9 +89,7 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     holders = mentions.select(KEY, "rows", *_ENTITY).distinct()
     entities = holders.groupBy(*_ENTITY).agg(F.sum("rows").alias("n_entity"))
     everywhere = docs.select(F.explode(_forms(F.col("text"), policy)).alias(TERM))
-    if corpus.fits_broadcast(pairs):
-        everywhere = everywhere.join(F.broadcast(pairs.select(TERM).distinct()), TERM, "left_semi")
-    terms = materialize(everywhere.groupBy(TERM).agg(F.count("*").alias("n_term")))
+    terms = materialize(_narrowed(everywhere, pairs).groupBy(TERM).agg(F.count("*").alias("n_term")))
 
     content = F.log(float(docs.count()) / F.col("n_entity"))
     mutual = content + F.log(F.col("n_both") / F.col("n_term"))
@@ -88,7 +98,7 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
 
 
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The ``disclosure`` of each ``kind`` and ``entity`` by each ``term`` that recurs near it.
+    """The ``disclosure`` of each ``kind`` and ``entity`` by each ``term`` that occurs near it.
 
     It rests on counts of documents over the whole corpus: ``n_both``, ``n_term`` and ``n_entity``.
     An entity that is in every document holds no information, and its disclosure is 0.
@@ -97,35 +107,32 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _risky_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Per document, each ``term`` that discloses one of its entities, and its ``replacement``."""
+    """Per document, the ``risky`` terms and generalisations that disclose one of its entities."""
     risky = _disclosures(docs, mentions, policy)
     risky = risky.where(F.col("disclosure") >= policy.max_disclosure).select(*_ENTITY, TERM)
-    risky = materialize(risky)
-    exposed = skew.salted_join(mentions, risky.select(*_ENTITY).distinct(), _ENTITY, "left_semi")
-    exposed = materialize(exposed.select(KEY, *_ENTITY).distinct())
+    risky, held = materialize(risky), mentions.select(KEY, *_ENTITY).distinct()
 
-    # A term can disclose few entities, while an entity may have any number of documents and terms.
+    # Joined by term, as a term can disclose few entities, but an entity has any number of terms.
     form = F.explode(_forms(F.col("text"), policy)).alias(TERM)
-    present = corpus.only(docs, exposed).select(corpus.row_key(), "text").select(KEY, form)
-    found = skew.salted_join(materialize(present), risky, TERM)
-    found = found.join(exposed, [KEY, *_ENTITY], "left_semi").select(KEY, TERM).distinct()
-    found = materialize(found)
-    too_telling = found.select(KEY, F.col(TERM).alias("broader"), F.lit(True).alias("telling"))
-    safe = F.when(F.col("telling").isNull(), F.col("broader"))
-    return (
-        found.withColumn("broader", policy.generalise(F.col(TERM)))
-        .join(too_telling, [KEY, "broader"], "left")
-        .select(KEY, TERM, F.coalesce(safe, F.lit("[REMOVED]")).alias("replacement"))
-    )
+    holders = corpus.only(docs, mentions).select(corpus.row_key(), "text")
+    present = materialize(_narrowed(holders.select(KEY, form), risky))
+    found = skew.salted_join(present, risky, TERM).join(held, [KEY, *_ENTITY], "left_semi")
+    return found.groupBy(KEY).agg(F.sort_array(F.collect_set(TERM)).alias("risky"))
+
+
+def _term_spans(docs: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
+    """Where the risky terms of each document stand in it, each with its ``replacement``."""
 
+    def replacement(match: Column) -> Column:
+        broader = policy.generalise(_folded(match))
+        return F.coalesce(F.when(~F.array_contains("risky", broader), broader), F.lit("[REMOVED]"))
 
-def _term_spans(docs: DataFrame, risky: DataFrame) -> DataFrame:
-    """Where the risky terms of each document stand in it, with their replacements."""
-    words = Kind(TERM, f"{WORD_CHARACTER}++")
-    keyed = corpus.only(docs, risky).select(corpus.row_key(), "text")
-    found = keyed.select(KEY, F.inline(personal_data.matches(words, 0)))
-    located = personal_data.locate(found).withColumnRenamed("entity", TERM)
-    return located.join(risky, [KEY, TERM])
+    words = F.filter("risky", lambda form: form.rlike(rf"\A{WORD_CHARACTER}++\z"))
+    pattern = F.format_string(personal_data.WHOLE_WORDS, F.array_join(words, "|"))
+    found = personal_data.matches(Kind(TERM, pattern, identity=replacement), reach=0)
+    noted = corpus.with_notes(docs, risky).select(corpus.row_key(), "text", "risky")
+    located = personal_data.locate(noted.where(F.size(words) > 0).select(KEY, F.inline(found)))
+    return located.withColumnRenamed("entity", "replacement")
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -158,11 +165,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     mentions = _find_mentions(texts, policy)
-    risky = materialize(_risky_terms(texts, mentions, policy))
+    risky = _risky_terms(texts, mentions, policy)
     columns = [KEY, "kind", "start", "end", "replacement"]
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     spans = mentions.withColumn("replacement", label).select(columns)
-    spans = spans.union(_term_spans(texts, risky).select(columns))
+    spans = spans.union(_term_spans(texts, risky, policy).select(columns))
 
     rank = F.array_position(F.lit([kind.name for kind in policy.kinds] + [TERM]), F.col("kind"))
     earlier = Window.partitionBy(KEY).orderBy("start", "rank")

@@ -26,6 +26,8 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 
 _SIGNATURE_WORDS = 5
 _MIN_CUE_TEXTS = 2
+_MIN_LIFT = 8
+_ONE_WORD_SHARE = 0.8
 _LASSO, _RIDGE = 0.3, 0.02
 _SWEEPS, _TOLERANCE = 200, 1e-3
 
@@ -39,21 +41,29 @@ class _Evidence(NamedTuple):
     words: np.ndarray
 
 
-def _features(texts: Flat) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number and the hash of every word and stem, and each text's number of words."""
+class _Features(NamedTuple):
+    """Every word and stem: its text, its hash and that of its word; and each text's word count."""
+
+    owners: np.ndarray
+    hashes: np.ndarray
+    sources: np.ndarray
+    words: np.ndarray
+
+
+def _features(texts: Flat) -> _Features:
     starts, ends = arrays.true_runs(is_letter(texts.data))
     hash_of, owners = arrays.stretch_hasher(texts.data), texts.owners(starts)
-    all_owners, hashes = [owners], [~hash_of(starts, ends)]
+    places, hashes = [np.arange(len(starts))], [~hash_of(starts, ends)]
     for length in STEM_LENGTHS:
-        longer = np.flatnonzero(ends - starts > length)
-        all_owners.append(owners[longer])
+        places.append(longer := np.flatnonzero(ends - starts > length))
         hashes.append(hash_of(starts[longer], starts[longer] + length))
+    places, hashes = np.concatenate(places), np.concatenate(hashes).view(np.int64)
     words = np.bincount(owners, minlength=len(texts.offsets) - 1)
-    return np.concatenate(all_owners), np.concatenate(hashes).view(np.int64), words
+    return _Features(owners[places], hashes, hashes[places], words)
 
 
 def _evidence(texts: Flat, cues: pd.Index) -> _Evidence:
-    owners, hashes, words = _features(texts)
+    owners, hashes, _, words = _features(texts)
     found, width = cues.get_indexer(hashes), max(len(cues), 1)
     cells, counts = np.unique((owners * width + found)[found >= 0], return_counts=True)
     return _Evidence(*np.divmod(cells, width), counts, words)
@@ -131,12 +141,26 @@ def _training_texts(
     return materialize(restored.groupBy("signature", "toxic").agg(F.min("text").alias("text")))
 
 
+def _one_word_stems(examples: DataFrame) -> DataFrame:
+    """Stems that one word all but accounts for. That word is the cue; others are innocent."""
+
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            found = _features(code_points(batch["text"]))
+            yield pa.record_batch([found.hashes, found.sources], ["cue", "word"])
+
+    stems = examples.where("toxic = 1").mapInArrow(pairs, "cue BIGINT, word BIGINT")
+    uses = stems.where("cue != word").groupBy("cue", "word").count()
+    shares = uses.groupBy("cue").agg((F.max("count") / F.sum("count")).alias("share"))
+    return shares.where(F.col("share") > _ONE_WORD_SHARE)
+
+
 def _choose_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> pd.Index:
     """The features that say most about the label, of those that are commoner in toxic texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
-            owners, hashes, _ = _features(code_points(batch["text"]))
+            owners, hashes, *_ = _features(code_points(batch["text"]))
             numbers, distinct = pd.factorize(hashes)
             numbers, owners = np.divmod(pd.unique(numbers * len(batch) + owners), len(batch))
             hits = np.bincount(numbers, batch["toxic"].to_numpy()[owners]).astype(np.int64)
@@ -151,7 +175,8 @@ def _choose_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) ->
         examples.mapInArrow(count, "cue BIGINT, toxic BIGINT, clean BIGINT")
         .groupBy("cue")
         .agg(F.sum(a).alias("toxic"), F.sum(b).alias("clean"))
-        .where((a >= _MIN_CUE_TEXTS) & (a * clean > 8 * b * toxic))
+        .where((a >= _MIN_CUE_TEXTS) & (a * clean > _MIN_LIFT * b * toxic))
+        .join(_one_word_stems(examples), "cue", "left_anti")
         .orderBy(F.desc(purity(a, b) + purity(toxic - a, clean - b)), "cue")
         .limit(max_cues)
     )
