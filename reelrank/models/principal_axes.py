@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,21 @@ from reelrank.sources.store import Commit, Snapshot
 _TABLE = "principal_axes"
 
 
+def _scatter(rows: DataFrame, mean: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of the centred embeddings, added up task by task."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(mean), len(mean)))
+        for batch in batches:
+            centred = to_matrix(batch["embedding"]) - mean
+            total += centred.T @ centred
+        yield pa.record_batch({"entry": np.arange(total.size), "part": total.ravel()})
+
+    parts = rows.select("embedding").mapInArrow(add_up, "entry BIGINT, part DOUBLE")
+    sums = parts.groupBy("entry").agg(F.sum("part").alias("sum")).toArrow().sort_by("entry")
+    return sums["sum"].to_numpy().reshape(len(mean), len(mean))
+
+
 @dataclass(frozen=True)
 class PrincipalAxes:
     """A ``mean`` vector and orthonormal ``axes``, one per row, in order of falling variance."""
@@ -33,8 +47,9 @@ class PrincipalAxes:
         size, mean = rows.agg(F.count("*"), mean_vector("embedding", dimension)).first()
         if size < 2:
             return cls(np.array(mean) if size else np.zeros(dimension), np.eye(count, dimension))
-        features = rows.select(array_to_vector("embedding").alias("features"))
-        return cls(np.array(mean), PCA(k=count, inputCol="features").fit(features).pc.toArray().T)
+        mean = np.array(mean)
+        axes = np.linalg.eigh(_scatter(rows, mean)).eigenvectors.T[::-1]
+        return cls(mean, axes[:count])
 
     def save(self, commit: Commit) -> None:
         """Store the mean as vector number 0, followed by the axes."""
