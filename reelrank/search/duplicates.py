@@ -31,6 +31,7 @@ MIN_COSINE = 0.98
 
 # The chance that a pair right at the threshold shares no bucket. Closer pairs are missed less.
 _MISS_RATE = 0.003
+_MIN_BITS = 4
 
 _Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -38,7 +39,7 @@ _Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 def _buckets(count: int, bucket_size: int, min_cosine: float, dimension: int) -> Column:
     """An ascending array of each vector's bucket in every sorting, sized for ``count`` vectors."""
     # Real vectors are far from evenly spread, so the average bucket aims well below the limit.
-    bits = math.ceil(math.log2(8 * count / bucket_size)) if count > bucket_size else 0
+    bits = max(_MIN_BITS, (8 * count // bucket_size).bit_length())
     stays_together = (1 - math.acos(min_cosine) / math.pi) ** bits
     sortings = math.ceil(math.log(_MISS_RATE) / math.log(max(1 - stays_together, _MISS_RATE)))
     planes = np.random.default_rng(0).normal(size=(dimension, sortings * bits))
