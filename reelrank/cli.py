@@ -93,6 +93,8 @@ def _call(spark: SparkSession, args: argparse.Namespace) -> None:
             _print_rows(service.add_video(args.video_id, args.title, args.category))
         case "export":
             service.export_csv()
+        case "compact":
+            service.compact()
 
 
 def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     add.add_argument("category")
 
     call("export", "export the catalog and the log as CSV")
+    call("compact", "merge the small files that batches have appended")
     return parser
 
 

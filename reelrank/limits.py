@@ -32,6 +32,9 @@ BROADCAST_VECTORS = Limit("spark.reelrank.broadcastVectors", 4096)
 # Vector elements of one side that a task holds at a time: 131,072 vectors of 64 numbers.
 TILE_VALUES = Limit("spark.reelrank.tileValues", 2**23)
 
+# Partial lists of one query's matches that are merged in one task.
+LISTS_PER_MERGE = Limit("spark.reelrank.listsPerMerge", 256)
+
 # Vectors that are all compared with each other in one task of a duplicate search.
 BUCKET_VECTORS = Limit("spark.reelrank.bucketVectors", 4096)
 
@@ -43,3 +46,6 @@ CO_VIEWS_PER_TASK = Limit("spark.reelrank.coViewsPerTask", 2_000_000)
 
 # Links of a graph that one task joins into groups at a time.
 LINKS_PER_TASK = Limit("spark.reelrank.linksPerTask", 1_000_000)
+
+# Size of one partition of a keyed table, the unit that an upsert rewrites.
+KEY_BYTES = Limit("spark.reelrank.keyPartitionBytes", 32 * 2**20)

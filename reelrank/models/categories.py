@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.vectors import cosine, mean_vector
+from reelrank.functions.vectors import cosine, mean_vector, norm
 from reelrank.operators.admission import categorised, directed
-from reelrank.operators.skew import materialize_if_large, salted_join, spread
+from reelrank.operators.skew import materialize_if_large, salted_join
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import COSINE
-from reelrank.search.neighbours import best_items
+from reelrank.search.neighbours import best_items, nearest
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Commit, Snapshot
 
-# Categories are free text. The classifier learns the most frequent ones, which bounds its size.
-MAX_CATEGORIES = 1000
+_TABLE = "category_centres"
 
 
 def misfiled_videos(videos: DataFrame, dimension: int = defaults.DIMENSION) -> DataFrame:
@@ -48,46 +44,43 @@ def misfiled_videos(videos: DataFrame, dimension: int = defaults.DIMENSION) -> D
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    vectors = rows.withColumn("_vector", array_to_vector("embedding"))
-    return Normalizer(inputCol="_vector", outputCol="features").transform(vectors)
-
-
 @dataclass(frozen=True)
 class CategoryClassifier:
-    """Multinomial logistic regression on the directions of embeddings."""
+    """Picks the category whose mean direction is nearest.
+
+    The model is a table of ``centres``, one per category, so there may be any number of those.
+    """
 
-    model: LogisticRegressionModel
-    categories: list[str]
+    centres: DataFrame
 
     @classmethod
     def fit(cls, videos: DataFrame) -> CategoryClassifier | None:
         """Learn from videos with a usable embedding; None if none of them has a category."""
-        labelled = categorised(videos).select("category", "embedding")
-        frequent = labelled.groupBy("category").count().orderBy(F.desc("count"), "category")
-        categories = [row["category"] for row in frequent.take(MAX_CATEGORIES)]
-        if not categories:
-            return None
-        label = F.array_position(F.lit(categories), F.col("category")) - 1
-        examples = labelled.withColumn("label", label).where(F.col("label") >= 0)
-        trainer = LogisticRegression(family="multinomial", regParam=0.01, maxIter=15)
-        return cls(trainer.fit(_with_features(spread(examples))), categories)
+        # Weighing a vector by the inverse of its length leaves only its direction.
+        weight = F.coalesce(F.try_divide(F.lit(1), norm("embedding")), F.lit(1))
+        labelled = categorised(videos).select("category", "embedding", weight.alias("weight"))
+        centre = mean_vector("embedding", defaults.DIMENSION, "weight").alias("embedding")
+        centres = materialize(labelled.groupBy("category").agg(centre))
+        return None if centres.isEmpty() else cls(centres)
 
     def save(self, commit: Commit) -> None:
-        """Store the model with the names of its categories."""
-        self.model.save(commit.attach("category_model"))
-        commit.properties["categories"] = self.categories
+        """Store the centres."""
+        commit.replace(_TABLE, self.centres)
 
     @classmethod
     def load(cls, snapshot: Snapshot) -> CategoryClassifier:
         """The stored classifier."""
-        model = LogisticRegressionModel.load(snapshot.attachment("category_model"))
-        return cls(model, snapshot.properties["categories"])
+        return cls(snapshot.read(_TABLE))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_category`` and its ``confidence`` to rows with a usable embedding."""
-        return self.model.transform(_with_features(rows)).select(
-            *rows.columns,
-            F.lit(self.categories)[F.col("prediction").cast("int")].alias("predicted_category"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        """Add ``predicted_category`` and its ``confidence`` to rows with a usable embedding.
+
+        The confidence is the cosine with that category's centre, or 0 if that is not positive.
+        """
+        index = ExactIndex(self.centres.withColumnRenamed("category", "item"), COSINE)
+        queries = rows.select(F.struct("*").alias("row"), "embedding", F.lit(1).alias("k"))
+        return nearest(queries, index).select(
+            "row.*",
+            F.col("video_id").alias("predicted_category"),
+            F.least(F.greatest("cosine", F.lit(0.0)), F.lit(1.0)).alias("confidence"),
         )

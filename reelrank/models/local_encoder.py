@@ -19,20 +19,22 @@ from reelrank.functions.vectors import mean_vector
 from reelrank.operators.admission import directed
 from reelrank.operators.skew import spread
 from reelrank.sources.scratch import materialize
-from reelrank.sources.store import Commit, Snapshot
+from reelrank.sources.store import Commit, Snapshot, Table
 
-# Words are hashed into this many slots, which bounds the broadcast model for any vocabulary.
-SLOTS = 2**17
+# The default number of slots that words are hashed into. Words that share a slot share a vector,
+# and the model, which is broadcast, takes 256 bytes for each slot in use.
+WORD_SLOTS = 2**18
+
+WORD_VECTORS = Table("word_vectors", "slot INT, vector ARRAY<FLOAT>")
 
 _PASSES = 4
 # Evidence that a word needs before its vector counts in full. It keeps rare words modest.
 _SHRINKAGE = 0.1
-_TABLE = "word_vectors"
 
 
-def _word_slots(text: Column) -> Column:
+def _word_slots(text: Column, slots: int) -> Column:
     words = F.coalesce(tokens(text), F.array())
-    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(SLOTS))))
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(slots))))
 
 
 class _Weights(NamedTuple):
@@ -91,18 +93,20 @@ class LocalEncoder:
 
     tie_decimals = None
 
-    def __init__(self, spark: SparkSession, weights: _Weights) -> None:
+    def __init__(self, spark: SparkSession, weights: _Weights, word_slots: int) -> None:
         digest = hashlib.sha256(weights.mean.tobytes() + weights.vectors.tobytes()).hexdigest()
         self.name = f"local-{digest[:12]}"
         self.dimension = len(weights.mean)
         self.mean = weights.mean
-        self._weights = weights
+        self._weights, self._word_slots = weights, word_slots
         self._shared = spark.sparkContext.broadcast(tuple(weights))
 
     @classmethod
-    def fit(cls, videos: DataFrame, dimension: int = defaults.DIMENSION) -> LocalEncoder | None:
+    def fit(
+        cls, videos: DataFrame, dimension: int = defaults.DIMENSION, word_slots: int = WORD_SLOTS
+    ) -> LocalEncoder | None:
         """Learn from the videos with a non-zero, usable embedding; None if there are none."""
-        words = _word_slots(video_text()).alias("words")
+        words = _word_slots(video_text(), word_slots).alias("words")
         examples = materialize(spread(directed(videos, dimension)).select(words, "embedding"))
         count, mean = examples.agg(F.count("*"), mean_vector("embedding", dimension)).first()
         if not count:
@@ -110,7 +114,7 @@ class LocalEncoder:
         weights = _Weights(np.array(mean), np.empty(0, np.int32), np.empty((0, dimension)))
         for _ in range(_PASSES):
             weights = _improve(weights, examples)
-        return cls(videos.sparkSession, weights)
+        return cls(videos.sparkSession, weights, word_slots)
 
     def encode(self, text: Column) -> Column:
         """A vector of length 1 for every text, even an empty one."""
@@ -122,18 +126,19 @@ class LocalEncoder:
             vectors[~vectors.any(axis=1), 0] = 1.0
             return to_vectors(unit_rows(vectors).astype(np.float32))
 
-        return predict(_word_slots(text))
+        return predict(_word_slots(text, self._word_slots))
 
     def save(self, commit: Commit) -> None:
         """Store the word vectors and the mean."""
         words = pa.table({"slot": self._weights.slots, "vector": to_vectors(self._weights.vectors)})
-        commit.replace(_TABLE, commit.spark.createDataFrame(words))
-        commit.properties["mean_embedding"] = self.mean.tolist()
+        commit.replace(WORD_VECTORS, commit.spark.createDataFrame(words))
+        commit.properties.update(mean_embedding=self.mean.tolist(), word_slots=self._word_slots)
 
     @classmethod
     def load(cls, snapshot: Snapshot) -> LocalEncoder:
         """The stored encoder."""
         mean = np.array(snapshot.properties["mean_embedding"])
-        words = snapshot.read(_TABLE).toArrow().sort_by("slot")
+        words = snapshot.read(WORD_VECTORS).toArrow().sort_by("slot")
         vectors = to_matrix(words["vector"]).reshape(-1, len(mean)).astype(np.float32)
-        return cls(snapshot.spark, _Weights(mean, words["slot"].to_numpy(), vectors))
+        weights = _Weights(mean, words["slot"].to_numpy(), vectors)
+        return cls(snapshot.spark, weights, snapshot.properties["word_slots"])

@@ -78,8 +78,8 @@ def judge_submissions(
     return judged.withColumns({"status": status, "message": message}).drop("stored", "winner")
 
 
-def admitted(judged: DataFrame) -> DataFrame:
+def admitted(judged: DataFrame, *further: str) -> DataFrame:
     """The added submissions as catalog rows, with their arrival number as ``added_seq``."""
     return judged.where(F.col("status") == "added").select(
-        "video_id", "title", "category", "embedding", F.col("seq").alias("added_seq")
+        "video_id", "title", "category", "embedding", F.col("seq").alias("added_seq"), *further
     )

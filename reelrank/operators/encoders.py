@@ -106,6 +106,14 @@ TOKEN_HASH = TokenHashEncoder()
 DELIVERED = DeliveredEmbeddings()
 
 
+def stand_in_name(encoder: Encoder) -> Column:
+    """For a row that is yet to be encoded, the name of the stand-in that will do it, or null."""
+    if not isinstance(encoder, DeliveredEmbeddings) or encoder.stand_in is None:
+        return F.lit(None).cast("string")
+    delivered = F.col("embedding").cast("array<float>")
+    return F.when(~is_usable(delivered, encoder.dimension), encoder.stand_in.name)
+
+
 def encode_videos(videos: DataFrame, encoder: Encoder = TOKEN_HASH) -> DataFrame:
     """Add or overwrite each video's ``embedding``, from its title and category."""
     return videos.withColumn("embedding", encoder.encode(video_text()))

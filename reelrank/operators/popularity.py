@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.fields import event_watches, total_watches
 from reelrank.operators.ordering import running_totals
-from reelrank.operators.skew import narrow_to, salted_join
+from reelrank.operators.skew import is_small, materialize_if_large, narrow_to, salted_join
+from reelrank.sources.scratch import materialize
 
 
 def popularity_score(total: Column | str = "total") -> Column:
@@ -58,8 +59,8 @@ def new_totals(events: DataFrame, totals: DataFrame) -> DataFrame:
     return added.unionByName(touched).groupBy("video_id").agg(F.sum("total").alias("total"))
 
 
-def interaction_receipts(events: DataFrame, totals: DataFrame) -> DataFrame:
-    """Acknowledge each event with its video's total just after it, starting from ``totals``."""
+def running_popularity(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each event with its video's ``total_before`` all of them, and the total just after it."""
     counted = events.select("seq", "user_id", "video_id", event_watches().alias("watch_count"))
     running = running_totals(
         salted_join(counted, narrow_to(totals, events, "video_id"), "video_id", "left"),
@@ -67,22 +68,38 @@ def interaction_receipts(events: DataFrame, totals: DataFrame) -> DataFrame:
         order=["seq"],
         amounts={"added": F.col("watch_count")},
     )
-    message = F.format_string(defaults.LOGGED_MESSAGE, "user_id", "video_id", "watch_count")
     return running.select(
         *counted.columns,
         (F.coalesce("total", F.lit(0)) + F.col("added")).alias("current_popularity"),
-        message.alias("message"),
+        F.col("total").alias("total_before"),
     )
 
 
+def as_receipts(applied: DataFrame) -> DataFrame:
+    """Rows of :func:`running_popularity` as the caller gets them, with a ``message``."""
+    call = ["user_id", "video_id", "watch_count"]
+    message = F.format_string(defaults.LOGGED_MESSAGE, *call).alias("message")
+    return applied.select("seq", *call, "current_popularity", message)
+
+
+def interaction_receipts(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """Acknowledge each event with its video's total just after it, starting from ``totals``."""
+    return as_receipts(running_popularity(events, totals))
+
+
 def popularity_at_arrival(candidates: DataFrame, totals: DataFrame, events: DataFrame) -> DataFrame:
     """Add each candidate's ``popularity_score`` as it stood when its request arrived.
 
     This is an as-of join. Each video's starting total, events and candidates are laid on one
     timeline and summed along it, so no event is ever paired with the requests that follow it.
     """
+    candidates = materialize_if_large(candidates)
     starts = totals.select("video_id", F.col("total").alias("change"))
     watches = events.select("video_id", "seq", event_watches().alias("change"))
+    starts, watches = (
+        rows if is_small(rows) else materialize(rows_of_videos(rows, candidates))
+        for rows in (starts, watches)
+    )
     timeline = (
         candidates.withColumn("seq", F.col("query_id"))
         .unionByName(starts, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions import vectors
 from reelrank.operators.popularity import with_popularity
-from reelrank.operators.skew import narrow_to, salted_join
+from reelrank.operators.skew import hot_keys, join_with_hot_keys, narrow_to, salted_join
 from reelrank.search.exact import ExactIndex
 from reelrank.search.neighbours import Index, nearest
 
@@ -157,7 +157,7 @@ def measure_pairs(
     for table, key in ((requests, "query_id"), (videos, "video_id")):
         usable = narrow_to(table, pairs, key).where(vectors.is_usable("embedding", dimension))
         side = usable.select(key, F.col("embedding").alias(f"vector_of_{key}"))
-        joined = salted_join(joined, side, key, how)
+        joined = join_with_hot_keys(joined, side, [key], hot_keys(pairs, [key]), how)
     both = "vector_of_query_id", "vector_of_video_id"
     measures = vectors.l2_sq(*both).alias("l2_sq"), vectors.cosine(*both).alias("cosine")
     return joined.select(*pairs.columns, *measures)

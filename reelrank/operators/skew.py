@@ -122,10 +122,17 @@ def salted_join(
 
     A large ``left`` is read twice, first to count its keys, so materialize it if it is costly.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copied rows of the right side")
     keys = [on] if isinstance(on, str) else list(on)
     hot = None if is_small(left) or _will_be_broadcast(right) else hot_keys(left, keys)
+    return join_with_hot_keys(left, right, keys, hot, how)
+
+
+def join_with_hot_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join` for a ``left`` whose :func:`hot_keys` are known, so it is read once."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copied rows of the right side")
     if hot is None:
         return left.join(right, keys, how)
     left, right = _salted(left, right, hot)

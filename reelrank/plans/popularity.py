@@ -11,15 +11,9 @@ from reelrank.operators.graphs import rank_videos
 from reelrank.operators.history import real_views
 from reelrank.operators.skew import narrow_to
 from reelrank.sources.inputs import read_input, read_log
-from reelrank.sources.store import Commit, Store, Table
-from reelrank.state import catalog, startup, viewer_sketches, watch_log
-from reelrank.state.feeds import BATCHES, apply_in_batches
-
-TOTAL_CHANGES = Table("total_changes", "video_id BIGINT, old_total BIGINT, new_total BIGINT")
-
-
-def _event_feed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {"watch_events": read_input(spark, data_dir, "watch_events")}
+from reelrank.sources.store import Store
+from reelrank.state import startup, viewer_sketches, watch_log
+from reelrank.state.feeds import BATCHES
 
 
 def video_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +47,20 @@ def append_interactions(
 ) -> DataFrame:
     """Append the new events to the stored log, batch by batch, and return the whole log."""
     store = Store(spark, output_dir)
-    startup.ensure(store, data_dir, watch_log.LOG)
-    apply_in_batches(store, _event_feed(spark, data_dir), watch_log.record_events, batches)
+    startup.apply_events(store, data_dir, batches)
     return store.read(watch_log.LOG)
 
 
 def apply_interactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 1
 ) -> DataFrame:
-    """Log the new events, update their videos' popularity and return a receipt for each event."""
+    """Log the new events, update their videos' popularity and return a receipt for each event.
+
+    A stored catalog takes its popularity from the totals, so its vectors are not even read.
+    """
     store = Store(spark, output_dir)
-    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.LOG)
-    apply_in_batches(store, _event_feed(spark, data_dir), watch_log.accept_events, batches)
-    return store.read(watch_log.EVENT_RECEIPTS)
+    events = startup.apply_events(store, data_dir, batches)
+    return popularity.as_receipts(watch_log.receipts_of(store.snapshot(), events))
 
 
 def upsert_popularity(
@@ -73,16 +68,9 @@ def upsert_popularity(
 ) -> DataFrame:
     """Upsert the stored totals of the videos that new events touch, and return old beside new."""
     store = Store(spark, output_dir)
-    startup.ensure(store, data_dir, watch_log.TOTALS)
-
-    def upsert(commit: Commit, events: DataFrame) -> None:
-        old = commit.read(watch_log.TOTALS).withColumnRenamed("total", "old_total")
-        new = watch_log.record_events(commit, events).withColumnRenamed("total", "new_total")
-        commit.replace(TOTAL_CHANGES, new.join(narrow_to(old, new, "video_id"), "video_id", "left"))
-
-    apply_in_batches(store, _event_feed(spark, data_dir), upsert, batches=1)
-    changes = store.read(TOTAL_CHANGES)
-    videos = narrow_to(read_input(spark, data_dir, "videos"), changes, "video_id")
+    events = startup.apply_events(store, data_dir, batches=1)
+    changes = watch_log.total_changes(store.snapshot(), events)
+    videos = narrow_to(read_input(spark, data_dir, "videos"), events, "video_id")
     known = videos.select("video_id", F.lit(True).alias("in_catalog"))
     return changes.join(known, "video_id", "left").fillna({"in_catalog": False})
 
@@ -95,8 +83,8 @@ def approx_unique_viewers(
     if not store.has(viewer_sketches.SKETCHES):
         with store.commit() as commit:
             viewer_sketches.add_viewers(commit, read_log(spark, data_dir))
-    events = {"sketched_events": read_input(spark, data_dir, "watch_events")}
-    apply_in_batches(store, events, viewer_sketches.add_viewers, batches=1)
+    with store.commit() as commit:
+        viewer_sketches.add_viewers(commit, read_input(spark, data_dir, "watch_events"))
     return viewer_sketches.estimate_viewers(store.snapshot())
 
 

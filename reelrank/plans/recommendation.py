@@ -20,10 +20,9 @@ from reelrank.search.duplicates import duplicate_groups
 from reelrank.search.exact import ExactIndex
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.scratch import materialize
-from reelrank.sources.store import Commit, Store
-from reelrank.state import lists, startup, watch_log
+from reelrank.sources.store import Store
+from reelrank.state import lists, startup
 from reelrank.state.catalog import answer_requests
-from reelrank.state.feeds import apply_in_batches
 
 
 def recommend(
@@ -136,7 +135,7 @@ def retrieve_candidates(
 def _feedback_pairs(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     pairs = read_input(spark, data_dir, "feedback").select("query_id", "video_id").distinct()
     requests, videos = (read_input(spark, data_dir, name) for name in ("requests", "videos"))
-    return ranking.measure_pairs(pairs, requests, videos, how)
+    return ranking.measure_pairs(materialize_if_large(pairs), requests, videos, how)
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,21 +176,20 @@ def refresh_recommendations(
     """Update stored lists after new videos and events, and return the places that changed.
 
     The first run stores the lists of its requests. From then on only new videos are searched, as
-    the stored pools already hold the best of the others.
+    the stored pools already hold the best of the others. The lists remember what they have seen,
+    so it does not matter which other jobs have already applied the same calls to the store.
     """
     store = Store(spark, output_dir)
-    startup.ensure(store, data_dir, watch_log.TOTALS)
     if not store.has(lists.LISTS):
         queries = ranking.pool_queries(ranking.answerable(read_input(spark, data_dir, "requests")))
+        videos, log = read_input(spark, data_dir, "videos"), read_log(spark, data_dir)
         with store.commit() as commit:
-            lists.build_lists(commit, queries, read_input(spark, data_dir, "videos"))
+            lists.build_lists(commit, queries, videos, watch_totals(log))
 
-    def merge_updates(commit: Commit, submissions: DataFrame, events: DataFrame) -> None:
-        judged = judge_submissions(submissions, commit.read(lists.SEARCHED_VIDEOS))
-        watch_log.record_events(commit, events)
-        lists.refresh_lists(commit, admitted(judged))
-
-    feeds = ("video_submissions", "watch_events")
-    calls = {name: read_input(spark, data_dir, name) for name in feeds}
-    apply_in_batches(store, calls, merge_updates, batches=1)
+    startup.apply_events(store, data_dir, batches=1)
+    submissions = read_input(spark, data_dir, "video_submissions")
+    new_videos = admitted(judge_submissions(submissions, store.read(lists.SEARCHED_VIDEOS)))
+    if not lists.follow_totals(store.snapshot()) or not new_videos.isEmpty():
+        with store.commit() as commit:
+            lists.refresh_lists(commit, new_videos)
     return store.read(lists.LIST_CHANGES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import side_by_side
@@ -28,7 +28,7 @@ def _search_vectors(spark: SparkSession, data_dir: str, metric: Metric) -> DataF
 def _search_texts(store: Store, data_dir: str, encoder: Encoder, kind: str, k: int) -> DataFrame:
     _, requests = side_by_side(
         store.spark,
-        partial(startup.rebuild_catalog, store, data_dir, encoder, totals=False),
+        partial(startup.rebuild_catalog, store, data_dir, encoder, log=False),
         partial(encode_requests_once, read_input(store.spark, data_dir, "requests"), encoder),
     )
     return catalog.search_videos(store.snapshot(), requests, encoder, kind, k)
@@ -75,11 +75,18 @@ def compare_retrieval(spark: SparkSession, data_dir: str, *, k: int = 3) -> Data
     """
     videos = read_input(spark, data_dir, "videos")
     queries = ranking.fixed_queries(read_input(spark, data_dir, "requests"), k)
-    by_distance = nearest(queries, ExactIndex.of_videos(videos, L2)).select(
-        "query_id", "rank", F.col("video_id").alias("l2_video_id"), "l2_sq"
+    # Every request is asked under both measures, so that one pass over the catalog serves them.
+    asked = queries.withColumn("measure", F.explode(F.lit([L2.kind, COSINE.kind])))
+    asked = asked.withColumn("is_l2", F.col("measure") == L2.kind)
+    hits = nearest(asked, ExactIndex.of_videos(videos))
+
+    def found(is_l2: bool, column: str) -> Column:
+        return F.max(F.when(F.col("is_l2") == is_l2, F.col(column)))
+
+    both = hits.groupBy("query_id", "rank").agg(
+        found(True, "video_id").alias("l2_video_id"),
+        found(True, "l2_sq").alias("l2_sq"),
+        found(False, "video_id").alias("cosine_video_id"),
+        found(False, "cosine").alias("cosine"),
     )
-    by_cosine = nearest(queries, ExactIndex.of_videos(videos, COSINE)).select(
-        "query_id", "rank", F.col("video_id").alias("cosine_video_id"), "cosine"
-    )
-    both = by_distance.join(by_cosine, ["query_id", "rank"])
     return both.withColumn("same_video", F.col("l2_video_id") == F.col("cosine_video_id"))

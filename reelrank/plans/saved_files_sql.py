@@ -67,3 +67,19 @@ SELECT user_id, video_id, 'Category_' || (user_id % 3 + 1) AS preferred_category
        'Video_' || video_id AS title, 'Category_' || (video_id % 3 + 1) AS category,
        if(user_id % 3 = video_id % 3, 3, 1)::BIGINT AS watch_count
 FROM (SELECT row_number() OVER () AS user_id FROM users), range(1, 11) numbers(video_id)"""
+
+EXPORTED_STATE = f"""
+WITH listed AS (
+    SELECT video_id, title, category FROM videos
+    UNION ALL SELECT video_id, title, category FROM {sql.admitted(sql.HASHED_SUBMISSIONS)}),
+watched AS (
+    SELECT video_id, coalesce(sum(watch_count), 0)::BIGINT AS total, count(*) AS log_rows,
+           count(DISTINCT user_id) AS viewers
+    FROM (SELECT user_id, video_id, watch_count FROM interactions
+          UNION ALL SELECT user_id, video_id, coalesce(watch_count, 1) FROM watch_events)
+    WHERE video_id IS NOT NULL GROUP BY video_id)
+SELECT video_id, listed.video_id IS NOT NULL AS in_catalog, nullif(title, '') AS title,
+       nullif(category, '') AS category,
+       if(in_catalog, coalesce(total, 1), NULL) AS popularity_score,
+       coalesce(log_rows, 0) AS log_rows, coalesce(viewers, 0) AS viewers
+FROM listed FULL JOIN watched USING (video_id)"""

@@ -40,10 +40,10 @@ def count_good_matches(queries: DataFrame, index: ExactIndex, min_cosine: float)
     probes = keyed.where(has_direction("embedding")).select("probe", "embedding").distinct()
     schema = StructType([probes.schema["probe"]]).add("best", "double").add("good", "long")
     items = index.items.where(has_direction("embedding"))
-    tallies = (
-        scan_all(probes, items, index.dimension, partial(_tally, min_cosine=min_cosine), schema)
-        .groupBy("probe")
-        .agg(F.max("best").alias("best_cosine"), F.sum("good").alias("good_matches"))
+    tally = partial(_tally, min_cosine=min_cosine)
+    found = scan_all(probes, items, index.size, index.dimension, tally, schema).rows
+    tallies = found.groupBy("probe").agg(
+        F.max("best").alias("best_cosine"), F.sum("good").alias("good_matches")
     )
     counted = salted_join(keyed.drop("embedding"), tallies, "probe", "left")
     return counted.drop("probe").fillna({"good_matches": 0})

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from reelrank import defaults
 from reelrank.functions.vectors import is_usable
-from reelrank.search.kernel import best_matches
+from reelrank.search.kernel import best_matches, keep_best
 from reelrank.search.metrics import L2, Metric
+from reelrank.search.neighbours import thinned
 from reelrank.search.tiles import scan_all
 
 
@@ -29,12 +30,14 @@ class ExactIndex:
     """Searches all of ``items``: rows with a unique ``item`` and a usable ``embedding``.
 
     The arithmetic grows with probes times items, so this suits batches of requests against a
-    catalog. For two very large sides see :class:`reelrank.search.cells.CellIndex`.
+    catalog. For two very large sides see :class:`reelrank.search.cells.CellIndex`. The items
+    may be a selection from a ``source``, which can then be counted without reading a vector.
     """
 
     items: DataFrame
     metric: Metric = L2
     dimension: int = defaults.DIMENSION
+    source: DataFrame | None = None
 
     @classmethod
     def of_videos(
@@ -42,10 +45,15 @@ class ExactIndex:
     ) -> ExactIndex:
         """An index of those videos whose embedding is usable."""
         usable = videos.where(is_usable("embedding", dimension))
-        return cls(usable.select(F.col("video_id").alias("item"), "embedding"), metric, dimension)
+        items = usable.select(F.col("video_id").alias("item"), "embedding")
+        return cls(items, metric, dimension, videos)
+
+    def size(self) -> int:
+        """An upper bound on the number of items."""
+        return (self.items if self.source is None else self.source).count()
 
     def matches(self, probes: DataFrame) -> DataFrame:
-        """For rows of ``probe``, ``embedding`` and ``k``, the best ``k`` of each block of items."""
-        kernel = partial(best_matches, metric=self.metric)
-        schema = match_schema(probes, self.items)
-        return scan_all(probes, self.items, self.dimension, kernel, schema)
+        """For rows of ``probe``, ``embedding`` and ``k``, a few lists that hold the best ``k``."""
+        kernel, schema = partial(best_matches, metric=self.metric), match_schema(probes, self.items)
+        scan = scan_all(probes, self.items, self.size, self.dimension, kernel, schema, keep_best)
+        return thinned(*scan)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,25 @@ class _Screen:
         return close[estimate[close] <= self.cut[row[close]]]
 
 
+class _Hidden:
+    """The pairs that are ruled out because a probe lists the item in its ``hidden`` column."""
+
+    def __init__(self, probes: pa.Table, items: _Items) -> None:
+        lists = probes["hidden"].combine_chunks()
+        ids = items.table["item"].combine_chunks()
+        columns = pc.index_in(lists.flatten(), ids).fill_null(-1).to_numpy()
+        order = np.argsort(columns)
+        rows = np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0))
+        self._rows, self._columns = rows[order], columns[order]
+
+    def mask(self, estimates: np.ndarray, rows: np.ndarray, columns: slice) -> None:
+        """Make the hidden pairs of a slab, whose ``rows`` ascend, infinitely costly."""
+        within = slice(*np.searchsorted(self._columns, [columns.start, columns.stop]))
+        row = np.minimum(np.searchsorted(rows, self._rows[within]), len(rows) - 1)
+        present = rows[row] == self._rows[within]
+        estimates[row[present], self._columns[within][present] - columns.start] = np.inf
+
+
 def _shortlist(probes: pa.Table, items: _Items, metric: Metric, precise: bool = False) -> _Pairs:
     """The probe rows and item rows of all pairs that may be among their probe's ``k`` best.
 
@@ -147,12 +167,15 @@ def _shortlist(probes: pa.Table, items: _Items, metric: Metric, precise: bool =
     screen = _Screen(terms, probes["k"].to_numpy(), metric.tie_width, precise)
     terms, item_terms = terms.astype(screen.dtype), items.terms.astype(screen.dtype, copy=False)
 
+    hidden = _Hidden(probes, items) if "hidden" in probes.column_names else None
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0, screen.dtype))]
     for rows, columns in items.slabs(probes):
         estimates = terms[rows] @ item_terms[columns].T
         if "as_of" in probes.column_names:
             as_of = probes["as_of"].take(rows).to_numpy()
             estimates[as_of[:, None] <= items.table["since"][columns].to_numpy()] = np.inf
+        if hidden:
+            hidden.mask(estimates, rows, columns)
         row, column = screen.pass_slab(rows, estimates, items.copy_group[columns])
         found.append((rows[row], columns.start + column, estimates[row, column]))
     row, column, estimate = map(np.concatenate, zip(*found))
@@ -187,8 +210,15 @@ def best_matches(probes: pa.Table, items: pa.Table, metric: Metric) -> pa.Table:
     """Each probe's ``k`` items of lowest cost, with ties going to the lower ``item``.
 
     Matrix products shortlist the pairs, and the shortlist is measured exactly. If probes have
-    ``as_of``, they see only the items with a smaller ``since``. Neither table may be empty.
+    ``as_of``, they see only the items with a smaller ``since``. They never get their ``hidden``
+    items, and a ``measure`` of their own replaces the metric's kind. Neither table may be empty.
     """
+    if "measure" in probes.column_names:
+        measures, probes = probes["measure"], probes.drop_columns("measure")
+        return pa.concat_tables(
+            best_matches(probes.filter(pc.equal(measures, kind)), items, replace(metric, kind=kind))
+            for kind in measures.unique().to_pylist()
+        )
     block = _Items(items, metric)
     probes = probes.sort_by("k")
     load = np.cumsum(np.minimum(probes["k"].to_numpy(), len(items))) // _MATCHES_AT_ONCE
@@ -197,3 +227,11 @@ def best_matches(probes: pa.Table, items: pa.Table, metric: Metric) -> pa.Table:
         _best_of(probes.slice(start, length), block, metric)
         for start, length in zip(starts, lengths)
     )
+
+
+def keep_best(matches: pa.Table) -> pa.Table:
+    """Of the matches from several blocks of items, each probe's ``k`` best."""
+    keys = matches.select(["probe", "cost", "item"]).flatten()
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+    places = run_places(*(column.to_numpy()[order] for column in keys.columns[:-2]))
+    return matches.take(order[places < matches["k"].to_numpy()[order]])

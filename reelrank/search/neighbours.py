@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.functions.fields import fingerprint
-from reelrank.operators.ordering import top_per_group
-from reelrank.operators.skew import materialize_if_large, narrow_to, salted_join
+from reelrank.operators.skew import hash_part, materialize_if_large, salted_join
+
+_QUESTION = ("embedding", "k", "as_of", "measure")
 
 
 class Index(Protocol):
@@ -19,11 +21,24 @@ class Index(Protocol):
         """Rows of ``probe``, ``k``, ``item``, ``cost``, ``l2_sq`` and ``cosine``, in any order."""
 
 
+def _first_k(matches: DataFrame, *within: Column) -> DataFrame:
+    best_first = Window.partitionBy("probe", *within).orderBy("cost", "item")
+    ranked = matches.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= F.col("k"))
+
+
+def thinned(matches: DataFrame, lists: int) -> DataFrame:
+    """Merge each probe's ``lists`` of ``k`` matches in a tree, until one task can take the rest."""
+    fan_in = max(2, limits.LISTS_PER_MERGE.of(matches))
+    while lists > fan_in:
+        lists = -(-lists // fan_in)
+        matches = _first_k(matches, hash_part(lists, "item")).drop("rank")
+    return matches
+
+
 def best_items(probes: DataFrame, index: Index) -> DataFrame:
     """Each probe's ``k`` best matches, ranked from 1 by cost and then by lower item."""
-    best_first = Window.partitionBy("probe").orderBy("cost", "item")
-    ranked = index.matches(probes).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= F.col("k")).drop("k", "cost")
+    return _first_k(index.matches(probes)).drop("k", "cost")
 
 
 def nearest(queries: DataFrame, index: Index) -> DataFrame:
@@ -31,29 +46,12 @@ def nearest(queries: DataFrame, index: Index) -> DataFrame:
 
     ``rank``, ``video_id``, ``l2_sq`` and ``cosine`` take the place of those two columns. Queries
     that ask the same thing are searched for once, however often they recur. A query with
-    ``as_of`` finds only the items that the index has had ``since`` before then.
+    ``as_of`` finds only the items that the index has had ``since`` before then, and one
+    with a ``measure`` is searched for by that kind of metric.
     """
     queries = queries.withColumn("k", F.col("k").cast("bigint"))
-    question = [column for column in ("embedding", "k", "as_of") if column in queries.columns]
+    question = [column for column in _QUESTION if column in queries.columns]
     keyed = queries.withColumn("probe", fingerprint(*question))
     hits = best_items(keyed.select("probe", *question).distinct(), index)
     answered = salted_join(keyed.drop(*question), hits, "probe")
     return materialize_if_large(answered.drop("probe").withColumnRenamed("item", "video_id"))
-
-
-def nearest_unseen(users: DataFrame, index: Index, seen: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` nearest videos outside ``seen``, their distinct user and video pairs.
-
-    A user asks for as many extra matches as they have seen videos, so ``k`` always remain and
-    nobody's history is gathered in one place.
-    """
-    seen = narrow_to(seen, users, "user_id")
-    history = seen.groupBy("user_id").agg(F.count("*").alias("videos_seen"))
-    probes = users.join(history, "user_id", "left").select(
-        F.col("user_id").alias("probe"),
-        "embedding",
-        (k + F.coalesce("videos_seen", F.lit(0))).alias("k"),
-    )
-    matches = index.matches(probes).withColumnsRenamed({"probe": "user_id", "item": "video_id"})
-    unseen = matches.drop("k").join(seen, ["user_id", "video_id"], "left_anti")
-    return top_per_group(unseen, ["user_id"], ["cost", "video_id"], k)

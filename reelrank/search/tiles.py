@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank import limits
-from reelrank.operators.skew import every_part, hash_part, spread, task_slots
-from reelrank.sources.scratch import materialize
+from reelrank.operators import skew
+from reelrank.operators.skew import every_part, hash_part, task_slots
 
 # Reduces a non-empty block of probes and a non-empty block of items to a few rows per probe.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -22,6 +23,16 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 # For fewer probes than this, copying a shard to one more task costs more than it saves.
 _MIN_PROBES_PER_TILE = 2000
 
+# What a task is taken to read of a table, when only the number of such tasks matters.
+_SPLIT_BYTES = 64 * 2**20
+
+
+class Scan(NamedTuple):
+    """The ``rows`` of all tasks, and from about how many ``tasks`` those of one probe may come."""
+
+    rows: DataFrame
+    tasks: int
+
 
 def tile_rows(frame: DataFrame, dimension: int) -> int:
     """How many vectors of one side a task holds at a time."""
@@ -49,16 +60,31 @@ def _if_few(vectors: DataFrame) -> pa.Table | None:
 
 
 def _scan_past(
-    few: pa.Table, many: DataFrame, kernel: Kernel, schema: StructType, rows: int
+    few: pa.Table,
+    many: DataFrame,
+    kernel: Kernel,
+    schema: StructType,
+    rows: int,
+    shrink: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
-    """Run ``kernel(few, block)`` on each block of ``many``, where it lies."""
+    """Run ``kernel(few, block)`` on each block of ``many``, where it lies.
+
+    With ``shrink``, a task keeps one running result for all its blocks.
+    """
     shared = many.sparkSession.sparkContext.broadcast(few)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for block in _blocks(batches, rows):
-            yield from kernel(shared.value, block).to_batches()
-
-    blocks = spread(many) if len(few) else many.limit(0)
+            found = kernel(shared.value, block)
+            if shrink is None:
+                yield from found.to_batches()
+            else:
+                held = found if held is None else shrink(pa.concat_tables([held, found]))
+        if held is not None:
+            yield from held.to_batches()
+
+    blocks = skew.spread(many) if len(few) else many.limit(0)
     return blocks.mapInArrow(scan, schema)
 
 
@@ -81,21 +107,28 @@ def _map_tiles(
 
 
 def scan_all(
-    probes: DataFrame, items: DataFrame, dimension: int, kernel: Kernel, schema: StructType
-) -> DataFrame:
+    probes: DataFrame,
+    items: DataFrame,
+    count_items: Callable[[], int],
+    dimension: int,
+    kernel: Kernel,
+    schema: StructType,
+    shrink: Callable[[pa.Table], pa.Table] | None = None,
+) -> Scan:
     """Run ``kernel`` on blocks such that each probe meets each item in exactly one of them.
 
     A side that is counted to be small is broadcast and the other is not shuffled. Otherwise both
     are hashed into blocks, by ``probe`` and by ``item``, so equal vectors cannot crowd a task.
     """
-    rows = tile_rows(items, dimension)
+    rows, probes = tile_rows(items, dimension), skew.materialize_if_large(probes)
     if (few := _if_few(probes)) is not None:
-        return _scan_past(few, items, kernel, schema, rows)
+        tasks = task_slots(items) + skew.input_bytes(items) // _SPLIT_BYTES
+        return Scan(_scan_past(few, items, kernel, schema, rows, shrink), tasks)
     if (few := _if_few(items)) is not None:
-        return _scan_past(few, probes, lambda held, block: kernel(block, held), schema, rows)
+        found = _scan_past(few, probes, lambda held, block: kernel(block, held), schema, rows)
+        return Scan(found, 1)
 
-    probes = materialize(probes)
-    item_blocks = math.ceil(items.count() / rows)
+    item_blocks = math.ceil(count_items() / rows)
     probe_blocks = math.ceil(max(probes.count() / rows, task_slots(probes) / item_blocks))
     tile = F.col("probe_block") * item_blocks + F.col("item_block")
 
@@ -103,22 +136,27 @@ def scan_all(
         placed = side.select("*", probe_block.alias("probe_block"), item_block.alias("item_block"))
         return placed.select(*side.columns, tile.alias("tile"))
 
-    return _map_tiles(
+    found = _map_tiles(
         on_tiles(probes, hash_part(probe_blocks, "probe"), every_part(item_blocks)),
         on_tiles(items, every_part(probe_blocks), hash_part(item_blocks, "item")),
         probe_blocks * item_blocks,
         kernel,
         schema,
     )
+    return Scan(found, item_blocks)
 
 
 def scan_shards(
-    probes: DataFrame, items: DataFrame, rows: int, kernel: Kernel, schema: StructType
-) -> DataFrame:
+    probes: DataFrame,
+    items_of: Callable[[np.ndarray], DataFrame],
+    rows: int,
+    kernel: Kernel,
+    schema: StructType,
+) -> Scan:
     """Run ``kernel`` on each ``shard`` of items with the probes that name it, ``rows`` at a time.
 
-    A busy shard is copied to as many tiles as its probes need, and an unvisited one is not
-    shuffled. ``probes`` is read twice.
+    ``items_of`` reads the shards that have visitors. A busy shard is copied to as many tiles as
+    its probes need. ``probes`` is read twice.
     """
     # At most one row per task, so no more than Spark itself keeps in one place to schedule them.
     load = probes.groupBy("shard").count().toArrow()
@@ -133,10 +171,11 @@ def scan_shards(
         placed = side.join(shards, "shard").withColumn("copy", copy)
         return placed.select(*side.columns, (F.col("first_tile") + F.col("copy")).alias("tile"))
 
-    return _map_tiles(
+    found = _map_tiles(
         on_tiles(probes, hash_part(F.col("tiles"), "probe")),
-        on_tiles(items, every_part(F.col("tiles"))),
+        on_tiles(items_of(load["shard"].to_numpy()), every_part(F.col("tiles"))),
         max(1, int(tiles.sum())),
         kernel,
         schema,
     )
+    return Scan(found, len(load))

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests_once
 from reelrank.sources import schemas
-from reelrank.sources.exports import export_csv
+from reelrank.sources.exports import csv_folder, export_csv
 from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.small_tables import small_table
 from reelrank.sources.store import Commit, Store
 from reelrank.state import catalog, watch_log
 
-_FEED = "single calls"
+# Single calls are numbered from the lowest 64-bit integer, apart from those of any table.
+_FEED, _FIRST_SEQ = "single calls", -(2**63)
 
 
 class Recommender:
@@ -52,8 +53,11 @@ class Recommender:
         self, user_id: int, video_id: int, watch_count: int = defaults.WATCH_COUNT
     ) -> Row:
         """Log a watch, and return a ``message`` and the video's ``current_popularity``."""
-        call = (user_id, video_id, watch_count)
-        receipt = self._apply(call, schemas.INTERACTIONS, watch_log.accept_events)
+
+        def record(commit: Commit, event: DataFrame) -> DataFrame:
+            return watch_log.record_events(commit, event).receipts
+
+        receipt = self._apply((user_id, video_id, watch_count), schemas.INTERACTIONS, record)
         return receipt.select("message", "current_popularity").first()
 
     def add_video(self, video_id: int, title: str, category: str) -> Row:
@@ -64,12 +68,19 @@ class Recommender:
 
     def export_csv(self) -> None:
         """Export the catalog and the log as the CSV tables that a restart can load."""
+        stored = self.store.snapshot()
+        videos = catalog.read_catalog(stored).drop("added_seq", "stand_in")
+        videos = videos.withColumn("embedding", F.to_json("embedding"))
+        export_csv(videos, csv_folder(stored.root, "videos"))
+        export_csv(stored.read(watch_log.LOG), csv_folder(stored.root, "interactions"))
+
+    def compact(self) -> None:
+        """Merge the small files that many batches have appended. No stream may run meanwhile."""
+        feeds = (catalog.SUBMISSIONS, watch_log.EVENTS)
         with self.store.commit() as commit:
-            if watch_log.LOG.name not in commit.base.tables:
-                raise FileNotFoundError(f"{self.store.root} keeps totals but no watch log")
-            videos = catalog.read_catalog(commit.base).drop("added_seq")
-            export_csv(commit, "videos", videos.withColumn("embedding", F.to_json("embedding")))
-            export_csv(commit, "interactions", commit.read(watch_log.LOG))
+            for table in (catalog.VIDEOS, watch_log.LOG, *(feed.receipts for feed in feeds)):
+                if table.name in commit.base.tables:
+                    commit.compact(table)
 
     def _request(self, query_text: str, top_k: int) -> DataFrame:
         if top_k < 1:
@@ -82,6 +93,6 @@ class Recommender:
         self, call: tuple, columns: str, change: Callable[[Commit, DataFrame], DataFrame]
     ) -> DataFrame:
         with scratch_scope(), self.store.commit() as commit:
-            seq = commit.positions[_FEED] = commit.base.positions.get(_FEED, 0) + 1
+            seq = commit.positions[_FEED] = commit.base.positions.get(_FEED, _FIRST_SEQ) + 1
             row = small_table(self.store.spark, [(seq, *call)], f"seq BIGINT, {columns}")
             return change(commit, row)

@@ -29,6 +29,7 @@ INPUT_TABLES = {
     "requests": REQUESTS,
     "feedback": FEEDBACK,
     "api_calls": API_CALLS,
+    "burst_calls": API_CALLS,
     "csv_files": CSV_FILES,
 }
 

@@ -1,9 +1,8 @@
-"""Parquet tables that change together, so that a stopped job leaves nothing half done.
+"""Parquet tables that are published together, so that a stopped job leaves nothing half done.
 
-Spark writes every change to a new folder. A numbered JSON file then lists the folders that make
-up each table, and readers follow the newest list. Nothing is overwritten or removed, so earlier
-versions stay readable. One application may write to a store at a time, and within it one thread
-to a table.
+Spark writes every change to a new folder. A numbered JSON file then lists the folders that make up
+each table, and readers follow the newest list. One application may write to a store at a time, and
+within it one thread to a table.
 """
 
 from __future__ import annotations
@@ -14,44 +13,37 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.concurrency import side_by_side
 from reelrank.sources import files, scratch
 from reelrank.sources.schemas import empty_frame
 
-# So many appended folders are merged into one, so many of those into one again, and so on.
-FOLDERS_PER_MERGE = 16
-
-_VERSION = "_version"
+_LISTED = ("tables", "attachments", "positions", "properties")
 _commit_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with fixed columns, which reads as empty before its first write.
-
-    With a ``key``, an appended row replaces the stored row that has the same key.
-    """
+    """A stored table with fixed columns, which reads as empty before its first write."""
 
     name: str
     columns: str
-    key: tuple[str, ...] = ()
+    partitioned_by: tuple[str, ...] = ()
 
-    @property
-    def schema(self) -> StructType:
-        """The columns as a Spark schema."""
-        return StructType.fromDDL(self.columns)
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and with its types."""
+        schema = StructType.fromDDL(self.columns)
+        return rows.select(*schema.names).to(schema)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a store. Later commits do not change what it reads."""
+    """What a store held at one moment. Later commits do not change what it reads."""
 
     spark: SparkSession
     root: str
@@ -61,21 +53,19 @@ class Snapshot:
     positions: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, table: Table | str) -> DataFrame:
-        """The rows of a table in this version."""
+    def read(self, table: Table | str, folders: list[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its ``folders``."""
         name = table.name if isinstance(table, Table) else table
-        if name not in self.tables:
-            if isinstance(table, Table):
-                return empty_frame(self.spark, table.columns)
+        if name not in self.tables and not isinstance(table, Table):
             raise FileNotFoundError(f"no table {name!r} is stored in {self.root}")
-        entry = self.tables[name]
-        paths = [f"{self.root}/{folder}" for folder in entry["folders"]]
-        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
-        if entry["key"] and len(paths) > 1:
-            values = [column for column in rows.columns if column not in entry["key"]]
-            newest = [F.max_by(column, _VERSION).alias(column) for column in values]
-            rows = rows.groupBy(*entry["key"]).agg(*newest).select(*rows.columns)
-        return rows.drop(_VERSION)
+        entry = self.tables.get(name, {"folders": []})
+        paths = [f"{self.root}/{f}" for f in (entry["folders"] if folders is None else folders)]
+        if not paths:
+            return empty_frame(self.spark, table.columns)
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        if entry.get("partitioned"):
+            return reduce(DataFrame.union, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def attachment(self, name: str) -> str:
         """The location of something that was saved through :meth:`Commit.attach`."""
@@ -85,8 +75,8 @@ class Snapshot:
 class Commit:
     """Changes on top of ``base`` that stay invisible until they are all written.
 
-    ``positions`` records how far each feed of calls has been applied, which is how a restarted
-    job knows what to skip. ``properties`` holds facts about the tables, such as their encoder.
+    ``positions`` has the highest number applied from each feed of calls, and ``properties`` holds
+    facts about the tables, such as their encoder.
     """
 
     def __init__(self, base: Snapshot) -> None:
@@ -96,23 +86,24 @@ class Commit:
         self.positions: dict[str, int] = {}
         self.properties: dict[str, Any] = {}
 
+    def view(self) -> Snapshot:
+        """The tables with this commit's changes so far."""
+        return Snapshot(self.spark, self.base.root, tables=self.base.tables | self.tables)
+
     def read(self, table: Table | str) -> DataFrame:
         """The rows of a table, including this commit's changes so far."""
-        return self._view({**self.base.tables, **self.tables}).read(table)
+        return self.view().read(table)
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(table, rows, earlier=[], appends=0)
+        if isinstance(table, Table):
+            return self._write(table, table.conform(rows), kept=[])
+        return self._write(Table(table, ""), rows, kept=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, or upsert them if it has a key; return them as read back."""
-        entry = self.tables.get(table.name) or self.base.tables.get(table.name, {})
-        appends = carry = entry.get("appends", 0) + 1
-        written = self._write(table, rows, entry.get("folders", []), appends)
-        while carry % FOLDERS_PER_MERGE == 0:
-            self._merge_newest(table)
-            carry //= FOLDERS_PER_MERGE
-        return written
+        """Add ``rows`` to the table, and return them as read back."""
+        kept = self.view().tables.get(table.name, {}).get("folders", [])
+        return self._write(table, table.conform(rows), kept)
 
     def replace_all(self, tables: Mapping[Table | str, DataFrame]) -> list[DataFrame]:
         """:meth:`replace` several tables side by side."""
@@ -123,40 +114,27 @@ class Commit:
         return side_by_side(self.spark, *(partial(self.append, *item) for item in tables.items()))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder of evenly sized files, with the same rows."""
-        self.replace(table, self.read(table).hint("rebalance"))
+        """Rewrite a table in evenly sized files, with the same rows."""
+        self.replace(table, self.read(table).hint("rebalance", *table.partitioned_by))
 
     def attach(self, name: str) -> str:
-        """A new location for what is no Parquet table, such as an export or a fitted model."""
-        self.attachments[name] = self._new_folder(name)
+        """A new location for files that belong to this commit but are no Parquet table."""
+        self.attachments[name] = self.new_folder(name)
         return f"{self.base.root}/{self.attachments[name]}"
 
-    def _new_folder(self, name: str) -> str:
+    def new_folder(self, name: str) -> str:
+        """An unused folder, relative to the store's root."""
         return f"{name}/{self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _merge_newest(self, table: Table) -> None:
-        entry = self.tables[table.name]
-        older, newest = entry["folders"][:-FOLDERS_PER_MERGE], entry["folders"][-FOLDERS_PER_MERGE:]
-        rows = self._view({table.name: {**entry, "folders": newest}}).read(table)
-        self._write(table, rows.hint("rebalance"), older, entry["appends"])
+    def enlist(self, table: Table, schema: StructType, folders: list[str], **facts: Any) -> None:
+        """Declare that some written folders make up a table."""
+        self.tables[table.name] = {"schema": schema.jsonValue(), "folders": folders, **facts}
 
-    def _write(
-        self, table: Table | str, rows: DataFrame, earlier: list[str], appends: int
-    ) -> DataFrame:
-        name, key = table, ()
-        if isinstance(table, Table):
-            name, key, schema = table.name, table.key, table.schema
-            rows = rows.select(*schema.names).to(schema)
-        if key:
-            rows = rows.withColumn(_VERSION, F.lit(appends))
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.base.root}/{folder}")
-        entry = {"schema": rows.schema.jsonValue(), "key": key, "folders": [folder]}
-        self.tables[name] = {**entry, "folders": [*earlier, folder], "appends": appends}
-        return self._view({name: entry}).read(name)
-
-    def _view(self, tables: dict[str, dict[str, Any]]) -> Snapshot:
-        return Snapshot(self.spark, self.base.root, tables=tables)
+    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+        folder, columns = self.new_folder(table.name), list(table.partitioned_by)
+        rows.write.parquet(f"{self.base.root}/{folder}", partitionBy=columns or None)
+        self.enlist(table, rows.schema, [*kept, folder], partitioned=bool(columns))
+        return self.view().read(table, [folder])
 
 
 class Store:
@@ -165,15 +143,15 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or scratch.new_folder(spark)
-        self._newest_seen = 0
+        self._pointer = f"{self.root}/_commits/newest"
 
     def snapshot(self, version: int | None = None) -> Snapshot:
-        """The given version of the store, or its newest."""
+        """The newest state of the store, or that of an earlier commit."""
         if version is None:
-            version = self._newest_seen
+            # The pointer is written after its commit, so it may lag behind.
+            version = files.read_hint(self.spark, self._pointer)
             while files.exists(self.spark, self._listing(version + 1)):
                 version += 1
-            self._newest_seen = version
         listing = json.loads(files.read_text(self.spark, self._listing(version))) if version else {}
         return Snapshot(self.spark, self.root, version, **listing)
 
@@ -186,22 +164,21 @@ class Store:
         return table.name in self.snapshot().tables
 
     @contextmanager
-    def commit(self) -> Iterator[Commit]:
-        """Publish the block's changes at once, or none of them if it raises."""
+    def commit(self, afresh: bool = False) -> Iterator[Commit]:
+        """Publish the block's changes at once, or none of them if it raises.
+
+        With ``afresh``, they become all that the store lists.
+        """
         commit = Commit(self.snapshot())
         yield commit
         with _commit_lock:
             newest = self.snapshot()
-            for name in commit.tables:
-                if newest.tables.get(name) != commit.base.tables.get(name):
-                    raise RuntimeError(f"another writer changed table {name!r} in {self.root}")
-            listing = {
-                "tables": newest.tables | commit.tables,
-                "attachments": newest.attachments | commit.attachments,
-                "positions": newest.positions | commit.positions,
-                "properties": newest.properties | commit.properties,
-            }
+            if any(newest.tables.get(t) != commit.base.tables.get(t) for t in commit.tables):
+                raise RuntimeError(f"another writer changed the same table in {self.root}")
+            earlier = Snapshot(self.spark, self.root) if afresh else newest
+            listing = {part: getattr(earlier, part) | getattr(commit, part) for part in _LISTED}
             files.create_text(self.spark, self._listing(newest.version + 1), json.dumps(listing))
+            files.write_hint(self.spark, self._pointer, newest.version + 1)
 
     def publish(self, **tables: DataFrame) -> Snapshot:
         """Replace the named tables in one commit."""
@@ -209,15 +186,5 @@ class Store:
             commit.replace_all(tables)
         return self.snapshot()
 
-    def unused_folders(self, oldest_kept: int) -> list[str]:
-        """The folders that only versions before ``oldest_kept`` refer to."""
-
-        def folders(version: int) -> set[str]:
-            state = self.snapshot(version)
-            of_tables = (folder for entry in state.tables.values() for folder in entry["folders"])
-            return {f"{self.root}/{folder}" for folder in (*of_tables, *state.attachments.values())}
-
-        return sorted(set().union(*map(folders, range(oldest_kept))) - folders(oldest_kept))
-
     def _listing(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"

@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import admission, ranking
-from reelrank.operators.encoders import Encoder, encode_requests_once, encode_videos
+from reelrank.operators.encoders import Encoder, encode_requests_once, encode_videos, stand_in_name
 from reelrank.operators.popularity import with_popularity
 from reelrank.operators.skew import spread
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
 from reelrank.sources import schemas
 from reelrank.sources.store import Commit, Snapshot, Table
+from reelrank.state.feeds import Feed
 from reelrank.state.watch_log import TOTALS
 
-VIDEOS = Table("videos", f"{schemas.VIDEOS}, added_seq BIGINT")
+# stand_in names the encoder of a vector that only imitates a delivered one.
+VIDEOS = Table("videos", f"{schemas.VIDEOS}, added_seq BIGINT, stand_in STRING")
 SUBMISSION_RECEIPTS = Table(
     "submission_receipts",
     f"seq BIGINT, {schemas.VIDEO_DETAILS}, status STRING, message STRING, reason STRING,"
     " refused_embedding ARRAY<FLOAT>",
 )
+SUBMISSIONS = Feed("video_submissions", SUBMISSION_RECEIPTS)
 ANSWERS = Table(
     "answers",
     f"query_id BIGINT, rank INT, {schemas.VIDEO_DETAILS}, l2_sq DOUBLE, final_score DOUBLE,"
@@ -47,7 +50,7 @@ def require_encoder(snapshot: Snapshot, encoder: Encoder) -> None:
 
 def import_videos(commit: Commit, videos: DataFrame, encoder: Encoder) -> None:
     """Embed ``videos`` and make them the stored catalog."""
-    embedded = encode_videos(spread(videos), encoder)
+    embedded = encode_videos(spread(videos).withColumn("stand_in", stand_in_name(encoder)), encoder)
     commit.replace(VIDEOS, embedded.withColumn("added_seq", F.lit(None)))
     commit.properties.update(encoder=encoder.name, dimension=encoder.dimension)
 
@@ -58,7 +61,8 @@ def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> Da
     A receipt gives the reason for a refusal and holds the vector if that was at fault.
     """
     require_encoder(commit.base, encoder)
-    judged = admission.judge_submissions(submissions, commit.read(VIDEOS), encoder)
+    marked = submissions.withColumn("stand_in", stand_in_name(encoder))
+    judged = admission.judge_submissions(marked, commit.read(VIDEOS), encoder)
     failed, duplicate = F.col("status") == "failed", F.col("status") == "duplicate"
     refusal = {
         "reason": F.when(duplicate, "id_taken").when(
@@ -66,8 +70,8 @@ def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> Da
         ),
         "refused_embedding": F.when(failed, F.col("embedding")),
     }
-    receipts = judged.withColumns(refusal)
-    return commit.append_all({SUBMISSION_RECEIPTS: receipts, VIDEOS: admission.admitted(judged)})[0]
+    receipts, added = judged.withColumns(refusal), admission.admitted(judged, "stand_in")
+    return commit.append_all({SUBMISSION_RECEIPTS: receipts, VIDEOS: added})[0]
 
 
 def read_catalog(snapshot: Snapshot) -> DataFrame:

@@ -12,12 +12,13 @@ from reelrank.operators.skew import materialize_if_large, salted_join
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Commit, Table
 from reelrank.state.catalog import VIDEOS
+from reelrank.state.keyed import KeyedTable
 from reelrank.state.watch_log import TOTALS
 
 LEADERS = Table(
     "category_leaders", "category STRING, rank INT, video_id BIGINT, popularity_score BIGINT"
 )
-DAY_TOTALS = Table(
+DAY_TOTALS = KeyedTable(
     "day_totals",
     "day DATE, video_id BIGINT, watches BIGINT, events BIGINT",
     key=("day", "video_id"),
@@ -72,6 +73,6 @@ def update_leaders(commit: Commit, new_totals: DataFrame, k: int) -> None:
 
 def update_trending(commit: Commit, day_totals: DataFrame, k: int) -> None:
     """Upsert changed totals per day and video, and correct the lists of their days, however old."""
-    changed, chart = commit.append(DAY_TOTALS, day_totals), ("day", "watches")
+    changed, chart = DAY_TOTALS.upsert(commit, day_totals), ("day", "watches")
     contenders = _contenders(commit.read(TRENDING), changed, commit.read(DAY_TOTALS), *chart)
     commit.replace(TRENDING, _top(contenders, *chart, k))

@@ -1,30 +1,63 @@
-"""Applying calls to a store exactly once, in batches that follow their arrival numbers."""
+"""Applying calls to a store exactly once, whichever job brings them and however late they are."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.sources.scratch import scratch_scope
-from reelrank.sources.store import Store
+from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.sources.store import Commit, Snapshot, Store, Table
 
 BATCHES = 3
 
 
-def arrived_after(calls: DataFrame, number: str, position: int | None) -> DataFrame:
-    """The calls whose column ``number`` lies beyond ``position``; all if there is none yet."""
-    return calls if position is None else calls.where(F.col(number) > position)
+def _span(numbers: DataFrame) -> tuple[int | None, int | None]:
+    return tuple(numbers.toDF("number").agg(F.min("number"), F.max("number")).first())
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A kind of call with a unique ``seq``. A call has been applied if it has a receipt."""
+
+    name: str
+    receipts: Table
+
+    def pending(self, snapshot: Snapshot, calls: DataFrame) -> DataFrame:
+        """The calls that the store has not applied."""
+        if self.name not in snapshot.positions:
+            return calls
+        return self._pending(snapshot, calls, *_span(calls.select("seq")))
+
+    def claim(self, commit: Commit, calls: DataFrame) -> DataFrame:
+        """The pending calls, which the caller must go on to apply in this commit."""
+        low, high = _span(calls.select("seq"))
+        if high is not None:
+            self.advance(commit, high)
+        return self._pending(commit.base, calls, low, high)
+
+    def advance(self, commit: Commit, high: int) -> None:
+        """Note that this commit applies calls numbered up to ``high``."""
+        commit.positions[self.name] = max(high, commit.base.positions.get(self.name, high))
+
+    def _pending(
+        self, snapshot: Snapshot, calls: DataFrame, low: int | None, high: int | None
+    ) -> DataFrame:
+        # Calls beyond all applied ones need no look-up; others read the receipts of their range.
+        if low is None or low > snapshot.positions.get(self.name, low - 1):
+            return calls
+        applied = snapshot.read(self.receipts).select("seq").where(F.col("seq").between(low, high))
+        return materialize(calls.join(applied, "seq", "left_anti"))
 
 
 def arrival_ranges(arrivals: list[DataFrame], batches: int) -> list[tuple[int, int]]:
     """Cut the span of the numbers in some one-column tables into inclusive, ascending ranges."""
     if batches < 1:
         raise ValueError(f"there must be at least one batch, not {batches}")
-    numbers = reduce(DataFrame.union, arrivals).toDF("number")
-    first, last = numbers.agg(F.min("number"), F.max("number")).first()
+    first, last = _span(reduce(DataFrame.union, arrivals))
     if first is None:
         return []
     width = (last - first) // batches + 1
@@ -33,18 +66,19 @@ def arrival_ranges(arrivals: list[DataFrame], batches: int) -> list[tuple[int, i
 
 def apply_in_batches(
     store: Store,
-    feeds: Mapping[str, DataFrame],
+    feeds: Mapping[Feed, DataFrame],
     change: Callable[..., object],
     batches: int = BATCHES,
 ) -> None:
-    """Commit ``change(commit, *parts)`` for consecutive ``seq`` ranges of named tables of calls.
+    """Commit ``change(commit, *parts)`` for consecutive ``seq`` ranges of the pending calls.
 
-    The store remembers up to which ``seq`` it has each feed. A rerun therefore takes up only
-    what is new, even if the tables have grown or are cut differently.
+    ``change`` must store the receipts of its parts. A rerun then takes up just what is new, even
+    if the tables have gained lower numbers or are cut differently.
     """
-    done = store.snapshot().positions
-    pending = [arrived_after(calls, "seq", done.get(name)) for name, calls in feeds.items()]
+    stored = store.snapshot()
+    pending = [feed.pending(stored, calls) for feed, calls in feeds.items()]
     for low, high in arrival_ranges([calls.select("seq") for calls in pending], batches):
         with scratch_scope(), store.commit() as commit:
             change(commit, *(calls.where(F.col("seq").between(low, high)) for calls in pending))
-            commit.positions.update({name: max(high, done.get(name, high)) for name in feeds})
+            for feed in feeds:
+                feed.advance(commit, high)

@@ -1,0 +1,75 @@
+"""Tables with one row per key, such as totals, that a batch updates for just its own keys.
+
+They are partitioned by a hash of the key. A batch reads the partitions that hold its keys, merges
+its rows into them and writes those partitions anew.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from reelrank import limits
+from reelrank.operators import skew
+from reelrank.sources import files
+from reelrank.sources.store import Commit, Snapshot, Table
+
+_PART = "_part"
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(Table):
+    """A stored table that is written through :meth:`replace` and :meth:`upsert`."""
+
+    key: tuple[str, ...]
+
+    def read_for(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """The partitions in which the keys of some rows would lie."""
+        return snapshot.read(self, self._folders_with(snapshot, keys))
+
+    def replace(self, commit: Commit, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, in as many partitions as their size calls for."""
+        rows = skew.materialize_if_large(rows)
+        self._write(commit, rows, skew.input_bytes(rows) // limits.KEY_BYTES.of(rows) + 1, kept=[])
+
+    def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of those with their keys, and return them.
+
+        They are computed more than once if they are small. Once partitions have doubled in size,
+        the whole table is partitioned again.
+        """
+        rows, stored = skew.materialize_if_large(rows), commit.view()
+        touched = self._folders_with(stored, rows)
+        old = stored.read(self, touched)
+
+        def merged_with(others: DataFrame) -> DataFrame:
+            return others.join(rows, list(self.key), "left_anti").unionByName(rows)
+
+        outgrown = skew.input_bytes(old) > 2 * len(touched) * limits.KEY_BYTES.of(rows)
+        if outgrown or self.name not in stored.tables:
+            self.replace(commit, merged_with(stored.read(self)))
+        else:
+            entry = stored.tables[self.name]
+            untouched = sorted(set(entry["folders"]) - set(touched))
+            self._write(commit, merged_with(old), entry.get("parts", 1), untouched)
+        return rows
+
+    def _folders_with(self, snapshot: Snapshot, keys: DataFrame) -> list[str]:
+        entry = snapshot.tables.get(self.name, {"folders": []})
+        if "parts" not in entry:
+            return entry["folders"]
+        parts = keys.select(skew.hash_part(entry["parts"], *self.key)).distinct().collect()
+        wanted = {f"{_PART}={part}" for (part,) in parts}
+        return [folder for folder in entry["folders"] if folder.rpartition("/")[2] in wanted]
+
+    def _write(self, commit: Commit, rows: DataFrame, parts: int, kept: list[str]) -> None:
+        if parts == 1:
+            commit.replace(self, rows)
+            return
+        rows, folder = self.conform(rows), commit.new_folder(self.name)
+        path = f"{commit.base.root}/{folder}"
+        placed = rows.withColumn(_PART, skew.hash_part(parts, *self.key)).repartition(_PART)
+        placed.write.parquet(path, partitionBy=_PART)
+        names = (name for name in files.child_names(commit.spark, path) if name.startswith(_PART))
+        commit.enlist(self, rows.schema, kept + [f"{folder}/{name}" for name in names], parts=parts)

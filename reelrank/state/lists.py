@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reelrank.operators import ranking
 from reelrank.operators.popularity import look_up_popularity
 from reelrank.search.exact import ExactIndex
-from reelrank.sources.store import Commit, Table
+from reelrank.sources.store import Commit, Snapshot, Table
 from reelrank.state.watch_log import TOTALS
 
 _PAIR = ["query_id", "video_id"]
+_RANKED_WITH = "lists_ranked_with"
 
 QUERIES = Table("listed_queries", "query_id BIGINT, embedding ARRAY<FLOAT>, top_k BIGINT, k BIGINT")
 SEARCHED_VIDEOS = Table("searched_videos", "video_id BIGINT")
@@ -42,18 +43,27 @@ def _lists_of(pools: DataFrame, totals: DataFrame) -> DataFrame:
     return ranked.where(ranking.is_listed()).select(*_PAIR, "rank")
 
 
-def build_lists(commit: Commit, queries: DataFrame, videos: DataFrame) -> None:
-    """Store each query with its pool and its list, ranked with the stored totals."""
+def build_lists(commit: Commit, queries: DataFrame, videos: DataFrame, totals: DataFrame) -> None:
+    """Store each query with its pool and its list."""
     pools = commit.replace(POOLS, ranking.retrieve(queries, ExactIndex.of_videos(videos)))
-    lists = _lists_of(pools, commit.read(TOTALS))
-    commit.replace_all({LISTS: lists, QUERIES: queries, SEARCHED_VIDEOS: videos})
+    commit.replace_all({LISTS: _lists_of(pools, totals), QUERIES: queries, SEARCHED_VIDEOS: videos})
+
+
+def follow_totals(snapshot: Snapshot) -> bool:
+    """Whether the lists were ranked with the totals that are stored now."""
+    return snapshot.properties.get(_RANKED_WITH) == _totals_mark(snapshot)
+
+
+def _totals_mark(snapshot: Snapshot) -> str:
+    # Folder names begin with their version, so any upsert brings a new highest one.
+    return max(snapshot.tables[TOTALS.name]["folders"], default="")
 
 
 def refresh_lists(commit: Commit, new_videos: DataFrame) -> None:
     """Let ``new_videos`` compete for the pools, re-rank with the stored totals and merge."""
     challengers = ranking.retrieve(commit.read(QUERIES), ExactIndex.of_videos(new_videos))
     pools = commit.replace(POOLS, ranking.merge_pools(commit.read(POOLS), challengers))
-    old = commit.read(LISTS)
-    changes = commit.replace(LIST_CHANGES, list_changes(old, _lists_of(pools, commit.read(TOTALS))))
-    commit.replace(LISTS, merge_changes(old, changes))
+    old, new = commit.read(LISTS), _lists_of(pools, commit.base.read(TOTALS))
+    commit.replace(LISTS, merge_changes(old, commit.replace(LIST_CHANGES, list_changes(old, new))))
     commit.append(SEARCHED_VIDEOS, new_videos)
+    commit.properties[_RANKED_WITH] = _totals_mark(commit.base)

@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from reelrank.operators.skew import spread
 from reelrank.sources import schemas
-from reelrank.sources.exports import csv_export_name, export_csv, read_exported_csv
+from reelrank.sources.exports import append_csv, read_exported_csv
 from reelrank.sources.store import Commit, Snapshot, Table
 
+_CSV = "catalog_csv"
 _DETAILS = f"{schemas.VIDEO_DETAILS}, popularity_score BIGINT"
 SAVED_CATALOG = Table("catalog", f"{_DETAILS}, embedding ARRAY<FLOAT>")
 
@@ -18,12 +19,12 @@ SAVED_CATALOG = Table("catalog", f"{_DETAILS}, embedding ARRAY<FLOAT>")
 def save_catalog(commit: Commit, catalog: DataFrame) -> None:
     """Save a catalog as a typed table, and as CSV in which each vector is a full JSON array."""
     saved = spread(commit.replace(SAVED_CATALOG, catalog))
-    export_csv(commit, SAVED_CATALOG.name, saved.withColumn("embedding", F.to_json("embedding")))
+    append_csv(saved.withColumn("embedding", F.to_json("embedding")), commit.attach(_CSV))
 
 
 def load_catalog_csv(snapshot: Snapshot) -> DataFrame:
     """The saved catalog as read from its CSV form, with the very same 32-bit floats."""
-    folder = snapshot.attachment(csv_export_name(SAVED_CATALOG.name))
+    folder = snapshot.attachment(_CSV)
     as_text = StructType.fromDDL(f"{_DETAILS}, embedding STRING")
     rows = read_exported_csv(snapshot.spark, folder, as_text)
     return rows.withColumn("embedding", F.from_json("embedding", "ARRAY<FLOAT>"))

@@ -3,35 +3,60 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelrank.functions.matrices import to_matrix, to_vectors
 from reelrank.operators.skew import narrow_to
-from reelrank.search.cells import CellIndex, file_in_cells, train_centres
+from reelrank.search import cells
+from reelrank.search.cells import CELL_RANGE, SEARCH_DEPTH, CellIndex
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
-from reelrank.sources.small_tables import collect_matrix, matrix_table
+from reelrank.search.tiles import tile_rows
 from reelrank.sources.store import Commit, Snapshot, Table
 
-CENTRES = "index_centres"
-FILED_VECTORS = Table("index_vectors", "item BIGINT, embedding ARRAY<FLOAT>, cell INT")
+CELLS = Table("index_cells", "cell INT, centre ARRAY<DOUBLE>, size BIGINT")
+FILED_VECTORS = Table(
+    "index_vectors",
+    f"item BIGINT, embedding ARRAY<FLOAT>, cell INT, {CELL_RANGE} INT",
+    partitioned_by=(CELL_RANGE,),
+)
 
 
-def _filed(exact: ExactIndex, centres: np.ndarray) -> DataFrame:
-    return file_in_cells(exact, centres).sortWithinPartitions("cell")
+def _filed(exact: ExactIndex, centres: np.ndarray, cells_per_range: int) -> DataFrame:
+    cell_range = F.floor(F.col("cell") / cells_per_range).cast("int")
+    filed = cells.file_in_cells(exact, centres).withColumn(CELL_RANGE, cell_range)
+    return filed.hint("rebalance", CELL_RANGE)
 
 
-def save_index(commit: Commit, exact: ExactIndex) -> None:
-    """Train centres for the items of an exact index, and store both."""
-    centres = train_centres(exact)
-    filed = _filed(exact, centres)
-    commit.replace_all({CENTRES: matrix_table(commit.spark, centres), FILED_VECTORS: filed})
-    commit.properties["index_metric"] = exact.metric.kind
+def _save_cells(commit: Commit, centres: np.ndarray, sizes: np.ndarray) -> None:
+    numbers = np.arange(len(centres), dtype=np.int32)
+    table = pa.table({"cell": numbers, "centre": to_vectors(centres), "size": sizes})
+    commit.replace(CELLS, commit.spark.createDataFrame(table).coalesce(1))
 
 
-def load_index(snapshot: Snapshot) -> CellIndex:
-    """The stored index. Tune it to the queries at hand before searching."""
-    metric = Metric(snapshot.properties["index_metric"])
-    return CellIndex(snapshot.read(FILED_VECTORS), collect_matrix(snapshot.read(CENTRES)), metric)
+def save_index(commit: Commit, exact: ExactIndex, depth: float = SEARCH_DEPTH) -> None:
+    """Store the items of an exact index by cell, with all that a search needs to know of them."""
+    centres = cells.train_centres(exact)
+    per_range = tile_rows(exact.items, exact.dimension) * len(centres) // max(exact.size(), 1) + 1
+    filed = commit.replace(FILED_VECTORS, _filed(exact, centres, per_range))
+    _save_cells(commit, centres, cells.cell_sizes(filed, len(centres)))
+    settings = {"metric": exact.metric.kind, "depth": depth, "cells_per_range": per_range}
+    commit.properties["index"] = settings
+
+
+def load_index(snapshot: Snapshot, depth: float | None = None) -> CellIndex:
+    """The stored index, which reads no vector yet. ``depth`` overrides the stored one."""
+    settings, table = snapshot.properties["index"], snapshot.read(CELLS).toArrow().sort_by("cell")
+    return CellIndex(
+        snapshot.read(FILED_VECTORS),
+        to_matrix(table["centre"]),
+        table["size"].to_numpy(),
+        Metric(settings["metric"]),
+        settings["depth"] if depth is None else depth,
+        settings["cells_per_range"],
+    )
 
 
 def insert_videos(commit: Commit, videos: DataFrame) -> None:
@@ -40,4 +65,5 @@ def insert_videos(commit: Commit, videos: DataFrame) -> None:
     stored_ids = commit.read(FILED_VECTORS).withColumnRenamed("item", "video_id")
     new = videos.join(narrow_to(stored_ids, videos, "video_id"), "video_id", "left_anti")
     exact = ExactIndex.of_videos(new, index.metric, index.centres.shape[1])
-    commit.append(FILED_VECTORS, _filed(exact, index.centres))
+    filed = commit.append(FILED_VECTORS, _filed(exact, index.centres, index.cells_per_range))
+    _save_cells(commit, index.centres, index.sizes + cells.cell_sizes(filed, len(index.centres)))

@@ -13,14 +13,14 @@ from reelrank.operators.popularity import watch_totals
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.store import Commit, Store, Table
 from reelrank.state import catalog, watch_log
-from reelrank.state.catalog import VIDEOS
+from reelrank.state.catalog import SUBMISSIONS, VIDEOS
 from reelrank.state.feeds import apply_in_batches
-from reelrank.state.watch_log import LOG, TOTALS
+from reelrank.state.watch_log import EVENTS, LOG, TOTALS
 
 
 def require_no_calls(store: Store) -> None:
     """Refuse to rebuild a store that has taken calls, since that would silently undo them."""
-    if fed_by := sorted(store.snapshot().positions):
+    if fed_by := [feed.name for feed in (SUBMISSIONS, EVENTS) if store.has(feed.receipts)]:
         raise ValueError(f"{store.root} holds live state from {fed_by}; rebuild into a new folder")
 
 
@@ -31,33 +31,36 @@ def _fill(store: Store, data_dir: str, tables: Collection[Table], encoder: Encod
             videos = read_input(spark, data_dir, "videos")
             steps.append(partial(catalog.import_videos, commit, videos, encoder))
         if LOG in tables:
-            steps.append(partial(watch_log.import_log, commit, read_log(spark, data_dir)))
-        elif TOTALS in tables:
-            steps.append(partial(commit.replace, TOTALS, watch_totals(read_log(spark, data_dir))))
+            log = read_log(spark, data_dir)
+            steps.append(partial(commit.replace, LOG, log))
+            steps.append(partial(TOTALS.replace, commit, watch_totals(log)))
         side_by_side(spark, *steps)
 
 
-def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder, totals: bool = True) -> None:
-    """Replace the stored videos and vectors, and their ``totals``, in one commit."""
+def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder, log: bool = True) -> None:
+    """Replace the stored videos and vectors, and the ``log`` with its totals, in one commit."""
     require_no_calls(store)
-    watches = LOG if store.has(LOG) else TOTALS
-    _fill(store, data_dir, [VIDEOS, watches] if totals else [VIDEOS], encoder)
+    _fill(store, data_dir, [VIDEOS, LOG] if log else [VIDEOS], encoder)
 
 
 def ensure(store: Store, data_dir: str, *tables: Table, encoder: Encoder = DELIVERED) -> None:
-    """Load those of ``VIDEOS``, ``LOG`` and ``TOTALS`` that are asked for and not yet stored.
-
-    The log comes with its totals. Totals that have already taken calls are never reloaded.
-    """
-    missing = [table for table in tables if not store.has(table)]
-    if LOG in missing and store.has(TOTALS):
-        require_no_calls(store)
-    if missing:
+    """Load those of ``VIDEOS`` and ``LOG``, with its totals, that are asked for and not stored."""
+    if missing := [table for table in tables if not store.has(table)]:
         _fill(store, data_dir, missing, encoder)
 
 
-def catch_up(store: Store, data_dir: str, encoder: Encoder, batches: int) -> None:
-    """Apply the input submissions and events that the store lacks, both in each commit."""
+def apply_events(store: Store, data_dir: str, batches: int) -> DataFrame:
+    """Make sure that the store has the input log and every input event; return those events."""
+    ensure(store, data_dir, LOG)
+    events = read_input(store.spark, data_dir, EVENTS.name)
+    apply_in_batches(store, {EVENTS: events}, watch_log.record_events, batches)
+    return events
+
+
+def apply_calls(
+    store: Store, submissions: DataFrame, events: DataFrame, encoder: Encoder, batches: int
+) -> None:
+    """Apply the submissions and events that the store lacks, both in each commit."""
 
     def update(commit: Commit, submissions: DataFrame, events: DataFrame) -> None:
         side_by_side(
@@ -66,6 +69,10 @@ def catch_up(store: Store, data_dir: str, encoder: Encoder, batches: int) -> Non
             partial(watch_log.record_events, commit, events),
         )
 
-    feeds = ("video_submissions", "watch_events")
-    calls = {name: read_input(store.spark, data_dir, name) for name in feeds}
-    apply_in_batches(store, calls, update, batches)
+    apply_in_batches(store, {SUBMISSIONS: submissions, EVENTS: events}, update, batches)
+
+
+def catch_up(store: Store, data_dir: str, encoder: Encoder, batches: int) -> None:
+    """Apply the input tables of submissions and events."""
+    calls = (read_input(store.spark, data_dir, feed.name) for feed in (SUBMISSIONS, EVENTS))
+    apply_calls(store, *calls, encoder, batches)

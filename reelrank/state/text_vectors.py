@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from reelrank.models.supplied import SuppliedModel
 from reelrank.operators.skew import hash_part, salted_join, task_slots
 from reelrank.sources.scratch import materialize
-from reelrank.sources.store import Store, Table
+from reelrank.sources.store import Store
+from reelrank.state.keyed import KeyedTable
 
-TEXT_VECTORS = Table(
+TEXT_VECTORS = KeyedTable(
     "text_vectors", "digest BINARY, embedding ARRAY<FLOAT>, error STRING", key=("digest",)
 )
 
@@ -38,6 +39,6 @@ def embed_with_memory(
         shared = texts.repartition(min(calls_per_stage, callers or task_slots(rows)), "digest")
         outcomes = shared.select("digest", model.try_encode(F.col("text")).alias("outcome"))
         with store.commit() as commit:
-            commit.append(TEXT_VECTORS, outcomes.select("digest", "outcome.*"))
+            TEXT_VECTORS.upsert(commit, materialize(outcomes.select("digest", "outcome.*")))
     embedded = salted_join(keyed.drop("text"), store.read(TEXT_VECTORS), "digest", "left")
     return embedded.drop("digest")

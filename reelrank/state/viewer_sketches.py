@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.sources.store import Commit, Snapshot, Table
+from reelrank.sources.store import Commit, Snapshot
+from reelrank.state.keyed import KeyedTable
 
-SKETCHES = Table("viewer_sketches", "video_id BIGINT, sketch BINARY", key=("video_id",))
+SKETCHES = KeyedTable("viewer_sketches", "video_id BIGINT, sketch BINARY", key=("video_id",))
 
 # 2^14 registers: a standard error under 1%, at no more than 16 kB for a video.
 _REGISTER_BITS = 14
 
 
 def add_viewers(commit: Commit, watches: DataFrame) -> None:
-    """Fold the users of ``watches`` into the sketches of the videos that those rows name."""
+    """Fold the users of ``watches`` into the sketches of the videos that those rows name.
+
+    A sketch ignores viewers that it already has, so late and repeated rows need no care.
+    """
     sketches = (
         watches.where(F.col("video_id").isNotNull())
         .groupBy("video_id")
         .agg(F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("sketch"))
     )
     if SKETCHES.name in commit.base.tables:
-        stored = commit.read(SKETCHES).join(sketches.select("video_id"), "video_id", "left_semi")
+        touched = sketches.select("video_id")
+        stored = SKETCHES.read_for(commit.base, watches).join(touched, "video_id", "left_semi")
         both = sketches.unionByName(stored).groupBy("video_id")
         sketches = both.agg(F.hll_union_agg("sketch").alias("sketch"))
-    commit.append(SKETCHES, sketches)
+    SKETCHES.upsert(commit, sketches)
 
 
 def estimate_viewers(snapshot: Snapshot) -> DataFrame:

@@ -1,43 +1,69 @@
-"""The stored watch log and the per-video totals that are kept in step with it."""
+"""The stored watch log, with the totals and the receipts that are kept in step with it."""
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.operators import popularity
 from reelrank.sources import schemas
-from reelrank.sources.store import Commit, Table
+from reelrank.sources.store import Commit, Snapshot, Table
+from reelrank.state.feeds import Feed
+from reelrank.state.keyed import KeyedTable
 
 LOG = Table("watch_log", schemas.INTERACTIONS)
-TOTALS = Table("totals", "video_id BIGINT, total BIGINT", key=("video_id",))
+TOTALS = KeyedTable("totals", "video_id BIGINT, total BIGINT", key=("video_id",))
+
+# total_before is the video's stored total, if any, in the version that the event was applied to.
 EVENT_RECEIPTS = Table(
     "event_receipts",
-    f"seq BIGINT, {schemas.INTERACTIONS}, current_popularity BIGINT, message STRING",
+    f"seq BIGINT, {schemas.INTERACTIONS}, current_popularity BIGINT, total_before BIGINT,"
+    " version BIGINT",
 )
+EVENTS = Feed("watch_events", EVENT_RECEIPTS)
+
+
+class Recorded(NamedTuple):
+    """The ``receipts`` of some events, and the new ``totals`` of the videos that they touch."""
+
+    receipts: DataFrame
+    totals: DataFrame
 
 
 def import_log(commit: Commit, log: DataFrame) -> None:
     """Make ``log`` the stored log, and store its totals."""
-    commit.replace(TOTALS, popularity.watch_totals(commit.replace(LOG, log)))
+    TOTALS.replace(commit, popularity.watch_totals(commit.replace(LOG, log)))
 
 
-def _changes(commit: Commit, events: DataFrame) -> dict[Table, DataFrame]:
-    changes = {TOTALS: popularity.new_totals(events, commit.read(TOTALS))}
-    if LOG.name in commit.base.tables or TOTALS.name not in commit.base.tables:
-        changes[LOG] = popularity.as_log_rows(events)
-    return changes
+def record_events(commit: Commit, events: DataFrame) -> Recorded:
+    """Log ``events``, give each a receipt and upsert the totals of their videos.
 
+    The log is never read, and of the totals only the partitions that hold those videos.
+    """
+    stored = TOTALS.read_for(commit.view(), events)
+    version = F.lit(commit.base.version)
+    receipts = popularity.running_popularity(events, stored).withColumn("version", version)
+    receipts, totals, _ = side_by_side(
+        commit.spark,
+        partial(commit.append, EVENT_RECEIPTS, receipts),
+        partial(TOTALS.upsert, commit, popularity.new_totals(events, stored)),
+        partial(commit.append, LOG, popularity.as_log_rows(events)),
+    )
+    return Recorded(popularity.as_receipts(receipts), totals)
 
-def record_events(commit: Commit, events: DataFrame) -> DataFrame:
-    """Upsert the totals of the videos that ``events`` touch, and return those new totals.
 
-    The events are also appended to the log, unless the store was set up with totals alone. The
-    log is never read, and untouched totals are not rewritten.
-    """
-    return commit.append_all(_changes(commit, events))[0]
+def receipts_of(snapshot: Snapshot, events: DataFrame) -> DataFrame:
+    """The stored receipts of the given events, whichever job applied them."""
+    return snapshot.read(EVENT_RECEIPTS).join(events.select("seq"), "seq", "left_semi")
 
 
-def accept_events(commit: Commit, events: DataFrame) -> DataFrame:
-    """Record ``events``; store and return their receipts, each with the total just after it."""
-    receipts = popularity.interaction_receipts(events, commit.read(TOTALS))
-    return commit.append_all({EVENT_RECEIPTS: receipts, **_changes(commit, events)})[0]
+def total_changes(snapshot: Snapshot, events: DataFrame) -> DataFrame:
+    """Per video of some applied events, its ``old_total`` before them and its ``new_total``."""
+    touched = receipts_of(snapshot, events).groupBy("video_id")
+    old = touched.agg(F.min_by("total_before", "version").alias("old_total"))
+    totals = TOTALS.read_for(snapshot, events)
+    return old.join(totals.withColumnRenamed("total", "new_total"), "video_id")

@@ -1,14 +1,15 @@
-"""A folder that calls are delivered to, in order of arrival, and that a stream reads."""
+"""A folder that calls are delivered to and that a stream reads."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank.operators.skew import salted_join
 from reelrank.sources import files
-
-_PREFIX = "up_to_"
+from reelrank.sources.scratch import materialize
 
 
 class Inbox:
@@ -24,13 +25,22 @@ class Inbox:
         reader = self._spark.readStream.schema(self._columns).option("recursiveFileLookup", True)
         return reader.parquet(self._delivered)
 
-    def position(self) -> int | None:
-        """The arrival number up to which calls have been delivered."""
-        names = files.child_names(self._spark, self._delivered)
-        return max((int(name.removeprefix(_PREFIX)) for name in names), default=None)
-
-    def deliver(self, calls: DataFrame, position: int) -> None:
-        """Add the calls up to ``position``. A running stream sees all of them or none."""
-        draft = f"{self._drafts}/{uuid.uuid4().hex}"
-        calls.write.parquet(draft)
-        files.move_into_place(self._spark, draft, f"{self._delivered}/{_PREFIX}{position}")
+    def is_empty(self) -> bool:
+        """Whether nothing has been delivered yet."""
+        return not files.child_names(self._spark, self._delivered)
+
+    def undelivered(self, calls: DataFrame, number: str) -> DataFrame:
+        """The calls whose ``number`` is in no delivery, however low it is."""
+        if self.is_empty():
+            return calls
+        low, high = calls.agg(F.min(number), F.max(number)).first()
+        reader = self._spark.read.schema(self._columns).option("recursiveFileLookup", True)
+        in_range = F.col(number).between(F.lit(low), F.lit(high))
+        known = reader.parquet(self._delivered).where(in_range).select(number).distinct()
+        return materialize(salted_join(calls, known, number, "left_anti"))
+
+    def deliver(self, calls: DataFrame) -> None:
+        """Add some calls. A running stream sees all of them or none."""
+        name = uuid.uuid4().hex
+        calls.write.parquet(f"{self._drafts}/{name}")
+        files.move_into_place(self._spark, f"{self._drafts}/{name}", f"{self._delivered}/{name}")

@@ -1,7 +1,8 @@
 """Jobs that play recorded calls through the streaming queries, to backfill or rehearse them.
 
 The calls are delivered to an inbox in ``batches`` that follow their arrival numbers. The queries
-stop after each delivery and resume from their checkpoints, so a job can be rerun at any point.
+stop after each delivery and resume from their checkpoints, so a job can be rerun at any point. A
+rerun delivers every call that is new, even if its number is lower than those of earlier runs.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.operators.encoders import DELIVERED, TOKEN_HASH, Encoder
+from reelrank.operators.popularity import as_receipts
 from reelrank.sources.inputs import read_input
 from reelrank.sources.schemas import INPUT_TABLES
 from reelrank.sources.store import Store
 from reelrank.state import catalog, charts, startup, watch_log
 from reelrank.state.calls import read_outcomes
-from reelrank.state.feeds import BATCHES, arrival_ranges, arrived_after
+from reelrank.state.feeds import BATCHES, arrival_ranges
 from reelrank.streaming import writers
 from reelrank.streaming.inbox import Inbox
 
@@ -32,25 +34,17 @@ _ARRIVAL_NUMBERS = {
 
 
 class _Recording:
-    """The calls of an input table that have not yet reached a store under the name ``feed``.
-
-    The batch jobs use the same names, so either kind of job goes on where the other left off.
-    """
+    """The calls of an input table that have not yet reached a store's inbox named ``feed``."""
 
     def __init__(self, store: Store, data_dir: str, table: str, feed: str | None = None) -> None:
-        self._store, self._feed, self._number = store, feed or table, _ARRIVAL_NUMBERS[table]
-        self.inbox = Inbox(store.spark, f"{store.root}/inboxes/{self._feed}", INPUT_TABLES[table])
-        marks = self.inbox.position(), store.snapshot().positions.get(self._feed)
-        self._start = max((mark for mark in marks if mark is not None), default=None)
+        self._number, folder = _ARRIVAL_NUMBERS[table], f"{store.root}/inboxes/{feed or table}"
+        self.inbox = Inbox(store.spark, folder, INPUT_TABLES[table])
         calls = read_input(store.spark, data_dir, table)
-        self._pending = arrived_after(calls, self._number, self._start)
+        self._pending = self.inbox.undelivered(calls, self._number)
         self.arrivals = self._pending.select(self._number)
 
     def deliver(self, low: int, high: int) -> None:
-        if self._start is None or high > self._start:
-            self.inbox.deliver(self._pending.where(F.col(self._number).between(low, high)), high)
-            with self._store.commit() as commit:
-                commit.positions[self._feed] = high
+        self.inbox.deliver(self._pending.where(F.col(self._number).between(low, high)))
 
 
 def _play(
@@ -63,7 +57,7 @@ def _play(
 ) -> None:
     recording = _Recording(store, data_dir, table, feed)
     query = writer(recording.inbox.read_stream(), store).trigger(availableNow=True)
-    if recording.inbox.position() is not None:
+    if not recording.inbox.is_empty():
         query.start().awaitTermination()
     for low, high in arrival_ranges([recording.arrivals], batches):
         recording.deliver(low, high)
@@ -85,9 +79,10 @@ def stream_interaction_receipts(
 ) -> DataFrame:
     """Stream the events, and return each with its video's popularity at that moment."""
     store = Store(spark, output_dir)
-    startup.ensure(store, data_dir, watch_log.TOTALS)
-    _play(store, data_dir, "watch_events", writers.receipt_writer, batches)
-    return store.read(watch_log.EVENT_RECEIPTS).drop("message")
+    startup.ensure(store, data_dir, watch_log.LOG)
+    _play(store, data_dir, "watch_events", writers.popularity_writer, batches)
+    events = read_input(spark, data_dir, "watch_events")
+    return as_receipts(watch_log.receipts_of(store.snapshot(), events)).drop("message")
 
 
 def stream_category_leaders(
@@ -100,7 +95,7 @@ def stream_category_leaders(
 ) -> DataFrame:
     """Stream the events, and return each category's ``k`` most popular videos at the end."""
     store = Store(spark, output_dir)
-    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.TOTALS)
+    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.LOG)
     _play(store, data_dir, "watch_events", partial(writers.leader_writer, k=k), batches)
     return store.read(charts.LEADERS)
 
@@ -142,7 +137,7 @@ def stream_recommend(
 ) -> DataFrame:
     """Store all submissions and events, then stream the requests and return their answers."""
     store = Store(spark, output_dir)
-    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.TOTALS)
+    startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.LOG)
     startup.catch_up(store, data_dir, DELIVERED, batches=1)
     _play(store, data_dir, "requests", partial(writers.answer_writer, encoder=DELIVERED), batches)
     return store.read(catalog.ANSWERS).drop("state_version")
@@ -179,7 +174,7 @@ def stream_live_service(
     streams = [recording.inbox.read_stream() for recording in recordings]
     run_service = partial(writers.live_service, *streams, store, encoder, "50 milliseconds")
 
-    if any(recording.inbox.position() is not None for recording in recordings):
+    if not all(recording.inbox.is_empty() for recording in recordings):
         with run_service() as service:
             service.catch_up()
     for period in arrival_ranges([recording.arrivals for recording in recordings], batches):

@@ -6,14 +6,15 @@ the store, so starting it again resumes where it stopped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,12 +27,28 @@ from reelrank.state import catalog, charts, watch_log
 from reelrank.state.calls import split_calls
 
 
+@contextmanager
+def _cached_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch as a cached table of ``spark``, whose settings the stream's session lacks."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").cache()
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def store_writer(
-    stream: DataFrame, store: Store, name: str, change: Callable[[Commit, DataFrame], object]
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    change: Callable[[Commit, DataFrame], object],
+    stateful: bool = False,
 ) -> DataStreamWriter:
     """A writer that commits ``change(commit, batch)`` together with the batch's number.
 
     After a stop, Spark may hand over the last batch again. If its number is stored, it is skipped.
+    The batch of a ``stateful`` stream is computed even then, and only once, to save its state.
     """
     feed = f"stream of {name}"
 
@@ -40,10 +57,10 @@ def store_writer(
         if number < applied:
             raise RuntimeError(f"the checkpoint of the {feed} is older than the store")
         with scratch_scope():
-            # Even a skipped batch must be computed, so that stateful operators save their state.
-            rows = materialize(batch, store.spark)
+            spark = store.spark
+            held = nullcontext(materialize(batch, spark)) if stateful else _cached_in(spark, batch)
             if number > applied:
-                with store.commit() as commit:
+                with held as rows, store.commit() as commit:
                     change(commit, rows)
                     commit.positions[feed] = number
 
@@ -51,14 +68,17 @@ def store_writer(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
-def popularity_writer(events: DataFrame, store: Store) -> DataStreamWriter:
-    """Append events to the log and upsert the totals that they change, however late they are."""
-    return store_writer(events, store, "events", watch_log.record_events)
+def _record(commit: Commit, events: DataFrame) -> watch_log.Recorded:
+    return watch_log.record_events(commit, watch_log.EVENTS.claim(commit, events))
 
 
-def receipt_writer(events: DataFrame, store: Store) -> DataStreamWriter:
-    """Like :func:`popularity_writer`, with a receipt per event. Batches must follow ``seq``."""
-    return store_writer(events, store, "events", watch_log.accept_events)
+def popularity_writer(events: DataFrame, store: Store) -> DataStreamWriter:
+    """Log events, store their receipts and upsert the totals that they change.
+
+    An event counts however late it is, unless any job has already applied its ``seq``. Receipts
+    give the totals in order of ``seq`` as long as the batches follow it.
+    """
+    return store_writer(events, store, "events", _record)
 
 
 def leader_writer(events: DataFrame, store: Store, k: int) -> DataStreamWriter:
@@ -68,7 +88,7 @@ def leader_writer(events: DataFrame, store: Store, k: int) -> DataStreamWriter:
         charts.rank_leaders(commit, k)
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        charts.update_leaders(commit, watch_log.record_events(commit, batch), k)
+        charts.update_leaders(commit, _record(commit, batch).totals, k)
 
     return store_writer(events, store, "events", update)
 
@@ -84,12 +104,15 @@ def trending_writer(events: DataFrame, store: Store, k: int) -> DataStreamWriter
         .agg(F.sum(event_watches()).alias("watches"), F.count("*").alias("events"))
     )
     update = partial(charts.update_trending, k=k)
-    return store_writer(day_totals, store, "day_totals", update).outputMode("update")
+    return store_writer(day_totals, store, "day_totals", update, stateful=True).outputMode("update")
 
 
 def video_writer(submissions: DataFrame, store: Store, encoder: Encoder) -> DataStreamWriter:
-    """Admit, embed and store submitted videos. Batches must follow ``seq``."""
-    admit = partial(catalog.admit_videos, encoder=encoder)
+    """Admit, embed and store submitted videos. An id goes to the first batch that asks for it."""
+
+    def admit(commit: Commit, batch: DataFrame) -> None:
+        catalog.admit_videos(commit, catalog.SUBMISSIONS.claim(commit, batch), encoder)
+
     return store_writer(submissions, store, "submissions", admit)
 
 
@@ -113,7 +136,7 @@ def call_writer(calls: DataFrame, store: Store) -> DataStreamWriter:
     # Streaming deduplication shuffles every row, so a flood of one call is thinned out first.
     calls = calls.select("call_id", "endpoint", "body")
     first_seen = calls.mapInArrow(_thin_out_repeats, calls.schema).dropDuplicates(["call_id"])
-    return store_writer(first_seen, store, "calls", file_calls)
+    return store_writer(first_seen, store, "calls", file_calls, stateful=True)
 
 
 class LiveService(NamedTuple):
@@ -143,7 +166,7 @@ def live_service(
     with ExitStack() as running:
         queries = []
         for writer in (
-            receipt_writer(events, store),
+            popularity_writer(events, store),
             video_writer(submissions, store, encoder),
             answer_writer(requests, store, encoder),
         ):

@@ -45,6 +45,8 @@ def any_session(request: pytest.FixtureRequest) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> DataSet:
     """The realistic sample tables, under ordinary limits."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return DataSet(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -82,7 +84,10 @@ def runs(
     with ThreadPoolExecutor(4) as pool:
         started = {}
         for test in (item for item in request.session.items if "outcome" in item.fixturenames):
-            data = request.getfixturevalue(test.callspec.params["outcome"])
+            name = test.callspec.params["outcome"]
+            if name == "sample" and "TEST_DATA_DIR" not in os.environ:
+                continue
+            data = request.getfixturevalue(name)
             job, output_dir = test.callspec.params["job"], str(tmp_path_factory.mktemp("out"))
             started[test.nodeid] = pool.submit(run_job, job, data, output_dir)
         yield started
@@ -92,4 +97,5 @@ def runs(
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def outcome(request: pytest.FixtureRequest, job: Job, runs: dict[str, Future[Outcome]]) -> Outcome:
     """What the job that the test names with ``of_job`` made of each data set in turn."""
+    request.getfixturevalue(request.param)
     return runs[request.node.nodeid].result()

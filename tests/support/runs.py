@@ -21,6 +21,8 @@ LOW_LIMITS = {
     limits.ROWS_PER_KEY.key: 15,
     limits.BROADCAST_VECTORS.key: 3,
     limits.TILE_VALUES.key: 64 * 60,
+    limits.LISTS_PER_MERGE.key: 2,
+    limits.KEY_BYTES.key: 700,
     limits.BUCKET_VECTORS.key: 16,
     limits.CELL_VECTORS.key: 8,
     limits.CO_VIEWS_PER_TASK.key: 900,

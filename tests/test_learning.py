@@ -10,6 +10,7 @@ import pytest
 
 from reelrank.models.categories import CategoryClassifier
 from reelrank.models.click_blend import ClickBlend, load_blend
+from reelrank.models.factorisation import factorise
 from reelrank.models.latent_tastes import LatentTastes
 from reelrank.models.local_encoder import LocalEncoder
 from reelrank.operators.encoders import encode_videos
@@ -143,7 +144,39 @@ def test_a_single_category_is_always_predicted(pocket, tmp_path):
     with store.commit() as commit:
         CategoryClassifier.fit(videos).save(commit)
     predictions = CategoryClassifier.load(store.snapshot()).predict(videos)
-    assert set(rows(predictions, "predicted_category", "confidence")) == {("pets", 1.0)}
+    assert rows(predictions, "predicted_category") == [("pets",)] * 7
+
+
+def test_no_category_is_too_rare_to_be_learned(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(1500, 64))
+    scattered = np.tile(centres, (2, 1)) + 0.2 * rng.normal(size=(3000, 64))
+    near = [(f"c{n % 1500}", embedding) for n, embedding in enumerate(scattered.tolist())]
+    folder = write_tables(
+        tmp_path,
+        videos=[(n, "", *labelled) for n, labelled in enumerate(near[:1500])],
+        video_submissions=[(n, n, "", *labelled) for n, labelled in enumerate(near[1500:])],
+    )
+    predicted = rows(learning.predict_video_category(spark, folder), "id", "predicted_category")
+    assert predicted == [(n, f"c{n}") for n in range(1500)]
+
+
+def test_factors_solve_their_equations_however_hot_ids_are_split(spark, cramped):
+    pairs = sorted({(user, video) for user in range(40) for video in (0, user % 7, user % 11)})
+    ratings = [(*pair, 10.0 + sum(pair) % 3) for pair in pairs + [(99, v) for v in range(30)]]
+    columns = "user_id BIGINT, video_id BIGINT, confidence DOUBLE"
+    plain, split = (
+        [dict(rows(side)) for side in factorise(small_table(session, ratings, columns))]
+        for session in (spark, cramped)
+    )
+    for whole, shared in zip(plain, split):
+        assert np.allclose(list(whole.values()), list(shared.values()), atol=1e-9)
+
+    users, videos = split
+    known = np.array(list(users.values()))
+    confidence = np.array([c for _, video, c in ratings if video == 0])
+    matrix = known.T @ (known * (1 + confidence[:, None])) + len(known) * np.eye(known.shape[1])
+    assert np.allclose(matrix @ videos[0], (1 + confidence) @ known)
 
 
 @of_job(learning.learn_local_encoder)
@@ -197,3 +230,10 @@ def test_the_local_encoder_fills_in_only_where_the_service_failed(spark, tmp_pat
     assert rows(receipts, "seq", "status") == [(7, "added"), (8, "duplicate")]
     stored = rows(store.read("videos"), "video_id", "embedding")
     assert stored == [(1, vector(2)), (2, vector(-2)), (3, vector(1)), (4, vector(-1))]
+
+    before = store.snapshot()
+    name = LocalEncoder.load(before).name
+    marks = rows(store.read("videos"), "video_id", "stand_in")
+    assert marks == [(1, None), (2, None), (3, name), (4, name)]
+    catalog_jobs.add_videos_with_fallback(spark, folder, store.root)
+    assert store.snapshot().version == before.version

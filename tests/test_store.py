@@ -9,14 +9,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from reelrank.sources import scratch
-from reelrank.sources import store as store_module
+from reelrank import limits
+from reelrank.sources import files, scratch
 from reelrank.sources.small_tables import small_table
 from reelrank.sources.store import Store, Table
+from reelrank.state.keyed import KeyedTable
 from tests.support.compare import rows
+from tests.support.runs import session_with
 
 NOTES = Table("notes", "id BIGINT, text STRING")
-LATEST = Table("latest", NOTES.columns, key=("id",))
+LATEST = KeyedTable("latest", NOTES.columns, key=("id",))
 
 
 @pytest.fixture
@@ -29,6 +31,11 @@ def append(store: Store, table: Table, *new: tuple) -> None:
         commit.append(table, small_table(store.spark, new, table.columns))
 
 
+def upsert(store: Store, table: KeyedTable, *new: tuple) -> None:
+    with store.commit() as commit:
+        table.upsert(commit, small_table(store.spark, new, table.columns))
+
+
 def test_unwritten_tables_are_empty_or_missing(store):
     assert store.read(NOTES).dtypes == [("id", "bigint"), ("text", "string")]
     assert store.read(NOTES).isEmpty() and not store.has(NOTES)
@@ -56,38 +63,58 @@ def test_a_failed_write_publishes_no_table_of_its_commit(store):
     assert rows(store.read("good")) == [(0,), (1,), (2,)]
 
 
-def test_merging_folders_keeps_every_row_and_the_newest_upsert(store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
-    texts = ["a", "b", "c", None]
-    append(store, LATEST, (1, "kept"), (2, "first"))
+def test_appends_keep_every_row_and_upserts_the_newest(store):
+    texts = ["a", "b", None]
+    upsert(store, LATEST, (1, "kept"), (2, "first"))
     for count, text in enumerate(texts, start=1):
-        append(store, LATEST, (2, text))
+        upsert(store, LATEST, (2, text))
         append(store, NOTES, (2, text))
         assert rows(store.read(LATEST)) == [(1, "kept"), (2, text)]
         assert rows(store.read(NOTES)) == [(2, text) for text in texts[:count]]
-        assert all(len(entry["folders"]) <= 2 for entry in store.snapshot().tables.values())
+    with store.commit() as commit:
+        commit.compact(NOTES)
+    assert rows(store.read(NOTES)) == [(2, text) for text in texts]
+    assert len(store.read(NOTES).inputFiles()) == 1
+
+
+def test_a_growing_table_is_split_and_an_upsert_touches_one_partition(spark, tmp_path):
+    store = Store(session_with(spark, {limits.KEY_BYTES.key: 2000}), str(tmp_path))
+    notes = {number: f"note {number}" for number in range(1500)}
+    upsert(store, LATEST, (0, "alone"))
+    upsert(store, LATEST, *notes.items())
+    upsert(store, LATEST, (0, notes[0]))
+    before = set(store.read(LATEST).inputFiles())
+    with store.commit() as commit:
+        change = small_table(store.spark, [(7, "changed")], LATEST.columns)
+        assert len(LATEST.read_for(commit.base, change).inputFiles()) == 1
+        LATEST.upsert(commit, change)
+    assert len(before) > 4 and len(before - set(store.read(LATEST).inputFiles())) == 1
+    assert rows(store.read(LATEST)) == list((notes | {7: "changed"}).items())
 
 
-def test_superseded_folders_are_listed_but_kept(store):
-    append(store, NOTES, (1, "stays"))
-    old = store.publish(numbers=store.spark.range(1))
-    new = store.publish(numbers=store.spark.range(2))
-    assert store.unused_folders(oldest_kept=old.version) == []
-    (unused,) = store.unused_folders(oldest_kept=new.version)
-    assert rows(store.spark.read.parquet(unused)) == rows(old.read("numbers")) == [(0,)]
+def test_opening_a_store_takes_few_file_calls_and_survives_a_torn_pointer(store, monkeypatch):
+    for _ in range(20):
+        with store.commit():
+            pass
+    asked, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *place: asked.append(place) or exists(*place))
+    assert Store(store.spark, store.root).snapshot().version == 20 and len(asked) == 2
+    Path(store.root, "_commits/newest").write_text("")
+    assert Store(store.spark, store.root).snapshot().version == 20
 
 
-def test_overlapping_commits_merge_unless_they_share_a_table(store):
-    note = small_table(store.spark, [(1, "slow")], NOTES.columns)
+def test_overlapping_commits_of_different_tables_both_count(store):
     with store.commit() as commit:
-        commit.append(NOTES, note)
-        append(store, LATEST, (1, "quick"))
+        commit.append(NOTES, small_table(store.spark, [(1, "slow")], NOTES.columns))
+        upsert(store, LATEST, (1, "quick"))
     assert store.has(NOTES) and store.has(LATEST)
 
+
+def test_overlapping_commits_of_one_table_are_refused(store):
     with pytest.raises(RuntimeError, match="another writer"), store.commit() as commit:
-        commit.append(NOTES, note)
+        commit.append(NOTES, small_table(store.spark, [(1, "slow")], NOTES.columns))
         append(store, NOTES, (2, "quick"))
-    assert rows(store.read(NOTES)) == [(1, "slow"), (2, "quick")]
+    assert rows(store.read(NOTES)) == [(2, "quick")]
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):

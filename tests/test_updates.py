@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelrank.operators.encoders import DELIVERED, TokenHashEncoder
+from reelrank.operators.encoders import DELIVERED, TOKEN_HASH, TokenHashEncoder
+from reelrank.operators.popularity import as_receipts
 from reelrank.plans import catalog as catalog_jobs
 from reelrank.plans import (
     catalog_sql,
@@ -18,10 +19,12 @@ from reelrank.plans import (
     recommendation,
     recommendation_sql,
     saved_files,
+    saved_files_sql,
 )
+from reelrank.service import Recommender
 from reelrank.sources import files
 from reelrank.sources.inputs import read_input
-from reelrank.sources.schemas import API_CALLS
+from reelrank.sources.schemas import API_CALLS, INTERACTIONS
 from reelrank.sources.store import Store
 from reelrank.state import calls, catalog, lists, watch_log
 from reelrank.streaming import jobs as streams
@@ -129,6 +132,74 @@ def test_a_stream_goes_on_where_a_batch_job_left_off(spark, store, tmp_path):
     assert rows(log, "watch_count") == [(1,), (10,), (100,)]
 
 
+NOON = datetime(2025, 3, 9, 12, tzinfo=UTC)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (popularity.append_interactions, [(9, 5, 1), (9, 5, 100)]),
+        (popularity.upsert_popularity, [(5, None, 101, True)]),
+        (streams.stream_popularity, [(5, 101)]),
+        (streams.stream_category_leaders, [("pets", 1, 5, 101)]),
+        (streams.stream_daily_trending, [(NOON.date(), 1, 5, 101, 2)]),
+        (streams.stream_ingest_calls, [(n, "/add_video", "rejected") for n in (7, 10)]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_lower_number_counts_after_a_restart(spark, store, tmp_path, job, expected):
+    events = [(10, 9, 5, None, NOON), (7, 9, 5, 100, NOON)]
+    sent = [(10, "/add_video", "{}", NOON), (7, "/add_video", "{}", NOON)]
+    for run, arrived in enumerate([1, 2, 2]):
+        tables = {"watch_events": events[:arrived], "api_calls": sent[:arrived]}
+        folder = write_tables(tmp_path / str(run), videos=[(5, "", "Pets")], **tables)
+        result = rows(job(spark, folder, store.root))
+        assert arrived == 1 or result == expected
+
+
+def test_jobs_share_one_store_and_equal_a_rebuild(spark, folder, store):
+    def run(job, **options):
+        return job(spark, folder, store.root, **options)
+
+    run(catalog_jobs.build_catalog)
+    service = Recommender(store)
+    assert service.log_interaction(1, 12_345, 3).current_popularity == 3
+    run(catalog_jobs.add_videos, encoder=TOKEN_HASH)
+    run(popularity.append_interactions)
+    assert_matches(run(popularity.apply_interactions), folder, popularity_sql.EVENT_RECEIPTS)
+    assert_matches(run(popularity.upsert_popularity), folder, popularity_sql.CHANGED_TOTALS)
+    for _ in range(2):
+        changes = run(recommendation.refresh_recommendations)
+        assert_matches(changes, folder, recommendation_sql.CHANGED_PLACES)
+    run(streams.stream_popularity, batches=1)
+
+    service.compact()
+    service.export_csv()
+    whole_log = f"FROM ({popularity_sql.EXTENDED_LOG}) UNION ALL SELECT 1, 12345, 3"
+    exported = spark.read.csv(f"{store.root}/interactions_csv", INTERACTIONS, header=True)
+    assert_matches(exported, folder, whole_log)
+    rebuilt = f"""
+        SELECT video_id, title, category, popularity_score
+        FROM ({saved_files_sql.EXPORTED_STATE}) WHERE in_catalog"""
+    assert_matches(saved_files.restart_from_saved_files(spark, store.root), folder, rebuilt)
+
+
+def test_a_repeated_round_trip_leaves_each_watch_once_and_a_working_service(spark, tmp_path):
+    events = [(1, 9, 8, 5), (3, 9, 8, None)]
+    updates = {"watch_events": events, "video_submissions": [(2, 8, "moon", "")]}
+    folder, log = write_tables(tmp_path, **pocket_tables(), **updates), str(tmp_path / "my log")
+    for batches in (2, 1):
+        result = saved_files.service_round_trip(
+            spark, folder, str(tmp_path / "out"), log_folder=log, batches=batches
+        )
+        *_, added, unknown = rows(result)
+        assert added == (8, True, "moon", None, 6, 2, 1)
+        assert unknown == (99, False, None, None, None, 1, 1)
+        assert spark.read.csv(log, header=True).count() == 9
+    (best,) = Recommender(Store(spark, str(tmp_path / "out/service"))).recommend("moon", 1, 1)
+    assert (best.video_id, best.final_score) == (8, pytest.approx(1.12))
+
+
 def test_a_stream_without_its_checkpoint_fails_instead_of_skipping_events(spark, folder, store):
     with store.commit() as commit:
         commit.positions["stream of events"] = 7
@@ -139,8 +210,8 @@ def test_a_stream_without_its_checkpoint_fails_instead_of_skipping_events(spark,
 def test_a_call_that_is_repeated_batches_later_is_filed_once(spark, folder, store, tmp_path):
     inbox = Inbox(spark, str(tmp_path / "inbox"), API_CALLS)
     recorded = read_input(spark, folder, "api_calls")
-    for position, delivery in enumerate([recorded.where("call_id < 150"), recorded]):
-        inbox.deliver(delivery, position)
+    for delivery in (recorded.where("call_id < 150"), recorded):
+        inbox.deliver(delivery)
         writer = writers.call_writer(inbox.read_stream(), store)
         writer.trigger(availableNow=True).start().awaitTermination()
     assert_matches(calls.read_outcomes(store.snapshot()), folder, streams_sql.CALL_OUTCOMES)
@@ -153,7 +224,8 @@ def test_live_answers_follow_from_the_state_that_they_name(spark, folder, store)
     assert not doomed.streams.active
     answers = streams.stream_live_service(spark, folder, store.root, batches=1)
 
-    assert_matches(store.read(watch_log.EVENT_RECEIPTS), folder, popularity_sql.EVENT_RECEIPTS)
+    logged = as_receipts(store.read(watch_log.EVENT_RECEIPTS))
+    assert_matches(logged, folder, popularity_sql.EVENT_RECEIPTS)
     columns = ["seq", "video_id", "status", "message"]
     receipts = store.read(catalog.SUBMISSION_RECEIPTS).select(*columns)
     assert_matches(receipts, folder, catalog_sql.SUBMISSION_RECEIPTS)
@@ -191,6 +263,7 @@ def test_totals_replace_the_default_and_reach_back_before_a_submission(spark, st
 
 
 def test_events_leave_the_stored_vectors_alone(spark, folder, store):
+    catalog_jobs.build_catalog(spark, folder, store.root)
     popularity.apply_interactions(spark, folder, store.root)
     assert store.snapshot().tables["videos"] == store.snapshot(1).tables["videos"]
     with pytest.raises(ValueError, match="live state"):
