@@ -2,7 +2,7 @@
 
 Each doubtful character offers a few readings at a cost: itself, a letter that it resembles, or
 nothing. Viterbi's algorithm picks the readings whose costs and whose improbability under a
-character trigram model of the corpus add up to the least.
+character 5-gram model of the corpus add up to the least.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -30,14 +31,24 @@ _READ_AS_LETTER = 0.5
 _DROP_FROM_PAIR = 8.0
 _KEEP_IN_RUN = 3.0
 _KEEP_SPACER = 5.0
+# The first or last letter of a spaced-out word may be a word of its own, as in "a l o s e r".
+_KEEP_OUTER_SPACER = 2.0
 
 # A run of doubtful characters is decoded in stretches of at most this many, side by side.
 _STRETCH = 128
 
-_CLASSES = 64
+_ORDER, _CLASS_BITS = 5, 6
+_CLASSES = 2**_CLASS_BITS
+_CONTEXTS = _CLASSES ** (_ORDER - 1)
+
+# N-grams are counted in this many hash slots. A context is trusted over the next shorter one once
+# it has been seen about _PRIOR times.
+_SLOT_BITS = 21
+_PRIOR = 8.0
+
 _SPACE, _DIGIT, _MARK, _SYMBOL, _FIRST_LETTER = range(5)
 _NOTHING = -1
-_END = b"\n\n"
+_END = b"\n" * (_ORDER - 1)
 
 
 def _class_table() -> np.ndarray:
@@ -55,7 +66,9 @@ def _class_table() -> np.ndarray:
 
 
 _CLASS_OF = _class_table()
-_LETTERS_OF = np.array([list(LOOK_ALIKES.get(chr(c), "").encode().ljust(2, b"\0")) for c in range(128)])
+_LETTERS_OF = np.array(
+    [list(LOOK_ALIKES.get(chr(point), "").encode().ljust(2, b"\0")) for point in range(128)]
+)
 _IS_LOOK_ALIKE = _LETTERS_OF[:, 0] > 0
 _IS_SPACER = np.isin(np.arange(128), list(SPACERS.encode()))
 
@@ -70,7 +83,7 @@ def is_letter(points: np.ndarray) -> np.ndarray:
 
 
 def code_points(texts: pa.Array) -> Flat:
-    """The lower-cased texts as code points. Two line breaks end each and keep it to itself."""
+    """The lower-cased texts as code points. Line breaks end each and keep it to itself."""
     lowered = pc.utf8_lower(texts.fill_null(""))
     joined = arrays.flatten(lowered, after=_END).data.tobytes().decode()
     offsets = arrays.offsets_of(pc.utf8_length(lowered).to_numpy() + len(_END))
@@ -86,7 +99,7 @@ def to_strings(texts: Flat) -> pa.Array:
 def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places to decode, and four readings and their costs for each.
 
-    Those are the doubtful places and the two after each, where the model still sees the choice.
+    Those are the doubtful places and those after them for which they are context.
     """
     letter, mimic = is_letter(points), _IS_LOOK_ALIKE.take(points, mode="clip")
     mimic &= (points != ord("!")) | np.roll(letter, -1)
@@ -102,11 +115,12 @@ def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     again = (points == np.roll(points, 1)) & (letter | mimic)
 
     doubtful = mimic | spacer | again
-    places = np.flatnonzero(doubtful | np.roll(doubtful, 1) | np.roll(doubtful, 2))
+    places = np.flatnonzero(np.any([np.roll(doubtful, shift) for shift in range(_ORDER)], axis=0))
     stretched = (again & (np.roll(again, 1) | np.roll(again, -1)))[places]
+    inner = (np.roll(spacer, 2) & np.roll(spacer, -2))[places]
     seen, spacer = points[places], spacer[places]
     letters = _LETTERS_OF[seen * mimic[places]]
-    keep = _KEEP_IN_RUN * stretched + _KEEP_SPACER * spacer
+    keep = _KEEP_IN_RUN * stretched + np.where(inner, _KEEP_SPACER, _KEEP_OUTER_SPACER) * spacer
     as_letter = np.where(letters > 0, keep[:, None] + _READ_AS_LETTER, np.inf)
     drop = np.select([stretched | spacer, again[places]], [0.0, _DROP_FROM_PAIR], np.inf)
     readings = np.column_stack([seen, letters, np.full(len(places), _NOTHING)])
@@ -123,31 +137,43 @@ def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     return order[best[arrays.changes(groups[best])]]
 
 
+def _slots(grams: np.ndarray, length: int) -> np.ndarray:
+    """The hash slot of the last ``length`` classes of each packed n-gram."""
+    marked = (grams % _CLASSES**length + _CLASSES**length).astype(np.uint64)
+    return (marked * arrays.ODD_MULTIPLIER >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class CharacterModel:
-    """``surprisal[two classes, next class]``: an interpolated trigram model, in nats."""
+    """The ``counts`` of all character n-grams up to five long, by hash slot."""
 
-    surprisal: np.ndarray
+    counts: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame) -> CharacterModel:
-        """Count every character trigram of every ``text``. No text gives the uniform model."""
+        """Count every n-gram of every ``text``. No text gives the uniform model."""
 
         def count(batch: pa.RecordBatch) -> np.ndarray:
-            counts = np.zeros(_CLASSES**3, np.int64)
+            counts = np.zeros(2**_SLOT_BITS, np.int64)
             for rows in arrays.small_batches([batch]):
-                classes = _classes(code_points(rows["text"]).data).astype(np.int32)
-                context = np.roll(classes, 2) * _CLASSES + np.roll(classes, 1)
-                counts += np.bincount(context * _CLASSES + classes, minlength=len(counts))
+                classes = _classes(code_points(rows["text"]).data).astype(np.uint32)
+                packed = sum(np.roll(classes, n) << _CLASS_BITS * n for n in range(_ORDER))
+                grams, times = np.unique(packed, return_counts=True)
+                for length in range(_ORDER + 1):
+                    np.add.at(counts, _slots(grams, length), times)
             return counts
 
-        triples = tally(docs.select("text"), _CLASSES**3, count).reshape([_CLASSES] * 3)
-        # Witten-Bell smoothing: a context backs off as often as it has met a new successor.
-        chances = np.full(_CLASSES, 1 / _CLASSES)
-        for counts in (triples.sum(axis=(0, 1)), triples.sum(axis=0), triples):
-            novelty = np.maximum((counts > 0).sum(axis=-1, keepdims=True), 1)
-            chances = (counts + novelty * chances) / (counts.sum(axis=-1, keepdims=True) + novelty)
-        return cls(-np.log(chances).reshape(-1, _CLASSES).astype(np.float32))
+        return cls(tally(docs.select("text"), 2**_SLOT_BITS, count).astype(np.float32))
+
+    def surprisal(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """In nats, how unexpected each class is after the four packed into its context."""
+        which, grams = pd.factorize(contexts * _CLASSES + classes)
+        chances = np.full(len(grams), 1 / _CLASSES)
+        for length in range(_ORDER):
+            seen = self.counts[_slots(grams // _CLASSES, length)]
+            followed = np.minimum(self.counts[_slots(grams, length + 1)], seen)
+            chances = (followed + _PRIOR * chances) / (seen + _PRIOR)
+        return -np.log(chances)[which]
 
     def decode(self, texts: pa.Array) -> Flat:
         """The likeliest plain reading of each text, in the form of :func:`code_points`."""
@@ -161,8 +187,9 @@ class CharacterModel:
         closes = np.append(opens[1:], True)
 
         rows = np.flatnonzero(opens)
-        before = _classes(points[places[rows, None] - [2, 1]]).astype(np.int64)
-        contexts, totals = before[:, 0] * _CLASSES + before[:, 1], np.zeros(len(rows))
+        back = np.arange(_ORDER - 1)
+        contexts = _classes(points[places[rows, None] - 1 - back]) @ _CLASSES**back
+        totals = np.zeros(len(rows))
         going, steps = np.arange(len(rows)), []
         while len(going):
             paths, options = np.nonzero(np.isfinite(costs[rows[going]]))
@@ -170,10 +197,11 @@ class CharacterModel:
             rows, contexts = rows[paths], contexts[paths]
             read = readings[rows, options]
             classes, emits = _classes(read), read != _NOTHING
-            totals = totals[paths] + costs[rows, options] + emits * self.surprisal[contexts, classes]
-            contexts = np.where(emits, contexts % _CLASSES * _CLASSES + classes, contexts)
-            # Paths that agree on the last two characters merge, and all do where a stretch ends.
-            best = _cheapest(rows * _CLASSES**2 + contexts * ~closes[rows], totals)
+            surprisal = emits * self.surprisal(contexts, classes)
+            totals = totals[paths] + costs[rows, options] + surprisal
+            contexts = np.where(emits, (contexts * _CLASSES + classes) % _CONTEXTS, contexts)
+            # Paths that agree on their context merge, and all do where a stretch ends.
+            best = _cheapest(rows * _CONTEXTS + contexts * ~closes[rows], totals)
             rows, contexts, totals = rows[best], contexts[best], totals[best]
             steps.append((rows, read[best], paths[best]))
             going, rows = np.flatnonzero(~closes[rows]), rows + 1

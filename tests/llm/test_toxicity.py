@@ -43,7 +43,8 @@ def model(spark):
 
 
 def restore(model, texts):
-    return deobfuscation.to_strings(model.characters.decode(pa.array(texts, pa.string()))).to_pylist()
+    decoded = model.characters.decode(pa.array(texts, pa.string()))
+    return deobfuscation.to_strings(decoded).to_pylist()
 
 
 def test_disguises_are_undone(model):
@@ -66,9 +67,10 @@ def test_viterbi_finds_the_cheapest_path_of_each_text(model, texts):
         totals = {}
         for path in itertools.product(*arcs):
             read = [point for point, _ in path if point >= 0]
-            c = deobfuscation._classes(np.array([10, 10, *read])).astype(int)
-            total = model.characters.surprisal[c[:-2] * 64 + c[1:-1], c[2:]].sum(dtype=float)
-            reading = "".join(map(chr, read[:-2]))
+            classes = deobfuscation._classes(np.array([10] * 4 + read))
+            contexts = np.convolve(classes[:-1], 64 ** np.arange(4), "valid")
+            total = model.characters.surprisal(contexts, classes[4:]).sum()
+            reading = "".join(map(chr, read[:-4]))
             totals[reading] = min(totals.get(reading, np.inf), total + sum(arc[1] for arc in path))
         assert totals[restored] == pytest.approx(min(totals.values()))
 
