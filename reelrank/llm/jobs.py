@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a folder of tables, with the settings used in production.
 
-Each job reads all of ``documents`` and reports on every document. Where an operator returns texts,
-spans or files, the report holds counts and digests of them.
+Each job reads whole tables and reports on every document. Where an operator returns texts, spans
+or files, the report holds counts and digests of them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.llm import expressions as E
 from reelrank.llm.corpus import KEY, read_documents, read_table, with_notes
 from reelrank.llm.decontamination import find_contamination
+from reelrank.llm.licenses import scan_licenses
 from reelrank.llm.mixing import cycled_weights, plan_mix
 from reelrank.llm.personal_data import STANDARD_KINDS
 from reelrank.llm.quality import MEASURES, LikelihoodRatio, assess_quality
@@ -73,6 +74,11 @@ def token_stream(
     return store_tokens(read_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that governs each row of the ``files`` table, which has ``path`` and ``text``."""
+    return scan_licenses(read_table(spark, data_dir, "files")).drop("text")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash and the group that fingerprints within four bits form."""
     groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4)

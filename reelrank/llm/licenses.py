@@ -22,7 +22,9 @@ from reelrank.sources.small_tables import small_table
 # What a licence file grants when it resembles no template.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst))?\z"
+_LICENSE_FILE = (
+    r"(^|/)(?i:(un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|[A-Z][A-Z0-9-]+))?\z"
+)
 _LEGAL_WORDING = (
     "licens", "licenc", "copyright", "rights reserved", "public domain", "permission", "warrant",
     "redistribut", "free software", "applicable law", "creative commons", "cc by", "cc0",
@@ -38,6 +40,14 @@ def _is_legal(text: Column) -> Column:
     return E.let(F.lower(text), has_wording)
 
 
+def _notices(text: Column, is_license_file: Column) -> Column:
+    """What of a file is compared with the templates: its legal text, whole and part by part."""
+    paragraphs = F.array_prepend(F.filter(F.split(text, r"\n[ \t\r]*+\n"), _is_legal), text)
+    lines = F.filter(F.split(text, "\n"), _is_legal)
+    header = E.let(lines, lambda legal: F.array_prepend(legal, F.array_join(legal, "\n")))
+    return F.array_distinct(F.when(is_license_file, paragraphs).when(_is_legal(text), header))
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """For each ``notice``, its words and pairs of words as ``term``, with a damped count."""
 
@@ -90,6 +100,13 @@ def _best_templates(notices: DataFrame, vectors: DataFrame, min_cosine: float) -
     )
 
 
+def _best_grant() -> Column:
+    """Aggregate: the ``grant`` that is recognised, is no mere reservation and matches best."""
+    name, cosine = F.col("grant.license"), F.col("grant.license_cosine")
+    preference = F.struct(cosine.isNull(), name == RESERVED, -cosine, "grant")
+    return F.min_by("grant", preference).alias("grant")
+
+
 def _folder(path: Column) -> Column:
     """The names of the folders that lead to a file."""
     names = F.filter(F.split(path, "/"), lambda name: ~name.isin("", "."))
@@ -109,8 +126,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the ``license`` that governs each row of ``path`` and ``text``.
 
-    A file named like LICENSE or COPYING is compared whole with the ``templates``, pairs of a name
-    and a text. Of another file, the notice is all lines with legal wording, wherever they stand.
+    ``templates`` are pairs of a name and a text. A file named like LICENSE or COPYING is compared
+    with them whole and by paragraph. The header of another file is all its lines with legal
+    wording, wherever they stand, and is compared whole and by line. The best match counts.
     Terms weigh by how few of the licences use them, so a verdict depends on no other file's text.
     Also added are the ``license_cosine``, the ``license_path`` of the file that says so, and the
     ``license_origin``: ``own``, ``inherited`` or ``none``, for which the other three are null.
@@ -122,9 +140,9 @@ def scan_licenses(
     text, path = E.or_empty("text"), F.col("path")
     key = F.struct(path, F.xxhash64("text").alias("text_hash")).alias(KEY)
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
-    header = F.array_join(F.filter(F.split(text, "\n"), _is_legal), "\n")
-    notice = F.when(is_license_file, text).when(_is_legal(text), header).alias("notice")
-    scanned = files.select(key, _folder(path).alias("folder"), is_license_file.alias("rules"), notice)
+    folder, rules = _folder(path).alias("folder"), is_license_file.alias("rules")
+    notice = F.explode_outer(_notices(text, F.col("rules"))).alias("notice")
+    scanned = files.select(key, folder, rules, "text").select(KEY, "folder", "rules", notice)
     scanned = materialize(scanned).withColumn(_NOTICE, F.unhex(F.sha2("notice", 256)))
 
     noticed = scanned.where(F.col("notice").isNotNull())
@@ -137,10 +155,10 @@ def scan_licenses(
     )
     own = skew.salted_join(noticed.drop("notice"), materialize(matches), _NOTICE, "left")
     own = own.where(F.col("rules") | F.col("license").isNotNull())
-    own = materialize(own.select(KEY, "folder", "rules", grant.alias("grant")).distinct())
+    own = own.withColumn("grant", grant).groupBy(KEY, "folder", "rules")
+    own = materialize(own.agg(_best_grant()))
 
-    preference = F.struct(-F.coalesce("grant.license_cosine", F.lit(0.0)), "grant")
-    grants = own.where("rules").groupBy("folder").agg(F.min_by("grant", preference).alias("grant"))
+    grants = own.where("rules").groupBy("folder").agg(_best_grant())
     places = scanned.select(KEY, "folder").where(F.col("folder").isNotNull())
     nearest = _inherited(materialize(places.select("folder").distinct()), materialize(grants))
     heirs = skew.salted_join(places, materialize(nearest), "folder")

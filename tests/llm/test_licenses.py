@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from reelrank.llm.__main__ import main
 from reelrank.llm.license_templates import RESERVED, TEMPLATES
 from reelrank.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpora import bag, frame, prose
@@ -15,6 +16,7 @@ FULL = dict(reversed(TEMPLATES))
 MIT_FILE = f"MIT License\n\nCopyright (c) 2020 Nobody Example\n\n{FULL['MIT']}"
 GPL_HEADER = "# " + FULL["GPL-2.0"].replace(". ", ".\n# ") + "\nimport os\n"
 LGPL_LINE = "Licensed under the GNU Lesser General Public License, version 3."
+BURIED = f"{prose(2, 5_000)}\n\n{FULL['Apache-2.0']}\n\nAll rights reserved."
 
 # Path, text, and the expected licence, origin and deciding file.
 TREE = [
@@ -30,7 +32,9 @@ TREE = [
     ("app/library/z.c", "", "MIT", "inherited", "app/LICENSE"),
     ("app/odd/Licence.md", None, UNRECOGNISED, "own", "app/odd/Licence.md"),
     ("app/odd/w.c", "", UNRECOGNISED, "inherited", "app/odd/Licence.md"),
-    ("two/LICENSE-MIT", FULL["MIT"], "MIT", "own", "two/LICENSE-MIT"),
+    ("big/LICENSE", BURIED, "Apache-2.0", "own", "big/LICENSE"),
+    ("memo", f"{prose(3, 500)} permission\n{LGPL_LINE}", "LGPL-3.0", "own", "memo"),
+    ("two/LICENSE.MIT", FULL["MIT"], "MIT", "own", "two/LICENSE.MIT"),
     ("two/LICENSE-ISC", FULL["ISC"], "ISC", "own", "two/LICENSE-ISC"),
     ("two/tie.rs", "", "ISC", "inherited", "two/LICENSE-ISC"),
     ("closed.c", "// Copyright 2021. All rights reserved.", RESERVED, "own", "closed.c"),
@@ -58,3 +62,10 @@ def test_the_cosine_by_hand(spark):
 
 def test_no_rows(spark):
     assert scan_licenses(frame(spark, [], FILES)).collect() == []
+
+
+def test_the_job_from_the_command_line(spark, tmp_path):
+    frame(spark, [row[:2] for row in TREE[:2]], FILES).write.parquet(f"{tmp_path}/files.parquet")
+    main(["file_licenses", str(tmp_path), f"{tmp_path}/out"])
+    report = spark.read.parquet(f"{tmp_path}/out/report")
+    assert bag(report, "path", "license") == bag([("app/LICENSE", "MIT"), ("app/main.py", "MIT")])
