@@ -16,7 +16,8 @@ WITH texts AS (
     WHERE side = 'item' AND len(words) > 0
 ), passages AS (
     SELECT id, width, unnest(range(1, len(words) + 1)) AS first, unnest(list_transform(
-        range(1, len(words) + 1), lambda i: array_to_string(words[i:i + width - 1], ' '))) AS passage
+        range(1, len(words) + 1), lambda i: array_to_string(words[i:i + width - 1], ' ')
+    )) AS passage
     FROM worded, (SELECT DISTINCT width FROM windows) WHERE side = 'document'
 ), hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items

@@ -76,7 +76,9 @@ def _find_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
 def _narrowed(forms: DataFrame, wanted: DataFrame) -> DataFrame:
     """Ahead of a shuffle, drop the terms that a later join would, if the wanted ones are few."""
     terms = materialize(wanted.select(TERM).distinct())
-    return forms.join(F.broadcast(terms), TERM, "left_semi") if corpus.fits_broadcast(terms) else forms
+    if not corpus.fits_broadcast(terms):
+        return forms
+    return forms.join(F.broadcast(terms), TERM, "left_semi")
 
 
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
@@ -89,7 +91,7 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     holders = mentions.select(KEY, "rows", *_ENTITY).distinct()
     entities = holders.groupBy(*_ENTITY).agg(F.sum("rows").alias("n_entity"))
     everywhere = docs.select(F.explode(_forms(F.col("text"), policy)).alias(TERM))
-    terms = materialize(_narrowed(everywhere, pairs).groupBy(TERM).agg(F.count("*").alias("n_term")))
+    terms = materialize(_narrowed(everywhere, pairs).groupBy(TERM).count().toDF(TERM, "n_term"))
 
     content = F.log(float(docs.count()) / F.col("n_entity"))
     mutual = content + F.log(F.col("n_both") / F.col("n_term"))

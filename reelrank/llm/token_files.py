@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelrank.limits import Limit
 from reelrank.llm import arrays
+from reelrank.llm.corpus import fits_broadcast
 from reelrank.llm.encoding import Encoder, splits_at_words
 from reelrank.llm.grammar import GRAMMAR_COLUMNS, Grammar
 from reelrank.operators import skew
@@ -93,7 +94,8 @@ def write_tokens(
     shards.write.options(**_LARGE_ROWS).parquet(f"{folder}/shards")
 
     # One row per task of the write above.
-    sizes = _read(spark, folder, "shards", _SHARDS).groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    written = _read(spark, folder, "shards", _SHARDS)
+    sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     start = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     sizes.select("part", start.alias("part_start")).write.parquet(f"{folder}/parts")
 
@@ -111,7 +113,8 @@ def _read(spark: SparkSession, folder: str, table: str, columns: str) -> DataFra
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The stored shards, each with the ``start`` of its tokens in the whole stream."""
-    parts = F.broadcast(_read(spark, folder, "parts", _PARTS))
+    parts = _read(spark, folder, "parts", _PARTS)
+    parts = F.broadcast(parts) if fits_broadcast(parts) else parts
     shards = _read(spark, folder, "shards", _SHARDS).join(parts, "part")
     return shards.withColumn("start", F.col("part_start") + F.col("offset"))
 

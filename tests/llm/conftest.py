@@ -26,5 +26,5 @@ def tight(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_rows(sample: DataSet) -> list[Row]:
     """The id, text and source of the sample's documents."""
-    table = pq.read_table(f"{sample.folder}/documents.parquet", columns=["doc_id", "text", "source"])
-    return [tuple(row.values()) for row in table.to_pylist()]
+    table = pq.read_table(f"{sample.folder}/documents.parquet")
+    return [(row["doc_id"], row["text"], row["source"]) for row in table.to_pylist()]

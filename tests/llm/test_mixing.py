@@ -36,7 +36,8 @@ def assert_meets_targets(plan, rows):
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
         rate = target / sizes[source] if sizes[source] else 0
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
         largest = max(row.size * times for row, times in Counter(own).items())
         assert abs(sum(row.size * row.copies for row in own) - target) <= largest / 2 + 1e-6

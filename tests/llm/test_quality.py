@@ -55,7 +55,8 @@ def test_the_score_is_the_mean_log_ratio(spark):
 
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     docs = frame(spark, odd_rows())
-    found = assess_quality(docs, LikelihoodRatio.fit(docs, F.lit(None).cast("boolean")), min_score=0)
+    model = LikelihoodRatio.fit(docs, F.lit(None).cast("boolean"))
+    found = assess_quality(docs, model, min_score=0)
     assert all(row.score == 0 and row.kept != row.base_failed for row in found.collect())
 
 

@@ -60,7 +60,8 @@ def test_odd_rows_and_the_edges_of_the_rule(spark):
 
 
 def test_a_line_in_every_document_is_split_by_longer_anchors(tight):
-    rows = [(n, f"{prose(n // 2, 2)} all share this {prose(n // 3, 3)}.{n}", "") for n in range(300)]
+    texts = (f"{prose(n // 2, 2)} all share this {prose(n // 3, 3)}.{n}" for n in range(300))
+    rows = [(n, text, "") for n, text in enumerate(texts)]
     found = remove_repeats(frame(tight, rows), min_length=25)
     assert bag(found, "doc_id", "repeat_spans", "kept") == bag(brute_force(rows, 25))
 
@@ -72,6 +73,6 @@ def test_no_rows(spark):
 def test_job(sample, sample_rows):
     expected = []
     for doc_id, spans, kept in brute_force(sample_rows, 200):
-        gone = sum(end - start for start, end in spans)
-        expected.append((doc_id, gone + len(kept), gone, len(spans), hashlib.sha256(kept).hexdigest()))
+        gone, digest = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, gone + len(kept), gone, len(spans), digest))
     assert bag(jobs.repeated_strings(*sample)) == bag(expected)

@@ -67,7 +67,7 @@ CLINIC = [
 
 
 def test_disclosure_by_hand(spark):
-    measured = {row.term: row.disclosure for row in measure_disclosure(frame(spark, CLINIC)).collect()}
+    measured = dict(measure_disclosure(frame(spark, CLINIC)).select("term", "disclosure").collect())
     assert measured["quill"] == measured["wren"] == 1 and measured["write"] == pytest.approx(0)
     assert measured["q."] == pytest.approx(math.log(16 * 2 / (2 * 3)) / math.log(16 / 2))
 
