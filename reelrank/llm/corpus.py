@@ -12,8 +12,10 @@ from reelrank.sources.scratch import materialize
 KEY = "row_key"
 KEY_FIELD = f"{KEY} STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
-# A written table of findings up to this size is broadcast, which spares the texts a shuffle.
-BROADCAST_BYTES = Limit("spark.reelrank.llm.broadcastBytes", 8 * 2**20)
+# Findings that take no more memory than this are broadcast, which spares the texts a shuffle.
+BROADCAST_BYTES = Limit("spark.reelrank.llm.broadcastBytes", 48 * 2**20)
+
+_ROW_OVERHEAD = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,8 +35,15 @@ def row_key() -> Column:
 
 
 def fits_broadcast(written: DataFrame) -> bool:
-    """Whether a table that is read straight from files is small enough to broadcast."""
-    return skew.input_bytes(written) <= BROADCAST_BYTES.of(written)
+    """Whether a table that is read straight from files is small enough to broadcast.
+
+    Files may be compressed to any degree, so the rows of small ones are measured.
+    """
+    limit = BROADCAST_BYTES.of(written)
+    if skew.input_bytes(written) > limit:
+        return False
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)
+    return (written.agg(size).first()[0] or 0) <= limit
 
 
 def _join(docs: DataFrame, notes: DataFrame, how: str, key: Column | None) -> tuple[DataFrame, str]:
@@ -42,8 +51,9 @@ def _join(docs: DataFrame, notes: DataFrame, how: str, key: Column | None) -> tu
     prefix = "_note_"
     while any(name.lower().startswith(prefix) for name in docs.columns):
         prefix += "_"
-    notes = materialize(notes).toDF(*(prefix + name for name in notes.columns))
+    notes = materialize(notes)
     notes = F.broadcast(notes) if fits_broadcast(notes) else notes
+    notes = notes.toDF(*(prefix + name for name in notes.columns))
     keyed = docs.withColumn(prefix, row_key() if key is None else key)
     joined = keyed.join(notes, F.col(prefix) == F.col(prefix + KEY), how)
     return joined.drop(prefix, prefix + KEY), prefix
