@@ -28,6 +28,9 @@ _COST_UNIT = 1e-6
 _NO_PIECE = 2**61
 _FALLBACK_PENALTY = 10.0
 
+# Array operations do not pay on a level of the trie with fewer words than this.
+_NARROW_LEVEL = 16
+
 
 def read_pieces(model_file: str) -> dict[str, float]:
     """The ordinary pieces of a SentencePiece model and their log-probabilities.
@@ -80,7 +83,7 @@ class UnigramModel:
         nodes, depth = np.zeros(len(going), np.int64), 0
         # Pieces under way, by trie node: the state, and the cost and count of what precedes them.
         first, under_way = np.array([0, 1]), np.zeros((3, 1), np.int64)
-        while len(going):
+        while len(going) >= _NARROW_LEVEL:
             byte = words.data[words.offsets[going] + depth]
             branches = arrays.changes(nodes, byte)
             parents, byte, nodes = nodes[branches], byte[branches], np.cumsum(branches) - 1
@@ -105,8 +108,23 @@ class UnigramModel:
             ended = lengths[going] == depth
             result[going[ended]] = counts[nodes[ended]]
             going, nodes = going[~ended], nodes[~ended]
+
+        states = dict(zip(self.edges.tolist(), range(1, len(self.edges) + 1)))
+        for word, node in zip(going, nodes):
+            rest = words.data[words.offsets[word] + depth : words.offsets[word + 1]].tobytes()
+            begun = under_way[:, first[node] : first[node + 1]].T.tolist()
+            result[word] = self._follow_branch(rest, begun, states)
         return result
 
+    def _follow_branch(self, rest: bytes, under_way: list, states: dict[int, int]) -> int:
+        """Carry the forward pass from a node down the remaining bytes of a single word."""
+        for byte in rest:
+            moved = ((states.get(state * 256 + byte), cost, n) for state, cost, n in under_way)
+            under_way = [piece for piece in moved if piece[0]]
+            best = min((cost + self.costs.item(state), n + 1) for state, cost, n in under_way)
+            under_way.append((0, *best))
+        return under_way[-1][2]
+
     def count(self, texts: pa.Array) -> pa.Array:
         """``n_pretokens`` and ``n_tokens`` of each text."""
         spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -43,6 +45,7 @@ def pieces():
     st.lists(st.text("ab éc", max_size=25), min_size=1),
 )
 def test_any_vocabulary_with_ties(vocabulary, texts):
+    texts += map("".join, itertools.product("ab é", repeat=4))
     counts = UnigramModel.of(vocabulary).count(pa.array(texts)).field("n_tokens")
     assert counts.to_pylist() == list(map(counter(vocabulary), texts))
 
@@ -53,6 +56,11 @@ def test_the_likeliest_segmentation_need_not_be_the_shortest():
     assert counts.field("n_tokens").to_pylist() == [2, 1, 6]
 
 
+def test_one_endless_word():
+    counts = UnigramModel.of({"a": -2.0, "aaa": -3.0}).count(pa.array(["a" * 300_001]))
+    assert counts.to_pylist() == [{"n_pretokens": 2, "n_tokens": 100_002}]
+
+
 def test_odd_rows(spark, pieces):
     found, count = count_tokens(frame(spark, odd_rows()), UnigramModel.of(pieces)), counter(pieces)
     assert bag(found, "doc_id", "n_tokens") == bag((row[0], count(row[1])) for row in odd_rows())
