@@ -13,9 +13,6 @@ from reelrank.llm.corpus import KEY
 
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
-# Takes alternatives, and matches them in any case but not as part of a longer word.
-WHOLE_WORDS = f"(?iu)(?<!{WORD_CHARACTER})(?:%s)(?!{WORD_CHARACTER})"
-
 
 @dataclass(frozen=True)
 class Kind:
@@ -25,7 +22,7 @@ class Kind:
     """
 
     name: str
-    pattern: str | Column
+    pattern: str
     hint: str = ""
     valid: Callable[[Column], Column] = F.isnotnull
     identity: Callable[[Column], Column] = F.lower
@@ -72,7 +69,8 @@ def listed_kind(name: str, entities: Sequence[str]) -> Kind:
         "".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in entity)
         for entity in sorted(filter(None, entities), key=len, reverse=True)
     )
-    return Kind(name, WHOLE_WORDS % ("|".join(quoted) or "(?!)"))
+    any_of = "|".join(quoted) or "(?!)"
+    return Kind(name, f"(?iu)(?<!{WORD_CHARACTER})(?:{any_of})(?!{WORD_CHARACTER})")
 
 
 def matches(kind: Kind, reach: int) -> Column:
@@ -125,3 +123,29 @@ def locate(found: DataFrame) -> DataFrame:
         .where(F.col("entity").isNotNull())
         .drop("number", "gap", "length")
     )
+
+
+def locate_words(docs: DataFrame) -> DataFrame:
+    """Every ``word`` of each distinct ``row_key`` and ``text``, with its ``start`` and ``end``.
+
+    Offsets are summed over phrases of a few words and then within each, so no word is shuffled.
+    """
+    spaced_word = f"[^{WORD_CHARACTER[1:-1]}]*+({WORD_CHARACTER}++)"
+    phrases = F.regexp_extract_all("text", F.lit(rf"\G(?:{spaced_word}){{1,32}}+"), 0)
+    length = F.length("phrase")
+    offset = F.sum(length).over(Window.partitionBy(KEY).orderBy("number")) - length
+
+    def with_next(ends: Column, word: Column) -> Column:
+        return F.array_append(ends, F.element_at(ends, -1) + F.length(word))
+
+    spaced, words = (F.regexp_extract_all("phrase", F.lit(spaced_word), group) for group in (0, 1))
+    ends = F.aggregate(spaced, F.array("offset"), with_next)
+    end = F.col("ends")[F.col("place") + 1]
+    return (
+        docs.select(KEY, F.posexplode(phrases).alias("number", "phrase"))
+        .distinct()
+        .withColumn("offset", offset.cast("int"))
+        .withColumn("ends", ends)
+        .select(KEY, "ends", F.posexplode(words).alias("place", "word"))
+        .select(KEY, "word", (end - F.length("word")).alias("start"), end.alias("end"))
+    )

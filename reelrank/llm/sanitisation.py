@@ -49,13 +49,8 @@ class Policy:
     generalise: Callable[[Column], Column] = initial
 
 
-def _folded(text: Column) -> Column:
-    """Lower case, character for character; the dotted capital I alone would become two."""
-    return F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
-
-
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(_folded(text), F.lit(f"{WORD_CHARACTER}++"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHARACTER}++"), 0))
 
 
 def _forms(text: Column, policy: Policy) -> Column:
@@ -108,33 +103,27 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return _disclosures(docs, _find_mentions(docs, policy), policy)
 
 
-def _risky_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Per document, the ``risky`` terms and generalisations that disclose one of its entities."""
+def _term_spans(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Where a term discloses an entity of its own document, and the term's ``replacement``."""
     risky = _disclosures(docs, mentions, policy)
     risky = risky.where(F.col("disclosure") >= policy.max_disclosure).select(*_ENTITY, TERM)
-    risky, held = materialize(risky), mentions.select(KEY, *_ENTITY).distinct()
+    risky, held = materialize(risky), mentions.select(KEY, *_ENTITY)
 
-    # Joined by term, as a term can disclose few entities, but an entity has any number of terms.
-    form = F.explode(_forms(F.col("text"), policy)).alias(TERM)
     holders = corpus.only(docs, mentions).select(corpus.row_key(), "text")
-    present = materialize(_narrowed(holders.select(KEY, form), risky))
-    found = skew.salted_join(present, risky, TERM).join(held, [KEY, *_ENTITY], "left_semi")
-    return found.groupBy(KEY).agg(F.sort_array(F.collect_set(TERM)).alias("risky"))
-
+    words = personal_data.locate_words(holders).withColumn(TERM, F.lower("word")).drop("word")
+    words = materialize(_narrowed(words, risky)).withColumnRenamed(TERM, "word")
 
-def _term_spans(docs: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
-    """Where the risky terms of each document stand in it, each with its ``replacement``."""
-
-    def replacement(match: Column) -> Column:
-        broader = policy.generalise(_folded(match))
-        return F.coalesce(F.when(~F.array_contains("risky", broader), broader), F.lit("[REMOVED]"))
-
-    words = F.filter("risky", lambda form: form.rlike(rf"\A{WORD_CHARACTER}++\z"))
-    pattern = F.format_string(personal_data.WHOLE_WORDS, F.array_join(words, "|"))
-    found = personal_data.matches(Kind(TERM, pattern, identity=replacement), reach=0)
-    noted = corpus.with_notes(docs, risky).select(corpus.row_key(), "text", "risky")
-    located = personal_data.locate(noted.where(F.size(words) > 0).select(KEY, F.inline(found)))
-    return located.withColumnRenamed("entity", "replacement")
+    # Joined by term, as a term can disclose few entities, but an entity has any number of terms.
+    broader = policy.generalise(F.col("word"))
+    forms = words.withColumn(TERM, F.explode(F.array("word", broader)))
+    telling = skew.salted_join(forms, risky, TERM).join(held, [KEY, *_ENTITY], "left_semi")
+    safe = F.when(~F.array_contains("telling", broader), broader)
+    return (
+        telling.groupBy(*words.columns)
+        .agg(F.collect_set(TERM).alias("telling"))
+        .where(F.array_contains("telling", F.col("word")))
+        .withColumns({"kind": F.lit(TERM), "replacement": F.coalesce(safe, F.lit("[REMOVED]"))})
+    )
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -167,11 +156,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     mentions = _find_mentions(texts, policy)
-    risky = _risky_terms(texts, mentions, policy)
     columns = [KEY, "kind", "start", "end", "replacement"]
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     spans = mentions.withColumn("replacement", label).select(columns)
-    spans = spans.union(_term_spans(texts, risky, policy).select(columns))
+    spans = spans.union(_term_spans(texts, mentions, policy).select(columns))
 
     rank = F.array_position(F.lit([kind.name for kind in policy.kinds] + [TERM]), F.col("kind"))
     earlier = Window.partitionBy(KEY).orderBy("start", "rank")

@@ -93,6 +93,12 @@ def test_listed_entities_and_a_taxonomy(spark):
     assert bag(found, "sanitised") == bag(expected)
 
 
+def test_a_long_address_book(spark):
+    book = "".join(f"é Name{n} <{n}@example.org>\n" for n in range(3_000)) + "-" * 100_000
+    found = sanitise(frame(spark, [(1, book, ""), (2, "é, none", "")])).where("doc_id = 1")
+    assert found.first().sanitised == "é n. <[EMAIL]>\n" * 3_000 + "-" * 100_000
+
+
 def test_no_rows(spark):
     assert sanitise(frame(spark, [])).collect() == []
 
