@@ -28,6 +28,7 @@ from reelrank.sources.scratch import materialize
 SHARD_BYTES = Limit("spark.reelrank.llm.suffixShardBytes", 2**18)
 
 _WINDOWS_PER_PIECE = 256
+_SECTION = 2**17
 _PIECE = ["anchor", "piece_hash"]
 
 
@@ -66,7 +67,7 @@ def _cut(flat: arrays.Flat, length: int, anchor_length: int) -> _Pieces:
 
     changed = arrays.changes(anchors)
     edges = np.unique(np.concatenate([np.flatnonzero(changed), first, stop]))
-    within = np.searchsorted(first, edges[:-1], "right") > np.searchsorted(stop, edges[:-1], "right")
+    within = first.searchsorted(edges[:-1], "right") > stop.searchsorted(edges[:-1], "right")
     starts, ends = edges[:-1][within], edges[1:][within]
     parts = -(-(ends - starts) // _WINDOWS_PER_PIECE)
     starts = np.repeat(starts, parts) + arrays.ranges(0 * parts, parts) * _WINDOWS_PER_PIECE
@@ -78,18 +79,35 @@ def _cut(flat: arrays.Flat, length: int, anchor_length: int) -> _Pieces:
     return _Pieces(anchors[starts].view(np.int64), starts, ends, periodic)
 
 
-def _locate_pieces(
-    batches: Iterable[pa.RecordBatch], length: int, anchor_length: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches, limit=2**17):
-        flat = arrays.flatten(batch["text"])
-        pieces = _cut(flat, length, anchor_length)
-        owners = flat.owners(pieces.starts)
+def _all_pieces(
+    batches: Iterable[pa.RecordBatch], column: str, length: int, anchor_length: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, _Pieces, arrays.Flat]]:
+    """The pieces of some texts, with their rows, their offsets in those, and the bytes they index.
+
+    A long text is taken in overlapping sections, which changes no window's anchor.
+    """
+    for batch in arrays.small_batches(batches, column, _SECTION):
+        whole = arrays.flatten(batch[column])
+        counts = -(-np.maximum(np.diff(whole.offsets) - length + 1, 0) // _SECTION)
+        rows = np.arange(len(batch)).repeat(counts)
+        skips = arrays.ranges(0 * counts, counts) * _SECTION
+        starts = whole.offsets[rows] + skips
+        ends = np.minimum(starts + _SECTION + length - 1, whole.offsets[rows + 1])
+        for some in arrays.bounded_slices(ends - starts, _SECTION):
+            flat = whole.cut(starts[some], ends[some])
+            pieces = _cut(flat, length, anchor_length)
+            owners = flat.owners(pieces.starts)
+            offsets = skips[some][owners] + pieces.starts - flat.offsets[owners]
+            yield batch.drop_columns(column).take(rows[some][owners]), offsets, pieces, flat
+
+
+def _locate_pieces(batches: Iterable[pa.RecordBatch], **lengths: int) -> Iterator[pa.RecordBatch]:
+    for rows, offsets, pieces, _ in _all_pieces(batches, "text", **lengths):
         yield pa.record_batch(
             {
-                KEY: batch[KEY].take(owners),
+                KEY: rows[KEY],
                 "anchor": pieces.anchors,
-                "start": (pieces.starts - flat.offsets[owners]).astype(np.int32),
+                "start": offsets.astype(np.int32),
                 "windows": (pieces.ends - pieces.starts).astype(np.int32),
                 "periodic": pieces.periodic,
             }
@@ -99,16 +117,12 @@ def _locate_pieces(
 def _copy_pieces(
     batches: Iterable[pa.RecordBatch], length: int, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches, "content", 2**17):
-        flat = arrays.flatten(batch["content"])
-        pieces = _cut(flat, length, anchor_length)
-        owners = flat.owners(pieces.starts)
-        starts = batch["start"].to_numpy()[owners] + pieces.starts - flat.offsets[owners]
+    for rows, offsets, pieces, flat in _all_pieces(batches, "content", length, anchor_length):
         yield pa.record_batch(
             {
-                KEY: batch[KEY].take(owners),
+                KEY: rows[KEY],
                 "anchor": pieces.anchors,
-                "start": starts.astype(np.int32),
+                "start": (rows["start"].to_numpy() + offsets).astype(np.int32),
                 "content": flat.cut(pieces.starts, pieces.ends + length - 1).to_binary(),
             }
         )

@@ -52,6 +52,7 @@ def test_odd_rows_and_the_edges_of_the_rule(spark):
         (8, "q" * 201, "web"),
         (9, "z" * 200, "web"),
         (10, "é" + "uvw" * 68 + "ü", "web"),
+        (12, prose(910, 30_000)[130_900:131_300], "web"),
         (11, "é" + prose(3, 50) + "ü" + prose(4, 50) + "ĩ" + prose(3, 50) + "ö", "web"),
     ]
     found = bag(remove_repeats(frame(spark, rows)), "doc_id", "repeat_spans", "kept")
