@@ -138,4 +138,5 @@ def text_function(
 
     in_slices.__name__ = getattr(function, "__name__", "text_function")
     # The mark keeps the optimiser from copying so costly a call into filters and projections.
-    return F.arrow_udf(in_slices, result_type).asNondeterministic()
+    call = F.arrow_udf(in_slices, result_type).asNondeterministic()
+    return lambda text: call(F.make_valid_utf8(text))

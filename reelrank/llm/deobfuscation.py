@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 
 from reelrank.llm import arrays
 from reelrank.llm.arrays import Flat
+from reelrank.llm.expressions import valid_text
 from reelrank.llm.tallies import tally
 
 # The letters that a character stands for in leetspeak.
@@ -163,7 +164,7 @@ class CharacterModel:
                     np.add.at(counts, _slots(grams, length), times)
             return counts
 
-        return cls(tally(docs.select("text"), 2**_SLOT_BITS, count).astype(np.float32))
+        return cls(tally(docs.select(valid_text()), 2**_SLOT_BITS, count).astype(np.float32))
 
     def surprisal(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """In nats, how unexpected each class is after the four packed into its context."""

@@ -26,6 +26,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text() -> Column:
+    """The ``text`` column, with a replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def span(start: Column, end: Column) -> Column:
     """One span."""
     return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm import arrays
+from reelrank.llm.expressions import valid_text
 from reelrank.llm.tallies import tally
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -101,7 +102,7 @@ class LikelihoodRatio:
                 counts += np.bincount(slots + buckets * sides, minlength=2 * buckets)
             return counts
 
-        marked = docs.select("text", F.coalesce(trusted, F.lit(False)).alias("trusted"))
+        marked = docs.select(valid_text(), F.coalesce(trusted, F.lit(False)).alias("trusted"))
         others, target = tally(marked, 2 * buckets, count).reshape(2, buckets)
         raw = (others + target + 1) / (others.sum() + target.sum() + buckets)
         prior = 4 * buckets

@@ -22,6 +22,7 @@ from reelrank.limits import Limit
 from reelrank.llm import arrays
 from reelrank.llm.corpus import fits_broadcast
 from reelrank.llm.encoding import Encoder, splits_at_words
+from reelrank.llm.expressions import valid_text
 from reelrank.llm.grammar import GRAMMAR_COLUMNS, Grammar
 from reelrank.operators import skew
 
@@ -34,6 +35,9 @@ _SHARDS = (
 )
 _PARTS = "part INT, part_start BIGINT"
 
+# What Spark reports as the size of a table that it knows nothing about.
+_UNKNOWN_SIZE = 2**63 - 1
+
 # A shard is a row of a megabyte or two, so the writer has to watch its sizes row by row.
 _LARGE_ROWS = {
     "parquet.block.size": str(8 * 2**20),
@@ -81,7 +85,7 @@ def write_tokens(
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     rows = docs.select(
         F.col("doc_id").cast("long"),
-        "text",
+        valid_text(),
         F.xxhash64("text").alias("text_hash"),
         F.spark_partition_id().alias("origin"),
     )
@@ -101,10 +105,10 @@ def write_tokens(
 
 
 def _count_parts(docs: DataFrame) -> int:
-    if not docs.inputFiles():
+    size, slots = skew.input_bytes(docs), skew.task_slots(docs)
+    if size >= _UNKNOWN_SIZE:
         return skew.shuffle_tasks(docs)
-    slots = skew.task_slots(docs)
-    return slots * (skew.input_bytes(docs) // (PART_BYTES.of(docs) * slots) + 1)
+    return slots * (size // (PART_BYTES.of(docs) * slots) + 1)
 
 
 def _read(spark: SparkSession, folder: str, table: str, columns: str) -> DataFrame:

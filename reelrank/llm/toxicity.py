@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelrank.llm import arrays
 from reelrank.llm.arrays import Flat
 from reelrank.llm.deobfuscation import CharacterModel, code_points, is_letter, to_strings
+from reelrank.llm.expressions import valid_text
 from reelrank.sources.scratch import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -136,7 +137,7 @@ def _training_texts(
             columns = [to_strings(texts), batch["toxic"], _signatures(texts)]
             yield pa.record_batch(columns, ["text", "toxic", "signature"])
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(materialize(sample)), "doc_id")
+    labelled = docs.select("doc_id", valid_text()).join(F.broadcast(materialize(sample)), "doc_id")
     restored = labelled.mapInArrow(restore, "text STRING, toxic INT, signature BIGINT")
     return materialize(restored.groupBy("signature", "toxic").agg(F.min("text").alias("text")))
 
