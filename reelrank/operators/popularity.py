@@ -51,12 +51,17 @@ def rows_of_videos(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return kept.select(*rows.columns)
 
 
+def totals_after(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """``totals`` with the watches of ``events`` added."""
+    added = events.select("video_id", event_watches().alias("total")).dropna()
+    return added.unionByName(totals).groupBy("video_id").agg(F.sum("total").alias("total"))
+
+
 def new_totals(events: DataFrame, totals: DataFrame) -> DataFrame:
     """The totals, after ``events``, of just the videos that those touch."""
-    added = watch_totals(as_log_rows(events))
     # Narrowing the totals first lets a small batch be broadcast instead of shuffling them all.
-    touched = totals.join(added.select("video_id"), "video_id", "left_semi")
-    return added.unionByName(touched).groupBy("video_id").agg(F.sum("total").alias("total"))
+    touched = totals.join(events.select("video_id").distinct(), "video_id", "left_semi")
+    return totals_after(events, touched)
 
 
 def running_popularity(events: DataFrame, totals: DataFrame) -> DataFrame:

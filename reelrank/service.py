@@ -53,11 +53,8 @@ class Recommender:
         self, user_id: int, video_id: int, watch_count: int = defaults.WATCH_COUNT
     ) -> Row:
         """Log a watch, and return a ``message`` and the video's ``current_popularity``."""
-
-        def record(commit: Commit, event: DataFrame) -> DataFrame:
-            return watch_log.record_events(commit, event).receipts
-
-        receipt = self._apply((user_id, video_id, watch_count), schemas.INTERACTIONS, record)
+        call = (user_id, video_id, watch_count)
+        receipt = self._apply(call, schemas.INTERACTIONS, watch_log.record_events)
         return receipt.select("message", "current_popularity").first()
 
     def add_video(self, video_id: int, title: str, category: str) -> Row:

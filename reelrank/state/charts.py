@@ -73,6 +73,7 @@ def update_leaders(commit: Commit, new_totals: DataFrame, k: int) -> None:
 
 def update_trending(commit: Commit, day_totals: DataFrame, k: int) -> None:
     """Upsert changed totals per day and video, and correct the lists of their days, however old."""
-    changed, chart = DAY_TOTALS.upsert(commit, day_totals), ("day", "watches")
-    contenders = _contenders(commit.read(TRENDING), changed, commit.read(DAY_TOTALS), *chart)
+    DAY_TOTALS.upsert(commit, day_totals)
+    chart = ("day", "watches")
+    contenders = _contenders(commit.read(TRENDING), day_totals, commit.read(DAY_TOTALS), *chart)
     commit.replace(TRENDING, _top(contenders, *chart, k))

@@ -6,6 +6,7 @@ its rows into them and writes those partitions anew.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ _PART = "_part"
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
-    """A stored table that is written through :meth:`replace` and :meth:`upsert`."""
+    """A stored table with one row per ``key``, which is written through its own methods."""
 
     key: tuple[str, ...]
 
@@ -33,27 +34,29 @@ class KeyedTable(Table):
         rows = skew.materialize_if_large(rows)
         self._write(commit, rows, skew.input_bytes(rows) // limits.KEY_BYTES.of(rows) + 1, kept=[])
 
-    def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of those with their keys, and return them.
+    def update(
+        self, commit: Commit, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions of some ``keys`` by what ``change`` makes of their rows.
 
-        They are computed more than once if they are small. Once partitions have doubled in size,
-        the whole table is partitioned again.
+        It may add rows only for those keys. Once partitions have doubled in size, the whole table
+        is partitioned again.
         """
-        rows, stored = skew.materialize_if_large(rows), commit.view()
-        touched = self._folders_with(stored, rows)
+        stored = commit.view()
+        touched = self._folders_with(stored, keys)
         old = stored.read(self, touched)
-
-        def merged_with(others: DataFrame) -> DataFrame:
-            return others.join(rows, list(self.key), "left_anti").unionByName(rows)
-
-        outgrown = skew.input_bytes(old) > 2 * len(touched) * limits.KEY_BYTES.of(rows)
+        outgrown = skew.input_bytes(old) > 2 * len(touched) * limits.KEY_BYTES.of(old)
         if outgrown or self.name not in stored.tables:
-            self.replace(commit, merged_with(stored.read(self)))
+            self.replace(commit, change(stored.read(self)))
         else:
             entry = stored.tables[self.name]
             untouched = sorted(set(entry["folders"]) - set(touched))
-            self._write(commit, merged_with(old), entry.get("parts", 1), untouched)
-        return rows
+            self._write(commit, change(old), entry.get("parts", 1), untouched)
+
+    def upsert(self, commit: Commit, rows: DataFrame) -> None:
+        """Put ``rows``, which are read more than once, in place of those with their keys."""
+        key = list(self.key)
+        self.update(commit, rows, lambda old: old.join(rows, key, "left_anti").unionByName(rows))
 
     def _folders_with(self, snapshot: Snapshot, keys: DataFrame) -> list[str]:
         entry = snapshot.tables.get(self.name, {"folders": []})

@@ -24,12 +24,12 @@ def add_viewers(commit: Commit, watches: DataFrame) -> None:
         .groupBy("video_id")
         .agg(F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("sketch"))
     )
-    if SKETCHES.name in commit.base.tables:
-        touched = sketches.select("video_id")
-        stored = SKETCHES.read_for(commit.base, watches).join(touched, "video_id", "left_semi")
+
+    def united_with(stored: DataFrame) -> DataFrame:
         both = sketches.unionByName(stored).groupBy("video_id")
-        sketches = both.agg(F.hll_union_agg("sketch").alias("sketch"))
-    SKETCHES.upsert(commit, sketches)
+        return both.agg(F.hll_union_agg("sketch").alias("sketch"))
+
+    SKETCHES.update(commit, watches, united_with)
 
 
 def estimate_viewers(snapshot: Snapshot) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,33 +26,25 @@ EVENT_RECEIPTS = Table(
 EVENTS = Feed("watch_events", EVENT_RECEIPTS)
 
 
-class Recorded(NamedTuple):
-    """The ``receipts`` of some events, and the new ``totals`` of the videos that they touch."""
-
-    receipts: DataFrame
-    totals: DataFrame
-
-
 def import_log(commit: Commit, log: DataFrame) -> None:
     """Make ``log`` the stored log, and store its totals."""
     TOTALS.replace(commit, popularity.watch_totals(commit.replace(LOG, log)))
 
 
-def record_events(commit: Commit, events: DataFrame) -> Recorded:
-    """Log ``events``, give each a receipt and upsert the totals of their videos.
+def record_events(commit: Commit, events: DataFrame) -> DataFrame:
+    """Log ``events`` and add them to the totals; store and return a receipt for each.
 
-    The log is never read, and of the totals only the partitions that hold those videos.
+    The log is never read, and of the totals only the partitions that hold the events' videos.
     """
-    stored = TOTALS.read_for(commit.view(), events)
-    version = F.lit(commit.base.version)
-    receipts = popularity.running_popularity(events, stored).withColumn("version", version)
-    receipts, totals, _ = side_by_side(
+    receipts = popularity.running_popularity(events, TOTALS.read_for(commit.view(), events))
+    receipts = receipts.withColumn("version", F.lit(commit.base.version))
+    stored, *_ = side_by_side(
         commit.spark,
         partial(commit.append, EVENT_RECEIPTS, receipts),
-        partial(TOTALS.upsert, commit, popularity.new_totals(events, stored)),
         partial(commit.append, LOG, popularity.as_log_rows(events)),
+        partial(TOTALS.update, commit, events, partial(popularity.totals_after, events)),
     )
-    return Recorded(popularity.as_receipts(receipts), totals)
+    return popularity.as_receipts(stored)
 
 
 def receipts_of(snapshot: Snapshot, events: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.functions.fields import event_watches, utc_clock
 from reelrank.operators.encoders import Encoder
+from reelrank.operators.popularity import new_totals
 from reelrank.operators.validation import ENDPOINTS, route_calls
 from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.sources.store import Commit, Store
@@ -68,8 +69,11 @@ def store_writer(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
-def _record(commit: Commit, events: DataFrame) -> watch_log.Recorded:
-    return watch_log.record_events(commit, watch_log.EVENTS.claim(commit, events))
+def _record(commit: Commit, events: DataFrame) -> DataFrame:
+    """Record those of the events that are new, and return them."""
+    new = watch_log.EVENTS.claim(commit, events)
+    watch_log.record_events(commit, new)
+    return new
 
 
 def popularity_writer(events: DataFrame, store: Store) -> DataStreamWriter:
@@ -88,7 +92,9 @@ def leader_writer(events: DataFrame, store: Store, k: int) -> DataStreamWriter:
         charts.rank_leaders(commit, k)
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        charts.update_leaders(commit, _record(commit, batch).totals, k)
+        new = _record(commit, batch)
+        changed = new_totals(new, watch_log.TOTALS.read_for(commit.base, new))
+        charts.update_leaders(commit, materialize(changed), k)
 
     return store_writer(events, store, "events", update)
 
