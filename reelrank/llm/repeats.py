@@ -9,7 +9,7 @@ is suffix-sorted and searched on its Burrows-Wheeler transform. Hashes only rout
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -124,6 +124,7 @@ def _copy_pieces(
                 "anchor": pieces.anchors,
                 "start": (rows["start"].to_numpy() + offsets).astype(np.int32),
                 "content": flat.cut(pieces.starts, pieces.ends + length - 1).to_binary(),
+                "copies": rows["copies"],
             }
         )
 
@@ -169,48 +170,51 @@ def _suspect_stretches(docs: DataFrame, length: int, anchor_length: int) -> Data
 
     noted = with_notes(docs.select("doc_id", "text"), suspects).where(F.col("runs").isNotNull())
     noted = noted.select(row_key(), E.let(F.col("text").cast("binary"), stretches).alias("found"))
-    return noted.select(KEY, F.inline_outer("found"))
+    return noted.select(KEY, F.inline_outer("found"), F.lit(1).cast("long").alias("copies"))
 
 
-def _repeats_among(
-    stretches: DataFrame, length: int, anchor_length: int
-) -> Iterator[DataFrame]:
-    """Tables of the ``span`` that each run of repeated windows covers in its document.
+def _repeats_among(stretches: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """For each key of ``stretches``, the ``repeat_spans`` that its repeated windows cover.
 
-    An anchor with too many distinct pieces for one shard, such as a line found in a third of all
-    documents, is cut again by longer anchors. At worst those are the windows themselves.
+    An anchor may have too many distinct pieces for one shard, like a line that is found in a third
+    of all documents. Those pieces are then searched as a corpus of their own, with longer anchors.
+    At worst the anchors are the windows themselves.
     """
     copy = partial(_copy_pieces, length=length, anchor_length=anchor_length)
-    pieces = stretches.mapInArrow(copy, f"{KEY_FIELD}, anchor BIGINT, start INT, content BINARY")
-    pieces = materialize(pieces.withColumn("piece_hash", F.xxhash64("content")))
-    distinct = materialize(pieces.groupBy(*_PIECE, "content").agg(F.count("*").alias("copies")))
+    columns = f"{KEY_FIELD}, anchor BIGINT, start INT, content BINARY, copies BIGINT"
+    pieces = stretches.mapInArrow(copy, columns).withColumn("piece_hash", F.xxhash64("content"))
+    pieces = materialize(pieces)
+    distinct = materialize(pieces.groupBy(*_PIECE, "content").agg(F.sum("copies").alias("copies")))
 
     shard_bytes = SHARD_BYTES.of(pieces)
     size = F.sum(F.length("content"))
     too_large = (size > shard_bytes) & F.lit(anchor_length < length)
     anchors = distinct.groupBy("anchor").agg(size.alias("size"), too_large.alias("crowded"))
     total, any_crowded = anchors.agg(F.sum("size"), F.bool_or("crowded")).first()
+    shards = (total or 0) // shard_bytes + 1
     if any_crowded:
         crowded = materialize(anchors.where("crowded").select("anchor"))
-        distinct = skew.salted_join(distinct, crowded, "anchor", "left_anti")
-        rest = skew.salted_join(pieces, crowded, "anchor", "left_semi")
-        longer = min(length, anchor_length + max(1, length // 2))
-        yield from _repeats_among(rest.select(KEY, "start", "content"), length, longer)
-
-    shard = skew.hash_part((total or 0) // shard_bytes + 1, "anchor")
-    matches = (
-        distinct.withColumn("shard", shard)
-        .repartition(skew.shuffle_tasks(distinct), "shard")
-        .groupBy("shard")
-        .applyInArrow(
-            lambda rows: _search_shard(rows, length),
-            "anchor BIGINT, piece_hash BIGINT, first BIGINT, stop BIGINT",
+        as_key = F.struct(F.col("anchor").alias("doc_id"), F.col("piece_hash").alias("text_hash"))
+        rest = skew.salted_join(distinct, crowded, "anchor", "left_semi").select(
+            as_key.alias(KEY), F.lit(0).alias("start"), "content", "copies"
         )
-    )
-    start = F.col("start")
-    yield skew.salted_join(pieces.drop("content"), materialize(matches), _PIECE).select(
-        KEY, E.span(start + F.col("first"), start + F.col("stop")).alias("span")
-    )
+        longer = min(length, anchor_length + max(1, length // 2))
+        nested = _repeats_among(rest, length, longer).select(f"{KEY}.*", F.inline("repeat_spans"))
+        others = skew.salted_join(distinct, crowded, "anchor", "left_anti")
+        matches = _search_shards(others, shards, length).union(nested)
+    else:
+        matches = _search_shards(distinct, shards, length)
+
+    span = E.span(F.col("start") + F.col("first"), F.col("start") + F.col("stop"))
+    placed = skew.salted_join(pieces.drop("content"), materialize(matches), _PIECE)
+    return placed.groupBy(KEY).agg(E.merged(F.collect_set(span)).alias("repeat_spans"))
+
+
+def _search_shards(distinct: DataFrame, shards: int, length: int) -> DataFrame:
+    sharded = distinct.withColumn("shard", skew.hash_part(shards, "anchor"))
+    groups = sharded.repartition(skew.shuffle_tasks(distinct), "shard").groupBy("shard")
+    columns = "anchor BIGINT, piece_hash BIGINT, first BIGINT, stop BIGINT"
+    return groups.applyInArrow(lambda rows: _search_shard(rows, length), columns)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
@@ -226,8 +230,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
         raise ValueError("min_length must be positive")
     anchor_length = max(1, min_length * 8 // 25)
     stretches = _suspect_stretches(docs, min_length, anchor_length)
-    spans = reduce(DataFrame.union, _repeats_among(stretches, min_length, anchor_length))
-    runs = spans.groupBy(KEY).agg(E.merged(F.collect_set("span")).alias("repeat_spans"))
+    runs = _repeats_among(stretches, min_length, anchor_length)
 
     def kept(data):
         parts = F.transform(
