@@ -80,6 +80,8 @@ def write_tokens(
                 }
             )
             offset += len(ids)
+            # The allocator would keep the encoder's hash tables, even while the worker is idle.
+            pa.default_memory_pool().release_unused()
 
     # The last two columns split an id, or even a row, that makes up much of the corpus.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
