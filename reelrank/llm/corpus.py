@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.limits import Limit
+from reelrank.llm.bloom import BloomFilter
 from reelrank.operators import skew
 from reelrank.sources.scratch import materialize
 
 KEY = "row_key"
 KEY_FIELD = f"{KEY} STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
-# Findings that take no more memory than this are broadcast, which spares the texts a shuffle.
+# Findings that take no more memory than this are broadcast, which spares the texts a shuffle. Of
+# larger ones, a Bloom filter of up to this size is, which spares the texts that have no finding.
 BROADCAST_BYTES = Limit("spark.reelrank.llm.broadcastBytes", 48 * 2**20)
 
 _ROW_OVERHEAD = 64
@@ -46,16 +48,37 @@ def fits_broadcast(written: DataFrame) -> bool:
     return (written.agg(size).first()[0] or 0) <= limit
 
 
+def _is_worth_filtering(keys: DataFrame, notes: DataFrame) -> bool:
+    """Whether a filter has a byte for each note, and both sides hash their keys alike."""
+    same_type = keys.dtypes[0][1] == dict(notes.dtypes)[KEY]
+    return same_type and notes.count() <= BROADCAST_BYTES.of(notes)
+
+
 def _join(docs: DataFrame, notes: DataFrame, how: str, key: Column | None) -> tuple[DataFrame, str]:
-    """Join under a prefix that no column of ``docs`` has; also return that prefix."""
+    """Join under a prefix that no column of ``docs`` has; also return that prefix.
+
+    An inner join is taken to have a note for nearly every row, so no filter is tried on it.
+    """
     prefix = "_note_"
     while any(name.lower().startswith(prefix) for name in docs.columns):
         prefix += "_"
     notes = materialize(notes)
-    notes = F.broadcast(notes) if fits_broadcast(notes) else notes
-    notes = notes.toDF(*(prefix + name for name in notes.columns))
+    renamed = notes.toDF(*(prefix + name for name in notes.columns))
     keyed = docs.withColumn(prefix, row_key() if key is None else key)
-    joined = keyed.join(notes, F.col(prefix) == F.col(prefix + KEY), how)
+    same_key = F.col(prefix) == F.col(prefix + KEY)
+
+    if fits_broadcast(notes):
+        joined = keyed.join(F.broadcast(renamed), same_key, how)
+    elif how != "inner" and _is_worth_filtering(keyed.select(prefix), notes):
+        noted = BloomFilter.of(notes, F.xxhash64(KEY), BROADCAST_BYTES.of(notes))
+        passes = f"{prefix}_passes"
+        marked = noted.mark(keyed, F.xxhash64(prefix), passes)
+        joined = marked.where(F.col(passes)).join(renamed, same_key, how)
+        if how != "left_semi":
+            joined = joined.unionByName(marked.where(~F.col(passes)), allowMissingColumns=True)
+        joined = joined.drop(passes)
+    else:
+        joined = keyed.join(renamed, same_key, how)
     return joined.drop(prefix, prefix + KEY), prefix
 
 
