@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from reelrank.limits import Limit
 from reelrank.llm import corpus
 from reelrank.llm import expressions as E
+from reelrank.llm.bloom import BloomFilter
 from reelrank.llm.corpus import KEY
 from reelrank.operators import skew
 from reelrank.sources.scratch import materialize
 
-# Memory that one broadcast set of benchmark windows may take. A larger benchmark is split into
-# blocks of this size, and the corpus is scanned once for each.
+# Memory that one broadcast set of benchmark windows may take. Of a larger benchmark, only the
+# hashes are broadcast, as Bloom filters of this size, and the corpus is scanned once for each.
 BLOCK_BYTES = Limit("spark.reelrank.llm.benchmarkBlockBytes", 64 * 2**20)
 
 # All of ASCII but letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _ROW_BYTES, _WORD_BYTES = 96, 16
+_FILTER_BYTES_PER_WINDOW = 2
 
 
 def normalised_words(text: Column | str) -> Column:
@@ -42,58 +44,71 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return rows.where(F.size("window") > 0).distinct()
 
 
-def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """Per distinct document: how many ``rows`` it has, ``n_words``, hit ``spans`` and ``items``."""
-    hash_set = (
-        windows.groupBy("window")
-        .agg(F.collect_set("item").alias("items"))
-        .withColumn("hash", F.xxhash64(_word_hashes("window")))
-    )
+def _hash_set(windows: DataFrame) -> DataFrame:
+    distinct = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
+    return distinct.withColumn("hash", F.xxhash64(_word_hashes("window")))
+
+
+def _probes(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``hash`` of the ``words`` of each document from every ``start``, at every ``width``."""
     start, width, n_words = F.col("start"), F.col("width"), F.size("words")
-    # The position after the last word is probed too, so that every document leaves a row.
-    is_end = (start == n_words) & (width == widths[0])
-    is_hit = F.col("window").isNotNull() & (F.slice("words", start + 1, width) == F.col("window"))
     return (
         docs.select(corpus.row_key(), normalised_words("text").alias("words"))
         .withColumn("hashes", _word_hashes("words"))
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), n_words)))
         .withColumn("hash", F.xxhash64(F.slice("hashes", start + 1, width)))
-        .join(F.broadcast(hash_set), "hash", "left")
-        .where(is_end | is_hit)
-        .select(
-            KEY,
-            n_words.cast("long").alias("n_words"),
-            is_end.alias("is_end"),
-            F.when(~is_end, E.span(start, start + F.size("window"))).alias("span"),
-            F.when(~is_end, F.col("items")).alias("items"),
-        )
-        .groupBy(KEY, "n_words")
-        .agg(
-            F.count_if("is_end").alias("rows"),
-            E.merged(F.collect_set("span")).alias("spans"),
-            _all_items(),
-        )
+        .withColumn("n_words", n_words.cast("long"))
+        # The position after the last word is probed too, so that every document leaves a row.
+        .withColumn("is_end", (start == n_words) & (width == widths[0]))
     )
 
 
-def _all_items() -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+def _probed_words() -> Column:
+    return F.slice("words", F.col("start") + 1, F.col("width"))
+
+
+def _broadcast_hits(probes: DataFrame, hash_set: DataFrame) -> DataFrame:
+    """The probes that end a document or equal a ``window``, verified where the document lies."""
+    is_hit = F.col("window").isNotNull() & (_probed_words() == F.col("window"))
+    return probes.join(F.broadcast(hash_set), "hash", "left").where(F.col("is_end") | is_hit)
+
+
+def _filtered_hits(probes: DataFrame, hash_set: DataFrame) -> DataFrame:
+    """The same for a benchmark of any size: what passes a filter is verified after a shuffle."""
+    hash_set, limit = materialize(hash_set), BLOCK_BYTES.of(probes)
+    blocks = hash_set.count() * _FILTER_BYTES_PER_WINDOW // limit + 1
+    block = skew.hash_part(blocks, "hash")
+
+    def scan(number: int) -> DataFrame:
+        members = BloomFilter.of(hash_set.where(block == number), F.col("hash"), limit)
+        marked = members.mark(probes, F.col("hash"), "passes")
+        passed = marked.where((F.col("passes") | F.col("is_end")) & (block == number))
+        columns = [KEY, "n_words", "is_end", "start", "hash", _probed_words().alias("probed")]
+        return materialize(passed.select(columns))
+
+    passed = reduce(DataFrame.union, map(scan, range(blocks)))
+    hits = skew.salted_join(passed.where("NOT is_end"), hash_set, "hash").where("probed = window")
+    return hits.unionByName(passed.where("is_end"), allowMissingColumns=True)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Per distinct document: how many ``rows`` it has, ``n_words``, hit ``spans`` and ``items``."""
     windows = materialize(_benchmark_windows(benchmark, window_words))
     content = F.octet_length(F.concat_ws("", "item", "window"))
     size = F.sum(content + _WORD_BYTES * F.size("window") + _ROW_BYTES)
     total, widths = windows.agg(size, F.collect_set(F.size("window"))).first()
-    widths, blocks = sorted(widths) or [window_words], (total or 0) // BLOCK_BYTES.of(docs) + 1
-    if blocks == 1:
-        return _scan(docs, windows, widths)
-
-    block = skew.hash_part(blocks, "item", "window")
-    scans = [materialize(_scan(docs, windows.where(block == n), widths)) for n in range(blocks)]
-    spans = E.merged(F.flatten(F.collect_list("spans"))).alias("spans")
-    return reduce(DataFrame.union, scans).groupBy(KEY, "n_words", "rows").agg(spans, _all_items())
+    find_hits = _broadcast_hits if (total or 0) < BLOCK_BYTES.of(docs) else _filtered_hits
+    hits = find_hits(_probes(docs, sorted(widths) or [window_words]), _hash_set(windows))
+
+    start, is_hit = F.col("start"), ~F.col("is_end")
+    hits = hits.withColumn("span", F.when(is_hit, E.span(start, start + F.size("window"))))
+    spans, items = F.collect_set("span"), F.collect_set(F.when(is_hit, F.col("items")))
+    return hits.groupBy(KEY, "n_words").agg(
+        F.count_if("is_end").alias("rows"),
+        E.merged(spans).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(items))).alias("items"),
+    )
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:

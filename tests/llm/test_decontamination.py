@@ -10,6 +10,7 @@ from reelrank.llm import decontamination, jobs, jobs_sql
 from reelrank.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tests.llm.corpora import bag, frame, odd_rows, prose
 from tests.support.compare import run_sql
+from tests.support.runs import LOW_LIMITS, session_with
 
 LONG = prose(1, 25).split()
 ITEMS = [
@@ -67,7 +68,18 @@ def test_odd_rows(spark):
     assert (1, 16, 14, ("10", "9")) in found
 
 
-def test_a_benchmark_too_large_to_broadcast_is_taken_in_blocks(tight):
+def test_a_benchmark_too_large_to_broadcast_is_met_after_a_filter(tight):
+    rows = ROWS + [(1_000 + n, f"{n} nameless item", "web") for n in range(40)]
+    assert report(tight, rows) == bag(brute_force(rows, ITEMS))
+
+
+def test_a_benchmark_too_large_for_one_filter_is_taken_in_blocks(spark):
+    session = session_with(spark, LOW_LIMITS | {decontamination.BLOCK_BYTES.key: 20})
+    assert report(session, ROWS) == bag(brute_force(ROWS, ITEMS))
+
+
+def test_what_passes_a_filter_is_verified(tight, monkeypatch):
+    monkeypatch.setattr(decontamination, "_word_hashes", lambda own: F.transform(own, F.length))
     assert report(tight, ROWS) == bag(brute_force(ROWS, ITEMS))
 
 
