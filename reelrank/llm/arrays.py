@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text that is worked on at a time. Scratch arrays are some tens of times larger.
@@ -16,6 +17,8 @@ SLICE_BYTES = 2**19
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Flat(NamedTuple):
     """Sequences laid end to end: number ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -127,6 +130,20 @@ def small_batches(
             yield batch[rows]
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Have the jobs of the block pass batches of about ``size`` bytes to their tasks.
+
+    By default a batch takes up to 64 MiB, both outside the executor's heap and in Python.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def text_function(
     function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:

@@ -1,8 +1,9 @@
-"""Token ids from the ``tokenizers`` library, with each distinct word encoded only once."""
+"""Token ids from the ``tokenizers`` library, with recent words looked up, not encoded again."""
 
 from __future__ import annotations
 
 import json
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,10 @@ from tokenizers import Tokenizer
 from reelrank.llm import arrays
 from reelrank.llm.arrays import Flat
 
-_REMEMBERED_WORDS = 2**20
+# Remembered words are found through a table of hash slots, and all forgotten beyond this size.
+_REMEMBERED_BYTES = 40 * 2**20
+_SLOT_BITS = 22
+
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
 
@@ -50,6 +54,27 @@ def _opens_word(data: np.ndarray) -> np.ndarray:
     return opens
 
 
+class _Shelf:
+    """Sequences of numbers that grow in place. The first one is empty."""
+
+    def __init__(self, type_code: str) -> None:
+        self._data, self._offsets = array(type_code), array("q", [0, 0])
+
+    @property
+    def nbytes(self) -> int:
+        return sum(len(part) * part.itemsize for part in (self._data, self._offsets))
+
+    def add(self, more: Flat) -> np.ndarray:
+        """Append sequences and return their places."""
+        first = len(self._offsets) - 1
+        self._offsets.frombytes((len(self._data) + more.offsets[1:]).tobytes())
+        self._data.frombytes(more.data.tobytes())
+        return np.arange(first, len(self._offsets) - 1)
+
+    def take(self, places: np.ndarray) -> Flat:
+        return Flat(np.asarray(self._data), np.asarray(self._offsets)).take(places)
+
+
 class Encoder:
     """Encodes the batches of one task. The ids equal those of encoding each text as a whole."""
 
@@ -82,31 +107,35 @@ class Encoder:
         return Flat(ids.data, ids.offsets[np.searchsorted(edges, offsets)])
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = Flat(np.empty(0, np.uint32), np.zeros(1, np.int64))
+        self._words, self._ids = _Shelf("B"), _Shelf("I")
+        self._places = np.zeros(2**_SLOT_BITS, np.int32)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode those of the distinct words that are new; return where all are remembered."""
-        if len(self._words) > _REMEMBERED_WORDS:
+        """Encode those of the distinct words that are new; return where all are remembered.
+
+        A slot names the last word that hashed to it, so a word that lost its slot counts as new.
+        """
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        data, offsets = flat = arrays.flatten(words)
+        slots = arrays.stretch_hasher(data)(offsets[:-1], offsets[1:]) >> np.uint64(64 - _SLOT_BITS)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places).to_binary(), words)
+        new = np.flatnonzero(is_new.to_numpy(zero_copy_only=False))
+
+        new_words = flat.take(new)
+        self._ids.add(self._encode_words(new_words))
+        places[new] = self._places[slots[new]] = self._words.add(new_words)
+        return places
 
+    def _encode_words(self, words: Flat) -> Flat:
         # Short strings are slow to encode, so words that open a token anyway are run together.
-        data, offsets = arrays.flatten(new)
+        data, offsets = words
         joins = _opens_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         joins[::_WORDS_PER_STRING] = False
         strings = Flat(data, offsets[np.append(~joins, True)]).to_binary().cast(pa.string())
         ids = self._encode_whole(strings).data
-        ends = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets[1:])
-
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = Flat(
-            np.concatenate([self._ids.data, ids]),
-            np.concatenate([self._ids.offsets, len(self._ids.data) + ends]),
-        )
-        return places
+        return Flat(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
 
     def _encode_whole(self, texts: pa.Array) -> Flat:
         parts, lengths = [np.empty(0, np.uint32)], []

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,9 @@ from reelrank.operators import skew
 # Stored input that one task sorts and encodes. The more, the fewer words are encoded twice.
 PART_BYTES = Limit("spark.reelrank.llm.tokenPartBytes", 32 * 2**20)
 
+# Text that Spark hands over at a time. A shard gathers the ids of several such batches.
+_BATCH_BYTES = 2**19
+
 _SHARDS = (
     "part INT, offset BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, doc_lengths ARRAY<BIGINT>, "
     + GRAMMAR_COLUMNS
@@ -52,8 +56,8 @@ def write_tokens(
 ) -> None:
     """Encode every text, append ``end_id`` and store the ids in order of ``doc_id``.
 
-    ``folder`` must not hold tokens yet. A shard covers about ``shard_bytes`` of text, or one longer
-    document. A null or empty text is stored as ``end_id`` alone. Each repeated row is stored, rows
+    ``folder`` must not hold tokens yet. A shard ends once it covers ``shard_bytes`` of whole
+    texts. A null or empty text is stored as ``end_id`` alone. Each repeated row is stored, rows
     with equal ids follow the hash of their text, and null ids come last. No rows give an empty
     stream. Other columns are ignored.
     """
@@ -64,18 +68,17 @@ def write_tokens(
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, offset = None, 0
-        for batch in arrays.small_batches(batches, limit=shard_bytes):
-            encoder = encoder or Encoder(definition.value, by_words)
-            encoded = encoder.encode(batch["text"])
-            ids = np.insert(encoded.data, encoded.offsets[1:], end_id)
+        encoder, offset = cache(lambda: Encoder(definition.value, by_words)), 0
+        slices = _encoded(batches, encoder, end_id, min(shard_bytes, 2 * _BATCH_BYTES))
+        for shard in _in_shards(slices, shard_bytes):
+            ids = shard["ids"].flatten().to_numpy()
             yield pa.record_batch(
                 {
-                    "part": batch["part"][:1],
+                    "part": shard["part"][:1],
                     "offset": [offset],
                     "n_tokens": [len(ids)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "doc_lengths": [np.diff(encoded.offsets) + 1],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(shard)], shard["doc_id"]),
+                    "doc_lengths": [shard["ids"].value_lengths().to_numpy().astype(np.int64)],
                     **{name: [data] for name, data in Grammar.compress(ids).to_columns().items()},
                 }
             )
@@ -97,7 +100,8 @@ def write_tokens(
         .select("doc_id", "text", F.spark_partition_id().alias("part"))
         .mapInArrow(compress, _SHARDS)
     )
-    shards.write.options(**_LARGE_ROWS).parquet(f"{folder}/shards")
+    with arrays.batches_of(spark, _BATCH_BYTES):
+        shards.write.options(**_LARGE_ROWS).parquet(f"{folder}/shards")
 
     # One row per task of the write above.
     written = _read(spark, folder, "shards", _SHARDS)
@@ -106,6 +110,31 @@ def write_tokens(
     sizes.select("part", start.alias("part_start")).write.parquet(f"{folder}/parts")
 
 
+def _encoded(
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int, limit: int
+) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Slices of the rows with ``ids`` in place of ``text``, and the bytes that the texts took."""
+    for batch in arrays.small_batches(batches, limit=limit):
+        data, offsets = encoder().encode(batch["text"])
+        ids = arrays.Flat(np.insert(data, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        yield batch.drop_columns("text").append_column("ids", ids.to_lists()), batch["text"].nbytes
+
+
+def _in_shards(
+    slices: Iterable[tuple[pa.RecordBatch, int]], shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring slices until they cover ``shard_bytes`` of text."""
+    waiting, covered = [], 0
+    for rows, size in slices:
+        waiting.append(rows)
+        covered += size
+        if covered >= shard_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, covered = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _count_parts(docs: DataFrame) -> int:
     size, slots = skew.input_bytes(docs), skew.task_slots(docs)
     if size >= _UNKNOWN_SIZE:

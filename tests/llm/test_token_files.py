@@ -12,11 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelrank.llm import jobs
+from reelrank.llm import encoding, jobs
 from reelrank.llm.encoding import Encoder, splits_at_words
 from reelrank.llm.grammar import Grammar
-from reelrank.llm.token_files import read_range, read_tokens, write_tokens
+from reelrank.llm.token_files import read_range, read_shards, read_tokens, write_tokens
 from tests.llm.corpora import bag, frame, odd_rows, prose, tokenizer_file
+from tests.support.runs import session_with
 
 FRAGMENTS = [*" \n\t,.'<7é  　\x1c\x85😀", "  ", "a", "Word", "'s", "'ll", "<|endoftext|>"]
 
@@ -43,6 +44,14 @@ def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == list(map(ids_of, texts))
 
 
+def test_words_that_share_a_slot_or_are_forgotten_keep_their_ids(path, ids_of, monkeypatch):
+    monkeypatch.setattr(encoding, "_SLOT_BITS", 4)
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 5_000)
+    crowded = Encoder(Path(path).read_text(), by_words=True)
+    for text in [prose(n % 3, 50) for n in range(12)] + [None, ""]:
+        assert crowded.encode(pa.array([text], pa.string())).data.tolist() == ids_of(text)
+
+
 def test_only_plain_byte_level_tokenizers_are_split_at_words(path):
     assert splits_at_words(Path(path).read_text())
     assert not splits_at_words(Path(tokenizer_file("word_bpe_49k.json")).read_text())
@@ -84,6 +93,16 @@ def test_odd_rows_round_trip_in_order(spark, path, ids_of, tmp_path):
         assert [token for part in parts for token in part.ids] == stream[start:stop]
 
 
+def test_a_shard_spans_batches_and_the_session_keeps_its_batch_size(spark, path, tmp_path):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    two_rows = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}
+    session = session_with(spark, two_rows | {setting: "9m"})
+    rows = [(n, prose(n, 20), "web") for n in range(300)]
+    write_tokens(frame(session, rows), str(tmp_path), path, end_id=2)
+    assert set(bag(read_shards(session, str(tmp_path)), "part").values()) == {1}
+    assert session.conf.get(setting) == "9m"
+
+
 def test_no_rows(spark, path, tmp_path):
     write_tokens(frame(spark, []), str(tmp_path), path, end_id=2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
