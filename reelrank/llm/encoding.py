@@ -14,8 +14,8 @@ from reelrank.llm import arrays
 from reelrank.llm.arrays import Flat
 
 # Remembered words are found through a table of hash slots, and all forgotten beyond this size.
-_REMEMBERED_BYTES = 40 * 2**20
-_SLOT_BITS = 22
+_REMEMBERED_BYTES = 72 * 2**20
+_SLOT_BITS = 23
 
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
@@ -76,7 +76,7 @@ class _Shelf:
 
 
 class Encoder:
-    """Encodes the batches of one task. The ids equal those of encoding each text as a whole."""
+    """Encodes one batch after another. The ids equal those of encoding each text as a whole."""
 
     def __init__(self, definition: str, by_words: bool) -> None:
         self._tokenizer = Tokenizer.from_str(definition)

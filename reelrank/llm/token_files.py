@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -27,11 +26,11 @@ from reelrank.llm.expressions import valid_text
 from reelrank.llm.grammar import GRAMMAR_COLUMNS, Grammar
 from reelrank.operators import skew
 
-# Stored input that one task sorts and encodes. The more, the fewer words are encoded twice.
+# Stored input that one task sorts and encodes.
 PART_BYTES = Limit("spark.reelrank.llm.tokenPartBytes", 32 * 2**20)
 
 # Text that Spark hands over at a time. A shard gathers the ids of several such batches.
-_BATCH_BYTES = 2**19
+_BATCH_BYTES = 2**20
 
 _SHARDS = (
     "part INT, offset BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, doc_lengths ARRAY<BIGINT>, "
@@ -63,12 +62,19 @@ def write_tokens(
     """
     spark = docs.sparkSession
     text = Path(tokenizer_file).read_text(encoding="utf-8")
-    definition, by_words = spark.sparkContext.broadcast(text), splits_at_words(text)
+    shared, by_words = spark.sparkContext.broadcast({"definition": text}), splits_at_words(text)
+
+    def encoder() -> Encoder:
+        # A worker keeps its copy of a broadcast from task to task and drops it with the stage,
+        # which is just as long as the encoder's words are worth remembering.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], by_words)
+        return shared.value["encoder"]
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, offset = cache(lambda: Encoder(definition.value, by_words)), 0
+        offset = 0
         slices = _encoded(batches, encoder, end_id, min(shard_bytes, 2 * _BATCH_BYTES))
         for shard in _in_shards(slices, shard_bytes):
             ids = shard["ids"].flatten().to_numpy()
