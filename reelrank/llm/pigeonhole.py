@@ -31,6 +31,8 @@ CELL_CODES = Limit("spark.reelrank.llm.cellCodes", 4096)
 _BITS = 64
 _CHUNK_BITS = 11
 _PAIRS_AT_ONCE = 2**20
+_FIRST_TRIES, _MORE_TRIES = 4, 8
+_STRIDE = 1_000_003
 _INDEXED = -1
 
 
@@ -190,30 +192,68 @@ def _in_blocks(items: np.ndarray, fan_out: int) -> Iterator[np.ndarray]:
     return (items[start : start + step] for start in range(0, len(items), step))
 
 
+class _Cell:
+    """The distinct ``codes`` of a cell, with a label for the group that each is known to be in.
+
+    Those at the positions ``indexed`` are filed in one bucket for each of their ``values``.
+    """
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray, indexed: np.ndarray) -> None:
+        self.codes, self.labels = codes, np.arange(len(codes))
+        self._indexed = indexed[np.lexsort((indexed, values[indexed]))]
+        self._values = values[self._indexed]
+        self._buckets = self._values.searchsorted(self._values)
+
+    def link(self, probes: np.ndarray, wanted: np.ndarray, distance: int) -> None:
+        """Join each probe to the codes within ``distance`` in the bucket of its ``wanted`` value.
+
+        Only *strangers*, the codes of other groups, can add a link. A group's members share an
+        allowance of tries, which grows until each has tried all its strangers in one pass. Near
+        copies merge early on and are not compared again.
+        """
+        starts = self._values.searchsorted(wanted)
+        sizes = self._values.searchsorted(wanted, "right") - starts
+        going, allowance = sizes > 0, _FIRST_TRIES
+        while going.any():
+            probes, starts, sizes = probes[going], starts[going], sizes[going]
+            members, own_starts, own_ends = self._by_group(probes, starts)
+            strangers = sizes - (own_ends - own_starts)
+            tries = np.minimum(strangers, -(-allowance // np.maximum(own_ends - own_starts, 1)))
+            # A lone code begins with its neighbours, and the members of a group all over the place.
+            skipped = (probes - self.labels[probes]) * _STRIDE
+            for some in arrays.bounded_slices(tries, _PAIRS_AT_ONCE):
+                each = np.arange(some.start, some.stop).repeat(tries[some])
+                nth = arrays.ranges(skipped[some], tries[some]) % strangers[each]
+                # Going round the bucket from the end of the probe's group meets just the strangers.
+                places = starts[each] + (own_ends[each] + nth - starts[each]) % sizes[each]
+                self._verify(probes[each], members[places], distance)
+            going, allowance = tries < strangers, allowance * _MORE_TRIES
+
+    def _by_group(self, probes: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The index with each bucket sorted by group, and the bounds of each probe's own there."""
+        keys = self._buckets * len(self.codes) + self.labels[self._indexed]
+        order = np.argsort(keys, kind="stable")
+        keys, own = keys[order], buckets * len(self.codes) + self.labels[probes]
+        return self._indexed[order], keys.searchsorted(own), keys.searchsorted(own, "right")
+
+    def _verify(self, left: np.ndarray, right: np.ndarray, distance: int) -> None:
+        near = np.bitwise_count((self.codes[left] ^ self.codes[right]).view(np.uint64)) <= distance
+        self.labels = merge_labels(self.labels, left[near], right[near])
+
+
 def _probe_cell(rows: pa.Table, partitions: list[_Partition], distance: int) -> pa.Table:
     """Look up and verify the probes of a cell; return a spanning forest of what is linked."""
     partition = partitions[rows["cell"][0].as_py() % len(partitions)]
     codes, nodes = np.unique(rows["code"].to_numpy(), return_inverse=True)
     values = _project(_bits(codes), partition.bits[: partition.inner_bits])
-    radii, labels = rows["radius"].to_numpy(), np.arange(len(codes))
-    indexed = nodes[radii == _INDEXED]
-    indexed = indexed[np.argsort(values[indexed])]
-    index = values[indexed]
-
+    radii = rows["radius"].to_numpy()
+    cell = _Cell(codes, values, nodes[radii == _INDEXED])
     for radius in range(radii.max() + 1):
         flips = _flips(partition.inner_bits, radius)
         for probes in _in_blocks(nodes[radii == radius], len(flips)):
-            wanted = (values[probes, None] ^ flips).ravel()
-            starts = np.searchsorted(index, wanted)
-            counts = np.searchsorted(index, wanted, "right") - starts
-            probes = np.repeat(probes, len(flips))
-            for some in arrays.bounded_slices(counts, _PAIRS_AT_ONCE):
-                left = np.repeat(probes[some], counts[some])
-                right = indexed[arrays.ranges(starts[some], counts[some])]
-                near = np.bitwise_count((codes[left] ^ codes[right]).view(np.uint64)) <= distance
-                labels = merge_labels(labels, left[near], right[near])
-    linked = labels != np.arange(len(codes))
-    return pa.table({"node": codes[linked], "other": codes[labels[linked]]})
+            cell.link(probes.repeat(len(flips)), (values[probes, None] ^ flips).ravel(), distance)
+    linked = cell.labels != np.arange(len(codes))
+    return pa.table({"node": codes[linked], "other": codes[cell.labels[linked]]})
 
 
 def link_codes(codes: DataFrame, distance: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from reelrank.llm import jobs
-from reelrank.llm.pigeonhole import allocate_radii, group_bits, link_codes
+from reelrank.llm.pigeonhole import _Cell, allocate_radii, group_bits, link_codes
 from reelrank.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from reelrank.sources.scratch import materialize
 from reelrank.sources.small_tables import small_table
@@ -66,6 +66,33 @@ def test_no_link_is_lost_among_crowded_and_chained_codes(tight, distance):
     assert found == components(codes, near_pairs(codes, distance))
 
 
+@pytest.mark.parametrize("loose_bits", [12, 20, 28])
+def test_skipping_the_own_group_loses_no_link_in_full_buckets(loose_bits):
+    codes = np.unique(np.random.default_rng(loose_bits).integers(0, 2**loose_bits, 900))
+    everyone, values = np.arange(len(codes)), codes % 3
+    cell = _Cell(codes, values, indexed=everyone[::2])
+    cell.link(everyone[1::2], values[1::2], distance=4)
+
+    pairs = itertools.product(codes[1::2].tolist(), codes[::2].tolist())
+    near = [(a, b) for a, b in pairs if a % 3 == b % 3 and (a ^ b).bit_count() <= 4]
+    assert components(codes, zip(codes, codes[cell.labels])) == components(codes, near)
+
+
+def test_a_mass_of_near_copies_takes_a_few_comparisons_each():
+    compared = []
+
+    class CountingCell(_Cell):
+        def _verify(self, left, right, distance):
+            compared.append(len(left))
+            super()._verify(left, right, distance)
+
+    codes = np.unique(np.random.default_rng(0).integers(0, 2**20, 20_000))
+    everyone = np.arange(len(codes))
+    cell = CountingCell(codes, 0 * codes, everyone)
+    cell.link(everyone, 0 * codes, distance=4)
+    assert not cell.labels.any() and sum(compared) < 20 * len(codes)
+
+
 def test_the_radii_are_the_cheapest_that_keep_the_guarantee():
     costs = np.random.default_rng(0).random((3, 50, 6)).cumsum(axis=2)
     radii = allocate_radii(costs)
