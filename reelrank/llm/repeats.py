@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.limits import Limit
+from reelrank.limits import ROWS_PER_KEY, Limit
 from reelrank.llm import arrays, bwt
 from reelrank.llm import expressions as E
 from reelrank.llm.corpus import KEY, KEY_FIELD, row_key, with_notes
@@ -153,10 +153,12 @@ def _suspect_stretches(docs: DataFrame, length: int, anchor_length: int) -> Data
     locate = partial(_locate_pieces, length=length, anchor_length=anchor_length)
     places = materialize(docs.select(row_key(), "text").mapInArrow(locate, columns))
     twice = ((F.count("*") > 1) | F.bool_or("periodic")).alias("twice")
-    shared = materialize(places.groupBy("anchor").agg(twice).where("twice").select("anchor"))
+    parts = F.ceil(F.count("*") / ROWS_PER_KEY.of(docs)).cast("int").alias(skew.PARTS)
+    shared = materialize(places.groupBy("anchor").agg(twice, parts).where("twice").drop("twice"))
+    hot = skew.keys_to_split(shared)
     window_starts = E.span(F.col("start"), F.col("start") + F.col("windows"))
     suspects = (
-        places.join(shared, "anchor", "left_semi")
+        skew.join_with_hot_keys(places, shared.select("anchor"), ["anchor"], hot, "left_semi")
         .groupBy(KEY)
         .agg(E.merged(F.collect_set(window_starts)).alias("runs"))
     )
