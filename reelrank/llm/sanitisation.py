@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import corpus, personal_data
 from reelrank.llm import expressions as E
+from reelrank.llm.bloom import BloomFilter
 from reelrank.llm.corpus import KEY
 from reelrank.llm.personal_data import STANDARD_KINDS, WORD_CHARACTER, Kind
 from reelrank.operators import skew
@@ -69,11 +70,15 @@ def _find_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _narrowed(forms: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Ahead of a shuffle, drop the terms that a later join would, if the wanted ones are few."""
+    """Ahead of a shuffle, drop the terms that a later join would.
+
+    If the wanted terms are too many to broadcast, a Bloom filter of them lets a few others stay.
+    """
     terms = materialize(wanted.select(TERM).distinct())
-    if not corpus.fits_broadcast(terms):
-        return forms
-    return forms.join(F.broadcast(terms), TERM, "left_semi")
+    if corpus.fits_broadcast(terms):
+        return forms.join(F.broadcast(terms), TERM, "left_semi")
+    known = BloomFilter.of(terms, F.xxhash64(TERM), corpus.BROADCAST_BYTES.of(terms))
+    return known.mark(forms, F.xxhash64(TERM), "passes").where("passes").drop("passes")
 
 
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:

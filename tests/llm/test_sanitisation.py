@@ -13,10 +13,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import jobs
+from reelrank.llm import corpus, jobs
 from reelrank.llm.personal_data import listed_kind
 from reelrank.llm.sanitisation import Policy, measure_disclosure, sanitise
 from tests.llm.corpora import bag, frame, odd_rows
+from tests.support.runs import session_with
 
 
 def digits(match):
@@ -72,8 +73,10 @@ def test_disclosure_by_hand(spark):
     assert measured["q."] == pytest.approx(math.log(16 * 2 / (2 * 3)) / math.log(16 / 2))
 
 
-def test_telling_terms_are_generalised_or_removed(spark):
-    found = sanitise(frame(spark, CLINIC), Policy(max_disclosure=0.8)).collect()
+@pytest.mark.parametrize("limit", [2**20, 100], ids=["listed terms", "filtered terms"])
+def test_telling_terms_are_generalised_or_removed(spark, limit):
+    session = session_with(spark, {corpus.BROADCAST_BYTES.key: limit})
+    found = sanitise(frame(session, CLINIC), Policy(max_disclosure=0.8)).collect()
     assert {row.doc_id: row.sanitised for row in found if row.private_spans} == {
         1: "Write to [REMOVED] at [EMAIL]",
         2: f"Write to [REMOVED] or w. at [EMAIL].{' ' * 100}[REMOVED] 😀 Quills",
