@@ -29,23 +29,64 @@ _LEGAL_WORDING = (
     "licens", "licenc", "copyright", "rights reserved", "public domain", "permission", "warrant",
     "redistribut", "free software", "applicable law", "creative commons", "cc by", "cc0",
 )
+# A phrase may be wrapped, with a line break and comment marks between its words.
+_LEGAL = "|".join(phrase.replace(" ", r"[^\p{L}\p{N}]++") for phrase in _LEGAL_WORDING)
+# Lines without a word, such as a bare comment mark, end a paragraph of a header.
+_WORDLESS_LINES = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+# A comment between delimiters, or a run of lines that start with the same mark.
+_COMMENT_BLOCK = (
+    r"(?msd)^[ \t]*+(?:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(\"{3}|'{3}).*?(?:\1|\z)"
+    r"|(//|--|[#*;%!'])[^\n]*+(?:\n[ \t]*+\2[^\n]*+)*+)"
+)
 _TERM = r"[0-9]++(?:\.[0-9]++)*+|\p{L}++"
 _NOTICE = "notice_hash"
 
 
 def _is_legal(text: Column) -> Column:
-    def has_wording(lowered: Column) -> Column:
-        return F.exists(F.lit(list(_LEGAL_WORDING)), lambda phrase: F.contains(lowered, phrase))
+    return F.lower(text).rlike(_LEGAL)
+
+
+def _passages(text: Column) -> Column:
+    """Each whole paragraph with legal wording, and each run of adjacent ones.
+
+    A grant may go on without such wording, so the runs are also formed with the next paragraph.
+    """
+
+    def runs(kept: Column) -> Column:
+        return F.split(F.array_join(kept, "\n", ""), r"\n{2,}+")
+
+    def with_runs(paragraphs: Column, legal: Column) -> Column:
+        def continued(part: Column, i: Column) -> Column:
+            closing = F.when(F.get(legal, i - 1).isNotNull(), F.concat(part, F.lit("\n")))
+            return F.coalesce(legal[i], closing)
+
+        found = F.concat(legal, runs(legal), runs(F.transform(paragraphs, continued)))
+        return F.filter(found, lambda passage: passage != "")
 
-    return E.let(F.lower(text), has_wording)
+    def among(paragraphs: Column) -> Column:
+        legal = F.transform(paragraphs, lambda part: F.when(_is_legal(part), part))
+        return E.let(legal, lambda bound: with_runs(paragraphs, bound))
+
+    return E.let(F.split(text, _WORDLESS_LINES), among)
+
+
+def _headers(text: Column) -> Column:
+    """The lines, passages and comment blocks in which a file has legal wording."""
+
+    def with_passages(blocks: Column) -> Column:
+        return F.concat(blocks, F.flatten(F.transform(F.array_append(blocks, text), _passages)))
+
+    lines = F.filter(F.split(text, "\n"), _is_legal)
+    lines = E.let(lines, lambda legal: F.array_prepend(legal, F.array_join(legal, "\n")))
+    comments = F.filter(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0), _is_legal)
+    return F.concat(lines, E.let(comments, with_passages))
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
     """What of a file is compared with the templates: its legal text, whole and part by part."""
     paragraphs = F.array_prepend(F.filter(F.split(text, r"\n[ \t\r]*+\n"), _is_legal), text)
-    lines = F.filter(F.split(text, "\n"), _is_legal)
-    header = E.let(lines, lambda legal: F.array_prepend(legal, F.array_join(legal, "\n")))
-    return F.array_distinct(F.when(is_license_file, paragraphs).when(_is_legal(text), header))
+    found = F.when(is_license_file, paragraphs).when(_is_legal(text), _headers(text))
+    return F.array_distinct(found)
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -127,8 +168,9 @@ def scan_licenses(
     """Add the ``license`` that governs each row of ``path`` and ``text``.
 
     ``templates`` are pairs of a name and a text. A file named like LICENSE or COPYING is compared
-    with them whole and by paragraph. The header of another file is all its lines with legal
-    wording, wherever they stand, and is compared whole and by line. The best match counts.
+    with them whole and by paragraph. In another file, legal wording locates the notices, wherever
+    they stand. The whole paragraph and comment block around it are compared, as are runs of such
+    paragraphs, and the lines with that wording, singly and together. The best match counts.
     Terms weigh by how few of the licences use them, so a verdict depends on no other file's text.
     Also added are the ``license_cosine``, the ``license_path`` of the file that says so, and the
     ``license_origin``: ``own``, ``inherited`` or ``none``, for which the other three are null.

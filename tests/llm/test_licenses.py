@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+import textwrap
 
 import pytest
 
@@ -53,6 +55,32 @@ def test_notices_and_the_nearest_licence_file_decide(session, request):
     assert found == bag((row[0], *row[2:]) for row in TREE)
 
 
+def test_wrapped_headers_are_compared_whole(spark):
+    # The holder, the disclaimer and the code are made up for the test.
+    holder = "Copyright (c) 2020 Nobody Example. All rights reserved."
+    disclaimer = 'THIS SOFTWARE IS PROVIDED "AS IS" AND ALL WARRANTIES ARE DISCLAIMED.'
+    code = "\n".join(f"value{n} = compute({n})" for n in range(2_000))
+    styles = [("", "# ", ""), ("", "// ", ""), ("/*\n", " * ", " */\n"), ("<!-- ", "", "--> ")]
+    styles += [('"""', "", '"""\n'), ("", "", "\n")]
+    files, expected = [("LICENSE", FULL["Apache-2.0"])], [("LICENSE", "Apache-2.0", "own")]
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"):
+        clauses = [holder, *re.split(r"(?<=[.:]) ", FULL[name]), disclaimer]
+        for width, gap, newline in [(72, "\n\n", "\n"), (76, "\n", "\n"), (80, "\n\n", "\r\n")]:
+            for number, (opening, mark, closing) in enumerate(styles):
+                wrapped = gap.join(textwrap.fill(part, width - len(mark)) for part in clauses)
+                header = "".join(f"{mark}{line}\n" for line in wrapped.split("\n"))
+                path = f"{name}/{width}/{number}"
+                files.append((path, f"{opening}{header}{closing}{code}".replace("\n", newline)))
+                expected.append((path, name, "own"))
+    found = scan_licenses(frame(spark, files, FILES))
+    assert bag(found, "path", "license", "license_origin") == bag(expected)
+
+
+def test_wording_is_found_across_a_line_break(spark):
+    header = "# " + FULL["Unlicense"].replace("public domain", "public\n# domain")
+    assert scan_licenses(frame(spark, [("a.py", header)], FILES)).first().license == "Unlicense"
+
+
 def test_the_cosine_by_hand(spark):
     templates = [("A", "license red"), ("B", "license blue")]
     (row,) = scan_licenses(frame(spark, [("f", "license red fox")], FILES), templates).collect()
