@@ -25,6 +25,7 @@ from reelrank.sources.scratch import materialize
 TERM = "term"
 
 _ENTITY = ["kind", "entity"]
+_TEXT = "text_hash"
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 
 
@@ -37,10 +38,12 @@ def initial(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term co-occurs with an entity within ``reach`` characters of it. It is risky if it does so in
+    A term co-occurs with an entity in every document that holds both. It is risky if it does so in
     ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. One text is enough
-    by default, since a name found nowhere but beside one address tells all about it. ``generalise``
-    maps a lower-case term to a broader one, or to null if there is none.
+    by default, since a name found nowhere but beside one address tells all about it. If an entity
+    is in just one text, counts cannot tell its name from any other rare word there, so the term
+    must also stand within ``reach`` characters of it. ``generalise`` maps a lower-case term to a
+    broader one, or to null if there is none.
     """
 
     kinds: Sequence[Kind] = STANDARD_KINDS
@@ -81,26 +84,77 @@ def _narrowed(forms: DataFrame, wanted: DataFrame) -> DataFrame:
     return known.mark(forms, F.xxhash64(TERM), "passes").where("passes").drop("passes")
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    form = F.explode(_forms(F.col("context"), policy)).alias(TERM)
-    near = mentions.select(KEY, "rows", *_ENTITY, form).where(F.col(TERM).isNotNull()).distinct()
-    texts = F.count_distinct(F.col(KEY)["text_hash"]).alias("texts")
-    pairs = near.groupBy(*_ENTITY, TERM).agg(F.sum("rows").alias("n_both"), texts)
-    pairs = materialize(pairs.where(F.col("texts") >= policy.min_texts).drop("texts"))
+def _disclosure(n_both: Column, documents: int) -> Column:
+    content = F.log(float(documents) / F.col("n_entity"))
+    mutual = content + F.log(n_both / F.col("n_term"))
+    return F.coalesce(F.try_divide(mutual, content), F.lit(0.0))
+
+
+def _entities(holders: DataFrame, merged: bool) -> DataFrame:
+    """Each entity's numbers of documents and of ``texts``, and the ``lead`` that stands for it.
 
+    Entities of the very same texts mask terms in the same places, so they can be ``merged``.
+    """
+    text_set = F.struct(F.sum(F.col(_TEXT).cast("decimal(38)")), F.bit_xor(F.xxhash64(_TEXT)))
+    counts = F.sum("rows").alias("n_entity"), F.count("*").alias("texts")
+    entities = materialize(holders.groupBy(*_ENTITY).agg(*counts, text_set.alias("text_set")))
+    if not merged:
+        return entities.withColumn("lead", F.struct(*_ENTITY))
+    leads = entities.groupBy("text_set").agg(F.min(F.struct(*_ENTITY)).alias("lead"))
+    return materialize(skew.salted_join(entities, leads, "text_set"))
+
+
+def _all_forms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """Every ``term`` of each distinct text of the holders."""
+    texts = corpus.only(docs, holders).select("text").distinct()
+    forms = _forms(F.col("text"), policy).alias(TERM)
+    listed = materialize(texts.select(F.xxhash64("text").alias(_TEXT), forms))
+    return listed.withColumn(TERM, F.explode(TERM)).where(F.col(TERM).isNotNull())
+
+
+def _disclosures(
+    docs: DataFrame, mentions: DataFrame, policy: Policy, to_mask: bool = False
+) -> DataFrame:
+    """All pairs of an entity and a term or, ``to_mask``, only those that can change a text."""
+    documents = docs.count()
     holders = mentions.select(KEY, "rows", *_ENTITY).distinct()
-    entities = holders.groupBy(*_ENTITY).agg(F.sum("rows").alias("n_entity"))
-    everywhere = docs.select(F.explode(_forms(F.col("text"), policy)).alias(TERM))
-    terms = materialize(_narrowed(everywhere, pairs).groupBy(TERM).count().toDF(TERM, "n_term"))
+    holders = holders.groupBy(*_ENTITY, F.col(KEY)[_TEXT].alias(_TEXT))
+    holders = materialize(holders.agg(F.sum("rows").alias("rows"), F.min(KEY).alias(KEY)))
+    entities = _entities(holders, merged=to_mask)
 
-    content = F.log(float(docs.count()) / F.col("n_entity"))
-    mutual = content + F.log(F.col("n_both") / F.col("n_term"))
-    counted = skew.salted_join(skew.salted_join(pairs, terms, TERM), entities, _ENTITY)
-    return counted.withColumn("disclosure", F.coalesce(F.try_divide(mutual, content), F.lit(0.0)))
+    single = entities.where("texts = 1")
+    contexts = skew.salted_join(mentions.select(*_ENTITY, "context"), single, _ENTITY)
+    form = F.explode(_forms(F.col("context"), policy)).alias(TERM)
+    near = contexts.select("lead.*", "n_entity", "texts", form).where(F.col(TERM).isNotNull())
+    near = materialize(near.distinct()).withColumn("n_both", F.col("n_entity"))
+
+    is_lead = F.col("lead") == F.struct(*_ENTITY)
+    recurring = entities.where((F.col("texts") > 1) & is_lead).select(*_ENTITY, "n_entity")
+    holders = materialize(skew.salted_join(holders, recurring, _ENTITY))
+    forms = _all_forms(docs, holders, policy)
+
+    everywhere = docs.select(F.explode(_forms(F.col("text"), policy)).alias(TERM))
+    wanted = forms.select(TERM).union(near.select(TERM))
+    terms = materialize(_narrowed(everywhere, wanted).groupBy(TERM).count().toDF(TERM, "n_term"))
+
+    shared = skew.salted_join(skew.salted_join(forms, terms, TERM), holders, _TEXT)
+    if to_mask:
+        # A term that falls short even if all the entity's documents have it needs no count.
+        at_best = _disclosure(F.least("n_entity", "n_term"), documents)
+        shared = shared.where(at_best >= policy.max_disclosure)
+    counts = F.sum("rows").alias("n_both"), F.count("*").alias("texts")
+    return (
+        shared.groupBy(*_ENTITY, TERM, "n_term", "n_entity")
+        .agg(*counts)
+        .unionByName(skew.salted_join(near, terms, TERM))
+        .where(F.col("texts") >= policy.min_texts)
+        .select(*_ENTITY, TERM, "n_both", "n_term", "n_entity")
+        .withColumn("disclosure", _disclosure(F.col("n_both"), documents))
+    )
 
 
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The ``disclosure`` of each ``kind`` and ``entity`` by each ``term`` that occurs near it.
+    """The ``disclosure`` of each ``kind`` and ``entity`` by each ``term`` that co-occurs with it.
 
     It rests on counts of documents over the whole corpus: ``n_both``, ``n_term`` and ``n_entity``.
     An entity that is in every document holds no information, and its disclosure is 0.
@@ -110,7 +164,7 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _term_spans(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Where a term discloses an entity of its own document, and the term's ``replacement``."""
-    risky = _disclosures(docs, mentions, policy)
+    risky = _disclosures(docs, mentions, policy, to_mask=True)
     risky = risky.where(F.col("disclosure") >= policy.max_disclosure).select(*_ENTITY, TERM)
     risky, held = materialize(risky), mentions.select(KEY, *_ENTITY)
 

@@ -9,6 +9,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,42 @@ def test_telling_terms_are_generalised_or_removed(spark, limit):
     }
 
 
+@pytest.mark.parametrize("beside", [0, 17], ids=["always far", "mostly near"])
+def test_a_name_counts_anywhere_in_the_documents_of_an_address(spark, beside):
+    def letter(n, name, address):
+        return f"Dear {name}, {'all is well ' * (1 if n < beside else 20)}{'!' * n} {address}"
+
+    rows = [(n, letter(n, "Zorba", "q@example.org"), "") for n in range(20)]
+    rows += [(n, letter(n, "Zed", "bye"), "") for n in range(20, 60)]
+    found = sanitise(frame(spark, rows)).where("sanitised != text")
+    expected = ((n, letter(n, "z.", "[EMAIL]")) for n in range(20))
+    assert bag(found, "doc_id", "sanitised") == bag(expected)
+
+
+def test_terms_of_recurring_entities_equal_brute_force(tight):
+    draw = random.Random(1)
+    addresses = ["a@x.example b@x.example", "c@x.example", "c@x.example d@x.example", "", "", ""]
+    words = [(f"w{draw.randrange(40)}", f"v{n % 12}", f"u{n % 3}", "all") for n in range(48)]
+    rows = [(n, f"{' '.join(w)}{' ' * 90}{addresses[n % 6]}", "") for n, w in enumerate(words)]
+    rows += rows[:3] + [(99, rows[0][1], "")]
+    held = [set(text.split()) for _, text, _ in rows]
+    both = Counter((a, b) for terms in held for a in terms for b in terms)
+
+    def tells(term, entity):
+        content = math.log(len(rows) / both[entity, entity])
+        return (content + math.log(both[term, entity] / both[term, term])) / content >= 0.7
+
+    expected = [
+        (doc_id, *word.span())
+        for doc_id, text, _ in rows
+        for word in re.finditer(r"\w+", text[:90])
+        if any(tells(word[0], entity) for entity in text[90:].split())
+    ]
+    found = sanitise(frame(tight, rows), Policy(max_disclosure=0.7)).collect()
+    spans = ((r.doc_id, s.start, s.end) for r in found for s in r.private_spans if s.kind == "term")
+    assert expected and bag(spans) == bag(expected)
+
+
 def test_listed_entities_and_a_taxonomy(spark):
     rows = [(1, "Zorbitol treats Moon Fever", ""), (2, "for moon fever take zorbitol daily", "")]
     rows += [(n, f"take aspirin for what it treats {n}", "") for n in range(3, 12)]
