@@ -77,12 +77,16 @@ def matches(kind: Kind, reach: int) -> Column:
     """The leftmost, non-overlapping matches in ``text``, as :func:`locate` takes them.
 
     A valid match has an ``entity`` and a ``context``: the whole words within ``reach`` characters,
-    up to the next match. The others only serve to count the characters before a valid one.
+    whatever else matches there. The others only serve to count the characters before a valid one.
     """
 
     def describe(found: Column, gaps: Column) -> Column:
-        def one(match: Column, number: Column) -> Column:
-            before, after, is_valid = gaps[number], gaps[number + 1], kind.valid(match)
+        def one(match: Column, number: Column, pieces: Column) -> Column:
+            # No match is empty, so this many pieces span the reach. Cutting the text by offsets
+            # would walk it from its start for every match.
+            back, is_valid = F.least(number, F.lit(reach + 1)), kind.valid(match)
+            before = F.concat_ws("", F.slice(pieces, number - back + 1, back), gaps[number])
+            after = F.concat_ws("", F.slice(pieces, number + 2, reach + 1))
             # The word at the edge may be cut off, so it goes; a short gap has a space there.
             left = F.right(F.concat(F.lit(" "), before), F.lit(reach + 1))
             right = F.left(F.concat(after, F.lit(" ")), F.lit(reach + 1))
@@ -91,13 +95,16 @@ def matches(kind: Kind, reach: int) -> Column:
             return F.struct(
                 F.lit(kind.name).alias("kind"),
                 number.alias("number"),
-                F.length(before).alias("gap"),
+                F.length(gaps[number]).alias("gap"),
                 F.length(match).alias("length"),
                 F.when(is_valid, kind.identity(match)).alias("entity"),
                 F.when(is_valid, context).alias("context"),
             )
 
-        return F.transform(found, one)
+        def each(pieces: Column) -> Column:
+            return F.transform(found, lambda match, number: one(match, number, pieces))
+
+        return E.let(F.zip_with(gaps, found, lambda gap, match: F.concat_ws("", gap, match)), each)
 
     def if_any_valid(found: Column) -> Column:
         described = E.let(F.split(text, pattern), lambda gaps: describe(found, gaps))

@@ -120,6 +120,14 @@ def test_terms_of_recurring_entities_equal_brute_force(tight):
     assert expected and bag(spans) == bag(expected)
 
 
+def test_other_matches_do_not_end_a_context(spark):
+    card = "4111 1111 1111 1111"
+    text = f"Far Wren {'12,' * 25}{card} exp 12/27, holder Zorba Quill{',34' * 15} Edge Out"
+    measured = measure_disclosure(frame(spark, [(1, text, ""), (2, "exp 12/27, holder", "")]))
+    words = measured.where("disclosure = 1 AND term NOT LIKE '%.'")
+    assert {row.term for row in words.collect()} == {"wren", "zorba", "quill", "34", "edge"}
+
+
 def test_listed_entities_and_a_taxonomy(spark):
     rows = [(1, "Zorbitol treats Moon Fever", ""), (2, "for moon fever take zorbitol daily", "")]
     rows += [(n, f"take aspirin for what it treats {n}", "") for n in range(3, 12)]
