@@ -22,6 +22,9 @@ _JOBS = {
         jobs.token_counts,
         jobs.toxicity_scores,
         jobs.personal_data_spans,
+        jobs.repeating_runs,
+        jobs.vector_codes,
+        jobs.secret_spans,
     )
 }
 

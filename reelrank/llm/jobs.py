@@ -6,6 +6,7 @@ or files, the report holds counts and digests of them.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +17,19 @@ from reelrank.llm.corpus import KEY, read_documents, read_table, with_notes
 from reelrank.llm.decontamination import find_contamination
 from reelrank.llm.licenses import scan_licenses
 from reelrank.llm.mixing import cycled_weights, plan_mix
+from reelrank.llm.periodic_runs import collapse_runs, longest_run
 from reelrank.llm.personal_data import STANDARD_KINDS
 from reelrank.llm.quality import MEASURES, LikelihoodRatio, assess_quality
 from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.sanitisation import TERM, sanitise
+from reelrank.llm.secret_scan import STANDARD_RULES, scan_secrets
 from reelrank.llm.simhash import near_duplicate_groups
 from reelrank.llm.token_counts import UnigramModel, count_tokens, read_pieces
 from reelrank.llm.token_files import read_tokens, write_tokens
 from reelrank.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from reelrank.sources.scratch import new_folder
+from reelrank.llm.vector_codes import compress_vectors
+from reelrank.operators.skew import salted_join
+from reelrank.sources.scratch import materialize, new_folder
 
 END_OF_DOCUMENT = 2
 MIX = {"weights": cycled_weights(3, 1, 2), "total_share": 1.5, "max_repeats": 2}
@@ -34,6 +39,11 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _listed(spans: Column) -> Column:
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(parts, ",")
+
+
 def is_held_out() -> Column:
     """True for the fifth of all ids whose labels are kept back to evaluate a classifier."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
@@ -140,15 +150,66 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(name: str) -> Column:
         return F.filter("private_spans", lambda span: span["kind"] == name)
 
-    def listed(spans: Column) -> Column:
-        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(parts, ",")
-
     entities = F.filter("private_spans", lambda span: span["kind"] != TERM)
     return sanitise(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(k.name)).cast("long").alias(f"n_{k.name}") for k in STANDARD_KINDS),
-        F.sha2(listed(entities), 256).alias("base_sha256"),
-        listed(F.col("private_spans")).alias("spans"),
+        F.sha2(_listed(entities), 256).alias("base_sha256"),
+        _listed(F.col("private_spans")).alias("spans"),
         F.sha2(E.or_empty("sanitised"), 256).alias("sanitised_sha256"),
     )
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its number of runs, the longest, and digests of the runs and of the rest."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = collapse_runs(docs.select("doc_id", "text"), min_words=12)
+    return found.withColumn("longest", longest_run("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeating_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document says the same words over and over, and what is left without that."""
+    return report_runs(read_documents(spark, data_dir))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of ``embeddings`` as eight bytes, with its error and that of its whole label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codes, books = compress_vectors(vectors, parts=8, entries=16, rounds=6, keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    # Structs are equal even if their fields are null, so null labels join like any other.
+    labelled = codes.withColumn("label", F.struct("label"))
+    errors = materialize(labelled.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return salted_join(labelled, errors, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials; the counts are of those that stand in the clear."""
+    clear = F.filter("secrets", lambda secret: F.size(secret["wrappings"]) == 0)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(clear, lambda secret: secret["kind"] == kind)).cast("long")
+
+    return scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(rule.kind).alias(f"n_{rule.kind}") for rule in STANDARD_RULES),
+        F.sha2(_listed(clear), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+        (F.size("secrets") - F.size(clear)).cast("long").alias("n_wrapped"),
+    )

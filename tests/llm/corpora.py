@@ -21,7 +21,8 @@ CLASHING = (
     "row_key", "_note_", "_note_row_key", "score", "kept", "spans", "words", "start", "size",
     "copies", "rows", "count", "code", "leader", "part", "n_tokens", "n_words", "term", "kind",
     "toxic", "weight", "target", "license", "folder", "runs", "private_spans", "repeat_spans",
-    "rules", "risky", "cut_spans", "a.b",
+    "rules", "risky", "cut_spans", "collapsed", "secrets", "redacted", "error", "row", "point",
+    "distances", "sums", "a.b",
 )
 
 
