@@ -20,9 +20,15 @@ from reelrank.service import Recommender
 from reelrank.session import create_session
 from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.store import Store
+from reelrank.state.answers import REQUEST_POOLS
+from reelrank.state.charts import DAY_TOTALS
+from reelrank.state.viewer_sketches import SKETCHES
+from reelrank.state.watch_log import TOTALS
 
 Job = Callable[..., DataFrame]
 
+_AGGREGATES = {table.name: table for table in (TOTALS, DAY_TOTALS, SKETCHES, REQUEST_POOLS)}
+
 
 def find_jobs() -> dict[str, Job]:
     """By name, the public functions of ``(spark, data_dir)`` among the batch and stream jobs."""
@@ -68,12 +74,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshot = Store(spark, args.store).snapshot()
     if args.table:
-        snapshot.read(args.table).show()
+        snapshot.read(_AGGREGATES.get(args.table, args.table)).show()
     else:
         facts = {
             "version": snapshot.version,
             "tables": sorted(snapshot.tables),
-            "attachments": {name: snapshot.attachment(name) for name in snapshot.attachments},
             "positions": snapshot.positions,
             "properties": snapshot.properties,
         }

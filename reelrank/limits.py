@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -14,9 +14,10 @@ class Limit:
     key: str
     default: int
 
-    def of(self, frame: DataFrame) -> int:
-        """The bound in force in the session that ``frame`` belongs to."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+    def of(self, source: DataFrame | SparkSession) -> int:
+        """The bound in force in a session, or in the one that a table belongs to."""
+        session = source.sparkSession if isinstance(source, DataFrame) else source
+        return int(session.conf.get(self.key, str(self.default)))
 
 
 # Inputs up to this size cannot overload a task, so they are not searched for hot keys.
@@ -25,9 +26,11 @@ SMALL_INPUT_BYTES = Limit("spark.reelrank.smallInputBytes", 16 * 2**20)
 # A key with more rows than this is split over several tasks.
 ROWS_PER_KEY = Limit("spark.reelrank.rowsPerKey", 100_000)
 
-# A side of a vector search with no more vectors than this is broadcast. Beyond it, comparing a
-# vector costs more than shuffling it, so a broadcast would save little.
-BROADCAST_VECTORS = Limit("spark.reelrank.broadcastVectors", 4096)
+# One broadcast block of a vector search: its vectors, and the matches that a task keeps for them.
+BROADCAST_BYTES = Limit("spark.reelrank.broadcastBytes", 32 * 2**20)
+
+# Each block costs a scan of the other side. With more blocks than this, both sides are tiled.
+BROADCAST_BLOCKS = Limit("spark.reelrank.broadcastBlocks", 16)
 
 # Vector elements of one side that a task holds at a time: 131,072 vectors of 64 numbers.
 TILE_VALUES = Limit("spark.reelrank.tileValues", 2**23)
@@ -47,5 +50,8 @@ CO_VIEWS_PER_TASK = Limit("spark.reelrank.coViewsPerTask", 2_000_000)
 # Links of a graph that one task joins into groups at a time.
 LINKS_PER_TASK = Limit("spark.reelrank.linksPerTask", 1_000_000)
 
-# Size of one partition of a keyed table, the unit that an upsert rewrites.
-KEY_BYTES = Limit("spark.reelrank.keyPartitionBytes", 32 * 2**20)
+# After every so many appended batches, a table is checked for whether folding them would pay.
+FOLD_BATCHES = Limit("spark.reelrank.foldBatches", 16)
+
+# What finding and opening the files of one batch costs a reader, as a number of bytes read.
+BATCH_OPEN_BYTES = Limit("spark.reelrank.batchOpenBytes", 4 * 2**20)

@@ -9,6 +9,7 @@ from reelrank import defaults
 from reelrank.functions.fields import clean_category, video_text
 from reelrank.functions.vectors import has_direction, is_finite, is_usable
 from reelrank.operators.encoders import DELIVERED, Encoder
+from reelrank.operators.lookup import rows_with_keys
 from reelrank.operators.skew import salted_join
 from reelrank.sources.scratch import materialize
 
@@ -35,6 +36,11 @@ def common_dimension(videos: DataFrame) -> int | None:
     return winner["length"] if winner else None
 
 
+def search_dimension(videos: DataFrame, dimension: int | None) -> int:
+    """The given dimension or, for None, the common one of the videos."""
+    return dimension or common_dimension(videos) or defaults.DIMENSION
+
+
 def vector_status(dimension: int | None) -> Column:
     """``ok``, or why a row's embedding cannot be searched."""
     length = F.array_size("embedding")
@@ -55,8 +61,8 @@ def judge_submissions(
     ``failed`` and left the id free; later ones, and all whose id is in ``videos``, are
     ``duplicate``. The texts of the latter never reach the encoder.
     """
-    ids = submissions.select("video_id").distinct()
-    stored = videos.join(ids, "video_id", "left_semi").select("video_id", F.lit(1).alias("stored"))
+    taken = rows_with_keys(videos.select("video_id"), submissions, "video_id")
+    stored = taken.withColumn("stored", F.lit(1))
     is_free = F.col("stored").isNull()
     encoded = materialize(
         salted_join(submissions, stored, "video_id", "left").withColumn(

@@ -20,7 +20,9 @@ from reelrank.functions.matrices import grouped_sums, to_vectors, unit_rows
 from reelrank.functions.vectors import is_usable
 from reelrank.sources.scratch import materialize
 
-_CACHED_TOKENS = 2**18
+# Vector components that a task remembers of the tokens it has seen, and that it sums at a time.
+_CACHED_COMPONENTS = 2**26
+_COMPONENTS_AT_ONCE = 2**20
 
 
 class Encoder(Protocol):
@@ -40,7 +42,7 @@ class Encoder(Protocol):
 def token_hasher(dimension: int) -> Callable[[pa.ListArray], pa.ListArray]:
     """A function from lists of tokens to their vectors, which remembers the tokens it has seen."""
 
-    @lru_cache(_CACHED_TOKENS)
+    @lru_cache(min(2**18, _CACHED_COMPONENTS // dimension))
     def positive_components(token: str) -> bytes:
         """Per component, 1 if the MD5 of ``token:component`` starts with a hex digit below 8."""
         texts = (f"{token}:{component}".encode() for component in range(dimension))
@@ -76,7 +78,9 @@ class TokenHashEncoder:
 
         @F.arrow_udf("array<float>")
         def hash_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(token_hasher(dimension), batches)
+            encode, step = token_hasher(dimension), max(1, _COMPONENTS_AT_ONCE // dimension)
+            for texts in batches:
+                yield from (encode(texts[at : at + step]) for at in range(0, len(texts), step))
 
         return hash_tokens(tokens(text))
 

@@ -41,7 +41,8 @@ def with_popularity(videos: DataFrame, totals: DataFrame) -> DataFrame:
 
 def look_up_popularity(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``popularity_score`` to rows of which many may name the same video."""
-    joined = salted_join(rows, narrow_to(totals, rows, "video_id"), "video_id", "left")
+    wanted = narrow_to(totals.select("video_id", "total"), rows, "video_id")
+    joined = salted_join(rows, wanted, "video_id", "left")
     return joined.withColumn("popularity_score", popularity_score()).drop("total")
 
 
@@ -51,24 +52,11 @@ def rows_of_videos(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return kept.select(*rows.columns)
 
 
-def totals_after(events: DataFrame, totals: DataFrame) -> DataFrame:
-    """``totals`` with the watches of ``events`` added."""
-    added = events.select("video_id", event_watches().alias("total")).dropna()
-    return added.unionByName(totals).groupBy("video_id").agg(F.sum("total").alias("total"))
-
-
-def new_totals(events: DataFrame, totals: DataFrame) -> DataFrame:
-    """The totals, after ``events``, of just the videos that those touch."""
-    # Narrowing the totals first lets a small batch be broadcast instead of shuffling them all.
-    touched = totals.join(events.select("video_id").distinct(), "video_id", "left_semi")
-    return totals_after(events, touched)
-
-
 def running_popularity(events: DataFrame, totals: DataFrame) -> DataFrame:
     """Each event with its video's ``total_before`` all of them, and the total just after it."""
     counted = events.select("seq", "user_id", "video_id", event_watches().alias("watch_count"))
     running = running_totals(
-        salted_join(counted, narrow_to(totals, events, "video_id"), "video_id", "left"),
+        salted_join(counted, totals.select("video_id", "total"), "video_id", "left"),
         keys=["video_id"],
         order=["seq"],
         amounts={"added": F.col("watch_count")},
@@ -89,7 +77,7 @@ def as_receipts(applied: DataFrame) -> DataFrame:
 
 def interaction_receipts(events: DataFrame, totals: DataFrame) -> DataFrame:
     """Acknowledge each event with its video's total just after it, starting from ``totals``."""
-    return as_receipts(running_popularity(events, totals))
+    return as_receipts(running_popularity(events, narrow_to(totals, events, "video_id")))
 
 
 def popularity_at_arrival(candidates: DataFrame, totals: DataFrame, events: DataFrame) -> DataFrame:

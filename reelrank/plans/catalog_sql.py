@@ -6,14 +6,11 @@ TEXT_CATALOG = f"""
 SELECT video_id, title, category, coalesce(total, 1) AS popularity_score, embedding
 FROM {sql.HASHED_VIDEOS} LEFT JOIN {sql.totals()} USING (video_id)"""
 
-VECTOR_STATUS = """
-WITH common AS (
-    SELECT len(embedding) AS length FROM videos WHERE length > 0
-    GROUP BY ALL ORDER BY count(*) DESC, length LIMIT 1),
-checked AS (
+VECTOR_STATUS = f"""
+WITH checked AS (
     SELECT video_id, embedding, len(embedding)::INT AS dim,
            CASE WHEN coalesce(dim, 0) = 0 THEN 'missing'
-                WHEN dim <> (FROM common) THEN 'wrong_length'
+                WHEN dim <> {sql.COMMON_DIMENSION} THEN 'wrong_length'
                 WHEN dim <> len(list_filter(embedding, lambda x: isfinite(x))) THEN 'not_finite'
                 ELSE 'ok' END AS status
     FROM videos)
@@ -40,3 +37,22 @@ UPDATED_CATALOG = f"""
 SELECT video_id, title, category, coalesce(total, 1) AS popularity_score,
        seq IS NOT NULL AS is_new, {sql.usable()} AS searchable
 FROM {sql.GROWN_CATALOG} LEFT JOIN {sql.totals(sql.FULL_LOG)} USING (video_id)"""
+
+PUBLISHED_CATALOG = f"""
+SELECT video_id, seq AS added_seq, nullif(title, '') AS title, nullif(category, '') AS category,
+       coalesce(total, 1) AS popularity_score, embedding
+FROM (FROM {sql.HASHED_VIDEOS} UNION ALL BY NAME FROM {sql.admitted(sql.HASHED_SUBMISSIONS)})
+LEFT JOIN {sql.totals(sql.FULL_LOG)} USING (video_id)"""
+
+
+def _text_lists(dimension: int) -> str:
+    requests = sql.hashed("requests", "query_id", "query_text", dimension)
+    videos = sql.hashed("videos", "video_id", sql.VIDEO_TEXT, dimension)
+    pairs = sql.pairs(requests, videos, compare=sql.ROUNDED, dimension=dimension)
+    return f"(WITH {pairs}, {sql.ranked(compare=sql.ROUNDED)} {sql.LISTS})"
+
+
+LISTS_ACROSS_ENCODERS = f"""
+SELECT query_id, wide.rank, video_id, narrow.rank AS old_rank, 1536 AS dim,
+       wide.l2_sq, wide.final_score
+FROM {_text_lists(1536)} wide LEFT JOIN {_text_lists(64)} narrow USING (query_id, video_id)"""

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.operators import ranking
+from reelrank.operators.experiments import assign_arms, compare_arms
 from reelrank.operators.popularity import look_up_popularity, watch_totals
 from reelrank.operators.skew import salted_join
 from reelrank.search.coverage import count_good_matches
 from reelrank.search.exact import ExactIndex
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.scratch import materialize
+from reelrank.sources.store import Store
 
 
 def _pools(spark: SparkSession, data_dir: str, factor: int = defaults.POOL_FACTOR) -> DataFrame:
@@ -149,3 +151,16 @@ def evaluate_blend_weights(
         )
     )
     return _report_all(summary, "weight", weights)
+
+
+def ab_test_readout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, experiment: str = "trial"
+) -> DataFrame:
+    """Split the users into two arms and compare their new events, allowing for their logged ones.
+
+    Each user's arm is stored as ``experiment_arms``.
+    """
+    arms = assign_arms(read_input(spark, data_dir, "users"), experiment)
+    arms = Store(spark, output_dir).publish(experiment_arms=arms).read("experiment_arms")
+    events = read_input(spark, data_dir, "watch_events")
+    return compare_arms(arms, before=read_log(spark, data_dir), during=events)

@@ -57,3 +57,28 @@ WITH {SHOWN_PAIRS},
 SELECT weight, count(place) AS judged_requests, avg(1 / place) AS mean_reciprocal_rank,
        avg((place <= 5)::DOUBLE) AS hit_rate
 FROM weights LEFT JOIN firsts USING (weight) GROUP BY ALL"""
+
+_ACTIVITY = """(
+    UNPIVOT (SELECT user_id, count(log.user_id) AS events, count(DISTINCT video_id) AS videos,
+                    sign(count(log.user_id))::BIGINT AS active
+             FROM users LEFT JOIN {} log USING (user_id) GROUP BY ALL)
+    ON events, videos, active INTO NAME metric VALUE amount)"""
+
+ARM_EFFECTS = f"""
+WITH measured AS (
+    SELECT metric, md5('trial:' || user_id) >= '8' AS treated, b.amount AS x, d.amount AS y
+    FROM {_ACTIVITY.format("interactions")} b
+    JOIN {_ACTIVITY.format("watch_events")} d USING (user_id, metric)),
+slopes AS (
+    SELECT metric, coalesce(covar_pop(x, y) / nullif(var_pop(x), 0), 0) AS theta
+    FROM measured GROUP BY ALL),
+arms AS (
+    SELECT metric, treated, count(*) AS users, avg(y) AS mean, avg(y - theta * x) AS adjusted,
+           var_samp(y - theta * x) / count(*) AS variance
+    FROM measured JOIN slopes USING (metric) GROUP BY ALL)
+SELECT metric, coalesce(c.users, 0) AS control_users, coalesce(t.users, 0) AS treatment_users,
+       c.mean AS control_mean, t.mean AS treatment_mean, t.adjusted - c.adjusted AS effect,
+       sqrt(c.variance + t.variance) AS std_error
+FROM (VALUES ('events'), ('videos'), ('active')) metrics(metric)
+LEFT JOIN (FROM arms WHERE NOT treated) c USING (metric)
+LEFT JOIN (FROM arms WHERE treated) t USING (metric)"""

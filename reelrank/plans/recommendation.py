@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.concurrency import side_by_side
 from reelrank.operators import ranking
-from reelrank.operators.admission import admitted, judge_submissions
+from reelrank.operators.admission import admitted, judge_submissions, search_dimension
 from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests_once
 from reelrank.operators.ordering import number_rows
 from reelrank.operators.popularity import look_up_popularity, watch_totals
@@ -32,13 +32,15 @@ def recommend(
     *,
     pool_factor: int = defaults.POOL_FACTOR,
     weight: float = defaults.POPULARITY_WEIGHT,
-    dimension: int = defaults.DIMENSION,
+    dimension: int | None = defaults.DIMENSION,
 ) -> DataFrame:
     """Answer every request with the best ``top_k`` of its twice ``top_k`` nearest videos.
 
-    Stores ``recommendations``, and ``skipped_requests`` with the reason why they got none.
+    Stores ``recommendations``, and ``skipped_requests`` with the reason why they got none. With
+    None, the ``dimension`` of the vectors is the commonest among the videos.
     """
     requests, videos = (read_input(spark, data_dir, name) for name in ("requests", "videos"))
+    dimension = search_dimension(videos, dimension)
     recommendations = ranking.recommend_videos(
         ranking.pool_queries(ranking.answerable(requests, dimension), pool_factor),
         ExactIndex.of_videos(videos, dimension=dimension),
@@ -112,17 +114,22 @@ def recommend_without_reuploads(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def retrieve_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pool_size: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pool_size: int = 20,
+    dimension: int | None = defaults.DIMENSION,
 ) -> DataFrame:
     """List each request's nearest videos with their catalog columns, for any re-ranker.
 
     The stored table ``candidates`` also has both vectors and any further catalog columns.
     """
     videos = read_input(spark, data_dir, "videos", further_columns=True)
-    queries = ranking.fixed_queries(read_input(spark, data_dir, "requests"), pool_size)
-    pools = ranking.retrieve(
-        queries.withColumn("query_embedding", F.col("embedding")), ExactIndex.of_videos(videos)
-    )
+    index = ExactIndex.of_videos(videos, dimension=search_dimension(videos, dimension))
+    requests = read_input(spark, data_dir, "requests")
+    queries = ranking.fixed_queries(requests, pool_size, index.dimension)
+    pools = ranking.retrieve(queries.withColumn("query_embedding", F.col("embedding")), index)
     candidates = ranking.describe(pools, videos, watch_totals(read_log(spark, data_dir)))
     stored = Store(spark, output_dir).publish(
         candidates=candidates.withColumnRenamed("pool_rank", "rank")

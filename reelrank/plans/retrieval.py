@@ -1,4 +1,8 @@
-"""Jobs that search the catalog exactly, by delivered vectors or by text."""
+"""Jobs that search the catalog exactly, by delivered vectors or by text.
+
+Delivered vectors take part if they have ``dimension`` numbers. With None, that is the commonest
+length among the videos.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +11,26 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank import defaults
 from reelrank.concurrency import side_by_side
 from reelrank.operators import ranking
+from reelrank.operators.admission import search_dimension
 from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests_once
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import COSINE, L2, Metric
 from reelrank.search.neighbours import nearest
 from reelrank.sources.inputs import read_input
 from reelrank.sources.store import Store
-from reelrank.state import catalog, startup
+from reelrank.state import catalog, startup, vector_table
 
 
-def _search_vectors(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
+def _search_vectors(
+    spark: SparkSession, data_dir: str, metric: Metric, dimension: int | None
+) -> DataFrame:
     videos = read_input(spark, data_dir, "videos")
-    requests = ranking.answerable(read_input(spark, data_dir, "requests"))
-    queries = requests.withColumnRenamed("top_k", "k")
-    return ranking.titled_hits(queries, ExactIndex.of_videos(videos, metric), videos)
+    index = ExactIndex.of_videos(videos, metric, search_dimension(videos, dimension))
+    requests = ranking.answerable(read_input(spark, data_dir, "requests"), index.dimension)
+    return ranking.titled_hits(requests.withColumnRenamed("top_k", "k"), index, videos)
 
 
 def _search_texts(store: Store, data_dir: str, encoder: Encoder, kind: str, k: int) -> DataFrame:
@@ -34,14 +42,35 @@ def _search_texts(store: Store, data_dir: str, encoder: Encoder, kind: str, k: i
     return catalog.search_videos(store.snapshot(), requests, encoder, kind, k)
 
 
-def l2_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+def l2_topk(
+    spark: SparkSession, data_dir: str, *, dimension: int | None = defaults.DIMENSION
+) -> DataFrame:
     """List each request's ``top_k`` videos by squared distance, nearest first."""
-    return _search_vectors(spark, data_dir, L2)
+    return _search_vectors(spark, data_dir, L2, dimension)
 
 
-def cosine_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+def cosine_topk(
+    spark: SparkSession, data_dir: str, *, dimension: int | None = defaults.DIMENSION
+) -> DataFrame:
     """List each request's ``top_k`` videos by cosine, most similar first."""
-    return _search_vectors(spark, data_dir, COSINE)
+    return _search_vectors(spark, data_dir, COSINE, dimension)
+
+
+def search_vector_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, metric: str = "l2"
+) -> DataFrame:
+    """List each request's ``top_k`` videos from the stored vector table, at its own dimension.
+
+    The table is the one that ``build_vector_table`` stores, and is built first if there is none.
+    ``metric`` is ``l2`` or ``cosine``. Requests of another dimension are an error.
+    """
+    store, requests = Store(spark, output_dir), read_input(spark, data_dir, "requests")
+    if not store.has(vector_table.VECTORS):
+        with store.commit() as commit:
+            vector_table.save_vectors(commit, read_input(spark, data_dir, "videos"))
+    index = vector_table.index_for(store.snapshot(), requests, Metric(metric))
+    queries = ranking.answerable(requests, index.dimension).withColumnRenamed("top_k", "k")
+    return nearest(queries, index).select("query_id", "rank", "video_id", "l2_sq", "cosine")
 
 
 def search_text_l2(
@@ -68,17 +97,20 @@ def search_text_cosine(
     return _search_texts(Store(spark, output_dir), data_dir, encoder, "cosine", k)
 
 
-def compare_retrieval(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+def compare_retrieval(
+    spark: SparkSession, data_dir: str, *, k: int = 3, dimension: int | None = defaults.DIMENSION
+) -> DataFrame:
     """Set each request's best videos by distance beside its best by cosine, rank by rank.
 
     The two agree on vectors of length 1, so disagreement points to vectors that are not.
     """
     videos = read_input(spark, data_dir, "videos")
-    queries = ranking.fixed_queries(read_input(spark, data_dir, "requests"), k)
+    index = ExactIndex.of_videos(videos, dimension=search_dimension(videos, dimension))
+    queries = ranking.fixed_queries(read_input(spark, data_dir, "requests"), k, index.dimension)
     # Every request is asked under both measures, so that one pass over the catalog serves them.
     asked = queries.withColumn("measure", F.explode(F.lit([L2.kind, COSINE.kind])))
     asked = asked.withColumn("is_l2", F.col("measure") == L2.kind)
-    hits = nearest(asked, ExactIndex.of_videos(videos))
+    hits = nearest(asked, index)
 
     def found(is_l2: bool, column: str) -> Column:
         return F.max(F.when(F.col("is_l2") == is_l2, F.col(column)))

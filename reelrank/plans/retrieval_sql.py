@@ -11,6 +11,10 @@ MOST_SIMILAR_VIDEOS = f"WITH {sql.pairs()} {_SIMILAR}"
 NEAREST_BY_TEXT = f"WITH {_TEXT_PAIRS} {_NEAREST}"
 MOST_SIMILAR_BY_TEXT = f"WITH {_TEXT_PAIRS} {_SIMILAR}"
 
+NEAREST_AT_COMMON_DIMENSION = f"""
+WITH {sql.pairs(dimension=sql.COMMON_DIMENSION)}
+SELECT query_id, l2_rank AS rank, video_id, l2_sq, cosine FROM pairs WHERE rank <= k"""
+
 DISTANCE_BESIDE_COSINE = f"""
 WITH {sql.pairs(k="3")}
 SELECT a.query_id, a.l2_rank AS rank, a.video_id AS l2_video_id, a.l2_sq,

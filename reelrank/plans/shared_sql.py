@@ -5,10 +5,10 @@ from __future__ import annotations
 VIDEO_TEXT = "concat_ws(' ', title, category)"
 
 
-def usable(vector: str = "embedding") -> str:
-    """Condition: the vector has exactly 64 numbers that are finite as 32-bit floats."""
+def usable(vector: str = "embedding", dimension: int | str = 64) -> str:
+    """Condition: the vector has exactly ``dimension`` numbers that are finite as 32-bit floats."""
     finite = f"list_filter({vector}, lambda x: isfinite(TRY_CAST(x AS FLOAT)))"
-    return f"coalesce(len({vector}) = 64 AND len({finite}) = 64, false)"
+    return f"coalesce(len({vector}) = {dimension} AND len({finite}) = {dimension}, false)"
 
 
 def l2_sq(left: str, right: str) -> str:
@@ -28,16 +28,17 @@ def clean(category: str) -> str:
     return f"coalesce(lower(trim({category}, ' ')), '')"
 
 
-def hashed(table: str, key: str, text: str) -> str:
+def hashed(table: str, key: str, text: str, dimension: int = 64) -> str:
     """Subquery: ``table`` with its embedding replaced by the built-in encoder's for ``text``."""
     return f"""(
         SELECT {table}.* EXCLUDE (embedding),
-               list_transform(s, lambda x: (x / sqrt(list_dot_product(s, s)))::FLOAT) AS embedding
+               list_transform(s, lambda x: (x / norm)::FLOAT) AS embedding
         FROM {table} LEFT JOIN (
-            SELECT {key}, list(component ORDER BY i)::DOUBLE[] AS s
+            SELECT {key}, list(component ORDER BY i)::DOUBLE[] AS s,
+                   sqrt(sum(component * component)) AS norm
             FROM (SELECT {key}, i, sum(if(md5(token || ':' || i) < '8', 1, -1)) AS component
                   FROM (SELECT {key}, unnest(regexp_extract_all(lower({text}), '[a-z0-9_]+')) token
-                        FROM {table}), range(64) components(i)
+                        FROM {table}), range({dimension}) components(i)
                   GROUP BY ALL)
             GROUP BY ALL) USING ({key}))"""
 
@@ -46,6 +47,10 @@ HASHED_VIDEOS = hashed("videos", "video_id", VIDEO_TEXT)
 HASHED_REQUESTS = hashed("requests", "query_id", "query_text")
 HASHED_SUBMISSIONS = hashed("video_submissions", "seq", VIDEO_TEXT)
 
+COMMON_DIMENSION = """(
+    SELECT len(embedding) AS length FROM videos WHERE length > 0
+    GROUP BY ALL ORDER BY count(*) DESC, length LIMIT 1)"""
+
 FULL_LOG = """(
     SELECT user_id, video_id, watch_count FROM interactions
     UNION ALL SELECT user_id, video_id, coalesce(watch_count, 1) FROM watch_events)"""
@@ -79,17 +84,19 @@ def pairs(
     k: str = "coalesce(top_k, 5)",
     compare: str = "{}",
     visible: str = "true",
+    dimension: int | str = 64,
 ) -> str:
     """Table expression ``pairs``: every request with every video, measured and ranked both ways.
 
     ``compare`` is a template for the form in which values are compared.
     """
+    fits = usable(dimension=dimension)
     return f"""
     asked AS MATERIALIZED (
         SELECT query_id, embedding::DOUBLE[] AS q, ({k})::BIGINT AS k
-        FROM {requests} WHERE {usable()} AND {k} >= 1),
+        FROM {requests} WHERE {fits} AND {k} >= 1),
     searchable AS MATERIALIZED (
-        SELECT * EXCLUDE (embedding), embedding::DOUBLE[] AS v FROM {videos} WHERE {usable()}),
+        SELECT * EXCLUDE (embedding), embedding::DOUBLE[] AS v FROM {videos} WHERE {fits}),
     pairs AS (
         SELECT *,
                row_number() OVER (PARTITION BY query_id

@@ -21,7 +21,8 @@ class Index(Protocol):
         """Rows of ``probe``, ``k``, ``item``, ``cost``, ``l2_sq`` and ``cosine``, in any order."""
 
 
-def _first_k(matches: DataFrame, *within: Column) -> DataFrame:
+def first_k(matches: DataFrame, *within: Column) -> DataFrame:
+    """The ``k`` best matches of each probe, or of each group ``within`` it, with their ``rank``."""
     best_first = Window.partitionBy("probe", *within).orderBy("cost", "item")
     ranked = matches.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= F.col("k"))
@@ -32,13 +33,13 @@ def thinned(matches: DataFrame, lists: int) -> DataFrame:
     fan_in = max(2, limits.LISTS_PER_MERGE.of(matches))
     while lists > fan_in:
         lists = -(-lists // fan_in)
-        matches = _first_k(matches, hash_part(lists, "item")).drop("rank")
+        matches = first_k(matches, hash_part(lists, "item")).drop("rank")
     return matches
 
 
 def best_items(probes: DataFrame, index: Index) -> DataFrame:
     """Each probe's ``k`` best matches, ranked from 1 by cost and then by lower item."""
-    return _first_k(index.matches(probes)).drop("k", "cost")
+    return first_k(index.matches(probes)).drop("k", "cost")
 
 
 def nearest(queries: DataFrame, index: Index) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from reelrank import limits
 from reelrank.operators import skew
 from reelrank.operators.skew import every_part, hash_part, task_slots
+from reelrank.sources.scratch import materialize
 
 # Reduces a non-empty block of probes and a non-empty block of items to a few rows per probe.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -26,6 +28,12 @@ _MIN_PROBES_PER_TILE = 2000
 # What a task is taken to read of a table, when only the number of such tasks matters.
 _SPLIT_BYTES = 64 * 2**20
 
+# So few probes are fetched at once, which spares counting both sides first.
+_FEW_PROBES = 4096
+
+# Bytes of a vector's id and other columns, and of one match.
+_ROW_BYTES = 48
+
 
 class Scan(NamedTuple):
     """The ``rows`` of all tasks, and from about how many ``tasks`` those of one probe may come."""
@@ -52,11 +60,25 @@ def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _if_few(vectors: DataFrame) -> pa.Table | None:
-    """All of the vectors if they are few enough to broadcast, else nothing."""
-    bound = limits.BROADCAST_VECTORS.of(vectors)
-    first = vectors.limit(bound + 1).toArrow()
-    return first if len(first) <= bound else None
+def _vector_bytes(dimension: int) -> int:
+    return 4 * dimension + _ROW_BYTES
+
+
+def _if_few(probes: DataFrame, dimension: int) -> pa.Table | None:
+    """All of the probes if they are few and fit one broadcast block, else nothing."""
+    room = limits.BROADCAST_BYTES.of(probes)
+    bound = min(_FEW_PROBES, room // _vector_bytes(dimension))
+    first = probes.limit(bound + 1).toArrow()
+    matches = first["k"].to_numpy().sum() if "k" in probes.columns else 0
+    size = len(first) * _vector_bytes(dimension) + matches * _ROW_BYTES
+    return first if len(first) <= bound and size <= room else None
+
+
+def _probe_bytes(probes: DataFrame, dimension: int, items: int) -> tuple[int, int]:
+    """The number of probes, and what they and their matches among so many items take up."""
+    wanted = F.least("k", F.lit(items)) if "k" in probes.columns else F.lit(0)
+    count, matches = probes.agg(F.count("*"), F.sum(wanted)).first()
+    return count, count * _vector_bytes(dimension) + matches * _ROW_BYTES
 
 
 def _scan_past(
@@ -117,19 +139,32 @@ def scan_all(
 ) -> Scan:
     """Run ``kernel`` on blocks such that each probe meets each item in exactly one of them.
 
-    A side that is counted to be small is broadcast and the other is not shuffled. Otherwise both
-    are hashed into blocks, by ``probe`` and by ``item``, so equal vectors cannot crowd a task.
+    Both sides are measured. Probes are broadcast, in blocks of bounded size, and the items are
+    scanned where they lie; only items that are the smaller side and fit one block are broadcast
+    instead. If the probes fill too many blocks, both sides are hashed into tiles, by ``probe``
+    and by ``item``, so equal vectors cannot crowd a task.
     """
-    rows, probes = tile_rows(items, dimension), skew.materialize_if_large(probes)
-    if (few := _if_few(probes)) is not None:
-        tasks = task_slots(items) + skew.input_bytes(items) // _SPLIT_BYTES
+    rows, is_written = tile_rows(items, dimension), not skew.is_small(probes)
+    probes = materialize(probes) if is_written else probes
+    tasks = task_slots(items) + skew.input_bytes(items) // _SPLIT_BYTES
+    if (few := _if_few(probes, dimension)) is not None:
         return Scan(_scan_past(few, items, kernel, schema, rows, shrink), tasks)
-    if (few := _if_few(items)) is not None:
+
+    probes = probes if is_written else materialize(probes)
+    room, item_count = limits.BROADCAST_BYTES.of(probes), count_items()
+    probe_count, size = _probe_bytes(probes, dimension, item_count)
+    if item_count * _vector_bytes(dimension) <= min(size, room):
+        few = items.toArrow()
         found = _scan_past(few, probes, lambda held, block: kernel(block, held), schema, rows)
         return Scan(found, 1)
-
-    item_blocks = math.ceil(count_items() / rows)
-    probe_blocks = math.ceil(max(probes.count() / rows, task_slots(probes) / item_blocks))
+    if size <= room * limits.BROADCAST_BLOCKS.of(probes):
+        count = math.ceil(size / room)
+        blocks = (probes.where(hash_part(count, "probe") == n).toArrow() for n in range(count))
+        scans = (_scan_past(block, items, kernel, schema, rows, shrink) for block in blocks)
+        return Scan(reduce(DataFrame.union, scans), tasks)
+
+    item_blocks = math.ceil(item_count / rows)
+    probe_blocks = math.ceil(max(probe_count / rows, task_slots(probes) / item_blocks))
     tile = F.col("probe_block") * item_blocks + F.col("item_block")
 
     def on_tiles(side: DataFrame, probe_block: Column, item_block: Column) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.operators.encoders import TOKEN_HASH, Encoder, encode_requests_once
@@ -19,6 +18,7 @@ from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.small_tables import small_table
 from reelrank.sources.store import Commit, Store
 from reelrank.state import catalog, watch_log
+from reelrank.state.saved_catalog import SAVED_CATALOG, export_catalog
 
 # Single calls are numbered from the lowest 64-bit integer, apart from those of any table.
 _FEED, _FIRST_SEQ = "single calls", -(2**63)
@@ -66,18 +66,19 @@ class Recommender:
     def export_csv(self) -> None:
         """Export the catalog and the log as the CSV tables that a restart can load."""
         stored = self.store.snapshot()
-        videos = catalog.read_catalog(stored).drop("added_seq", "stand_in")
-        videos = videos.withColumn("embedding", F.to_json("embedding"))
-        export_csv(videos, csv_folder(stored.root, "videos"))
+        videos = SAVED_CATALOG.conform(catalog.read_catalog(stored))
+        export_catalog(videos, csv_folder(stored.root, "videos"))
         export_csv(stored.read(watch_log.LOG), csv_folder(stored.root, "interactions"))
 
     def compact(self) -> None:
         """Merge the small files that many batches have appended. No stream may run meanwhile."""
         feeds = (catalog.SUBMISSIONS, watch_log.EVENTS)
         with self.store.commit() as commit:
-            for table in (catalog.VIDEOS, watch_log.LOG, *(feed.receipts for feed in feeds)):
-                if table.name in commit.base.tables:
-                    commit.compact(table)
+            catalog.fold_videos(commit)
+            watch_log.TOTALS.fold(commit)
+            for table in (watch_log.LOG, *(feed.receipts for feed in feeds)):
+                if len(commit.base.batches(table)) > 1:
+                    commit.replace(table, commit.read(table).hint("rebalance"))
 
     def _request(self, query_text: str, top_k: int) -> DataFrame:
         if top_k < 1:

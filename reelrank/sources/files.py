@@ -5,10 +5,10 @@ They go through the session's Hadoop file systems, so any location Spark can rea
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -58,7 +58,17 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"cannot publish {path}: another writer got there first")
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free ``path``. Whatever is there is kept, in the folder ``_superseded`` beside it."""
+    if exists(spark, path):
+        parent, name = posixpath.split(path.rstrip("/"))
+        keep = posixpath.join(parent, "_superseded")
+        make_folder(spark, keep)
+        move_into_place(spark, path, f"{keep}/{name}-{uuid.uuid4().hex}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
@@ -67,26 +77,6 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    _write_text(spark, draft, text)
-    move_into_place(spark, draft, path)
-
-
-def write_hint(spark: SparkSession, path: str, number: int) -> None:
-    """Keep a number in a file, for readers who can do without it."""
-    _write_text(spark, path, str(number))
-
-
-def read_hint(spark: SparkSession, path: str) -> int:
-    """The number that :func:`write_hint` kept; 0 if the file is missing or just being written."""
-    try:
-        return int(read_text(spark, path)) if exists(spark, path) else 0
-    except (ValueError, Py4JJavaError):
-        return 0
-
-
 class OwnFolder:
     """A uniquely named folder of this run, and the only kind that the library removes."""
 

@@ -1,45 +1,55 @@
 """Parquet tables that are published together, so that a stopped job leaves nothing half done.
 
-Spark writes every change to a new folder. A numbered JSON file then lists the folders that make up
-each table, and readers follow the newest list. One application may write to a store at a time, and
-within it one thread to a table.
+A table is a folder partitioned by ``batch``, and every write is its next partition. One pointer
+names each table's first and last batch, so its size does not depend on how many there have been.
+One application may write to a store at a time, and within it one thread to a table.
 """
 
 from __future__ import annotations
 
-import json
 import threading
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import partial, reduce
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelrank.concurrency import side_by_side
-from reelrank.sources import files, scratch
+from reelrank.sources import files, pointer, scratch
 from reelrank.sources.schemas import empty_frame
 
-_LISTED = ("tables", "attachments", "positions", "properties")
-_commit_lock = threading.Lock()
+_lock = threading.RLock()
+_writers: dict[str, Commit] = {}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with fixed columns, which reads as empty before its first write."""
+    """A stored table with fixed columns, which reads as empty before its first write.
+
+    ``options`` go to the Parquet writer.
+    """
 
     name: str
     columns: str
     partitioned_by: tuple[str, ...] = ()
+    options: Mapping[str, int] = field(default_factory=dict, compare=False)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and with its types."""
         schema = StructType.fromDDL(self.columns)
         return rows.select(*schema.names).to(schema)
 
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several batches amount to; by default, all of them."""
+        return rows
+
+
+def _name(table: Table | str) -> str:
+    return table.name if isinstance(table, Table) else table
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -49,28 +59,33 @@ class Snapshot:
     root: str
     version: int = 0
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
-    attachments: dict[str, str] = field(default_factory=dict)
     positions: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, table: Table | str, folders: list[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its ``folders``."""
-        name = table.name if isinstance(table, Table) else table
-        if name not in self.tables and not isinstance(table, Table):
-            raise FileNotFoundError(f"no table {name!r} is stored in {self.root}")
-        entry = self.tables.get(name, {"folders": []})
-        paths = [f"{self.root}/{f}" for f in (entry["folders"] if folders is None else folders)]
-        if not paths:
-            return empty_frame(self.spark, table.columns)
+    def batches(self, table: Table | str) -> range:
+        """The numbers of the batches that make up a table."""
+        entry = self.tables.get(_name(table))
+        return range(entry["first"], entry["last"] + 1) if entry else range(0)
+
+    def read(self, table: Table | str) -> DataFrame:
+        """The rows of a table."""
+        batches = self.batches(table)
+        rows = self.read_batches(table, batches)
+        return table.combined(rows) if isinstance(table, Table) and len(batches) > 1 else rows
+
+    def read_batches(self, table: Table | str, batches: range) -> DataFrame:
+        """The rows that some batches wrote to a table."""
+        if not batches:
+            if isinstance(table, Table):
+                return empty_frame(self.spark, table.columns)
+            raise FileNotFoundError(f"no table {table!r} is stored in {self.root}")
+        entry, folder = self.tables[_name(table)], f"{self.root}/{_name(table)}"
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        if entry.get("partitioned"):
-            return reduce(DataFrame.union, map(reader.parquet, paths))
+        paths = (f"{folder}/batch={number}" for number in batches)
+        if entry["partitioned"]:
+            return reader.option("basePath", folder).parquet(*paths).drop("batch")
         return reader.parquet(*paths)
 
-    def attachment(self, name: str) -> str:
-        """The location of something that was saved through :meth:`Commit.attach`."""
-        return f"{self.root}/{self.attachments[name]}"
-
 
 class Commit:
     """Changes on top of ``base`` that stay invisible until they are all written.
@@ -79,31 +94,33 @@ class Commit:
     facts about the tables, such as their encoder.
     """
 
-    def __init__(self, base: Snapshot) -> None:
-        self.base, self.spark = base, base.spark
+    def __init__(self, store: Store) -> None:
+        self._store, self.base, self.spark = store, store.snapshot(), store.spark
         self.tables: dict[str, dict[str, Any]] = {}
-        self.attachments: dict[str, str] = {}
         self.positions: dict[str, int] = {}
         self.properties: dict[str, Any] = {}
 
     def view(self) -> Snapshot:
         """The tables with this commit's changes so far."""
-        return Snapshot(self.spark, self.base.root, tables=self.base.tables | self.tables)
+        return replace(self.base, tables=self.base.tables | self.tables)
 
     def read(self, table: Table | str) -> DataFrame:
         """The rows of a table, including this commit's changes so far."""
         return self.view().read(table)
 
+    def next_batch(self, table: Table | str) -> int:
+        """The number that the next write to a table will get."""
+        return self.view().batches(table).stop
+
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         if isinstance(table, Table):
-            return self._write(table, table.conform(rows), kept=[])
-        return self._write(Table(table, ""), rows, kept=[])
+            return self._write(table, table.conform(rows), self.next_batch(table))
+        return self._write(Table(table, ""), rows, self.next_batch(table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as read back."""
-        kept = self.view().tables.get(table.name, {}).get("folders", [])
-        return self._write(table, table.conform(rows), kept)
+        return self._write(table, table.conform(rows), self.view().batches(table).start)
 
     def replace_all(self, tables: Mapping[Table | str, DataFrame]) -> list[DataFrame]:
         """:meth:`replace` several tables side by side."""
@@ -113,28 +130,27 @@ class Commit:
         """:meth:`append` to several tables side by side."""
         return side_by_side(self.spark, *(partial(self.append, *item) for item in tables.items()))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table in evenly sized files, with the same rows."""
-        self.replace(table, self.read(table).hint("rebalance", *table.partitioned_by))
-
-    def attach(self, name: str) -> str:
-        """A new location for files that belong to this commit but are no Parquet table."""
-        self.attachments[name] = self.new_folder(name)
-        return f"{self.base.root}/{self.attachments[name]}"
-
-    def new_folder(self, name: str) -> str:
-        """An unused folder, relative to the store's root."""
-        return f"{name}/{self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-
-    def enlist(self, table: Table, schema: StructType, folders: list[str], **facts: Any) -> None:
-        """Declare that some written folders make up a table."""
-        self.tables[table.name] = {"schema": schema.jsonValue(), "folders": folders, **facts}
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder, columns = self.new_folder(table.name), list(table.partitioned_by)
-        rows.write.parquet(f"{self.base.root}/{folder}", partitionBy=columns or None)
-        self.enlist(table, rows.schema, [*kept, folder], partitioned=bool(columns))
-        return self.view().read(table, [folder])
+    def start_at(self, table: Table, batch: int) -> None:
+        """Leave the batches before ``batch`` out of a stored table."""
+        self._reserve(table.name)
+        self.tables[table.name] = self.view().tables[table.name] | {"first": batch}
+
+    def _reserve(self, name: str) -> None:
+        with _lock:
+            writer = _writers.setdefault(f"{self.base.root}/{name}", self)
+            if writer is not self or self._store.snapshot().batches(name) != self.base.batches(name):
+                raise RuntimeError(f"another writer is changing {name} in {self.base.root}")
+
+    def _write(self, table: Table, rows: DataFrame, first: int) -> DataFrame:
+        self._reserve(table.name)
+        number, columns = self.next_batch(table), list(table.partitioned_by)
+        path = f"{self.base.root}/{table.name}/batch={number}"
+        # Whatever lies here is from a stopped attempt at this batch, and was never published.
+        files.set_aside(self.spark, path)
+        rows.write.options(**table.options).parquet(path, partitionBy=columns or None)
+        layout = {"schema": rows.schema.jsonValue(), "partitioned": bool(columns)}
+        self.tables[table.name] = {"first": first, "last": number, **layout}
+        return self.view().read_batches(table, range(number, number + 1))
 
 
 class Store:
@@ -143,20 +159,15 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or scratch.new_folder(spark)
-        self._pointer = f"{self.root}/_commits/newest"
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The newest state of the store, or that of an earlier commit."""
-        if version is None:
-            # The pointer is written after its commit, so it may lag behind.
-            version = files.read_hint(self.spark, self._pointer)
-            while files.exists(self.spark, self._listing(version + 1)):
-                version += 1
-        listing = json.loads(files.read_text(self.spark, self._listing(version))) if version else {}
-        return Snapshot(self.spark, self.root, version, **listing)
+        self._pointer = f"{self.root}/_published"
+
+    def snapshot(self) -> Snapshot:
+        """The published state of the store."""
+        with _lock:
+            return Snapshot(self.spark, self.root, **pointer.read(self.spark, self._pointer))
 
     def read(self, table: Table | str) -> DataFrame:
-        """The rows of a table in the newest version."""
+        """The published rows of a table."""
         return self.snapshot().read(table)
 
     def has(self, table: Table) -> bool:
@@ -167,24 +178,24 @@ class Store:
     def commit(self, afresh: bool = False) -> Iterator[Commit]:
         """Publish the block's changes at once, or none of them if it raises.
 
-        With ``afresh``, they become all that the store lists.
+        With ``afresh``, they become all that the store holds.
         """
-        commit = Commit(self.snapshot())
-        yield commit
-        with _commit_lock:
-            newest = self.snapshot()
-            if any(newest.tables.get(t) != commit.base.tables.get(t) for t in commit.tables):
-                raise RuntimeError(f"another writer changed the same table in {self.root}")
-            earlier = Snapshot(self.spark, self.root) if afresh else newest
-            listing = {part: getattr(earlier, part) | getattr(commit, part) for part in _LISTED}
-            files.create_text(self.spark, self._listing(newest.version + 1), json.dumps(listing))
-            files.write_hint(self.spark, self._pointer, newest.version + 1)
+        commit = Commit(self)
+        try:
+            yield commit
+            with _lock:
+                newest = self.snapshot()
+                earlier = Snapshot(self.spark, self.root) if afresh else newest
+                parts = ("tables", "positions", "properties")
+                state = {part: getattr(earlier, part) | getattr(commit, part) for part in parts}
+                pointer.write(self.spark, self._pointer, {"version": newest.version + 1, **state})
+        finally:
+            with _lock:
+                for table in [table for table, writer in _writers.items() if writer is commit]:
+                    del _writers[table]
 
     def publish(self, **tables: DataFrame) -> Snapshot:
         """Replace the named tables in one commit."""
         with self.commit() as commit:
             commit.replace_all(tables)
         return self.snapshot()
-
-    def _listing(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:08d}.json"

@@ -1,7 +1,8 @@
 """The stored catalog: videos with their vectors, and the encoder that made those.
 
 Vectors are costly and never change, while popularity changes with every event. So popularity
-lives in the totals table and is joined on when the catalog is read.
+lives in the totals table and is joined on when the catalog is read. Videos are stored in order of
+their ids, so a batch of submissions reads only the pages on which its own ids would stand.
 """
 
 from __future__ import annotations
@@ -10,49 +11,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import admission, ranking
-from reelrank.operators.encoders import Encoder, encode_requests_once, encode_videos, stand_in_name
+from reelrank.operators.encoders import DeliveredEmbeddings, Encoder, encode_videos, stand_in_name
+from reelrank.operators.lookup import SMALL_PAGES, in_key_order
 from reelrank.operators.popularity import with_popularity
-from reelrank.operators.skew import spread
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
+from reelrank.search.neighbours import Index
 from reelrank.sources import schemas
 from reelrank.sources.store import Commit, Snapshot, Table
+from reelrank.state.aggregates import is_due_for_folding
 from reelrank.state.feeds import Feed
 from reelrank.state.watch_log import TOTALS
 
-# stand_in names the encoder of a vector that only imitates a delivered one.
-VIDEOS = Table("videos", f"{schemas.VIDEOS}, added_seq BIGINT, stand_in STRING")
+# stand_in names the encoder of a vector that only imitates a delivered one. catalog_version is the
+# number of the batch that first stored the vector.
+VIDEOS = Table(
+    "videos",
+    f"{schemas.VIDEOS}, added_seq BIGINT, stand_in STRING, catalog_version BIGINT",
+    options=SMALL_PAGES,
+)
+# An added video's receipt holds all that was submitted, so that a rebuild can add it again.
 SUBMISSION_RECEIPTS = Table(
     "submission_receipts",
     f"seq BIGINT, {schemas.VIDEO_DETAILS}, status STRING, message STRING, reason STRING,"
-    " refused_embedding ARRAY<FLOAT>",
+    " refused_embedding ARRAY<FLOAT>, delivered_embedding ARRAY<FLOAT>",
 )
 SUBMISSIONS = Feed("video_submissions", SUBMISSION_RECEIPTS)
-ANSWERS = Table(
-    "answers",
-    f"query_id BIGINT, rank INT, {schemas.VIDEO_DETAILS}, l2_sq DOUBLE, final_score DOUBLE,"
-    " state_version BIGINT",
-)
-UNANSWERED = Table("unanswered_requests", "query_id BIGINT, reason STRING")
+
+
+def has_encoder(snapshot: Snapshot, encoder: Encoder) -> bool:
+    """Whether the stored vectors are those of an encoder of this name and dimension."""
+    facts = snapshot.properties
+    return (facts.get("encoder"), facts.get("dimension")) == (encoder.name, encoder.dimension)
 
 
 def require_encoder(snapshot: Snapshot, encoder: Encoder) -> None:
     """Refuse an encoder whose vectors cannot be compared with the stored ones."""
     if VIDEOS.name not in snapshot.tables:
         raise FileNotFoundError(f"no catalog is stored in {snapshot.root}")
-    stored = snapshot.properties["encoder"], snapshot.properties["dimension"]
-    if stored != (encoder.name, encoder.dimension):
+    if not has_encoder(snapshot, encoder):
+        stored = snapshot.properties["encoder"], snapshot.properties["dimension"]
         raise ValueError(
             f"the catalog in {snapshot.root} holds vectors of encoder {stored[0]!r} with dimension"
             f" {stored[1]}, not of {encoder.name!r} with dimension {encoder.dimension}"
         )
 
 
-def import_videos(commit: Commit, videos: DataFrame, encoder: Encoder) -> None:
-    """Embed ``videos`` and make them the stored catalog."""
-    embedded = encode_videos(spread(videos).withColumn("stand_in", stand_in_name(encoder)), encoder)
-    commit.replace(VIDEOS, embedded.withColumn("added_seq", F.lit(None)))
-    commit.properties.update(encoder=encoder.name, dimension=encoder.dimension)
+def versions(snapshot: Snapshot) -> range:
+    """The versions of the catalog since it was last embedded as a whole. Each only adds videos."""
+    return range(snapshot.properties["embedded_in"], snapshot.batches(VIDEOS).stop)
+
+
+def import_videos(commit: Commit, videos: DataFrame, encoder: Encoder) -> DataFrame:
+    """Embed ``videos`` and make them the stored catalog; return it as read back."""
+    if "added_seq" not in videos.columns:
+        videos = videos.withColumn("added_seq", F.lit(None))
+    version = commit.next_batch(VIDEOS)
+    marks = {"stand_in": stand_in_name(encoder), "catalog_version": F.lit(version)}
+    commit.properties.update(encoder=encoder.name, dimension=encoder.dimension, embedded_in=version)
+    # Sorting comes first, since it reads its input twice.
+    ordered = in_key_order(videos, "video_id").withColumns(marks)
+    return commit.replace(VIDEOS, encode_videos(ordered, encoder))
+
+
+def change_encoder(commit: Commit, encoder: Encoder) -> None:
+    """Embed all stored videos again, added ones included, and record the vectors' dimension.
+
+    Vectors of another length than the encoder declares are refused, as no query would match them.
+    """
+    if isinstance(encoder, DeliveredEmbeddings):
+        raise ValueError("delivered vectors come with the input tables; build the catalog anew")
+    embedded = import_videos(commit, commit.read(VIDEOS).drop("embedding"), encoder)
+    dimension = admission.common_dimension(embedded) or encoder.dimension
+    if dimension != encoder.dimension:
+        raise ValueError(f"{encoder.name!r} gives {dimension} numbers, not {encoder.dimension}")
+    commit.properties["dimension"] = dimension
+
+
+def with_submitted_videos(snapshot: Snapshot, videos: DataFrame) -> DataFrame:
+    """``videos`` and every submission that the store has added, unless they now have its id."""
+    if not snapshot.batches(SUBMISSION_RECEIPTS):
+        return videos
+    added = snapshot.read(SUBMISSION_RECEIPTS).withColumnRenamed("delivered_embedding", "embedding")
+    submitted = admission.admitted(added).join(videos, "video_id", "left_anti")
+    return videos.unionByName(submitted, allowMissingColumns=True)
+
+
+def fold_videos(commit: Commit) -> None:
+    """Rewrite the catalog's batches as one, with the same rows."""
+    commit.replace(VIDEOS, in_key_order(commit.read(VIDEOS), "video_id"))
 
 
 def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> DataFrame:
@@ -61,17 +108,25 @@ def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> Da
     A receipt gives the reason for a refusal and holds the vector if that was at fault.
     """
     require_encoder(commit.base, encoder)
-    marked = submissions.withColumn("stand_in", stand_in_name(encoder))
+    delivered = F.col("embedding") if "embedding" in submissions.columns else F.lit(None)
+    marked = submissions.withColumns(
+        {"stand_in": stand_in_name(encoder), "delivered": delivered.cast("array<float>")}
+    )
     judged = admission.judge_submissions(marked, commit.read(VIDEOS), encoder)
     failed, duplicate = F.col("status") == "failed", F.col("status") == "duplicate"
-    refusal = {
+    details = {
         "reason": F.when(duplicate, "id_taken").when(
             failed, F.concat(F.lit("vector_"), admission.vector_status(encoder.dimension))
         ),
         "refused_embedding": F.when(failed, F.col("embedding")),
+        "delivered_embedding": F.when(~failed & ~duplicate, F.col("delivered")),
     }
-    receipts, added = judged.withColumns(refusal), admission.admitted(judged, "stand_in")
-    return commit.append_all({SUBMISSION_RECEIPTS: receipts, VIDEOS: added})[0]
+    added = admission.admitted(judged, "stand_in").sortWithinPartitions("video_id")
+    added = added.withColumn("catalog_version", F.lit(commit.next_batch(VIDEOS)))
+    stored = commit.append_all({SUBMISSION_RECEIPTS: judged.withColumns(details), VIDEOS: added})
+    if is_due_for_folding(commit.view(), VIDEOS):
+        fold_videos(commit)
+    return stored[0]
 
 
 def read_catalog(snapshot: Snapshot) -> DataFrame:
@@ -94,11 +149,22 @@ def unusable_vectors(snapshot: Snapshot) -> DataFrame:
     return both.withColumn("status", status).where(F.col("status") != "ok")
 
 
-def catalog_index(snapshot: Snapshot, encoder: Encoder, kind: str = "l2") -> ExactIndex:
-    """The stored vectors, ready to be searched by queries that ``encoder`` has embedded."""
+def catalog_index(
+    snapshot: Snapshot, encoder: Encoder, kind: str = "l2", since: int | None = None
+) -> ExactIndex:
+    """The stored vectors, ready to be searched by queries that ``encoder`` has embedded.
+
+    With ``since``, it has only the videos that were added after that version of the catalog.
+    """
     require_encoder(snapshot, encoder)
+    if since is None:
+        videos = snapshot.read(VIDEOS)
+    else:
+        stored = snapshot.batches(VIDEOS)
+        videos = snapshot.read_batches(VIDEOS, range(max(stored.start, since + 1), stored.stop))
+        videos = videos.where(F.col("catalog_version") > since)
     metric = Metric(kind, encoder.tie_decimals)
-    return ExactIndex.of_videos(snapshot.read(VIDEOS), metric, encoder.dimension)
+    return ExactIndex.of_videos(videos, metric, snapshot.properties["dimension"])
 
 
 def search_videos(
@@ -111,29 +177,23 @@ def search_videos(
 
 
 def answer_requests(
-    snapshot: Snapshot, requests: DataFrame, encoder: Encoder, pool_size: int | None = None
+    snapshot: Snapshot,
+    requests: DataFrame,
+    encoder: Encoder,
+    pool_size: int | None = None,
+    index: Index | None = None,
 ) -> DataFrame:
     """Recommend, from the stored catalog and totals, for requests embedded by ``encoder``.
 
     With a ``pool_size``, every pool has that size instead of one that follows from ``top_k``.
+    An ``index`` of the same catalog takes the place of a full search.
     """
+    require_encoder(snapshot, encoder)
     queries = ranking.pool_queries(ranking.answerable(requests, encoder.dimension))
     return ranking.recommend_videos(
         queries if pool_size is None else queries.withColumn("k", F.lit(pool_size)),
-        catalog_index(snapshot, encoder),
+        index or catalog_index(snapshot, encoder),
         snapshot.read(VIDEOS),
         snapshot.read(TOTALS),
         ranking.Blend(decimals=encoder.tie_decimals),
     )
-
-
-def record_answers(commit: Commit, requests: DataFrame, encoder: Encoder) -> None:
-    """Store the answers to ``requests``, with the version of the state that they came from."""
-    encoded = encode_requests_once(requests, encoder)
-    answers = answer_requests(commit.base, encoded, encoder)
-    commit.append_all(
-        {
-            ANSWERS: answers.withColumn("state_version", F.lit(commit.base.version)),
-            UNANSWERED: ranking.skipped(encoded, encoder.dimension),
-        }
-    )

@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.admission import categorised
+from reelrank.operators.lookup import rows_with_keys
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.popularity import with_popularity
 from reelrank.operators.skew import materialize_if_large, salted_join
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Commit, Table
+from reelrank.state.aggregates import Aggregate
 from reelrank.state.catalog import VIDEOS
-from reelrank.state.keyed import KeyedTable
 from reelrank.state.watch_log import TOTALS
 
+
+def _latest(day_totals: DataFrame) -> DataFrame:
+    """Of the totals that a day and video have had, the one with the most events."""
+    latest = F.max_by("watches", "events").alias("watches"), F.max("events").alias("events")
+    return day_totals.groupBy("day", "video_id").agg(*latest)
+
+
 LEADERS = Table(
     "category_leaders", "category STRING, rank INT, video_id BIGINT, popularity_score BIGINT"
 )
-DAY_TOTALS = KeyedTable(
+DAY_TOTALS = Aggregate(
     "day_totals",
     "day DATE, video_id BIGINT, watches BIGINT, events BIGINT",
-    key=("day", "video_id"),
+    key="video_id",
+    combine=_latest,
 )
 TRENDING = Table(
     "daily_trending", "day DATE, rank INT, video_id BIGINT, watches BIGINT, events BIGINT"
@@ -33,7 +45,11 @@ def _top(rows: DataFrame, group: str, merit: str, k: int) -> DataFrame:
 
 
 def _contenders(
-    listed: DataFrame, changed: DataFrame, everything: DataFrame, group: str, merit: str
+    listed: DataFrame,
+    changed: DataFrame,
+    everything: Callable[[], DataFrame],
+    group: str,
+    merit: str,
 ) -> DataFrame:
     """The rows that can be in a top list now that some have ``changed`` their ``merit``.
 
@@ -47,7 +63,8 @@ def _contenders(
     if setbacks.isEmpty():
         return contenders
     reopened = materialize(setbacks.select(group).distinct())
-    return contenders.unionByName(salted_join(everything, reopened, group, "left_semi")).distinct()
+    others = salted_join(everything(), reopened, group, "left_semi")
+    return contenders.unionByName(others).distinct()
 
 
 def _standings(videos: DataFrame, totals: DataFrame) -> DataFrame:
@@ -62,18 +79,21 @@ def rank_leaders(commit: Commit, k: int) -> None:
 
 
 def update_leaders(commit: Commit, new_totals: DataFrame, k: int) -> None:
-    """Bring the stored leaders up to date with totals that this commit has just upserted."""
+    """Bring the stored leaders up to date with totals that this commit has just changed."""
     videos, chart = commit.read(VIDEOS), ("category", "popularity_score")
-    touched = videos.join(new_totals, "video_id", "left_semi")
+    touched = rows_with_keys(videos, new_totals, "video_id")
     changed = materialize_if_large(_standings(touched, new_totals))
-    everything = _standings(videos, commit.read(TOTALS))
+
+    def everything() -> DataFrame:
+        return _standings(videos, commit.read(TOTALS))
+
     contenders = _contenders(commit.read(LEADERS), changed, everything, *chart)
     commit.replace(LEADERS, _top(contenders, *chart, k))
 
 
 def update_trending(commit: Commit, day_totals: DataFrame, k: int) -> None:
-    """Upsert changed totals per day and video, and correct the lists of their days, however old."""
-    DAY_TOTALS.upsert(commit, day_totals)
-    chart = ("day", "watches")
-    contenders = _contenders(commit.read(TRENDING), day_totals, commit.read(DAY_TOTALS), *chart)
+    """Store changed totals per day and video, and correct the lists of their days, however old."""
+    DAY_TOTALS.add(commit, day_totals)
+    chart, everything = ("day", "watches"), partial(commit.read, DAY_TOTALS)
+    contenders = _contenders(commit.read(TRENDING), day_totals, everything, *chart)
     commit.replace(TRENDING, _top(contenders, *chart, k))

@@ -51,12 +51,7 @@ def build_lists(commit: Commit, queries: DataFrame, videos: DataFrame, totals: D
 
 def follow_totals(snapshot: Snapshot) -> bool:
     """Whether the lists were ranked with the totals that are stored now."""
-    return snapshot.properties.get(_RANKED_WITH) == _totals_mark(snapshot)
-
-
-def _totals_mark(snapshot: Snapshot) -> str:
-    # Folder names begin with their version, so any upsert brings a new highest one.
-    return max(snapshot.tables[TOTALS.name]["folders"], default="")
+    return snapshot.properties.get(_RANKED_WITH) == snapshot.batches(TOTALS).stop
 
 
 def refresh_lists(commit: Commit, new_videos: DataFrame) -> None:
@@ -66,4 +61,4 @@ def refresh_lists(commit: Commit, new_videos: DataFrame) -> None:
     old, new = commit.read(LISTS), _lists_of(pools, commit.base.read(TOTALS))
     commit.replace(LISTS, merge_changes(old, commit.replace(LIST_CHANGES, list_changes(old, new))))
     commit.append(SEARCHED_VIDEOS, new_videos)
-    commit.properties[_RANKED_WITH] = _totals_mark(commit.base)
+    commit.properties[_RANKED_WITH] = commit.base.batches(TOTALS).stop

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.operators.skew import spread
 from reelrank.sources import schemas
-from reelrank.sources.exports import append_csv, read_exported_csv
-from reelrank.sources.store import Commit, Snapshot, Table
+from reelrank.sources.exports import csv_folder, export_csv, read_exported_csv
+from reelrank.sources.store import Store, Table
 
-_CSV = "catalog_csv"
-_DETAILS = f"{schemas.VIDEO_DETAILS}, popularity_score BIGINT"
-SAVED_CATALOG = Table("catalog", f"{_DETAILS}, embedding ARRAY<FLOAT>")
+SAVED_CATALOG = Table(
+    "catalog", f"{schemas.VIDEO_DETAILS}, popularity_score BIGINT, embedding ARRAY<FLOAT>"
+)
 
 
-def save_catalog(commit: Commit, catalog: DataFrame) -> None:
-    """Save a catalog as a typed table, and as CSV in which each vector is a full JSON array."""
-    saved = spread(commit.replace(SAVED_CATALOG, catalog))
-    append_csv(saved.withColumn("embedding", F.to_json("embedding")), commit.attach(_CSV))
+def export_catalog(catalog: DataFrame, folder: str) -> None:
+    """Make ``folder`` hold a catalog as CSV, in which each vector is a full JSON array."""
+    export_csv(spread(catalog).withColumn("embedding", F.to_json("embedding")), folder)
 
 
-def load_catalog_csv(snapshot: Snapshot) -> DataFrame:
-    """The saved catalog as read from its CSV form, with the very same 32-bit floats."""
-    folder = snapshot.attachment(_CSV)
-    as_text = StructType.fromDDL(f"{_DETAILS}, embedding STRING")
-    rows = read_exported_csv(snapshot.spark, folder, as_text)
+def read_exported_catalog(
+    spark: SparkSession, folder: str, columns: str = SAVED_CATALOG.columns
+) -> DataFrame:
+    """An exported catalog with the given columns, and the very same 32-bit floats."""
+    as_text = StructType()
+    for field in StructType.fromDDL(columns):
+        as_text.add(field.name, "string" if field.name == "embedding" else field.dataType)
+    rows = read_exported_csv(spark, folder, as_text)
     return rows.withColumn("embedding", F.from_json("embedding", "ARRAY<FLOAT>"))
+
+
+def save_catalog(store: Store, catalog: DataFrame) -> DataFrame:
+    """Store a catalog as a typed table and export it as ``catalog_csv``; return that, read back."""
+    folder = csv_folder(store.root, SAVED_CATALOG.name)
+    with store.commit() as commit:
+        saved = commit.replace(SAVED_CATALOG, catalog)
+    export_catalog(saved, folder)
+    return read_exported_catalog(store.spark, folder)

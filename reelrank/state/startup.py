@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame
 
 from reelrank.concurrency import side_by_side
 from reelrank.operators.encoders import DELIVERED, Encoder
-from reelrank.operators.popularity import watch_totals
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.store import Commit, Store, Table
 from reelrank.state import catalog, watch_log
 from reelrank.state.catalog import SUBMISSIONS, VIDEOS
 from reelrank.state.feeds import apply_in_batches
-from reelrank.state.watch_log import EVENTS, LOG, TOTALS
+from reelrank.state.watch_log import EVENTS, LOG
 
 
 def require_no_calls(store: Store) -> None:
-    """Refuse to rebuild a store that has taken calls, since that would silently undo them."""
+    """Refuse to load saved files into a store with calls, which they may or may not hold."""
     if fed_by := [feed.name for feed in (SUBMISSIONS, EVENTS) if store.has(feed.receipts)]:
-        raise ValueError(f"{store.root} holds live state from {fed_by}; rebuild into a new folder")
+        raise ValueError(f"{store.root} holds live state from {fed_by}; restart in a new folder")
 
 
 def _fill(store: Store, data_dir: str, tables: Collection[Table], encoder: Encoder) -> None:
@@ -29,17 +28,21 @@ def _fill(store: Store, data_dir: str, tables: Collection[Table], encoder: Encod
     with store.commit() as commit:
         if VIDEOS in tables:
             videos = read_input(spark, data_dir, "videos")
+            videos = catalog.with_submitted_videos(commit.base, videos)
             steps.append(partial(catalog.import_videos, commit, videos, encoder))
         if LOG in tables:
-            log = read_log(spark, data_dir)
+            log = read_log(spark, data_dir).unionByName(watch_log.applied_events(commit.base))
             steps.append(partial(commit.replace, LOG, log))
-            steps.append(partial(TOTALS.replace, commit, watch_totals(log)))
+            steps.append(partial(watch_log.recount, commit, log))
         side_by_side(spark, *steps)
 
 
 def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder, log: bool = True) -> None:
-    """Replace the stored videos and vectors, and the ``log`` with its totals, in one commit."""
-    require_no_calls(store)
+    """Build the catalog, and the ``log`` with its totals, anew from the inputs, in one commit.
+
+    The calls that the store has taken are replayed from their receipts on top of the inputs, so
+    those must not hold the same events already. Added videos are embedded again with the others.
+    """
     _fill(store, data_dir, [VIDEOS, LOG] if log else [VIDEOS], encoder)
 
 

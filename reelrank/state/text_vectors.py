@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from reelrank.models.supplied import SuppliedModel
 from reelrank.operators.skew import hash_part, salted_join, task_slots
 from reelrank.sources.scratch import materialize
-from reelrank.sources.store import Store
-from reelrank.state.keyed import KeyedTable
+from reelrank.sources.store import Store, Table
 
-TEXT_VECTORS = KeyedTable(
-    "text_vectors", "digest BINARY, embedding ARRAY<FLOAT>, error STRING", key=("digest",)
-)
+# One row per attempt at a text, of which at most one is without an error.
+TEXT_VECTORS = Table("text_vectors", "digest BINARY, embedding ARRAY<FLOAT>, error STRING")
+
+
+def _outcomes(attempts: DataFrame) -> DataFrame:
+    """Per text, its vector if any attempt has succeeded, and otherwise one of its errors."""
+    succeeded = F.col("error").isNull()
+    failed = attempts.where(~succeeded).groupBy("digest").agg(F.max("error").alias("error"))
+    answered = attempts.where(succeeded)
+    mended = answered.join(failed, "digest", "left_semi")
+    return answered.unionByName(failed.join(mended, "digest", "left_anti"), True)
 
 
 def embed_with_memory(
@@ -39,6 +46,6 @@ def embed_with_memory(
         shared = texts.repartition(min(calls_per_stage, callers or task_slots(rows)), "digest")
         outcomes = shared.select("digest", model.try_encode(F.col("text")).alias("outcome"))
         with store.commit() as commit:
-            TEXT_VECTORS.upsert(commit, materialize(outcomes.select("digest", "outcome.*")))
-    embedded = salted_join(keyed.drop("text"), store.read(TEXT_VECTORS), "digest", "left")
-    return embedded.drop("digest")
+            commit.append(TEXT_VECTORS, outcomes.select("digest", "outcome.*"))
+    known = _outcomes(store.read(TEXT_VECTORS))
+    return salted_join(keyed.drop("text"), known, "digest", "left").drop("digest")

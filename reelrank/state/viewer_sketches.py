@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.sources.store import Commit, Snapshot
-from reelrank.state.keyed import KeyedTable
+from reelrank.state.aggregates import Aggregate
 
-SKETCHES = KeyedTable("viewer_sketches", "video_id BIGINT, sketch BINARY", key=("video_id",))
+
+def _united(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("video_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+SKETCHES = Aggregate(
+    "viewer_sketches", "video_id BIGINT, sketch BINARY", key="video_id", combine=_united
+)
 
 # 2^14 registers: a standard error under 1%, at no more than 16 kB for a video.
 _REGISTER_BITS = 14
@@ -24,12 +31,7 @@ def add_viewers(commit: Commit, watches: DataFrame) -> None:
         .groupBy("video_id")
         .agg(F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("sketch"))
     )
-
-    def united_with(stored: DataFrame) -> DataFrame:
-        both = sketches.unionByName(stored).groupBy("video_id")
-        return both.agg(F.hll_union_agg("sketch").alias("sketch"))
-
-    SKETCHES.update(commit, watches, united_with)
+    SKETCHES.add(commit, sketches)
 
 
 def estimate_viewers(snapshot: Snapshot) -> DataFrame:

@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import side_by_side
+from reelrank.functions.fields import total_watches
 from reelrank.operators import popularity
+from reelrank.operators.skew import materialize_if_large
 from reelrank.sources import schemas
 from reelrank.sources.store import Commit, Snapshot, Table
+from reelrank.state.aggregates import Aggregate
 from reelrank.state.feeds import Feed
-from reelrank.state.keyed import KeyedTable
+
+# A video's watches and the number of log rows that they come from. Both add up over batches.
+SUMS = "video_id BIGINT, total BIGINT, log_rows BIGINT"
+
+
+def sums_of(log: DataFrame) -> DataFrame:
+    """The sums of each video that some rows of the log name."""
+    named = log.where(F.col("video_id").isNotNull()).groupBy("video_id")
+    return named.agg(total_watches().alias("total"), F.count("*").alias("log_rows"))
+
+
+def negated(sums: DataFrame) -> DataFrame:
+    """The sums that take the given ones back."""
+    return sums.withColumns({"total": -F.col("total"), "log_rows": -F.col("log_rows")})
+
+
+def add_up(*sums: DataFrame) -> DataFrame:
+    """One row per video from any number of partial sums; none where they cancel out."""
+    added = reduce(DataFrame.unionByName, sums).groupBy("video_id")
+    added = added.agg(F.sum("total").alias("total"), F.sum("log_rows").alias("log_rows"))
+    return added.where((F.col("total") != 0) | (F.col("log_rows") != 0))
+
 
 LOG = Table("watch_log", schemas.INTERACTIONS)
-TOTALS = KeyedTable("totals", "video_id BIGINT, total BIGINT", key=("video_id",))
+TOTALS = Aggregate("totals", SUMS, key="video_id", combine=add_up)
+
+# What the totals in a stream's state lack of the stored ones. It exists once such a stream has run.
+STREAM_BACKLOG = Table("stream_backlog", SUMS)
 
 # total_before is the video's stored total, if any, in the version that the event was applied to.
 EVENT_RECEIPTS = Table(
@@ -26,25 +53,52 @@ EVENT_RECEIPTS = Table(
 EVENTS = Feed("watch_events", EVENT_RECEIPTS)
 
 
+def recount(commit: Commit, log: DataFrame) -> None:
+    """Make the totals of ``log`` the stored ones."""
+    totals = TOTALS.replace(commit, sums_of(log))
+    if STREAM_BACKLOG.name in commit.base.tables:
+        commit.append(STREAM_BACKLOG, add_up(totals, negated(commit.base.read(TOTALS))))
+
+
 def import_log(commit: Commit, log: DataFrame) -> None:
-    """Make ``log`` the stored log, and store its totals."""
-    TOTALS.replace(commit, popularity.watch_totals(commit.replace(LOG, log)))
+    """Make ``log``, which is read once, the stored log, and store its totals."""
+    recount(commit, commit.replace(LOG, log))
 
 
-def record_events(commit: Commit, events: DataFrame) -> DataFrame:
-    """Log ``events`` and add them to the totals; store and return a receipt for each.
+def applied_events(snapshot: Snapshot) -> DataFrame:
+    """The rows that events have added to the stored log."""
+    return LOG.conform(snapshot.read(EVENT_RECEIPTS))
+
 
-    The log is never read, and of the totals only the partitions that hold the events' videos.
+def append_events(
+    commit: Commit, events: DataFrame, totals: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Append ``events`` to the log and their sums to the totals; return their receipts and sums.
+
+    ``totals`` has those of the events' videos before them. No stored row is rewritten.
     """
-    receipts = popularity.running_popularity(events, TOTALS.read_for(commit.view(), events))
+    rows = popularity.as_log_rows(events)
+    receipts = popularity.running_popularity(events, totals)
     receipts = receipts.withColumn("version", F.lit(commit.base.version))
-    stored, *_ = side_by_side(
+    receipts, sums, _ = side_by_side(
         commit.spark,
         partial(commit.append, EVENT_RECEIPTS, receipts),
-        partial(commit.append, LOG, popularity.as_log_rows(events)),
-        partial(TOTALS.update, commit, events, partial(popularity.totals_after, events)),
+        partial(TOTALS.add, commit, sums_of(rows)),
+        partial(commit.append, LOG, rows),
     )
-    return popularity.as_receipts(stored)
+    return receipts, sums
+
+
+def record_events(commit: Commit, events: DataFrame) -> DataFrame:
+    """Log ``events`` and add them to the totals; store and return a receipt for each.
+
+    The log is never read, and of the totals only the pages that hold the events' videos.
+    """
+    totals = materialize_if_large(TOTALS.read_for(commit.view(), events))
+    receipts, sums = append_events(commit, events, totals)
+    if STREAM_BACKLOG.name in commit.base.tables:
+        commit.append(STREAM_BACKLOG, sums)
+    return popularity.as_receipts(receipts)
 
 
 def receipts_of(snapshot: Snapshot, events: DataFrame) -> DataFrame:
@@ -57,4 +111,4 @@ def total_changes(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     touched = receipts_of(snapshot, events).groupBy("video_id")
     old = touched.agg(F.min_by("total_before", "version").alias("old_total"))
     totals = TOTALS.read_for(snapshot, events)
-    return old.join(totals.withColumnRenamed("total", "new_total"), "video_id")
+    return old.join(totals.select("video_id", F.col("total").alias("new_total")), "video_id")

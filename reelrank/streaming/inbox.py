@@ -25,9 +25,13 @@ class Inbox:
         reader = self._spark.readStream.schema(self._columns).option("recursiveFileLookup", True)
         return reader.parquet(self._delivered)
 
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries so far."""
+        return files.child_names(self._spark, self._delivered)
+
     def is_empty(self) -> bool:
         """Whether nothing has been delivered yet."""
-        return not files.child_names(self._spark, self._delivered)
+        return not self.deliveries()
 
     def undelivered(self, calls: DataFrame, number: str) -> DataFrame:
         """The calls whose ``number`` is in no delivery, however low it is."""
@@ -39,8 +43,9 @@ class Inbox:
         known = reader.parquet(self._delivered).where(in_range).select(number).distinct()
         return materialize(salted_join(calls, known, number, "left_anti"))
 
-    def deliver(self, calls: DataFrame) -> None:
-        """Add some calls. A running stream sees all of them or none."""
-        name = uuid.uuid4().hex
-        calls.write.parquet(f"{self._drafts}/{name}")
-        files.move_into_place(self._spark, f"{self._drafts}/{name}", f"{self._delivered}/{name}")
+    def deliver(self, calls: DataFrame, name: str | None = None) -> None:
+        """Add some calls, under an unused ``name``. A running stream sees all of them or none."""
+        draft = uuid.uuid4().hex
+        calls.write.parquet(f"{self._drafts}/{draft}")
+        delivery = f"{self._delivered}/{name or draft}"
+        files.move_into_place(self._spark, f"{self._drafts}/{draft}", delivery)

@@ -20,6 +20,7 @@ from reelrank.sources.inputs import read_input
 from reelrank.sources.schemas import INPUT_TABLES
 from reelrank.sources.store import Store
 from reelrank.state import catalog, charts, startup, watch_log
+from reelrank.state.answers import ANSWERS
 from reelrank.state.calls import read_outcomes
 from reelrank.state.feeds import BATCHES, arrival_ranges
 from reelrank.streaming import writers
@@ -71,7 +72,7 @@ def stream_popularity(
     store = Store(spark, output_dir)
     startup.ensure(store, data_dir, watch_log.LOG)
     _play(store, data_dir, "watch_events", writers.popularity_writer, batches)
-    return store.read(watch_log.TOTALS).withColumnRenamed("total", "popularity_score")
+    return store.read(watch_log.TOTALS).select("video_id", F.col("total").alias("popularity_score"))
 
 
 def stream_interaction_receipts(
@@ -135,12 +136,15 @@ def stream_add_videos(
 def stream_recommend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Store all submissions and events, then stream the requests and return their answers."""
+    """Store all submissions and events, then stream the requests and return their answers.
+
+    A request that an earlier batch has asked is compared only with the videos added since.
+    """
     store = Store(spark, output_dir)
     startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.LOG)
     startup.catch_up(store, data_dir, DELIVERED, batches=1)
     _play(store, data_dir, "requests", partial(writers.answer_writer, encoder=DELIVERED), batches)
-    return store.read(catalog.ANSWERS).drop("state_version")
+    return store.read(ANSWERS).drop("state_version")
 
 
 def stream_ingest_calls(
@@ -164,7 +168,7 @@ def stream_live_service(
 
     The requests of a period are delivered once its events and videos are stored, so an answer
     reflects at least every call that arrived before it. Its ``state_version`` names the version
-    of the store from which it can be reproduced.
+    of the store that it was computed from.
     """
     store = Store(spark, output_dir)
     startup.ensure(store, data_dir, catalog.VIDEOS, watch_log.LOG, encoder=encoder)
@@ -184,4 +188,4 @@ def stream_live_service(
             service.catch_up()
             requests.deliver(*period)
             service.catch_up()
-    return store.read(catalog.ANSWERS)
+    return store.read(ANSWERS)

@@ -20,12 +20,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.functions.fields import event_watches, utc_clock
 from reelrank.operators.encoders import Encoder
-from reelrank.operators.popularity import new_totals
 from reelrank.operators.validation import ENDPOINTS, route_calls
 from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.sources.store import Commit, Store
-from reelrank.state import catalog, charts, watch_log
+from reelrank.state import answers, catalog, charts
 from reelrank.state.calls import split_calls
+from reelrank.streaming.totals import StreamedTotals
 
 
 @contextmanager
@@ -69,20 +69,24 @@ def store_writer(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
-def _record(commit: Commit, events: DataFrame) -> DataFrame:
-    """Record those of the events that are new, and return them."""
-    new = watch_log.EVENTS.claim(commit, events)
-    watch_log.record_events(commit, new)
-    return new
-
-
-def popularity_writer(events: DataFrame, store: Store) -> DataStreamWriter:
-    """Log events, store their receipts and upsert the totals that they change.
+def popularity_writer(
+    events: DataFrame, store: Store, then: Callable[[Commit, DataFrame], object] | None = None
+) -> DataStreamWriter:
+    """Log events, store their receipts and add their sums to the stored totals.
 
     An event counts however late it is, unless any job has already applied its ``seq``. Receipts
-    give the totals in order of ``seq`` as long as the batches follow it.
+    give the totals in order of ``seq`` as long as the batches follow it. Those totals come from
+    the stream's state. ``then`` gets each batch's commit and the totals that it has changed.
     """
-    return store_writer(events, store, "events", _record)
+    totals = StreamedTotals(store)
+
+    def record(commit: Commit, batch: DataFrame) -> None:
+        changed = totals.record(commit, batch)
+        if then:
+            then(commit, materialize(changed))
+
+    writer = store_writer(totals.beside(events), store, "events", record, stateful=True)
+    return writer.outputMode("update")
 
 
 def leader_writer(events: DataFrame, store: Store, k: int) -> DataStreamWriter:
@@ -90,13 +94,7 @@ def leader_writer(events: DataFrame, store: Store, k: int) -> DataStreamWriter:
     # Other writers may have changed the totals since this query last ran.
     with store.commit() as commit:
         charts.rank_leaders(commit, k)
-
-    def update(commit: Commit, batch: DataFrame) -> None:
-        new = _record(commit, batch)
-        changed = new_totals(new, watch_log.TOTALS.read_for(commit.base, new))
-        charts.update_leaders(commit, materialize(changed), k)
-
-    return store_writer(events, store, "events", update)
+    return popularity_writer(events, store, partial(charts.update_leaders, k=k))
 
 
 def trending_writer(events: DataFrame, store: Store, k: int) -> DataStreamWriter:
@@ -124,7 +122,7 @@ def video_writer(submissions: DataFrame, store: Store, encoder: Encoder) -> Data
 
 def answer_writer(requests: DataFrame, store: Store, encoder: Encoder) -> DataStreamWriter:
     """Answer each batch of requests from the state that is stored when the batch begins."""
-    answer = partial(catalog.record_answers, encoder=encoder)
+    answer = partial(answers.record_answers, encoder=encoder)
     return store_writer(requests, store, "requests", answer)
 
 

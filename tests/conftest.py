@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from reelrank.session import create_session
 from reelrank.sources.schemas import INPUT_TABLES
+from reelrank.sources.store import Store
 from tests.support import tables
 from tests.support.runs import LOW_LIMITS, DataSet, Job, Outcome, run_job, session_with
 
@@ -71,6 +73,12 @@ def pocket(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dat
     return DataSet(spark, tables.write_tables(folder, **tables.pocket_tables()))
 
 
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> Store:
+    """An empty store, in a folder whose name needs escaping."""
+    return Store(spark, str(tmp_path / "a store"))
+
+
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
     """Put the tests that wait for a job last, so that the others run in the meantime."""
     items.sort(key=lambda item: "outcome" in item.fixturenames)

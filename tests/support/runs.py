@@ -19,10 +19,11 @@ Job = Callable[..., DataFrame]
 LOW_LIMITS = {
     limits.SMALL_INPUT_BYTES.key: 0,
     limits.ROWS_PER_KEY.key: 15,
-    limits.BROADCAST_VECTORS.key: 3,
+    limits.BROADCAST_BYTES.key: 1000,
+    limits.BROADCAST_BLOCKS.key: 2,
     limits.TILE_VALUES.key: 64 * 60,
     limits.LISTS_PER_MERGE.key: 2,
-    limits.KEY_BYTES.key: 700,
+    limits.FOLD_BATCHES.key: 2,
     limits.BUCKET_VECTORS.key: 16,
     limits.CELL_VECTORS.key: 8,
     limits.CO_VIEWS_PER_TASK.key: 900,

@@ -1,4 +1,4 @@
-"""Commits are all or nothing, upserts keep the newest row, and scratch space is cleaned up."""
+"""Commits are all or nothing, the pointer stays small, and scratch space is cleaned up."""
 
 from __future__ import annotations
 
@@ -9,21 +9,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from reelrank import limits
-from reelrank.sources import files, scratch
+from reelrank.sources import scratch
 from reelrank.sources.small_tables import small_table
 from reelrank.sources.store import Store, Table
-from reelrank.state.keyed import KeyedTable
 from tests.support.compare import rows
-from tests.support.runs import session_with
+from tests.support.faults import power_cut
 
 NOTES = Table("notes", "id BIGINT, text STRING")
-LATEST = KeyedTable("latest", NOTES.columns, key=("id",))
-
-
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "a store"))
+DRAFTS = Table("drafts", NOTES.columns, partitioned_by=("text",))
 
 
 def append(store: Store, table: Table, *new: tuple) -> None:
@@ -31,11 +24,6 @@ def append(store: Store, table: Table, *new: tuple) -> None:
         commit.append(table, small_table(store.spark, new, table.columns))
 
 
-def upsert(store: Store, table: KeyedTable, *new: tuple) -> None:
-    with store.commit() as commit:
-        table.upsert(commit, small_table(store.spark, new, table.columns))
-
-
 def test_unwritten_tables_are_empty_or_missing(store):
     assert store.read(NOTES).dtypes == [("id", "bigint"), ("text", "string")]
     assert store.read(NOTES).isEmpty() and not store.has(NOTES)
@@ -51,7 +39,7 @@ def test_changes_show_only_once_committed(store):
         assert rows(commit.read(NOTES)) == [(1, "old")] * 2
         assert rows(Store(store.spark, store.root).read(NOTES)) == [(1, "old")]
     assert rows(store.read(NOTES)) == [(1, "old")] * 2
-    assert rows(before.read(NOTES)) == rows(store.snapshot(1).read(NOTES)) == [(1, "old")]
+    assert rows(before.read(NOTES)) == [(1, "old")]
 
 
 def test_a_failed_write_publishes_no_table_of_its_commit(store):
@@ -63,58 +51,63 @@ def test_a_failed_write_publishes_no_table_of_its_commit(store):
     assert rows(store.read("good")) == [(0,), (1,), (2,)]
 
 
-def test_appends_keep_every_row_and_upserts_the_newest(store):
-    texts = ["a", "b", None]
-    upsert(store, LATEST, (1, "kept"), (2, "first"))
-    for count, text in enumerate(texts, start=1):
-        upsert(store, LATEST, (2, text))
-        append(store, NOTES, (2, text))
-        assert rows(store.read(LATEST)) == [(1, "kept"), (2, text)]
-        assert rows(store.read(NOTES)) == [(2, text) for text in texts[:count]]
-    with store.commit() as commit:
-        commit.compact(NOTES)
-    assert rows(store.read(NOTES)) == [(2, text) for text in texts]
-    assert len(store.read(NOTES).inputFiles()) == 1
-
-
-def test_a_growing_table_is_split_and_an_upsert_touches_one_partition(spark, tmp_path):
-    store = Store(session_with(spark, {limits.KEY_BYTES.key: 2000}), str(tmp_path))
-    notes = {number: f"note {number}" for number in range(1500)}
-    upsert(store, LATEST, (0, "alone"))
-    upsert(store, LATEST, *notes.items())
-    upsert(store, LATEST, (0, notes[0]))
-    before = set(store.read(LATEST).inputFiles())
-    with store.commit() as commit:
-        change = small_table(store.spark, [(7, "changed")], LATEST.columns)
-        assert len(LATEST.read_for(commit.base, change).inputFiles()) == 1
-        LATEST.upsert(commit, change)
-    assert len(before) > 4 and len(before - set(store.read(LATEST).inputFiles())) == 1
-    assert rows(store.read(LATEST)) == list((notes | {7: "changed"}).items())
+@pytest.mark.parametrize("table", [NOTES, DRAFTS], ids=["plain", "partitioned"])
+@pytest.mark.parametrize("again", [[(2, "b")], []], ids=["replayed", "given up"])
+def test_a_stopped_batch_leaves_no_row_even_for_a_plain_parquet_reader(store, table, again):
+    append(store, table, (1, "a"))
+    with power_cut(store):
+        append(store, table, (2, "b"))
+    append(store, table, *again)
+    append(store, table, (3, None))
+    expected = [(1, "a", 0), *((*row, 1) for row in again), (3, None, 2)]
+    assert rows(store.read(table)) == [row[:2] for row in expected]
+    plain = store.spark.read.parquet(f"{store.root}/{table.name}")
+    assert rows(plain, "id", "text", "batch") == expected
 
 
-def test_opening_a_store_takes_few_file_calls_and_survives_a_torn_pointer(store, monkeypatch):
-    for _ in range(20):
-        with store.commit():
-            pass
-    asked, exists = [], files.exists
-    monkeypatch.setattr(files, "exists", lambda *place: asked.append(place) or exists(*place))
-    assert Store(store.spark, store.root).snapshot().version == 20 and len(asked) == 2
-    Path(store.root, "_commits/newest").write_text("")
-    assert Store(store.spark, store.root).snapshot().version == 20
+def test_what_is_published_does_not_grow_with_the_batches(store):
+    def published() -> list[int]:
+        return [path.stat().st_size for path in Path(store.root).glob("_published/[!.]*")]
+
+    sizes = []
+    for number in range(9):
+        append(store, NOTES, (number, None))
+        sizes.append(published())
+    assert sizes[1:] == [sizes[1]] * 8 and len(sizes[1]) == 2
+    assert store.read(NOTES).count() == 9
+
+
+@pytest.mark.parametrize("remains", ["", '{"version": 3, "tab'])
+def test_a_torn_pointer_leaves_the_version_before_it(store, remains):
+    append(store, NOTES, (1, "a"))
+    append(store, NOTES, (2, "b"))
+    Path(store.root, "_published/1.json").write_text(remains)
+    assert store.snapshot().version == 2
+    append(store, NOTES, (3, "c"))
+    assert rows(store.read(NOTES), "id") == [(1,), (2,), (3,)]
+
+    for turn in (0, 1):
+        Path(store.root, f"_published/{turn}.json").write_text(remains)
+    with pytest.raises(OSError, match="can be read"):
+        store.snapshot()
 
 
 def test_overlapping_commits_of_different_tables_both_count(store):
     with store.commit() as commit:
         commit.append(NOTES, small_table(store.spark, [(1, "slow")], NOTES.columns))
-        upsert(store, LATEST, (1, "quick"))
-    assert store.has(NOTES) and store.has(LATEST)
+        append(store, DRAFTS, (1, "quick"))
+    assert store.has(NOTES) and store.has(DRAFTS)
 
 
-def test_overlapping_commits_of_one_table_are_refused(store):
+def test_of_overlapping_commits_of_one_table_the_first_to_write_wins(store):
+    with store.commit() as commit:
+        commit.append(NOTES, small_table(store.spark, [(1, "first")], NOTES.columns))
+        with pytest.raises(RuntimeError, match="another writer"):
+            append(store, NOTES, (2, "second"))
     with pytest.raises(RuntimeError, match="another writer"), store.commit() as commit:
-        commit.append(NOTES, small_table(store.spark, [(1, "slow")], NOTES.columns))
-        append(store, NOTES, (2, "quick"))
-    assert rows(store.read(NOTES)) == [(2, "quick")]
+        append(store, NOTES, (3, "first"))
+        commit.append(NOTES, small_table(store.spark, [(4, "second")], NOTES.columns))
+    assert rows(store.read(NOTES)) == [(1, "first"), (3, "first")]
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -22,50 +21,20 @@ from reelrank.plans import (
     saved_files_sql,
 )
 from reelrank.service import Recommender
-from reelrank.sources import files
 from reelrank.sources.inputs import read_input
 from reelrank.sources.schemas import API_CALLS, INTERACTIONS
 from reelrank.sources.store import Store
 from reelrank.state import calls, catalog, lists, watch_log
+from reelrank.state.answers import UNANSWERED
 from reelrank.streaming import jobs as streams
 from reelrank.streaming import jobs_sql as streams_sql
 from reelrank.streaming import writers
 from reelrank.streaming.inbox import Inbox
 from tests.support.compare import assert_same_rows, rows, run_sql
+from tests.support.faults import ends_batch, power_cut, watching_commits, writes_version
 from tests.support.tables import pocket_tables, vector, write_tables
 
 
-class PowerCut(Exception):
-    """Stands for the application being killed."""
-
-
-@contextmanager
-def power_cut(store: Store, when, after_commit: bool = False):
-    """Expect the block to die just before, or just after, the first commit that ``when`` picks."""
-    publish = files.create_text
-
-    def interrupted(spark, path: str, listing: str) -> None:
-        dies = path.startswith(store.root) and when(listing)
-        if after_commit or not dies:
-            publish(spark, path, listing)
-        if dies:
-            raise PowerCut("power cut")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "create_text", interrupted)
-        with pytest.raises((PowerCut, StreamingQueryException), match="power cut"):
-            yield
-
-
-def writes_version(version: int):
-    return lambda listing: f"/{version:08d}-" in listing
-
-
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
-
-
 @pytest.fixture
 def folder(awkward) -> str:
     return awkward.folder
@@ -118,7 +87,7 @@ def test_a_stopped_or_repeated_batch_counts_once(spark, folder, store, job, stat
     ids=["lost receipts", "repeated videos", "lost day totals", "repeated day totals"],
 )
 def test_a_stream_resumes_exactly(spark, folder, store, job, stream, statement, after_commit):
-    with power_cut(store, lambda listing: f'"stream of {stream}": 1' in listing, after_commit):
+    with power_cut(store, ends_batch(stream, 1), after_commit):
         job(spark, folder, store.root)
     assert_matches(job(spark, folder, store.root, batches=1), folder, statement)
 
@@ -219,10 +188,17 @@ def test_a_call_that_is_repeated_batches_later_is_filed_once(spark, folder, stor
 
 def test_live_answers_follow_from_the_state_that_they_name(spark, folder, store):
     doomed = spark.newSession()
-    with power_cut(store, lambda listing: '"stream of requests": 0' in listing):
+    with power_cut(store, ends_batch("requests", 0)):
         streams.stream_live_service(doomed, folder, store.root, batches=2)
     assert not doomed.streams.active
-    answers = streams.stream_live_service(spark, folder, store.root, batches=1)
+    states = {store.snapshot().version: store.snapshot()}
+
+    def remember(state, publish) -> None:
+        states[state.version] = state
+        publish()
+
+    with watching_commits(store, remember):
+        answers = streams.stream_live_service(spark, folder, store.root, batches=1)
 
     logged = as_receipts(store.read(watch_log.EVENT_RECEIPTS))
     assert_matches(logged, folder, popularity_sql.EVENT_RECEIPTS)
@@ -230,13 +206,13 @@ def test_live_answers_follow_from_the_state_that_they_name(spark, folder, store)
     receipts = store.read(catalog.SUBMISSION_RECEIPTS).select(*columns)
     assert_matches(receipts, folder, catalog_sql.SUBMISSION_RECEIPTS)
     requests = read_input(spark, folder, "requests")
-    handled = answers.where("rank = 1").unionByName(store.read(catalog.UNANSWERED), True)
+    handled = answers.where("rank = 1").unionByName(store.read(UNANSWERED), True)
     assert rows(handled, "query_id") == rows(requests, "query_id")
 
     versions = rows(answers.groupBy("state_version").max("query_id"))
     assert len(versions) == 2
     for version, last_request in versions:
-        state, given = store.snapshot(version), answers.where(f"state_version = {version}")
+        state, given = states[version], answers.where(f"state_version = {version}")
         asked = requests.join(given, "query_id", "semi")
         expected = catalog.answer_requests(state, asked, DELIVERED)
         assert rows(given.drop("state_version")) == rows(expected)
@@ -264,10 +240,9 @@ def test_totals_replace_the_default_and_reach_back_before_a_submission(spark, st
 
 def test_events_leave_the_stored_vectors_alone(spark, folder, store):
     catalog_jobs.build_catalog(spark, folder, store.root)
+    built = store.read(catalog.VIDEOS).inputFiles()
     popularity.apply_interactions(spark, folder, store.root)
-    assert store.snapshot().tables["videos"] == store.snapshot(1).tables["videos"]
-    with pytest.raises(ValueError, match="live state"):
-        catalog_jobs.build_catalog(spark, folder, store.root)
+    assert store.read(catalog.VIDEOS).inputFiles() == built
 
 
 def test_a_rebuild_replaces_the_catalog_only_when_it_completes(pocket, store, tmp_path):
@@ -286,11 +261,10 @@ def test_a_rebuild_replaces_the_catalog_only_when_it_completes(pocket, store, tm
 
 def test_a_stopped_save_keeps_the_previous_csv(pocket, store):
     saved_files.save_and_reload_catalog(*pocket, store.root)
-    previous = store.snapshot().attachment("catalog_csv")
+    (saved,) = Path(store.root).glob("catalog_csv/*.csv")
     with power_cut(store, writes_version(2)):
         saved_files.save_and_reload_catalog(*pocket, store.root)
-    assert store.snapshot().attachment("catalog_csv") == previous
-    (saved,) = Path(previous).glob("*.csv")
+    assert list(Path(store.root).glob("catalog_csv/*.csv")) == [saved]
     assert saved.read_text().startswith("video_id,title,category,popularity_score,embedding\n")
 
 
