@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.matrices import to_matrix, to_vectors
 from reelrank.operators.skew import narrow_to
 from reelrank.search import cells
-from reelrank.search.cells import CELL_RANGE, SEARCH_DEPTH, CellIndex
+from reelrank.search.calibration import calibrated
+from reelrank.search.cells import CELL_RANGE, LEAST_DEPTH, CellIndex
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
 from reelrank.search.tiles import tile_rows
@@ -36,14 +37,26 @@ def _save_cells(commit: Commit, centres: np.ndarray, sizes: np.ndarray) -> None:
     commit.replace(CELLS, commit.spark.createDataFrame(table).coalesce(1))
 
 
-def save_index(commit: Commit, exact: ExactIndex, depth: float = SEARCH_DEPTH) -> None:
-    """Store the items of an exact index by cell, with all that a search needs to know of them."""
+def save_index(
+    commit: Commit, exact: ExactIndex, requests: DataFrame, depth: float | None = None
+) -> None:
+    """Store the items of an exact index by cell, with all that a search needs to know of them.
+
+    Without a ``depth``, one is calibrated for probes like the ``requests`` and like the items.
+    """
     centres = cells.train_centres(exact)
     per_range = tile_rows(exact.items, exact.dimension) * len(centres) // max(exact.size(), 1) + 1
     filed = commit.replace(FILED_VECTORS, _filed(exact, centres, per_range))
-    _save_cells(commit, centres, cells.cell_sizes(filed, len(centres)))
-    settings = {"metric": exact.metric.kind, "depth": depth, "cells_per_range": per_range}
-    commit.properties["index"] = settings
+    sizes = cells.cell_sizes(filed, len(centres))
+    _save_cells(commit, centres, sizes)
+    index = CellIndex(filed, centres, sizes, exact.metric, depth or LEAST_DEPTH)
+    index = index if depth else calibrated(index, filed, requests)
+    commit.properties["index"] = {
+        "metric": exact.metric.kind,
+        "depth": index.depth,
+        "recall": index.recall,
+        "cells_per_range": per_range,
+    }
 
 
 def load_index(snapshot: Snapshot, depth: float | None = None) -> CellIndex:
@@ -56,6 +69,7 @@ def load_index(snapshot: Snapshot, depth: float | None = None) -> CellIndex:
         Metric(settings["metric"]),
         settings["depth"] if depth is None else depth,
         settings["cells_per_range"],
+        settings["recall"] if depth is None else None,
     )
 
 
@@ -64,6 +78,6 @@ def insert_videos(commit: Commit, videos: DataFrame) -> None:
     index = load_index(commit.base)
     stored_ids = commit.read(FILED_VECTORS).withColumnRenamed("item", "video_id")
     new = videos.join(narrow_to(stored_ids, videos, "video_id"), "video_id", "left_anti")
-    exact = ExactIndex.of_videos(new, index.metric, index.centres.shape[1])
+    exact = ExactIndex.of_videos(new, index.metric, index.dimension)
     filed = commit.append(FILED_VECTORS, _filed(exact, index.centres, index.cells_per_range))
     _save_cells(commit, index.centres, index.sizes + cells.cell_sizes(filed, len(index.centres)))
