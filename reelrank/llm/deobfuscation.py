@@ -2,12 +2,18 @@
 
 Each doubtful character offers a few readings at a cost: itself, a letter that it resembles, or
 nothing. Viterbi's algorithm picks the readings whose costs and whose improbability under a
-character 5-gram model of the corpus add up to the least.
+character 5-gram model of the corpus add up to the least. Paths are only ever given up for
+a cheaper one in the same state, so the result is the best path through the whole text.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,9 +40,21 @@ _KEEP_IN_RUN = 3.0
 _KEEP_SPACER = 5.0
 # The first or last letter of a spaced-out word may be a word of its own, as in "a l o s e r".
 _KEEP_OUTER_SPACER = 2.0
+# Any other gap may have been put into a word; a space the more likely, the fewer letters it parts.
+_CLOSE_MARK = 3.0
+_CLOSE_SPACE_PER_LETTER = 2.4
 
-# A run of doubtful characters is decoded in stretches of at most this many, side by side.
-_STRETCH = 128
+# The channel makes gaps of up to so many spacers. If a gap has a space, the parts on its two sides
+# have at most so many letters together; longer ones are words of their own.
+_GAP_SPACERS = 4
+_SPACED_LETTERS = 8
+
+# Four equal letters fill a context. Keeping a fifth costs something and changes no state, while
+# dropping it is free, so a best path never needs more of a run than this.
+_LONGEST_REPEAT = 5
+
+# Stretches of up to this many places are decoded side by side, and the few longer ones singly.
+_SIDE_BY_SIDE = 48
 
 _ORDER, _CLASS_BITS = 5, 6
 _CLASSES = 2**_CLASS_BITS
@@ -47,6 +65,9 @@ _CONTEXTS = _CLASSES ** (_ORDER - 1)
 _SLOT_BITS = 21
 _PRIOR = 8.0
 
+# No character is less likely than this, so that a word new to the model is not rewritten for it.
+_LEAST_CHANCE = 1e-3
+
 _SPACE, _DIGIT, _MARK, _SYMBOL, _FIRST_LETTER = range(5)
 _NOTHING = -1
 _END = b"\n" * (_ORDER - 1)
@@ -97,13 +118,59 @@ def to_strings(texts: Flat) -> pa.Array:
     return pa.array([joined[a : b - len(_END)] for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
+def _word_characters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which characters are letters, and which may stand for one."""
+    letter, mimic = is_letter(points), _IS_LOOK_ALIKE.take(points, mode="clip")
+    return letter, mimic & ((points != ord("!")) | np.roll(letter, -1))
+
+
+class _Squeezed(NamedTuple):
+    """The ``points`` that are decoded, and which characters of the text are ``shown`` in them.
+
+    A gap of several spacers is one point, whose fate its other characters share.
+    """
+
+    points: np.ndarray
+    shown: np.ndarray
+    gap_starts: np.ndarray
+    gap_lengths: np.ndarray
+
+
+def _squeeze(points: np.ndarray) -> _Squeezed:
+    letter, mimic = _word_characters(points)
+    in_word, spacer = letter | mimic, _IS_SPACER.take(points, mode="clip")
+    starts, lasts = arrays.true_runs(spacer & np.roll(spacer, -1))
+    is_gap = (lasts - starts < _GAP_SPACERS) & in_word[starts - 1] & in_word[lasts + 1]
+    starts, lengths = starts[is_gap], (lasts - starts + 1)[is_gap]
+    shown, squeezed = np.ones(len(points), bool), points.copy()
+    shown[arrays.ranges(starts + 1, lengths - 1)] = False
+    squeezed[starts.repeat(lengths)[points[arrays.ranges(starts, lengths)] == ord(" ")]] = ord(" ")
+
+    firsts, ends = arrays.true_runs((points == np.roll(points, 1)) & letter)
+    surplus = np.maximum(ends - firsts - _LONGEST_REPEAT, 0)
+    shown[arrays.ranges(ends - surplus, surplus)] = False
+    return _Squeezed(squeezed[shown], shown, starts, lengths)
+
+
+def _closing_costs(points: np.ndarray, letter: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """What it costs to drop each spacer between two letters; infinite for all other characters."""
+    starts, ends = arrays.true_runs(in_word)
+    gaps, letters = ends[:-1], ends[1:] - starts[:-1] - 1
+    is_space = points[gaps] == ord(" ")
+    closable = letter[gaps - 1] & letter[gaps + 1] & _IS_SPACER.take(points[gaps], mode="clip")
+    closable &= ~is_space | (letters <= _SPACED_LETTERS)
+    costs = np.full(len(points), np.inf, np.float32)
+    cost = np.where(is_space, _CLOSE_SPACE_PER_LETTER * letters, _CLOSE_MARK)
+    costs[gaps[closable]] = cost[closable]
+    return costs
+
+
 def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places to decode, and four readings and their costs for each.
 
     Those are the doubtful places and those after them for which they are context.
     """
-    letter, mimic = is_letter(points), _IS_LOOK_ALIKE.take(points, mode="clip")
-    mimic &= (points != ord("!")) | np.roll(letter, -1)
+    letter, mimic = _word_characters(points)
     in_word = letter | mimic
     alone = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
     spacer = _IS_SPACER.take(points, mode="clip") & np.roll(alone, 1) & np.roll(alone, -1)
@@ -115,7 +182,8 @@ def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     mimic[arrays.ranges(starts[plain], (ends - starts)[plain])] = False
     again = (points == np.roll(points, 1)) & (letter | mimic)
 
-    doubtful = mimic | spacer | again
+    closing = _closing_costs(points, letter, in_word)
+    doubtful = mimic | spacer | again | np.isfinite(closing)
     places = np.flatnonzero(np.any([np.roll(doubtful, shift) for shift in range(_ORDER)], axis=0))
     stretched = (again & (np.roll(again, 1) | np.roll(again, -1)))[places]
     inner = (np.roll(spacer, 2) & np.roll(spacer, -2))[places]
@@ -123,7 +191,7 @@ def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = _LETTERS_OF[seen * mimic[places]]
     keep = _KEEP_IN_RUN * stretched + np.where(inner, _KEEP_SPACER, _KEEP_OUTER_SPACER) * spacer
     as_letter = np.where(letters > 0, keep[:, None] + _READ_AS_LETTER, np.inf)
-    drop = np.select([stretched | spacer, again[places]], [0.0, _DROP_FROM_PAIR], np.inf)
+    drop = np.select([stretched | spacer, again[places]], [0.0, _DROP_FROM_PAIR], closing[places])
     readings = np.column_stack([seen, letters, np.full(len(places), _NOTHING)])
     return places, readings, np.column_stack([keep, as_letter, drop])
 
@@ -138,9 +206,31 @@ def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     return order[best[arrays.changes(groups[best])]]
 
 
+def _walk(
+    readings: np.ndarray, costs: np.ndarray, context: int, surprisal: Callable[[int], float]
+) -> list[int]:
+    """The readings on the cheapest path through one stretch of the lattice, however long."""
+    paths = {context: (0.0, ())}
+    for place in zip(readings.tolist(), _classes(readings).tolist(), costs.tolist()):
+        longer, arcs = {}, [arc for arc in zip(*place) if arc[2] < math.inf]
+        for (context, (total, trail)), (reading, kind, cost) in product(paths.items(), arcs):
+            total += cost
+            if reading != _NOTHING:
+                gram = context * _CLASSES + kind
+                total, context = total + surprisal(gram), gram % _CONTEXTS
+            if context not in longer or total < longer[context][0]:
+                longer[context] = total, (reading, trail)
+        paths = longer
+    read, (_, trail) = [], min(paths.values(), key=lambda path: path[0])
+    while trail:
+        reading, trail = trail
+        read.append(reading)
+    return read[::-1]
+
+
 def _slots(grams: np.ndarray, length: int) -> np.ndarray:
     """The hash slot of the last ``length`` classes of each packed n-gram."""
-    marked = (grams % _CLASSES**length + _CLASSES**length).astype(np.uint64)
+    marked = ((grams & (_CLASSES**length - 1)) + _CLASSES**length).astype(np.uint64)
     return (marked * arrays.ODD_MULTIPLIER >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
@@ -174,46 +264,89 @@ class CharacterModel:
             seen = self.counts[_slots(grams // _CLASSES, length)]
             followed = np.minimum(self.counts[_slots(grams, length + 1)], seen)
             chances = (followed + _PRIOR * chances) / (seen + _PRIOR)
-        return -np.log(chances)[which]
+        return -np.log(chances + _LEAST_CHANCE)[which]
+
+    def _surprisal_of(self, gram: int) -> float:
+        """:meth:`surprisal` of one packed context and class, without the overhead of arrays."""
+
+        def count(gram: int, length: int) -> float:
+            marked = gram % _CLASSES**length + _CLASSES**length
+            mixed = marked * int(arrays.ODD_MULTIPLIER) % 2**64
+            return self.counts.item(mixed >> (64 - _SLOT_BITS))
+
+        chance = 1 / _CLASSES
+        for length in range(_ORDER):
+            seen = count(gram // _CLASSES, length)
+            chance = (min(count(gram, length + 1), seen) + _PRIOR * chance) / (seen + _PRIOR)
+        return -math.log(chance + _LEAST_CHANCE)
 
     def decode(self, texts: pa.Array) -> Flat:
         """The likeliest plain reading of each text, in the form of :func:`code_points`."""
         points, offsets = code_points(texts)
+        squeezed, shown, gap_starts, gap_lengths = _squeeze(points)
+        restored = np.full_like(points, _NOTHING)
+        restored[shown] = self._best_path(squeezed)
+        stays = restored[gap_starts] != _NOTHING
+        gaps = arrays.ranges(gap_starts[stays], gap_lengths[stays])
+        restored[gaps] = points[gaps]
+        dropped = np.flatnonzero(restored == _NOTHING)
+        return Flat(np.delete(restored, dropped), offsets - np.searchsorted(dropped, offsets))
+
+    def _best_path(self, points: np.ndarray) -> np.ndarray:
+        """The reading of each point on the cheapest path.
+
+        After four certain characters all paths are in one state. So the stretches between such
+        places are independent.
+        """
         places, readings, costs = _lattice(points)
-        numbers = np.arange(len(places))
-        run_starts = np.maximum.accumulate(numbers * arrays.changes(places - numbers))
-        # A run also ends with its text, so that no text's stretches depend on the text before.
-        text_starts = np.searchsorted(places, offsets)[Flat(points, offsets).owners(places)]
-        opens = (numbers - np.maximum(run_starts, text_starts)) % _STRETCH == 0
-        closes = np.append(opens[1:], True)
-
-        rows = np.flatnonzero(opens)
-        back = np.arange(_ORDER - 1)
-        contexts = _classes(points[places[rows, None] - 1 - back]) @ _CLASSES**back
+        doubtful = np.flatnonzero(np.isfinite(costs[:, 1]) | np.isfinite(costs[:, 3]))
+        starts = doubtful[np.diff(places[doubtful], prepend=-_ORDER) >= _ORDER]
+        ends, back = np.append(starts, len(places))[1:], np.arange(_ORDER - 1)
+        contexts = _classes(points[places[starts, None] - 1 - back]) @ _CLASSES**back
+
+        restored, short = points.copy(), ends - starts <= _SIDE_BY_SIDE
+        stretches = starts[short], ends[short], contexts[short]
+        restored[places] = self._walk_together(readings, costs, *stretches)
+        surprisal = lru_cache(2**16)(self._surprisal_of)
+        for start, end, context in zip(starts[~short], ends[~short], contexts[~short].tolist()):
+            rows = slice(start, end)
+            restored[places[rows]] = _walk(readings[rows], costs[rows], context, surprisal)
+        return restored
+
+    def _walk_together(
+        self,
+        readings: np.ndarray,
+        costs: np.ndarray,
+        rows: np.ndarray,
+        ends: np.ndarray,
+        contexts: np.ndarray,
+    ) -> np.ndarray:
+        """:func:`_walk` for many stretches of the lattice, taking one step in all at a time."""
+        offered, closes = np.isfinite(costs), np.zeros(len(costs), bool)
+        closes[ends - 1] = True
         totals = np.zeros(len(rows))
         going, steps = np.arange(len(rows)), []
         while len(going):
-            paths, options = np.nonzero(np.isfinite(costs[rows[going]]))
+            paths, options = np.nonzero(offered[rows[going]])
             paths = going[paths]
             rows, contexts = rows[paths], contexts[paths]
             read = readings[rows, options]
             classes, emits = _classes(read), read != _NOTHING
             surprisal = emits * self.surprisal(contexts, classes)
             totals = totals[paths] + costs[rows, options] + surprisal
-            contexts = np.where(emits, (contexts * _CLASSES + classes) % _CONTEXTS, contexts)
+            contexts = np.where(emits, (contexts * _CLASSES + classes) & (_CONTEXTS - 1), contexts)
             # Paths that agree on their context merge, and all do where a stretch ends.
             best = _cheapest(rows * _CONTEXTS + contexts * ~closes[rows], totals)
             rows, contexts, totals = rows[best], contexts[best], totals[best]
             steps.append((rows, read[best], paths[best]))
             going, rows = np.flatnonzero(~closes[rows]), rows + 1
 
-        restored, followed = points.copy(), np.empty(0, np.int64)
+        restored, followed = readings[:, 0].copy(), np.empty(0, np.int64)
         for rows, read, paths in reversed(steps):
             followed = np.concatenate([followed, np.flatnonzero(closes[rows])])
-            restored[places[rows[followed]]] = read[followed]
+            restored[rows[followed]] = read[followed]
             followed = paths[followed]
-        dropped = np.flatnonzero(restored == _NOTHING)
-        return Flat(np.delete(restored, dropped), offsets - np.searchsorted(dropped, offsets))
+        return restored
 
     def restored(self, text: Column | str) -> Column:
         """The text in lower case with its disguises undone; null gives the empty text."""

@@ -21,6 +21,7 @@ from reelrank.llm import arrays
 from reelrank.llm.arrays import Flat
 from reelrank.llm.deobfuscation import CharacterModel, code_points, is_letter, to_strings
 from reelrank.llm.expressions import valid_text
+from reelrank.operators.skew import salted_join
 from reelrank.sources.scratch import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -85,30 +86,36 @@ def _chance(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _fit_weights(evidence: _Evidence, labels: np.ndarray, cues: int) -> np.ndarray:
+def _fit_weights(
+    evidence: _Evidence, labels: np.ndarray, shares: np.ndarray, cues: int
+) -> np.ndarray:
     """Logistic weights of the cues, the length and the intercept, by coordinate descent.
 
-    Cue weights are sparse and never negative, so adding harmless words cannot excuse a text.
+    Cue weights are sparse and never negative, so adding harmless words cannot excuse a text. Each
+    text counts by its share.
     """
     order = np.argsort(evidence.cues, kind="stable")
     bounds = np.searchsorted(evidence.cues[order], np.arange(1, cues))
-    parts = np.split(order, bounds)[:cues]
-    columns = [(evidence.texts[part], np.log2(1 + evidence.counts[part])) for part in parts]
+    parts, strengths = np.split(order, bounds)[:cues], np.log2(1 + evidence.counts)
+    columns = [(evidence.texts[part], strengths[part]) for part in parts]
     everyone = np.arange(len(labels))
     columns += [(everyone, _length(evidence.words)), (everyone, np.ones(len(labels)))]
 
     weights, logits = np.zeros(len(columns)), np.zeros(len(labels))
     for sweep in range(_SWEEPS):
         before = weights.copy()
-        for column in np.flatnonzero(weights) if sweep % 10 else reversed(range(len(columns))):
+        # A cue without weight is visited only if it would gain some.
+        errors = (shares * (_chance(logits) - labels))[evidence.texts]
+        gains = np.bincount(evidence.cues, strengths * errors, cues) + _LASSO < 0
+        for column in np.flatnonzero(np.append(gains | (weights[:cues] > 0), [True, True]))[::-1]:
             (rows, values), weight = columns[column], weights[column]
-            chances, is_cue = _chance(logits[rows]), column < cues
-            slope = values @ (chances - labels[rows]) + _RIDGE * weight + _LASSO * is_cue
-            curve = values**2 @ (chances * (1 - chances)) + _RIDGE
+            chances, is_cue, weighed = _chance(logits[rows]), column < cues, values * shares[rows]
+            slope = weighed @ (chances - labels[rows]) + _RIDGE * weight + _LASSO * is_cue
+            curve = (weighed * values) @ (chances * (1 - chances)) + _RIDGE
             step = max(min(-slope / curve, 1.0), -min(weight, 1.0) if is_cue else -1.0)
             weights[column] += step
             logits[rows] += step * values
-        if sweep % 10 == 0 and np.abs(weights - before).max() < _TOLERANCE:
+        if np.abs(weights - before).max() < _TOLERANCE:
             break
     return weights
 
@@ -121,7 +128,10 @@ def _length(words: np.ndarray) -> np.ndarray:
 def _training_texts(
     docs: DataFrame, labels: DataFrame, characters: CharacterModel, max_labels: int
 ) -> DataFrame:
-    """The restored ``text`` and ``toxic`` of the sample; of near copies, mostly only one."""
+    """Each distinct restored ``text`` and ``toxic`` of the sample, with its ``share`` of a vote.
+
+    Likely near copies get smaller shares, so that a text does not outvote others by being copied.
+    """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     sample = (
         usable.groupBy("doc_id")
@@ -139,7 +149,10 @@ def _training_texts(
 
     labelled = docs.select("doc_id", valid_text()).join(F.broadcast(materialize(sample)), "doc_id")
     restored = labelled.mapInArrow(restore, "text STRING, toxic INT, signature BIGINT")
-    return materialize(restored.groupBy("signature", "toxic").agg(F.min("text").alias("text")))
+    distinct = materialize(restored.distinct())
+    share = 1 / (1 + F.log(F.count("*")))
+    shares = materialize(distinct.groupBy("signature").agg(share.alias("share")))
+    return salted_join(distinct, shares, "signature").drop("signature")
 
 
 def _one_word_stems(examples: DataFrame) -> DataFrame:
@@ -156,32 +169,32 @@ def _one_word_stems(examples: DataFrame) -> DataFrame:
     return shares.where(F.col("share") > _ONE_WORD_SHARE)
 
 
-def _choose_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> pd.Index:
-    """The features that say most about the label, of those that are commoner in toxic texts."""
+def _choose_cues(examples: DataFrame, toxic: float, clean: float) -> pd.Index:
+    """All features that recur in toxic texts and are far commoner there, the most telling last."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             owners, hashes, *_ = _features(code_points(batch["text"]))
             numbers, distinct = pd.factorize(hashes)
             numbers, owners = np.divmod(pd.unique(numbers * len(batch) + owners), len(batch))
-            hits = np.bincount(numbers, batch["toxic"].to_numpy()[owners]).astype(np.int64)
-            columns = [distinct, hits, np.bincount(numbers) - hits]
-            yield pa.record_batch(columns, ["cue", "toxic", "clean"])
+            is_toxic, shares = (batch[name].to_numpy()[owners] for name in ("toxic", "share"))
+            amounts = is_toxic, shares * is_toxic, shares * (1 - is_toxic)
+            columns = [distinct, *(np.bincount(numbers, amount) * 1.0 for amount in amounts)]
+            yield pa.record_batch(columns, ["cue", "texts", "toxic", "clean"])
 
     def purity(a: Column, b: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / (a + b))).otherwise(0.0) for n in (a, b))
+        return sum(F.when(n > 1e-6, n * F.log(n / (a + b))).otherwise(0.0) for n in (a, b))
 
     a, b = F.col("toxic"), F.col("clean")
     best = (
-        examples.mapInArrow(count, "cue BIGINT, toxic BIGINT, clean BIGINT")
+        examples.mapInArrow(count, "cue BIGINT, texts DOUBLE, toxic DOUBLE, clean DOUBLE")
         .groupBy("cue")
-        .agg(F.sum(a).alias("toxic"), F.sum(b).alias("clean"))
-        .where((a >= _MIN_CUE_TEXTS) & (a * clean > _MIN_LIFT * b * toxic))
+        .agg(F.sum("texts").alias("texts"), F.sum(a).alias("toxic"), F.sum(b).alias("clean"))
+        .where((F.col("texts") >= _MIN_CUE_TEXTS) & (a * clean > _MIN_LIFT * b * toxic))
         .join(_one_word_stems(examples), "cue", "left_anti")
-        .orderBy(F.desc(purity(a, b) + purity(toxic - a, clean - b)), "cue")
-        .limit(max_cues)
+        .orderBy(F.round(purity(a, b) + purity(toxic - a, clean - b), 6), "cue")
     )
-    return pd.Index(best.toArrow()["cue"].to_numpy()[::-1])
+    return pd.Index(best.select("cue").toArrow()["cue"].to_numpy())
 
 
 @dataclass(frozen=True)
@@ -207,39 +220,39 @@ class ToxicityModel:
         return arrays.text_function(toxicity, "DOUBLE")(text)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 30_000, max_cues: int = 2_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 30_000) -> ToxicityModel:
     """Learn spelling from all ``docs``, and cues from those that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. At most ``max_labels`` documents, chosen by
-    a hash of the id, train the classifier, which looks at up to ``max_cues`` cues. Null and
+    a hash of the id, train the classifier, which weighs every cue that they support. Null and
     unknown labels are skipped, and of conflicting ones 1 wins. Without both toxic and clean
     examples nothing can be told apart, and every text scores about 0.
     """
     characters = CharacterModel.fit(docs)
     examples = _training_texts(docs, labels, characters, max_labels)
-    toxic, total = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    if toxic in (0, total):
+    by_label = (F.sum(F.when(F.col("toxic") == label, F.col("share"))) for label in (1, 0))
+    toxic, clean = examples.agg(*by_label).first()
+    if not toxic or not clean:
         return ToxicityModel(characters, pd.Index([], np.int64), np.array([0.0, -10.0]))
-    cues = _choose_cues(examples, toxic, total - toxic, max_cues)
+    cues = _choose_cues(examples, toxic, clean)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             found = _evidence(code_points(batch["text"]), cues)
             offsets = np.searchsorted(found.texts, np.arange(len(batch) + 1))
             lists = [Flat(values, offsets).to_lists() for values in (found.cues, found.counts)]
-            columns = [batch["signature"], batch["toxic"], found.words, *lists]
-            yield pa.record_batch(columns, ["signature", "toxic", "words", "cues", "counts"])
+            columns = [batch["hash"], batch["toxic"], batch["share"], found.words, *lists]
+            yield pa.record_batch(columns, ["hash", "toxic", "share", "words", "cues", "counts"])
 
-    columns = "signature LONG, toxic INT, words LONG, cues ARRAY<LONG>, counts ARRAY<LONG>"
+    columns = "hash LONG, toxic INT, share DOUBLE, words LONG, cues ARRAY<LONG>, counts ARRAY<LONG>"
+    rows = examples.withColumn("hash", F.xxhash64("text")).mapInArrow(gather, columns)
     # The bound holds even where many different texts share a sampled id.
-    rows = examples.mapInArrow(gather, columns).orderBy("signature", "toxic")
-    rows = rows.limit(max_labels).toArrow()
+    rows = rows.orderBy("hash", "toxic").limit(max_labels).toArrow()
     found, counts = rows["cues"].combine_chunks(), rows["counts"].combine_chunks()
     parts = found.value_parent_indices(), found.flatten(), counts.flatten(), rows["words"]
     evidence = _Evidence(*(part.to_numpy() for part in parts))
-    weights = _fit_weights(evidence, rows["toxic"].to_numpy(), len(cues))
+    shares = rows["share"].to_numpy()
+    weights = _fit_weights(evidence, rows["toxic"].to_numpy(), shares / shares.mean(), len(cues))
     used = weights[:-2] > 0
     return ToxicityModel(characters, cues[used], weights[np.append(used, [True, True])])
 
@@ -247,8 +260,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's ``score``, from 0 to 1.
 
-    Only the whole text counts, so ids and other columns play no part and repeated rows score alike.
-    A null or empty text gets the score of a text without cues. No rows give none.
+    Only the text counts, whole however long it is, so null ids are kept and repeated rows score
+    alike. A null or empty text gets the score of a text without cues. No rows give none. An input
+    column named ``score`` is replaced; :meth:`ToxicityModel.score` can go under any other name.
     """
     return docs.withColumn("score", model.score("text"))
 

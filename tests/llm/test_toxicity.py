@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
+import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm import deobfuscation, jobs
+from reelrank.llm import arrays, deobfuscation, jobs
 from reelrank.llm.corpus import read_table
 from reelrank.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import bag, frame, odd_rows, prose
@@ -26,6 +30,11 @@ DISGUISES = {
     "l 0 s 3 r": "loser",
     "stuuuuupiiid": "stupid",
     "1di000t": "idiot",
+    "s. t. u. p. i. d": "stupid",
+    "stu.pid": "stupid",
+    "id iot": "idiot",
+    "l  o  s  e  r": "loser",
+    "i d ii o t": "idiot",
 }
 LABELS = "doc_id BIGINT, toxic INT"
 
@@ -52,18 +61,23 @@ def test_disguises_are_undone(model):
 
 
 def test_plain_text_is_only_lowered(model):
-    texts = ["Good, that is 1500 in 2018!", "", "É 日本語 😀", "a b"]
+    texts = ["Good, that is 1500 in 2018!", "", "É 日本語 😀", "a b", "good. good -- good"]
     assert restore(model, [*texts, None]) == [text.lower() for text in texts] + [""]
 
 
+def lattice_of(text: str) -> tuple[np.ndarray, list[list[tuple]]]:
+    points = deobfuscation._squeeze(deobfuscation.code_points(pa.array([text])).data).points
+    arcs = [[(point, 0.0)] for point in points]
+    for place, readings, costs in zip(*deobfuscation._lattice(points)):
+        arcs[place] = [arc for arc in zip(readings, costs) if np.isfinite(arc[1])]
+    return points, arcs
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("oo1 d.$", max_size=7), min_size=1, max_size=4))
 def test_viterbi_finds_the_cheapest_path_of_each_text(model, texts):
     for text, restored in zip(texts, restore(model, texts)):
-        points = deobfuscation.code_points(pa.array([text])).data
-        arcs = [[(point, 0.0)] for point in points]
-        for place, readings, costs in zip(*deobfuscation._lattice(points)):
-            arcs[place] = [arc for arc in zip(readings, costs) if np.isfinite(arc[1])]
+        points, arcs = lattice_of(text)
         totals = {}
         for path in itertools.product(*arcs):
             read = [point for point, _ in path if point >= 0]
@@ -72,7 +86,66 @@ def test_viterbi_finds_the_cheapest_path_of_each_text(model, texts):
             total = model.characters.surprisal(contexts, classes[4:]).sum()
             reading = "".join(map(chr, read[:-4]))
             totals[reading] = min(totals.get(reading, np.inf), total + sum(arc[1] for arc in path))
-        assert totals[restored] == pytest.approx(min(totals.values()))
+        best = "".join(chr(n) for n in model.characters._best_path(points)[:-4] if n >= 0)
+        assert totals[best] == pytest.approx(min(totals.values()))
+        assert re.sub("[ .]+", " ", restored) == re.sub("[ .]+", " ", best)
+
+
+def plain_viterbi(model, text: str) -> str:
+    paths = {0: (0.0, "")}
+    for arcs in lattice_of(text)[1]:
+        longer = {}
+        for (context, (total, read)), (point, cost) in itertools.product(paths.items(), arcs):
+            if point >= 0:
+                kind = deobfuscation._classes(np.array([point]))
+                total += model.characters.surprisal(np.array([context]), kind)[0]
+                context, read = (context * 64 + int(kind[0])) % 64**4, read + chr(point)
+            longer[context] = min(longer.get(context, (math.inf, "")), (total + cost, read))
+        paths = longer
+    return min(paths.values())[1][:-4]
+
+
+def test_a_thousand_doubtful_characters_in_a_row_get_the_best_path(model):
+    words = random.Random(1).choices(list(DISGUISES), k=130)
+    texts = [".".join(words), " ".join(prose(7, 90).replace(" ", "").replace("i", "1"))]
+    assert restore(model, texts) == [plain_viterbi(model, text) for text in texts]
+    stretched = restore(model, [f"n{'o' * times} 1d10t" for times in (100, 125, 1_000_000)])
+    assert len(set(stretched)) == 1 and stretched[0].endswith(" idiot")
+
+
+def test_the_score_is_the_logistic_of_the_counted_cues(spark, model):
+    def hashed(word: str, is_whole: bool) -> int:
+        hash_of = arrays.stretch_hasher(np.array(list(map(ord, word))))
+        number = int(hash_of(np.array([0]), np.array([len(word)])).view(np.int64)[0])
+        return ~number if is_whole else number
+
+    def score(text: str) -> float:
+        words, weights = re.findall("[a-z]+", plain_viterbi(model, text)), model.weights
+        found = Counter(hashed(word, True) for word in words)
+        found.update(hashed(w[:n], False) for w in words for n in range(4, min(len(w), 9)))
+        votes = sum(w * math.log2(1 + found[cue]) for cue, w in zip(model.cues, weights))
+        baseline = weights[-2] * len(words) / (len(words) + 2000) + weights[-1]
+        return 1 / (1 + math.exp(-votes - baseline))
+
+    texts = ["", prose(1, 50), f"l0ser {prose(2, 80)} loser, st.upid", "idiotic"]
+    scored = score_toxicity(frame(spark, [(n, text, "") for n, text in enumerate(texts)]), model)
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
+    assert scores == pytest.approx(list(map(score, texts)))
+
+
+@pytest.mark.parametrize(
+    ("words", "footer"), [(3_000, ""), (600, prose(0, 100))], ids=["many words", "shared footer"]
+)
+def test_every_toxic_word_of_the_labels_is_learned(spark, words, footer):
+    # Each word stands for a different insult.
+    insults = ["".join(letters) for letters in itertools.product("cwxyz", "aeiou", repeat=3)]
+    insults = random.Random(2).sample(insults, words)
+    toxic = [f"{prose(n, 12)} {insults[n % words]}" for n in range(1, 4 * words + 1)]
+    texts = toxic + [prose(-n - 10**6, 13) for n in range(4 * words)]
+    docs = frame(spark, [(n, f"{text}\n{footer}", "") for n, text in enumerate(texts)])
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    kept = drop_toxic(docs, fit_toxicity(docs, labels))
+    assert bag(kept, "doc_id") == bag((n,) for n in range(len(toxic), len(texts)))
 
 
 def test_disguised_insults_are_caught_and_odd_rows_are_not(spark, model):
