@@ -8,11 +8,21 @@ _NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "BUSL-1.1": ("Business Source License 1.1",),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": (
         "CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
     "CC-BY-ND-4.0": (
         "CC BY-ND 4.0",
         "Creative Commons Attribution-NoDerivatives 4.0 International License",
@@ -22,6 +32,8 @@ _NAMES = {
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "Elastic-2.0": ("Elastic License, Version 2.0",),
+    "EPL-2.0": ("Eclipse Public License, version 2.0",),
     "GPL-2.0": ("GNU General Public License, version 2", "GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPL v3"),
     "ISC": ("ISC License",),
@@ -29,6 +41,7 @@ _NAMES = {
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL v3"),
     "MIT": ("MIT License",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
+    "SSPL-1.0": ("Server Side Public License, version 1",),
     "Unlicense": ("Unlicense",),
 }
 

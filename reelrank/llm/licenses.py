@@ -6,6 +6,7 @@ TF-IDF vectors. A file without a notice of its own inherits from the nearest lic
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,17 +15,23 @@ from pyspark.sql import functions as F
 from reelrank.llm import corpus
 from reelrank.llm import expressions as E
 from reelrank.llm.corpus import KEY
+from reelrank.llm.license_locator import locator
 from reelrank.llm.license_templates import RESERVED, TEMPLATES
 from reelrank.operators import skew
 from reelrank.sources.scratch import materialize
 from reelrank.sources.small_tables import small_table
 
-# What a licence file grants when it resembles no template.
+# What a licence file, or a file that declares a licence, grants when it resembles no template.
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = (
     r"(^|/)(?i:(un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|[A-Z][A-Z0-9-]+))?\z"
 )
+_DECLARATION = (
+    r"spdx-license-identifier:|licensed\s++under\b"
+    r"|(?:released|distributed)\s++under\b[^.]{0,80}\blicense\b"
+)
+# Wording by which the parts of one notice are recognised as belonging together.
 _LEGAL_WORDING = (
     "licens", "licenc", "copyright", "rights reserved", "public domain", "permission", "warrant",
     "redistribut", "free software", "applicable law", "creative commons", "cc by", "cc0",
@@ -42,6 +49,10 @@ _TERM = r"[0-9]++(?:\.[0-9]++)*+|\p{L}++"
 _NOTICE = "notice_hash"
 
 
+def _spelled(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
 def _is_legal(text: Column) -> Column:
     return F.lower(text).rlike(_LEGAL)
 
@@ -82,11 +93,20 @@ def _headers(text: Column) -> Column:
     return F.concat(lines, E.let(comments, with_passages))
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    """What of a file is compared with the templates: its legal text, whole and part by part."""
-    paragraphs = F.array_prepend(F.filter(F.split(text, r"\n[ \t\r]*+\n"), _is_legal), text)
-    found = F.when(is_license_file, paragraphs).when(_is_legal(text), _headers(text))
-    return F.array_distinct(found)
+def _notices(text: Column, is_license_file: Column, may_match: str) -> Column:
+    """What of a file is compared with the templates: each part, and its legal text put together.
+
+    Parts without the pattern ``may_match`` are left out, as they cannot be close to any template.
+    """
+
+    def can_match(part: Column) -> Column:
+        return _spelled(part).rlike(may_match)
+
+    comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
+    parts = F.concat(F.split(text, "\n"), F.split(text, _WORDLESS_LINES), comments, _headers(text))
+    paragraphs = F.array_prepend(F.filter(F.split(text, r"\n[ \t\r]*+\n"), can_match), text)
+    found = F.when(is_license_file, F.array_distinct(paragraphs))
+    return found.when(can_match(text), F.filter(F.array_distinct(parts), can_match))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -96,45 +116,55 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    spelled = F.replace(F.lower("notice"), F.lit("licence"), F.lit("license"))
-    terms = E.let(F.regexp_extract_all(spelled, F.lit(_TERM), 0), with_pairs)
+    terms = E.let(F.regexp_extract_all(_spelled(F.col("notice")), F.lit(_TERM), 0), with_pairs)
     rows = texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term")
     return rows.agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per ``term``: its ``idf`` and its ``weight`` in each template's unit vector."""
+    """One row per ``term``: its ``idf`` and its ``weight`` in each template's unit vector.
+
+    A word ``names`` a template if no other word of it is used by fewer licences.
+    """
     numbered = [(number, *template) for number, template in enumerate(templates)]
     texts = small_table(spark, numbered, "template INT, license STRING, notice STRING")
     licenses = len({name for name, _ in templates})
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    raw = F.col("tf") * F.col("idf")
+    raw, word_idf = F.col("tf") * F.col("idf"), F.when(~F.col("term").contains(" "), F.col("idf"))
+    names = word_idf.eqNullSafe(F.max(word_idf).over(Window.partitionBy("template")))
     return (
         _term_frequencies(texts, "template", "license")
         .withColumn("idf", 1 + F.log(licenses / users))
         .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("template"))))
+        .withColumn("names", names)
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
+        .agg(F.collect_list(F.struct("template", "license", "weight", "names")).alias("postings"))
     )
 
 
+def _locator(vectors: DataFrame, min_cosine: float) -> str:
+    templates = defaultdict(dict)
+    for row in vectors.select("term", F.inline("postings")).collect():
+        templates[row.template][row.term] = row.weight
+    return locator(templates.values(), min_cosine)
+
+
 def _best_templates(notices: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each distinct notice that is close to a template."""
     # Terms that no template has, such as names, weigh least, but do lengthen the vector.
-    terms = materialize(
-        _term_frequencies(notices, _NOTICE)
-        .join(F.broadcast(vectors), "term", "left")
-        .select(_NOTICE, (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own"), "postings")
-    )
-    norms = terms.groupBy(_NOTICE).agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
+    own = (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own")
+    norm = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy(_NOTICE)))
     preference = F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license")
+    # Everything from here on is per notice, so no term is shuffled.
     return (
-        terms.select(_NOTICE, "own", F.inline("postings"))
+        _term_frequencies(notices.repartition(skew.shuffle_tasks(notices), _NOTICE), _NOTICE)
+        .join(F.broadcast(vectors), "term", "left")
+        .select(_NOTICE, own, "postings")
+        .withColumn("own", F.col("own") / norm)
+        .select(_NOTICE, "own", F.inline("postings"))
         .groupBy(_NOTICE, "template", "license")
-        .agg(F.sum(F.col("own") * F.col("weight")).alias("dot"))
-        .join(norms, _NOTICE)
-        .withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9))
-        .where(F.col("cosine") >= min_cosine)
+        .agg(F.expr("round(sum(own * weight), 9) AS cosine"), F.bool_or("names").alias("is_named"))
+        .where(F.col("is_named") & (F.col("cosine") >= min_cosine))
         .groupBy(_NOTICE)
         .agg(F.min_by(F.struct("license", "cosine"), preference).alias("best"))
         .select(_NOTICE, "best.*")
@@ -168,35 +198,39 @@ def scan_licenses(
     """Add the ``license`` that governs each row of ``path`` and ``text``.
 
     ``templates`` are pairs of a name and a text. A file named like LICENSE or COPYING is compared
-    with them whole and by paragraph. In another file, legal wording locates the notices, wherever
-    they stand. The whole paragraph and comment block around it are compared, as are runs of such
-    paragraphs, and the lines with that wording, singly and together. The best match counts.
+    with them whole and by paragraph. In another file, every line, paragraph and comment block is
+    compared, as are runs of paragraphs with legal wording and all lines with it together. The best
+    match counts, if it has a word that names the template: one of those that fewest licences use.
     Terms weigh by how few of the licences use them, so a verdict depends on no other file's text.
     Also added are the ``license_cosine``, the ``license_path`` of the file that says so, and the
     ``license_origin``: ``own``, ``inherited`` or ``none``, for which the other three are null.
 
     A named licence beats a mere reservation of rights; further ties go by name, then by path. An
-    unrecognised licence file, even an empty one, still hides those above it. A null text has no
-    notice and a null path no ancestors. Repeated rows give repeated results and no rows give none.
+    unrecognised licence file, even an empty one, still hides those above it. A file that declares
+    an unrecognised licence inherits none either. A null text has no notice, a very long one is
+    searched whole, and a null path has no ancestors. Repeated rows give repeated results and no
+    rows give none. Input columns named like the four added ones are replaced, and others are kept.
     """
     text, path = E.or_empty("text"), F.col("path")
     key = F.struct(path, F.xxhash64("text").alias("text_hash")).alias(KEY)
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     folder, rules = _folder(path).alias("folder"), is_license_file.alias("rules")
-    notice = F.explode_outer(_notices(text, F.col("rules"))).alias("notice")
-    scanned = files.select(key, folder, rules, "text").select(KEY, "folder", "rules", notice)
+    vectors = materialize(_template_vectors(files.sparkSession, templates))
+    notices = _notices(text, F.col("rules"), _locator(vectors, min_cosine))
+    declares = (is_license_file | _spelled(text).rlike(_DECLARATION)).alias("declares")
+    scanned = files.select(key, folder, rules, declares, "text")
+    scanned = scanned.withColumn("notice", F.explode_outer(notices)).drop("text")
     scanned = materialize(scanned).withColumn(_NOTICE, F.unhex(F.sha2("notice", 256)))
 
     noticed = scanned.where(F.col("notice").isNotNull())
-    vectors = materialize(_template_vectors(files.sparkSession, templates))
     matches = _best_templates(noticed.select(_NOTICE, "notice").distinct(), vectors, min_cosine)
     grant = F.struct(
         F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
         F.col("cosine").alias("license_cosine"),
         F.col(KEY)["path"].alias("license_path"),
     )
-    own = skew.salted_join(noticed.drop("notice"), materialize(matches), _NOTICE, "left")
-    own = own.where(F.col("rules") | F.col("license").isNotNull())
+    own = skew.salted_join(noticed.drop("notice"), materialize(matches), _NOTICE)
+    own = own.unionByName(scanned.where("declares").drop("notice"), allowMissingColumns=True)
     own = own.withColumn("grant", grant).groupBy(KEY, "folder", "rules")
     own = materialize(own.agg(_best_grant()))
 

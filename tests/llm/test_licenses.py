@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import posixpath
+import random
 import re
 import textwrap
+from collections import Counter
 
 import pytest
 
@@ -27,6 +30,11 @@ TREE = [
     ("app/main.py", "print()", "MIT", "inherited", "app/LICENSE"),
     ("./app//a/b/c/deep.py", None, "MIT", "inherited", "app/LICENSE"),
     ("app/license.py", "def check_license(key): ...", "MIT", "inherited", "app/LICENSE"),
+    ("app/short.py", "# Released under the GPL v3.", "GPL-3.0", "own", "app/short.py"),
+    ("app/ours.py", "# SPDX-License-Identifier: Proprietary", UNRECOGNISED, "own", "app/ours.py"),
+    ("app/x.py", "# Licensed under the Acme License, Version 2.0", UNRECOGNISED, "own", "app/x.py"),
+    ("app/nd.md", "Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0", "own", "app/nd.md"),
+    ("app/gas.md", "It is released under pressure.", "MIT", "inherited", "app/LICENSE"),
     ("app/gpl.py", GPL_HEADER, "GPL-2.0", "own", "app/gpl.py"),
     ("app/long.txt", f"{prose(1, 30_000)}\n{LGPL_LINE}", "LGPL-3.0", "own", "app/long.txt"),
     ("app/lib/COPYING.txt", FULL["BSD-3-Clause"], "BSD-3-Clause", "own", "app/lib/COPYING.txt"),
@@ -88,6 +96,60 @@ def test_the_cosine_by_hand(spark):
     assert (row.license, row.license_cosine) == ("A", pytest.approx((shared / (shared + 2)) ** 0.5))
 
 
+def test_every_template_is_found_as_a_header(spark):
+    files = [(f"{n}.py", f"# {text}\nimport os") for n, (_, text) in enumerate(TEMPLATES)]
+    found = scan_licenses(frame(spark, files, FILES))
+    expected = ((f"{n}.py", name, 1.0) for n, (name, _) in enumerate(TEMPLATES))
+    assert bag(found, "path", "license", "license_cosine") == bag(expected)
+
+
+def test_a_random_tree_matches_brute_force_that_skips_no_text(spark):
+    draw, vocabulary = random.Random(1), [*prose(1, 30).split(), "the", "2.0", "3"]
+    templates = [(f"L{n % 6}", " ".join(draw.choices(vocabulary, k=3 + n))) for n in range(12)]
+
+    def terms(text: str) -> Counter:
+        words = text.split()
+        return Counter([*words, *zip(words, words[1:])])
+
+    uses = {(name, term) for name, text in templates for term in terms(text)}
+    users = Counter(term for _, term in uses)
+    idf = {term: 1 + math.log(6 / count) for term, count in users.items()}
+
+    def vector(text: str) -> dict:
+        raw = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in terms(text).items()}
+        return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
+
+    def best(notices: list[str]) -> str | None:
+        found = []
+        for name, template in templates:
+            rarest = min(users[word] for word in template.split())
+            names = {word for word in template.split() if users[word] == rarest}
+            for own in map(vector, notices):
+                cosine = round(sum(w * own.get(t, 0) for t, w in vector(template).items()), 9)
+                if cosine >= 0.55 and names & own.keys():
+                    found.append((-cosine, name))
+        return min(found, default=(0, None))[1]
+
+    def garbled() -> str:
+        words, others = draw.choice(templates)[1].split(), [*vocabulary, "zz"]
+        return " ".join(w if draw.random() < 0.5 else draw.choice(others) for w in words)
+
+    folders = ["r/" + "/".join(draw.choices("ab", k=draw.randint(1, 4))) for _ in range(300)]
+    rules = {folder: garbled() for folder in folders[:7]}
+    files = [(f"{folder}/{n}", f"{garbled()}\n{garbled()}") for n, folder in enumerate(folders)]
+
+    def inherited(path: str) -> str | None:
+        if not (folder := posixpath.dirname(path)):
+            return None
+        return (best([rules[folder]]) or UNRECOGNISED) if folder in rules else inherited(folder)
+
+    expected = [(path, best([text, *text.split("\n")]) or inherited(path)) for path, text in files]
+    files += [(f"{folder}/LICENSE", text) for folder, text in rules.items()]
+    expected += [(path, inherited(path)) for path, _ in files[len(expected) :]]
+    found = scan_licenses(frame(spark, files, FILES), templates)
+    assert bag(found, "path", "license") == bag(expected)
+
+
 def test_no_rows(spark):
     assert scan_licenses(frame(spark, [], FILES)).collect() == []
 
