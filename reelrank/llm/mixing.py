@@ -166,11 +166,13 @@ def _plan_units(
     sources = source_targets(sources, total_share, max_repeats)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rated = skew.salted_join(units, sources, "pool").withColumn("chance", rate - F.floor(rate))
-    fractional = rated.withColumn("size", words).where("size > 0 AND chance > 0")
-    winners = pivotal_winners(fractional, seed, fan_in).withColumn("extra", F.lit(1))
-    copies = F.floor(rate) + F.coalesce("extra", F.lit(0))
-    return rated.join(winners, KEY, "left").withColumn("copies", copies)
+    # Of equal rows, the whole number that is due gets an extra copy and only the rest is drawn.
+    due = F.col("rows") * (rate - F.floor(rate))
+    rated = skew.salted_join(units, sources, "pool").withColumn("chance", due - F.floor(due))
+    fractional = rated.where("size > 0 AND chance > 0")
+    winners = pivotal_winners(fractional, seed, fan_in).withColumn("won", F.lit(1))
+    extras = F.when(F.col("size") > 0, F.floor(due)).otherwise(0) + F.coalesce("won", F.lit(0))
+    return rated.join(winners, KEY, "left").withColumns({"copies": F.floor(rate), "extras": extras})
 
 
 def plan_mix(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
@@ -181,15 +183,34 @@ def plan_mix(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
     :func:`source_targets` and ``seed`` (0) and ``fan_in`` (256) of :func:`pivotal_winners`. Draws
     and ties depend only on the seed and the rows, so reruns agree under any partitioning.
 
-    A null source is a source, a null text has size 0, and a text without words is only rounded
-    down. Repeated rows all count and are rounded together. Null ids are kept, no rows give none,
-    and other columns are ignored.
+    A null source is a source, a null text has size 0, a text without words is only rounded down
+    and a very long one is counted whole. Repeated rows all count, and some of them may get one
+    copy more than the others. Null ids are kept, no rows give none, and other columns are ignored.
     """
-    rows = corpus.one_row_each(_plan_units(docs, weights, **options), "rows")
-    doc_id = F.col(KEY)["doc_id"].alias("doc_id")
-    return rows.select(doc_id, "source", "size", "source_size", "target", "copies")
+    units = _plan_units(docs, weights, **options)
+    rows = units.withColumn("place", skew.every_part(F.col("rows")))
+    doc_id, copies = F.col(KEY)["doc_id"].alias("doc_id"), _copies_at_place().alias("copies")
+    return rows.select(doc_id, "source", "size", "source_size", "target", copies)
+
+
+def _copies_at_place() -> Column:
+    """The copies of a row, by its ``place``, from 0, among its equals."""
+    return F.col("copies") + (F.col("place") < F.col("extras")).cast("long")
 
 
 def mix(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
-    """The mixed corpus: each row, unchanged, as often as :func:`plan_mix` says."""
-    return corpus.repeated(docs, _plan_units(docs, weights, **options), _unit_key())
+    """The mixed corpus: each row, with all its columns, as often as :func:`plan_mix` says."""
+    units = _plan_units(docs, weights, **options)
+    units = materialize(units.select(KEY, "rows", "copies", "extras"))
+    least = units.withColumn("place", F.col("rows") - 1).withColumn("copies", _copies_at_place())
+    mixed = corpus.repeated(docs, least, _unit_key())
+    uneven = units.where("extras > 0 AND extras < rows")
+    if uneven.isEmpty():
+        return mixed
+
+    equals = corpus.only(docs, uneven, _unit_key()).select(_unit_key(), F.struct("*").alias("row"))
+    # Rows that agree in every column may be numbered in any order.
+    marks = {"content": F.xxhash64(F.to_json("row")), "arrival": F.monotonically_increasing_id()}
+    placed = number_rows(materialize(equals.withColumns(marks)), [KEY], list(marks), "number")
+    extras = skew.salted_join(placed, uneven, KEY).where("number <= extras")
+    return mixed.union(extras.select("row.*"))

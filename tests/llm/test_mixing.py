@@ -39,7 +39,7 @@ def assert_meets_targets(plan, rows):
         assert {row.source_size for row in own} == {sizes[source]}
         assert all(row.target == pytest.approx(target) for row in own)
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
-        largest = max(row.size * times for row, times in Counter(own).items())
+        largest = max(row.size for row in own)
         assert abs(sum(row.size * row.copies for row in own) - target) <= largest / 2 + 1e-6
 
 
@@ -67,6 +67,14 @@ def test_the_mix_follows_the_plan_under_any_partitioning(spark):
     assert {row.copies for row in plan if row.source == "spam"} == {0}
 
 
+def test_a_thousand_equal_rows_land_within_one_row_of_their_target(tight):
+    rows = [(1, "w " * 10, "web")] * 1_001
+    docs = frame(tight, rows)
+    plan = plan_mix(docs, **jobs.MIX).collect()
+    assert_meets_targets(plan, rows)
+    assert mix(docs, **jobs.MIX).count() == sum(row.copies for row in plan) in (1_501, 1_502)
+
+
 def test_no_rows(spark):
     assert plan_mix(frame(spark, []), **jobs.MIX).collect() == []
 
