@@ -28,6 +28,9 @@ _ENTITY = ["kind", "entity"]
 _TEXT = "text_hash"
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 
+# A text with more recurring entities than this, such as an address list, counts as crowded.
+_CROWD = 8
+
 
 def initial(term: Column) -> Column:
     """A term's first character and a dot: a generalisation that needs no taxonomy."""
@@ -42,14 +45,15 @@ class Policy:
     ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. One text is enough
     by default, since a name found nowhere but beside one address tells all about it. If an entity
     is in just one text, counts cannot tell its name from any other rare word there, so the term
-    must also stand within ``reach`` characters of it. ``generalise`` maps a lower-case term to a
-    broader one, or to null if there is none.
+    must also stand within ``reach`` characters of it. With None there is no such condition,
+    and every rare word of such a text is masked. ``generalise`` maps a lower-case term to a broader
+    one, or to null if there is none.
     """
 
     kinds: Sequence[Kind] = STANDARD_KINDS
     max_disclosure: float = 0.9
     min_texts: int = 1
-    reach: int = 80
+    reach: int | None = 80
     generalise: Callable[[Column], Column] = initial
 
 
@@ -67,7 +71,7 @@ def _forms(text: Column, policy: Policy) -> Column:
 
 
 def _find_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    each = [personal_data.matches(kind, policy.reach) for kind in policy.kinds]
+    each = [personal_data.matches(kind, policy.reach or 0) for kind in policy.kinds]
     keyed = docs.select(corpus.row_key(), "text")
     return materialize(personal_data.locate(keyed.select(KEY, F.inline(F.concat(*each)))))
 
@@ -112,6 +116,32 @@ def _all_forms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame
     return listed.withColumn(TERM, F.explode(TERM)).where(F.col(TERM).isNotNull())
 
 
+def _crowded_homes(holders: DataFrame) -> DataFrame | None:
+    """Per entity, the most crowded of its texts, unless it is the rarest entity there; if any.
+
+    Such a text need not pair the entity with all its terms. A term that meets the entity only
+    there tells at least as much about that rarest one, and any other is paired with it elsewhere.
+    """
+    rarest = F.min(F.struct("n_entity", *_ENTITY)).alias("rarest")
+    crowds = holders.groupBy(_TEXT).agg(F.count("*").alias("crowd"), rarest)
+    crowds = materialize(crowds.where(F.col("crowd") > _CROWD))
+    if crowds.isEmpty():
+        return None
+    others = skew.salted_join(holders, crowds, _TEXT)
+    others = others.where(F.col("rarest") != F.struct("n_entity", *_ENTITY))
+    homes = others.groupBy(*_ENTITY).agg(F.max(F.struct("crowd", _TEXT, "rows")).alias("home"))
+    return materialize(homes.select(*_ENTITY, f"home.{_TEXT}", "home.rows"))
+
+
+def _with_homes(pairs: DataFrame, homes: DataFrame, forms: DataFrame) -> DataFrame:
+    """Add to the counts of each pair its entity's home, if the term occurs there too."""
+    housed = materialize(skew.salted_join(materialize(pairs), homes, _ENTITY, "left"))
+    met = skew.salted_join(housed, forms.withColumn("met", F.lit(1)), [_TEXT, TERM], "left")
+    counts = {"n_both": F.col("met") * F.col("rows"), "texts": F.col("met")}
+    counts = {name: F.col(name) + F.coalesce(more, F.lit(0)) for name, more in counts.items()}
+    return met.withColumns(counts).select(*pairs.columns)
+
+
 def _disclosures(
     docs: DataFrame, mentions: DataFrame, policy: Policy, to_mask: bool = False
 ) -> DataFrame:
@@ -122,14 +152,15 @@ def _disclosures(
     holders = materialize(holders.agg(F.sum("rows").alias("rows"), F.min(KEY).alias(KEY)))
     entities = _entities(holders, merged=to_mask)
 
-    single = entities.where("texts = 1")
+    needs_nearness = (F.col("texts") == 1) & F.lit(policy.reach is not None)
+    single = entities.where(needs_nearness)
     contexts = skew.salted_join(mentions.select(*_ENTITY, "context"), single, _ENTITY)
     form = F.explode(_forms(F.col("context"), policy)).alias(TERM)
     near = contexts.select("lead.*", "n_entity", "texts", form).where(F.col(TERM).isNotNull())
     near = materialize(near.distinct()).withColumn("n_both", F.col("n_entity"))
 
     is_lead = F.col("lead") == F.struct(*_ENTITY)
-    recurring = entities.where((F.col("texts") > 1) & is_lead).select(*_ENTITY, "n_entity")
+    recurring = entities.where(~needs_nearness & is_lead).select(*_ENTITY, "n_entity")
     holders = materialize(skew.salted_join(holders, recurring, _ENTITY))
     forms = _all_forms(docs, holders, policy)
 
@@ -137,15 +168,17 @@ def _disclosures(
     wanted = forms.select(TERM).union(near.select(TERM))
     terms = materialize(_narrowed(everywhere, wanted).groupBy(TERM).count().toDF(TERM, "n_term"))
 
+    if (homes := _crowded_homes(holders) if to_mask else None) is not None:
+        holders = materialize(holders.join(homes, [*_ENTITY, _TEXT], "left_anti"))
     shared = skew.salted_join(skew.salted_join(forms, terms, TERM), holders, _TEXT)
     if to_mask:
         # A term that falls short even if all the entity's documents have it needs no count.
         at_best = _disclosure(F.least("n_entity", "n_term"), documents)
         shared = shared.where(at_best >= policy.max_disclosure)
     counts = F.sum("rows").alias("n_both"), F.count("*").alias("texts")
+    pairs = shared.groupBy(*_ENTITY, TERM, "n_term", "n_entity").agg(*counts)
     return (
-        shared.groupBy(*_ENTITY, TERM, "n_term", "n_entity")
-        .agg(*counts)
+        (pairs if homes is None else _with_homes(pairs, homes, forms))
         .unionByName(skew.salted_join(near, terms, TERM))
         .where(F.col("texts") >= policy.min_texts)
         .select(*_ENTITY, TERM, "n_both", "n_term", "n_entity")
@@ -211,7 +244,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A null or empty text has no spans and stays as it is. Texts are searched whole. Repeated rows
     count as documents but as one text, and give repeated results. Null ids are kept, and no rows
-    give none.
+    give none. Input columns named like the two added ones are replaced, and all others are kept.
     """
     texts = docs.select("doc_id", "text")
     mentions = _find_mentions(texts, policy)

@@ -14,7 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import corpus, jobs
+from reelrank.llm import corpus, jobs, sanitisation
 from reelrank.llm.personal_data import listed_kind
 from reelrank.llm.sanitisation import Policy, measure_disclosure, sanitise
 from tests.llm.corpora import bag, frame, odd_rows
@@ -96,11 +96,15 @@ def test_a_name_counts_anywhere_in_the_documents_of_an_address(spark, beside):
     assert bag(found, "doc_id", "sanitised") == bag(expected)
 
 
-def test_terms_of_recurring_entities_equal_brute_force(tight):
+@pytest.mark.parametrize(("crowd", "reach"), [(8, 80), (1, None)], ids=["recurring", "any entity"])
+def test_terms_equal_brute_force(tight, monkeypatch, crowd, reach):
+    monkeypatch.setattr(sanitisation, "_CROWD", crowd)
     draw = random.Random(1)
     addresses = ["a@x.example b@x.example", "c@x.example", "c@x.example d@x.example", "", "", ""]
     words = [(f"w{draw.randrange(40)}", f"v{n % 12}", f"u{n % 3}", "all") for n in range(48)]
     rows = [(n, f"{' '.join(w)}{' ' * 90}{addresses[n % 6]}", "") for n, w in enumerate(words)]
+    if reach is None:
+        rows = [(n, text + f" {n}@x.example" * (n % 5 == 0), "") for n, text, _ in rows]
     rows += rows[:3] + [(99, rows[0][1], "")]
     held = [set(text.split()) for _, text, _ in rows]
     both = Counter((a, b) for terms in held for a in terms for b in terms)
@@ -115,7 +119,7 @@ def test_terms_of_recurring_entities_equal_brute_force(tight):
         for word in re.finditer(r"\w+", text[:90])
         if any(tells(word[0], entity) for entity in text[90:].split())
     ]
-    found = sanitise(frame(tight, rows), Policy(max_disclosure=0.7)).collect()
+    found = sanitise(frame(tight, rows), Policy(max_disclosure=0.7, reach=reach)).collect()
     spans = ((r.doc_id, s.start, s.end) for r in found for s in r.private_spans if s.kind == "term")
     assert expected and bag(spans) == bag(expected)
 
@@ -147,6 +151,15 @@ def test_a_long_address_book(spark):
     assert found.first().sanitised == "é n. <[EMAIL]>\n" * 3_000 + "-" * 100_000
 
 
+def test_pairs_grow_in_proportion_to_a_list_of_recurring_addresses(spark):
+    entries = [f"Name{n} <x{n}@example.org>\n" for n in range(2_500)]
+    docs = frame(spark, [(n, text, "") for n, text in enumerate([*entries, "".join(entries)])])
+    mentions = sanitisation._find_mentions(docs, Policy())
+    assert sanitisation._disclosures(docs, mentions, Policy(), to_mask=True).count() < 5 * 2_500
+    masked = bag(sanitise(docs), "sanitised")
+    assert masked == {("n. <[EMAIL]>\n",): 2_500, ("n. <[EMAIL]>\n" * 2_500,): 1}
+
+
 def test_no_rows(spark):
     assert sanitise(frame(spark, [])).collect() == []
 
