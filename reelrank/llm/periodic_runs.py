@@ -46,7 +46,7 @@ class _Stretches(NamedTuple):
 def _scales(min_words: int, longest_text: int) -> Iterator[tuple[int, range]]:
     """Each block length, with the periods whose runs are sure to hold such a block twice."""
     # A stretch of 2b - 1 words holds an aligned block of b, and any run has half its words in one.
-    block, shortest = 1 << ((min_words + 3) // 4).bit_length() - 1, 1
+    block, shortest = 2 ** (((min_words + 3) // 4).bit_length() - 1), 1
     while 2 * shortest <= longest_text:
         yield block, range(shortest, min(4 * block - 1, longest_text // 2 + 1))
         block, shortest = 2 * block, 4 * block - 1
@@ -106,7 +106,7 @@ class _Search:
     def _names_of(self, level: int) -> np.ndarray:
         """Numbers that are equal exactly where the next ``2 ** level`` words are."""
         while len(self._names) <= level:
-            names, half = self._names[-1].astype(np.int64), 1 << len(self._names) - 1
+            names, half = self._names[-1].astype(np.int64), 2 ** (len(self._names) - 1)
             self._names.append(pd.factorize(names[:-half] << 32 | names[half:])[0].astype(np.int32))
         return self._names[level]
 

@@ -130,8 +130,9 @@ def assess_quality(
     too few words or too many in repeats. Otherwise it is kept if its score reaches ``min_score``,
     ties included; the default asks that its n-grams be 78% as likely in trusted text.
 
-    A null or empty text measures and scores 0. Texts are read whole and judged one by one, so ids,
-    repeated rows and other columns play no part, and no rows give none.
+    A null or empty text measures and scores 0. Texts are read whole and judged one by one, so ids
+    and repeated rows play no part, and no rows give none. Input columns named like the added ones
+    are replaced, and all others are kept.
     """
 
     def assess(texts: pa.Array) -> pa.Array:

@@ -227,6 +227,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     so there are no ties, and repeated rows remove each other. Occurrences may overlap or lie in
     one document, but never cross documents. Null and short texts have no spans, and a null text
     keeps no bytes. Long texts are searched whole, null ids are kept, and no rows give no rows.
+    Input columns named like the two added ones are replaced, and all others are kept.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")

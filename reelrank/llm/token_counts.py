@@ -149,8 +149,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
     A space is put before the text, as SentencePiece does. Pre-tokens are cut only between bytes
     that no piece joins, so the count is that of the whole text at once, however long. Of equally
-    likely segmentations the shortest counts. A null or empty text has no tokens. Ids, repeated rows
-    and other columns play no part, no rows give none, and nothing is shuffled.
+    likely segmentations the shortest counts. A null or empty text has no tokens. Ids and repeated
+    rows play no part, no rows give none, and nothing is shuffled. Input columns named like the two
+    added ones are replaced, and all others are kept.
     """
     counts = "STRUCT<n_pretokens: BIGINT, n_tokens: BIGINT>"
     found = arrays.text_function(model.count, counts, TRIE_BYTES)("text")

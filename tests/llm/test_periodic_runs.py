@@ -52,7 +52,7 @@ def found(texts: list[str], min_words: int = 12) -> list[tuple]:
 @pytest.mark.parametrize("field", convolution.FIELDS)
 def test_the_transform_gives_the_squared_differences(field):
     draw = np.random.default_rng(1)
-    blocks, windows = (draw.integers(2**31, size=(length, 3), dtype=np.uint64) for length in (8, 23))
+    blocks, windows = (draw.integers(2**31, size=(n, 3), dtype=np.uint64) for n in (8, 23))
     differences = [blocks.astype(object) - windows[at : at + 8].astype(object) for at in range(16)]
     expected = [((gaps * gaps).sum(axis=0) % field.prime).tolist() for gaps in differences]
     assert field.squared_differences(blocks, windows).tolist() == expected

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.llm import jobs
 from reelrank.llm.corpus import read_table
 from reelrank.llm.quality import MEASURES, LikelihoodRatio, assess_quality
-from tests.llm.corpora import bag, frame, odd_rows
+from tests.llm.corpora import bag, frame, odd_rows, prose
 
 
 def brute_force(rows):
@@ -53,6 +55,29 @@ def test_the_score_is_the_mean_log_ratio(spark):
     assert bad < -5
 
 
+def test_scores_and_verdicts_match_counting_without_hashes(spark):
+    def grams(text: str) -> list:
+        tokens = re.findall(r"\w+|[^\w\s]+", text)
+        return [*tokens, *zip(tokens, tokens[1:])]
+
+    good, bad, buckets = f"{prose(1, 9)}, so. ", f"{prose(2, 7)} !!! so ", 2**17
+    rows = [(1, good * 30_000, "trusted"), (2, bad * 90_000, "")]
+    rows += [(10 + n, good * n + bad * (10 - n), "") for n in range(11)]
+    target, raw = Counter(grams(rows[0][1])), Counter(g for row in rows for g in grams(row[1]))
+    shares = {gram: (count + 1) / (raw.total() + buckets) for gram, count in raw.items()}
+    prior = 4 * buckets
+    total = target.total() + prior
+    ratios = {g: math.log((target[g] / s + prior) / total) for g, s in shares.items()}
+    scores = [sum(map(ratios.get, grams(text))) / len(grams(text)) for _, text, _ in rows]
+
+    docs = frame(spark, rows)
+    model = LikelihoodRatio.fit(docs, F.col("source") == "trusted", buckets)
+    found = assess_quality(docs, model, max_repeat_percent=100).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(scores)
+    assert [row.kept for row in found] == [score >= -0.25 for score in scores]
+    assert {row.kept for row in found[2:]} == {False, True}
+
+
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     docs = frame(spark, odd_rows())
     model = LikelihoodRatio.fit(docs, F.lit(None).cast("boolean"))

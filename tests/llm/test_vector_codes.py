@@ -106,7 +106,8 @@ def test_codes_decode_to_within_their_error_and_only_the_last_round_stays_on_dis
     decoded = codes.select("embedding", books.decode("code"), "error", "point").collect()
     assert len(decoded) == len(rows)
     for vector, approximation, error, extra in decoded:
-        assert (np.square(8192 * np.subtract(vector, approximation)).sum(), "extra") == (error, extra)
+        assert np.square(8192 * np.subtract(vector, approximation)).sum() == error
+        assert extra == "extra"
     assert len(list(Path(urlparse(codes.inputFiles()[0]).path).parents[1].iterdir())) == 1
 
 
