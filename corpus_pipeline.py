@@ -2,8 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return rows of their input unchanged, further
-columns included. Null texts count as empty, null ids and sources are carried along, and no
-documents give no rows.
+columns included, whatever their names. Null texts count as empty, very long texts are read whole,
+null ids and sources are carried along, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from reelrank.llm.decontamination import drop_contaminated
 from reelrank.llm.mixing import mix
 from reelrank.llm.simhash import drop_near_duplicates
 from reelrank.llm.toxicity import drop_toxic
-from reelrank.sources.scratch import materialize
+from reelrank.sources.files import OwnFolder
+from reelrank.sources.scratch import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result down before the next reads it."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to ``documents``, writing each result down before the next reads it.
+
+    A stage's result is removed once that of the next is written.
+    """
+    docs, root, previous = read_documents(spark, sf_dir), new_folder(spark), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result, folder = stage(spark, docs, sf_dir), OwnFolder(spark, root)
+        result.write.parquet(folder.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
