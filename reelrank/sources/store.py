@@ -138,7 +138,8 @@ class Commit:
     def _reserve(self, name: str) -> None:
         with _lock:
             writer = _writers.setdefault(f"{self.base.root}/{name}", self)
-            if writer is not self or self._store.snapshot().batches(name) != self.base.batches(name):
+            has_changed = self._store.snapshot().batches(name) != self.base.batches(name)
+            if writer is not self or has_changed:
                 raise RuntimeError(f"another writer is changing {name} in {self.base.root}")
 
     def _write(self, table: Table, rows: DataFrame, first: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A request that recurs is compared only with newer videos, and gets the answer of a full search."""
+"""A recurring request meets only newer videos, and gets the answer of a full search."""
 
 from __future__ import annotations
 

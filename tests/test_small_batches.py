@@ -89,9 +89,9 @@ def test_sums_are_folded_only_once_they_outweigh_the_table(spark, tmp_path, vide
 def even_ids(large, tmp_path_factory) -> Store:
     """A catalog of a million videos with even ids, which were imported in scrambled order."""
     store = Store(large, str(tmp_path_factory.mktemp("catalog")))
-    videos = large.range(VIDEO_COUNT).selectExpr(
-        f"2 * (id * 7919 % {VIDEO_COUNT}) video_id", "'' title", "'' category", "array(1F) embedding"
-    )
+    video_id = f"2 * (id * 7919 % {VIDEO_COUNT}) video_id"
+    details = "'' title", "'' category", "array(1F) embedding"
+    videos = large.range(VIDEO_COUNT).selectExpr(video_id, *details)
     with store.commit() as commit:
         catalog.import_videos(commit, videos, ONE_NUMBER)
     return store
@@ -103,7 +103,7 @@ def even_ids(large, tmp_path_factory) -> Store:
         ([], 0),
         ([None, -(2**63), 6, 6, 2**63 - 1], 0.01),
         (range(0, 2 * VIDEO_COUNT, 99_999), 0.05),
-        ([start + n for start in range(0, 2 * VIDEO_COUNT, 200_000) for n in range(0, 900, 3)], 0.05),
+        ([200_000 * (n // 300) + 3 * n for n in range(3_000)], 0.05),
         (range(0, 2 * VIDEO_COUNT, 19), 1),
     ],
     ids=["none", "extremes", "scattered", "thousands in clusters", "too many to collect"],
