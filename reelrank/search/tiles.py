@@ -106,8 +106,7 @@ def _scan_past(
         if held is not None:
             yield from held.to_batches()
 
-    blocks = skew.spread(many) if len(few) else many.limit(0)
-    return blocks.mapInArrow(scan, schema)
+    return (many if len(few) else many.limit(0)).mapInArrow(scan, schema)
 
 
 def _map_tiles(
@@ -148,17 +147,18 @@ def scan_all(
     probes = materialize(probes) if is_written else probes
     tasks = task_slots(items) + skew.input_bytes(items) // _SPLIT_BYTES
     if (few := _if_few(probes, dimension)) is not None:
-        return Scan(_scan_past(few, items, kernel, schema, rows, shrink), tasks)
+        return Scan(_scan_past(few, skew.spread(items), kernel, schema, rows, shrink), tasks)
 
     probes = probes if is_written else materialize(probes)
     room, item_count = limits.BROADCAST_BYTES.of(probes), count_items()
     probe_count, size = _probe_bytes(probes, dimension, item_count)
     if item_count * _vector_bytes(dimension) <= min(size, room):
         few = items.toArrow()
+        probes = skew.spread(probes, _MIN_PROBES_PER_TILE * _vector_bytes(dimension))
         found = _scan_past(few, probes, lambda held, block: kernel(block, held), schema, rows)
         return Scan(found, 1)
     if size <= room * limits.BROADCAST_BLOCKS.of(probes):
-        count = math.ceil(size / room)
+        count, items = math.ceil(size / room), skew.spread(items)
         blocks = (probes.where(hash_part(count, "probe") == n).toArrow() for n in range(count))
         scans = (_scan_past(block, items, kernel, schema, rows, shrink) for block in blocks)
         return Scan(reduce(DataFrame.union, scans), tasks)
