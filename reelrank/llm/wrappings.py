@@ -123,8 +123,8 @@ def _form_spaces(data: bytes, room: int) -> Iterator[Layer]:
             yield Layer(data.replace(b"+", b" "), lambda start, end: (start, end))
 
 
-# Sixteen characters hold twelve bytes, which the shortest assignment of a secret takes.
-_MIN_BASE64 = 16
+# The bytes of the shortest assignment of a secret, and the letters that they take in base64.
+_SHORTEST_SECRET, _MIN_BASE64 = 12, 16
 _LETTER = "[A-Za-z0-9+/_-]"
 _BASE64_LINE = f"{_LETTER}{{{_MIN_BASE64},}}"
 _BASE64 = re.compile(rf"{_BASE64_LINE}(?:\r?\n{_BASE64_LINE})*+(?:\r?\n{_LETTER}+)?".encode())
@@ -203,8 +203,13 @@ def _inflate(
     return bytes(plain), at, stream.eof
 
 
-def _compressed(name: str, magic: str, opener: Callable[[], Any]) -> Wrapping:
-    """A format whose streams begin with bytes that match ``magic``, anywhere in a layer."""
+def _compressed(
+    name: str, magic: str, opener: Callable[[], Any], must_end: bool = False
+) -> Wrapping:
+    """A format whose streams begin with bytes that match ``magic``, anywhere in a layer.
+
+    If ordinary text can begin so too, as "x^2" does, only a stream that ends properly is one.
+    """
     beginning = re.compile(magic.encode())
 
     def unwrap(data: bytes, room: int) -> Iterator[Layer]:
@@ -214,7 +219,7 @@ def _compressed(name: str, magic: str, opener: Callable[[], Any]) -> Wrapping:
             if (room := room - len(plain)) < 0:
                 yield Layer(None, partial(_whole, (found.start(), len(data))))
                 return
-            if plain:
+            if plain and (ended or not must_end):
                 yield Layer(plain, partial(_whole, (found.start(), end)))
             at = end if ended else found.end()
 
@@ -230,8 +235,8 @@ def _bare_deflate(data: bytes, room: int) -> Iterator[Layer]:
         return
     if len(plain) > room:
         yield Layer(None, partial(_whole, (0, len(data))))
-    elif plain and stream.eof:
-        yield Layer(plain, partial(_whole, (0, len(data) - len(stream.unused_data))))
+    elif stream.eof and (size := len(data) - len(stream.unused_data)) >= _SHORTEST_SECRET:
+        yield Layer(plain, partial(_whole, (0, size)))
 
 
 STANDARD_WRAPPINGS = (
@@ -239,7 +244,7 @@ STANDARD_WRAPPINGS = (
     Wrapping("form", _FORM_SIGN.pattern.decode(), _form_spaces),
     Wrapping("base64", _BASE64_LINE, _from_base64),
     _compressed("gzip", r"\x1f\x8b\x08", partial(zlib.decompressobj, 16 + zlib.MAX_WBITS)),
-    _compressed("zlib", r"\x78[\x01\x5e\x9c\xda]", zlib.decompressobj),
+    _compressed("zlib", r"\x78[\x01\x5e\x9c\xda]", zlib.decompressobj, must_end=True),
     _compressed("bzip2", r"BZh[1-9]1AY&SY", bz2.BZ2Decompressor),
     _compressed("xz", r"\xfd7zXZ\x00", partial(lzma.LZMADecompressor, memlimit=_XZ_MEMORY)),
     _compressed("zstd", r"\x28\xb5\x2f\xfd", _Zstandard),

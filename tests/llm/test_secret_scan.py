@@ -8,8 +8,9 @@ import gzip
 import hashlib
 import lzma
 import re
+import string
 import zlib
-from itertools import groupby
+from itertools import groupby, islice, product
 from urllib.parse import quote_from_bytes, quote_plus
 
 import pyarrow as pa
@@ -167,6 +168,11 @@ def test_harmless_encodings_are_left_alone():
     assert scan(f"100% &amp; a%20b C:\\new \\ud83d &#9999999; x^2 {packed}") == ([], None)
 
 
+def test_formulas_are_not_taken_for_zlib_streams():
+    endings = islice(product(string.ascii_letters + " +-", repeat=3), 0, None, 9)
+    assert scan(" ".join(f"x^2{''.join(ending)}" for ending in endings))[0] == []
+
+
 def test_a_rule_of_ones_own():
     scanner = SecretScanner([Rule("pin", re.compile(rb"(?<=PIN )[0-9]{4}"))], mask="****")
     assert scan("PIN%201234, token=madeup", scanner)[1] == "PIN%20****, token=madeup"
