@@ -1,7 +1,8 @@
 """Jobs that search the catalog exactly, by delivered vectors or by text.
 
 Delivered vectors take part if they have ``dimension`` numbers. With None, that is the commonest
-length among the videos.
+length among the videos. A search by text uses the catalog that its store already holds, with all
+added videos, unless it is told to ``rebuild`` it.
 """
 
 from __future__ import annotations
@@ -33,10 +34,13 @@ def _search_vectors(
     return ranking.titled_hits(requests.withColumnRenamed("top_k", "k"), index, videos)
 
 
-def _search_texts(store: Store, data_dir: str, encoder: Encoder, kind: str, k: int) -> DataFrame:
+def _search_texts(
+    store: Store, data_dir: str, encoder: Encoder, kind: str, k: int, rebuild: bool
+) -> DataFrame:
+    options = {"encoder": encoder, "anew": rebuild}
     _, requests = side_by_side(
         store.spark,
-        partial(startup.rebuild_catalog, store, data_dir, encoder, log=False),
+        partial(startup.open_catalog, store, data_dir, catalog.VIDEOS, **options),
         partial(encode_requests_once, read_input(store.spark, data_dir, "requests"), encoder),
     )
     return catalog.search_videos(store.snapshot(), requests, encoder, kind, k)
@@ -80,9 +84,10 @@ def search_text_l2(
     *,
     encoder: Encoder = TOKEN_HASH,
     k: int = 3,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Embed and store the catalog, then list the nearest videos of each query text."""
-    return _search_texts(Store(spark, output_dir), data_dir, encoder, "l2", k)
+    return _search_texts(Store(spark, output_dir), data_dir, encoder, "l2", k, rebuild)
 
 
 def search_text_cosine(
@@ -92,9 +97,10 @@ def search_text_cosine(
     *,
     encoder: Encoder = TOKEN_HASH,
     k: int = 3,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Embed and store the catalog, then list the most similar videos of each query text."""
-    return _search_texts(Store(spark, output_dir), data_dir, encoder, "cosine", k)
+    return _search_texts(Store(spark, output_dir), data_dir, encoder, "cosine", k, rebuild)
 
 
 def compare_retrieval(

@@ -37,13 +37,21 @@ def _fill(store: Store, data_dir: str, tables: Collection[Table], encoder: Encod
         side_by_side(spark, *steps)
 
 
-def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder, log: bool = True) -> None:
-    """Build the catalog, and the ``log`` with its totals, anew from the inputs, in one commit.
+def rebuild_catalog(store: Store, data_dir: str, encoder: Encoder) -> None:
+    """Build the catalog, and the log with its totals, anew from the inputs, in one commit.
 
     The calls that the store has taken are replayed from their receipts on top of the inputs, so
     those must not hold the same events already. Added videos are embedded again with the others.
     """
-    _fill(store, data_dir, [VIDEOS, LOG] if log else [VIDEOS], encoder)
+    _fill(store, data_dir, [VIDEOS, LOG], encoder)
+
+
+def open_catalog(store: Store, data_dir: str, *tables: Table, encoder: Encoder, anew: bool) -> None:
+    """Ahead of a search, :func:`ensure` the tables, or build them ``anew`` from the inputs."""
+    if anew:
+        _fill(store, data_dir, tables, encoder)
+    else:
+        ensure(store, data_dir, *tables, encoder=encoder)
 
 
 def ensure(store: Store, data_dir: str, *tables: Table, encoder: Encoder = DELIVERED) -> None:
