@@ -1,16 +1,19 @@
-"""A pattern that every text close to a licence template matches, so that others need no vector.
+"""A pattern that every text which matches a licence template has, so that others need no vector.
 
-If a text lacks some of a template's words, their cosine is at most the length of what is left of
-the template's unit vector. So words are taken from each template until that rest is too short.
+Either of two conditions will do for a template. A match needs one of the phrases that name it. And
+if a text lacks some of its words, their cosine is at most the length of what is left of its unit
+vector, so words can be taken until that rest is too short.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
+from pyspark.sql import Row
+
 # Words that nearly every English text has. They are taken only if no others will do.
 _COMMON_WORDS = frozenset(
     "a all an and any are as at be but by can for from in is it may not of on one or so that the "
@@ -18,9 +21,12 @@ _COMMON_WORDS = frozenset(
 )
 
 
-def _telling_words(template: Mapping[str, float], min_cosine: float) -> set[str]:
-    """Words of which a text needs one to come near a template, given as weights by term."""
-    left, chosen = dict(template), set()
+def _telling_terms(template: Sequence[Row], min_cosine: float) -> set[str]:
+    """Terms of which a text needs one to match a template."""
+    names = {row.term for row in template if row.names}
+    if not any(_COMMON_WORDS.issuperset(name.split()) for name in names):
+        return names
+    left, chosen = {row.term: row.weight for row in template}, set()
     while left and sum(weight**2 for weight in left.values()) >= min_cosine**2 - 1e-6:
         mass = Counter()
         for term, weight in left.items():
@@ -32,17 +38,23 @@ def _telling_words(template: Mapping[str, float], min_cosine: float) -> set[str]
     return chosen
 
 
-def locator(templates: Iterable[Mapping[str, float]], min_cosine: float) -> str:
-    """A regular expression for lower-case text that may reach ``min_cosine`` with any template."""
-    words = sorted(set().union(*(_telling_words(template, min_cosine) for template in templates)))
+def _any_of(terms: Sequence[str]) -> str:
+    """A pattern for sorted terms, in which a beginning that they share is tested once."""
+    if not terms or not terms[0]:
+        return "" if terms else "(?!)"
+    branches = [
+        (r"[^\p{L}0-9]*+" if first == " " else re.escape(first)) + _any_of([t[1:] for t in group])
+        for first, group in groupby(terms, lambda term: term[0])
+    ]
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else branches[0]
+
 
-    def any_of(words: Iterable[str], neighbour: str) -> str:
-        branches = (
-            f"{re.escape(first)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
-            for first, group in groupby(words, lambda word: word[0])
-        )
-        return f"(?<!{neighbour})(?:{'|'.join(branches) or '(?!)'})(?!{neighbour})"
+def locator(templates: Iterable[Sequence[Row]], min_cosine: float) -> str:
+    """A regular expression for the lower-case texts that may match any of some templates.
 
-    numbers = [word for word in words if word[0] in "0123456789"]
-    others = any_of((word for word in words if word not in numbers), "[a-z]")
-    return f"{others}|{any_of(numbers, '[0-9]')}" if numbers else others
+    A template has a row per ``term``, with its ``weight`` and whether it ``names`` the template.
+    """
+    terms = sorted(set().union(*(_telling_terms(template, min_cosine) for template in templates)))
+    numbers = [term for term in terms if term[0] in "0123456789"]
+    words = [term for term in terms if term not in numbers]
+    return f"(?<![a-z]){_any_of(words)}|(?=[0-9]){_any_of(numbers)}"

@@ -112,10 +112,11 @@ _TEXTS = {
 }
 
 _PHRASES = ("Licensed under {}.", "This work is licensed under the {}.", "Released under the {}.")
+_TAGS = ("SPDX-License-Identifier", "License")
 
 TEMPLATES = (
     *_TEXTS.items(),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *((spdx, f"{tag}: {spdx}") for spdx in _NAMES for tag in _TAGS),
     *(
         (spdx, phrase.format(name))
         for spdx, names in _NAMES.items()

@@ -53,6 +53,10 @@ def _spelled(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
 
 
+def _declares_license(text: Column) -> Column:
+    return F.lower(text).contains("licen") & _spelled(text).rlike(_DECLARATION)
+
+
 def _is_legal(text: Column) -> Column:
     return F.lower(text).rlike(_LEGAL)
 
@@ -124,28 +128,33 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per ``term``: its ``idf`` and its ``weight`` in each template's unit vector.
 
-    A word ``names`` a template if no other word of it is used by fewer licences.
+    A pair of words ``names`` a template if no word of that is used by fewer licences than one of
+    the two. A template of a single word is named by it.
     """
     numbered = [(number, *template) for number, template in enumerate(templates)]
     texts = small_table(spark, numbered, "template INT, license STRING, notice STRING")
     licenses = len({name for name, _ in templates})
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    raw, word_idf = F.col("tf") * F.col("idf"), F.when(~F.col("term").contains(" "), F.col("idf"))
-    names = word_idf.eqNullSafe(F.max(word_idf).over(Window.partitionBy("template")))
+    raw, template = F.col("tf") * F.col("idf"), Window.partitionBy("template")
+    is_pair = F.col("term").contains(" ")
+    word_idf = F.when(~is_pair, F.col("idf"))
+    rarest = F.collect_set(F.when(word_idf == F.col("highest"), F.col("term"))).over(template)
+    is_phrase = is_pair | (F.count("*").over(template) == 1)
     return (
         _term_frequencies(texts, "template", "license")
         .withColumn("idf", 1 + F.log(licenses / users))
-        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("template"))))
-        .withColumn("names", names)
+        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(template)))
+        .withColumn("highest", F.max(word_idf).over(template))
+        .withColumn("names", is_phrase & F.arrays_overlap(F.split("term", " "), rarest))
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("template", "license", "weight", "names")).alias("postings"))
     )
 
 
 def _locator(vectors: DataFrame, min_cosine: float) -> str:
-    templates = defaultdict(dict)
+    templates = defaultdict(list)
     for row in vectors.select("term", F.inline("postings")).collect():
-        templates[row.template][row.term] = row.weight
+        templates[row.template].append(row)
     return locator(templates.values(), min_cosine)
 
 
@@ -157,7 +166,7 @@ def _best_templates(notices: DataFrame, vectors: DataFrame, min_cosine: float) -
     preference = F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license")
     # Everything from here on is per notice, so no term is shuffled.
     return (
-        _term_frequencies(notices.repartition(skew.shuffle_tasks(notices), _NOTICE), _NOTICE)
+        _term_frequencies(notices.groupBy(_NOTICE).agg(F.min("notice").alias("notice")), _NOTICE)
         .join(F.broadcast(vectors), "term", "left")
         .select(_NOTICE, own, "postings")
         .withColumn("own", F.col("own") / norm)
@@ -200,7 +209,7 @@ def scan_licenses(
     ``templates`` are pairs of a name and a text. A file named like LICENSE or COPYING is compared
     with them whole and by paragraph. In another file, every line, paragraph and comment block is
     compared, as are runs of paragraphs with legal wording and all lines with it together. The best
-    match counts, if it has a word that names the template: one of those that fewest licences use.
+    match counts, if it has a pair of words from the template with one that fewest licences use.
     Terms weigh by how few of the licences use them, so a verdict depends on no other file's text.
     Also added are the ``license_cosine``, the ``license_path`` of the file that says so, and the
     ``license_origin``: ``own``, ``inherited`` or ``none``, for which the other three are null.
@@ -217,13 +226,13 @@ def scan_licenses(
     folder, rules = _folder(path).alias("folder"), is_license_file.alias("rules")
     vectors = materialize(_template_vectors(files.sparkSession, templates))
     notices = _notices(text, F.col("rules"), _locator(vectors, min_cosine))
-    declares = (is_license_file | _spelled(text).rlike(_DECLARATION)).alias("declares")
+    declares = (is_license_file | _declares_license(text)).alias("declares")
     scanned = files.select(key, folder, rules, declares, "text")
     scanned = scanned.withColumn("notice", F.explode_outer(notices)).drop("text")
     scanned = materialize(scanned).withColumn(_NOTICE, F.unhex(F.sha2("notice", 256)))
 
     noticed = scanned.where(F.col("notice").isNotNull())
-    matches = _best_templates(noticed.select(_NOTICE, "notice").distinct(), vectors, min_cosine)
+    matches = _best_templates(noticed, vectors, min_cosine)
     grant = F.struct(
         F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
         F.col("cosine").alias("license_cosine"),

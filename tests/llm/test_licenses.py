@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import posixpath
 import random
@@ -35,6 +36,8 @@ TREE = [
     ("app/x.py", "# Licensed under the Acme License, Version 2.0", UNRECOGNISED, "own", "app/x.py"),
     ("app/nd.md", "Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0", "own", "app/nd.md"),
     ("app/gas.md", "It is released under pressure.", "MIT", "inherited", "app/LICENSE"),
+    ("app/de.txt", "Mit.", "MIT", "inherited", "app/LICENSE"),
+    ("setup.cfg", "license = ISC", "ISC", "own", "setup.cfg"),
     ("app/gpl.py", GPL_HEADER, "GPL-2.0", "own", "app/gpl.py"),
     ("app/long.txt", f"{prose(1, 30_000)}\n{LGPL_LINE}", "LGPL-3.0", "own", "app/long.txt"),
     ("app/lib/COPYING.txt", FULL["BSD-3-Clause"], "BSD-3-Clause", "own", "app/lib/COPYING.txt"),
@@ -123,7 +126,8 @@ def test_a_random_tree_matches_brute_force_that_skips_no_text(spark):
         found = []
         for name, template in templates:
             rarest = min(users[word] for word in template.split())
-            names = {word for word in template.split() if users[word] == rarest}
+            pairs = itertools.pairwise(template.split())
+            names = {pair for pair in pairs if rarest in map(users.get, pair)}
             for own in map(vector, notices):
                 cosine = round(sum(w * own.get(t, 0) for t, w in vector(template).items()), 9)
                 if cosine >= 0.55 and names & own.keys():
