@@ -144,6 +144,15 @@ def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
         spark.conf.set(_BATCH_SETTING, before)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session pass batches of 4 MiB to its tasks, unless its owner has chosen a size.
+
+    This is for results that the caller computes later, out of reach of :func:`batches_of`.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(8 * SLICE_BYTES))
+
+
 def text_function(
     function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:

@@ -192,8 +192,8 @@ def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keep = _KEEP_IN_RUN * stretched + np.where(inner, _KEEP_SPACER, _KEEP_OUTER_SPACER) * spacer
     as_letter = np.where(letters > 0, keep[:, None] + _READ_AS_LETTER, np.inf)
     drop = np.select([stretched | spacer, again[places]], [0.0, _DROP_FROM_PAIR], closing[places])
-    readings = np.column_stack([seen, letters, np.full(len(places), _NOTHING)])
-    return places, readings, np.column_stack([keep, as_letter, drop])
+    readings = np.vstack([seen, letters.T, np.full(len(places), _NOTHING)], dtype=np.int32)
+    return places, readings.T, np.vstack([keep, as_letter.T, drop]).T
 
 
 def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -264,7 +264,7 @@ class CharacterModel:
             seen = self.counts[_slots(grams // _CLASSES, length)]
             followed = np.minimum(self.counts[_slots(grams, length + 1)], seen)
             chances = (followed + _PRIOR * chances) / (seen + _PRIOR)
-        return -np.log(chances + _LEAST_CHANCE)[which]
+        return -np.log(np.minimum(chances + _LEAST_CHANCE, 1))[which]
 
     def _surprisal_of(self, gram: int) -> float:
         """:meth:`surprisal` of one packed context and class, without the overhead of arrays."""
@@ -278,7 +278,7 @@ class CharacterModel:
         for length in range(_ORDER):
             seen = count(gram // _CLASSES, length)
             chance = (min(count(gram, length + 1), seen) + _PRIOR * chance) / (seen + _PRIOR)
-        return -math.log(chance + _LEAST_CHANCE)
+        return -math.log(min(chance + _LEAST_CHANCE, 1))
 
     def decode(self, texts: pa.Array) -> Flat:
         """The likeliest plain reading of each text, in the form of :func:`code_points`."""
@@ -302,6 +302,8 @@ class CharacterModel:
         doubtful = np.flatnonzero(np.isfinite(costs[:, 1]) | np.isfinite(costs[:, 3]))
         starts = doubtful[np.diff(places[doubtful], prepend=-_ORDER) >= _ORDER]
         ends, back = np.append(starts, len(places))[1:], np.arange(_ORDER - 1)
+        is_open = np.logical_or.reduceat(self._may_pay(points, places, costs), starts)
+        starts, ends = starts[is_open], ends[is_open]
         contexts = _classes(points[places[starts, None] - 1 - back]) @ _CLASSES**back
 
         restored, short = points.copy(), ends - starts <= _SIDE_BY_SIDE
@@ -313,6 +315,18 @@ class CharacterModel:
             restored[places[rows]] = _walk(readings[rows], costs[rows], context, surprisal)
         return restored
 
+    def _may_pay(self, points: np.ndarray, places: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        """Whether another reading of each place costs less than the most that it could save.
+
+        That is the surprisal of the place and of the four after it. If no other reading in a
+        stretch can pay, the text as it stands is the best path there.
+        """
+        classes = _classes(points).astype(np.int32)
+        contexts = sum(classes[places - 1 - n] << _CLASS_BITS * n for n in range(_ORDER - 1))
+        spent = np.append(0, self.surprisal(contexts, classes[places]).cumsum())
+        at_stake = spent.take(np.arange(len(places)) + _ORDER, mode="clip") - spent[:-1]
+        return np.minimum(costs[:, 1], costs[:, 3]) < costs[:, 0] + at_stake
+
     def _walk_together(
         self,
         readings: np.ndarray,

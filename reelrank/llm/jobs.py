@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import expressions as E
+from reelrank.llm.arrays import prefer_small_batches
 from reelrank.llm.corpus import KEY, read_documents, read_table, with_notes
 from reelrank.llm.decontamination import find_contamination
 from reelrank.llm.licenses import scan_licenses
@@ -51,6 +52,7 @@ def is_held_out() -> Column:
 
 def train_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The toxicity model of ``docs``, learned from the ``labels`` that are not held out."""
+    prefer_small_batches(spark)
     return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
@@ -166,6 +168,7 @@ def report_runs(docs: DataFrame) -> DataFrame:
     def line(run: Column) -> Column:
         return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
 
+    prefer_small_batches(docs.sparkSession)
     found = collapse_runs(docs.select("doc_id", "text"), min_words=12)
     return found.withColumn("longest", longest_run("runs")).select(
         "doc_id",
@@ -206,6 +209,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(clear, lambda secret: secret["kind"] == kind)).cast("long")
 
+    prefer_small_batches(spark)
     return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(count(rule.kind).alias(f"n_{rule.kind}") for rule in STANDARD_RULES),

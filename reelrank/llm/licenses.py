@@ -161,15 +161,18 @@ def _locator(vectors: DataFrame, min_cosine: float) -> str:
 def _best_templates(notices: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each distinct notice that is close to a template."""
     # Terms that no template has, such as names, weigh least, but do lengthen the vector.
-    own = (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own")
+    # They are merged into one component of that length.
+    own = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     norm = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy(_NOTICE)))
     preference = F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license")
     # Everything from here on is per notice, so no term is shuffled.
     return (
         _term_frequencies(notices.groupBy(_NOTICE).agg(F.min("notice").alias("notice")), _NOTICE)
-        .join(F.broadcast(vectors), "term", "left")
-        .select(_NOTICE, own, "postings")
+        .join(F.broadcast(vectors.select("term", "idf")), "term", "left")
+        .groupBy(_NOTICE, F.when(F.col("idf").isNotNull(), F.col("term")).alias("term"))
+        .agg(F.sqrt(F.sum(own**2)).alias("own"))
         .withColumn("own", F.col("own") / norm)
+        .join(F.broadcast(vectors), "term")
         .select(_NOTICE, "own", F.inline("postings"))
         .groupBy(_NOTICE, "template", "license")
         .agg(F.expr("round(sum(own * weight), 9) AS cosine"), F.bool_or("names").alias("is_named"))
