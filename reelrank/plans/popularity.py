@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.fields import clean_category, total_watches
 from reelrank.operators import popularity
+from reelrank.operators.extracts import Periods
 from reelrank.operators.graphs import rank_videos
 from reelrank.operators.history import real_views
 from reelrank.operators.skew import narrow_to
 from reelrank.sources.inputs import read_input, read_log
 from reelrank.sources.store import Store
 from reelrank.state import startup, viewer_sketches, watch_log
-from reelrank.state.feeds import BATCHES
+from reelrank.state.feeds import BATCHES, apply_extracts
 
 
 def video_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,30 @@ def apply_interactions(
     """
     store = Store(spark, output_dir)
     events = startup.apply_events(store, data_dir, batches)
-    return popularity.as_receipts(watch_log.receipts_of(store.snapshot(), events))
+    return popularity.as_receipts(watch_log.EVENTS.receipts_of(store.snapshot(), events))
+
+
+def backfill_interactions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days: int = 7,
+    overlap_days: int = 3,
+) -> DataFrame:
+    """Load events in overlapping extracts by the clients' clocks, counting each exactly once.
+
+    The clocks disagree with the order of arrival, so an extract holds new, late and repeated
+    events. Returns each event's ``period_start`` and its receipt, whose popularity follows the
+    periods and then ``seq``. Events without a time come last.
+    """
+    periods, store = Periods(days, overlap_days), Store(spark, output_dir)
+    startup.ensure(store, data_dir, watch_log.LOG)
+    events = read_input(spark, data_dir, "watch_events")
+    apply_extracts(store, watch_log.EVENTS, periods.extracts(events), watch_log.record_events)
+    receipts = popularity.as_receipts(watch_log.EVENTS.receipts_of(store.snapshot(), events))
+    dated = events.select("seq", periods.first_day().alias("period_start"))
+    return dated.join(receipts.drop("message"), "seq")
 
 
 def upsert_popularity(

@@ -25,6 +25,16 @@ SELECT seq, user_id, video_id, added AS watch_count,
 FROM (SELECT *, coalesce(watch_count, 1) AS added FROM watch_events)
 LEFT JOIN {sql.totals()} USING (video_id)"""
 
+RECEIPTS_BY_WEEK = f"""
+SELECT seq, period_start, user_id, video_id, added AS watch_count,
+       (coalesce(total, 0) + sum(added) OVER (
+           PARTITION BY video_id ORDER BY period_start NULLS LAST, seq))::BIGINT
+           AS current_popularity
+FROM (SELECT *, coalesce(watch_count, 1) AS added,
+             DATE '1970-01-01' + 7 * floor(epoch(sent_at) / 604800)::INT AS period_start
+      FROM watch_events)
+LEFT JOIN {sql.totals()} USING (video_id)"""
+
 CHANGED_TOTALS = f"""
 SELECT video_id, before.total AS old_total, after.total AS new_total,
        video_id IN (SELECT video_id FROM videos) AS in_catalog

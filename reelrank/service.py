@@ -72,13 +72,13 @@ class Recommender:
 
     def compact(self) -> None:
         """Merge the small files that many batches have appended. No stream may run meanwhile."""
-        feeds = (catalog.SUBMISSIONS, watch_log.EVENTS)
+        receipts = catalog.SUBMISSION_RECEIPTS, watch_log.EVENT_RECEIPTS
         with self.store.commit() as commit:
-            catalog.fold_videos(commit)
-            watch_log.TOTALS.fold(commit)
-            for table in (watch_log.LOG, *(feed.receipts for feed in feeds)):
+            for table in (catalog.VIDEOS, watch_log.TOTALS, *receipts):
                 if len(commit.base.batches(table)) > 1:
-                    commit.replace(table, commit.read(table).hint("rebalance"))
+                    table.fold(commit)
+            if len(commit.base.batches(watch_log.LOG)) > 1:
+                commit.replace(watch_log.LOG, commit.read(watch_log.LOG).hint("rebalance"))
 
     def _request(self, query_text: str, top_k: int) -> DataFrame:
         if top_k < 1:

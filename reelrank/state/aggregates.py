@@ -1,7 +1,7 @@
-"""Stored aggregates, such as totals, that a batch updates by appending its own partial result.
+"""Stored tables, such as totals and receipts, that a batch updates by appending its own share.
 
-What a batch writes thus follows the batch and not the table. Spark combines the partial results
-when the table is read, and now and then they are folded into one.
+What a batch writes thus follows the batch and not the table. Spark combines the shares when the
+table is read, and now and then they are folded into one.
 """
 
 from __future__ import annotations
@@ -32,36 +32,42 @@ def is_due_for_folding(snapshot: Snapshot, table: Table) -> bool:
 
 
 @dataclass(frozen=True, kw_only=True)
-class Aggregate(Table):
-    """A table whose batches ``combine`` by key. ``key`` is the integer column to look rows up by.
-
-    ``combine`` must leave the rows of a single batch, and its own result, as they are.
-    """
+class SortedTable(Table):
+    """A table in order of the integer column ``key``, by which its rows are looked up."""
 
     key: str
-    combine: Callable[[DataFrame], DataFrame]
     options: Mapping[str, int] = field(default_factory=SMALL_PAGES.copy, compare=False)
 
-    def combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows)
-
     def read_for(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The rows of the keys in ``wanted``. Those of other keys are mostly not even read."""
         batches = snapshot.batches(self)
         rows = rows_with_keys(snapshot.read_batches(self, batches), wanted, self.key)
-        return self.combine(rows) if len(batches) > 1 else rows
+        return self.combined(rows) if len(batches) > 1 else rows
 
     def replace(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         return commit.replace(self, in_key_order(rows, self.key))
 
     def add(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Append the partial result of one batch, and return it as read back."""
+        """Append the share of one batch, and return it as read back."""
         added = commit.append(self, rows.sortWithinPartitions(self.key))
         if is_due_for_folding(commit.view(), self):
             self.fold(commit)
         return added
 
     def fold(self, commit: Commit) -> None:
-        """Replace all partial results by their combination."""
+        """Rewrite the table's batches as one, which reads the same."""
         self.replace(commit, commit.read(self))
+
+
+@dataclass(frozen=True, kw_only=True)
+class Aggregate(SortedTable):
+    """A table whose batches hold partial results, which ``combine`` by key.
+
+    ``combine`` must leave the rows of a single batch, and its own result, as they are.
+    """
+
+    combine: Callable[[DataFrame], DataFrame]
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows)

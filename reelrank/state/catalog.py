@@ -7,34 +7,38 @@ their ids, so a batch of submissions reads only the pages on which its own ids w
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.operators import admission, ranking
 from reelrank.operators.encoders import DeliveredEmbeddings, Encoder, encode_videos, stand_in_name
-from reelrank.operators.lookup import SMALL_PAGES, in_key_order
+from reelrank.operators.lookup import in_key_order
 from reelrank.operators.popularity import with_popularity
 from reelrank.search.exact import ExactIndex
 from reelrank.search.metrics import Metric
 from reelrank.search.neighbours import Index
 from reelrank.sources import schemas
-from reelrank.sources.store import Commit, Snapshot, Table
-from reelrank.state.aggregates import is_due_for_folding
+from reelrank.sources.store import Commit, Snapshot
+from reelrank.state.aggregates import SortedTable
 from reelrank.state.feeds import Feed
 from reelrank.state.watch_log import TOTALS
 
 # stand_in names the encoder of a vector that only imitates a delivered one. catalog_version is the
 # number of the batch that first stored the vector.
-VIDEOS = Table(
+VIDEOS = SortedTable(
     "videos",
     f"{schemas.VIDEOS}, added_seq BIGINT, stand_in STRING, catalog_version BIGINT",
-    options=SMALL_PAGES,
+    key="video_id",
 )
 # An added video's receipt holds all that was submitted, so that a rebuild can add it again.
-SUBMISSION_RECEIPTS = Table(
+SUBMISSION_RECEIPTS = SortedTable(
     "submission_receipts",
     f"seq BIGINT, {schemas.VIDEO_DETAILS}, status STRING, message STRING, reason STRING,"
     " refused_embedding ARRAY<FLOAT>, delivered_embedding ARRAY<FLOAT>",
+    key="seq",
 )
 SUBMISSIONS = Feed("video_submissions", SUBMISSION_RECEIPTS)
 
@@ -97,11 +101,6 @@ def with_submitted_videos(snapshot: Snapshot, videos: DataFrame) -> DataFrame:
     return videos.unionByName(submitted, allowMissingColumns=True)
 
 
-def fold_videos(commit: Commit) -> None:
-    """Rewrite the catalog's batches as one, with the same rows."""
-    commit.replace(VIDEOS, in_key_order(commit.read(VIDEOS), "video_id"))
-
-
 def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> DataFrame:
     """Add the submissions that qualify, each with its vector; store and return receipts for all.
 
@@ -121,12 +120,14 @@ def admit_videos(commit: Commit, submissions: DataFrame, encoder: Encoder) -> Da
         "refused_embedding": F.when(failed, F.col("embedding")),
         "delivered_embedding": F.when(~failed & ~duplicate, F.col("delivered")),
     }
-    added = admission.admitted(judged, "stand_in").sortWithinPartitions("video_id")
+    added = admission.admitted(judged, "stand_in")
     added = added.withColumn("catalog_version", F.lit(commit.next_batch(VIDEOS)))
-    stored = commit.append_all({SUBMISSION_RECEIPTS: judged.withColumns(details), VIDEOS: added})
-    if is_due_for_folding(commit.view(), VIDEOS):
-        fold_videos(commit)
-    return stored[0]
+    receipts, _ = side_by_side(
+        commit.spark,
+        partial(SUBMISSION_RECEIPTS.add, commit, judged.withColumns(details)),
+        partial(VIDEOS.add, commit, added),
+    )
+    return receipts
 
 
 def read_catalog(snapshot: Snapshot) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.sources.scratch import materialize, scratch_scope
-from reelrank.sources.store import Commit, Snapshot, Store, Table
+from reelrank.sources.store import Commit, Snapshot, Store
+from reelrank.state.aggregates import SortedTable
 
 BATCHES = 3
 
@@ -24,7 +25,14 @@ class Feed:
     """A kind of call with a unique ``seq``. A call has been applied if it has a receipt."""
 
     name: str
-    receipts: Table
+    receipts: SortedTable
+
+    def receipts_of(self, snapshot: Snapshot, calls: DataFrame) -> DataFrame:
+        """The stored receipts of some calls, whichever job applied them.
+
+        A few calls read only the pages on which their numbers would stand, however old they are.
+        """
+        return self.receipts.read_for(snapshot, calls)
 
     def pending(self, snapshot: Snapshot, calls: DataFrame) -> DataFrame:
         """The calls that the store has not applied."""
@@ -46,11 +54,12 @@ class Feed:
     def _pending(
         self, snapshot: Snapshot, calls: DataFrame, low: int | None, high: int | None
     ) -> DataFrame:
-        # Calls beyond all applied ones need no look-up; others read the receipts of their range.
-        if low is None or low > snapshot.positions.get(self.name, low - 1):
+        # Calls beyond all applied ones need no look-up.
+        if low is None or low > (position := snapshot.positions.get(self.name, low - 1)):
             return calls
-        applied = snapshot.read(self.receipts).select("seq").where(F.col("seq").between(low, high))
-        return materialize(calls.join(applied, "seq", "left_anti"))
+        in_doubt = F.col("seq").between(low, min(high, position))
+        applied = self.receipts_of(snapshot, calls.where(in_doubt)).where(in_doubt)
+        return materialize(calls.join(applied.select("seq"), "seq", "left_anti"))
 
 
 def arrival_ranges(arrivals: list[DataFrame], batches: int) -> list[tuple[int, int]]:
@@ -82,3 +91,22 @@ def apply_in_batches(
             change(commit, *(calls.where(F.col("seq").between(low, high)) for calls in pending))
             for feed in feeds:
                 feed.advance(commit, high)
+
+
+def apply_extracts(
+    store: Store,
+    feed: Feed,
+    extracts: Iterable[DataFrame],
+    change: Callable[[Commit, DataFrame], object],
+) -> None:
+    """Commit ``change(commit, calls)`` for the pending calls of each extract in turn.
+
+    Extracts may overlap and need not follow ``seq``. One with nothing new commits nothing.
+    """
+    for extract in extracts:
+        with scratch_scope():
+            calls = feed.pending(store.snapshot(), extract)
+            if (high := _span(calls.select("seq"))[1]) is not None:
+                with store.commit() as commit:
+                    change(commit, calls)
+                    feed.advance(commit, high)

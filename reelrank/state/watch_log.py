@@ -13,7 +13,7 @@ from reelrank.operators import popularity
 from reelrank.operators.skew import materialize_if_large
 from reelrank.sources import schemas
 from reelrank.sources.store import Commit, Snapshot, Table
-from reelrank.state.aggregates import Aggregate
+from reelrank.state.aggregates import Aggregate, SortedTable
 from reelrank.state.feeds import Feed
 
 # A video's watches and the number of log rows that they come from. Both add up over batches.
@@ -45,10 +45,11 @@ TOTALS = Aggregate("totals", SUMS, key="video_id", combine=add_up)
 STREAM_BACKLOG = Table("stream_backlog", SUMS)
 
 # total_before is the video's stored total, if any, in the version that the event was applied to.
-EVENT_RECEIPTS = Table(
+EVENT_RECEIPTS = SortedTable(
     "event_receipts",
     f"seq BIGINT, {schemas.INTERACTIONS}, current_popularity BIGINT, total_before BIGINT,"
     " version BIGINT",
+    key="seq",
 )
 EVENTS = Feed("watch_events", EVENT_RECEIPTS)
 
@@ -82,7 +83,7 @@ def append_events(
     receipts = receipts.withColumn("version", F.lit(commit.base.version))
     receipts, sums, _ = side_by_side(
         commit.spark,
-        partial(commit.append, EVENT_RECEIPTS, receipts),
+        partial(EVENT_RECEIPTS.add, commit, receipts),
         partial(TOTALS.add, commit, sums_of(rows)),
         partial(commit.append, LOG, rows),
     )
@@ -101,14 +102,9 @@ def record_events(commit: Commit, events: DataFrame) -> DataFrame:
     return popularity.as_receipts(receipts)
 
 
-def receipts_of(snapshot: Snapshot, events: DataFrame) -> DataFrame:
-    """The stored receipts of the given events, whichever job applied them."""
-    return snapshot.read(EVENT_RECEIPTS).join(events.select("seq"), "seq", "left_semi")
-
-
 def total_changes(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     """Per video of some applied events, its ``old_total`` before them and its ``new_total``."""
-    touched = receipts_of(snapshot, events).groupBy("video_id")
+    touched = EVENTS.receipts_of(snapshot, events).groupBy("video_id")
     old = touched.agg(F.min_by("total_before", "version").alias("old_total"))
     totals = TOTALS.read_for(snapshot, events)
     return old.join(totals.select("video_id", F.col("total").alias("new_total")), "video_id")

@@ -83,7 +83,7 @@ def stream_interaction_receipts(
     startup.ensure(store, data_dir, watch_log.LOG)
     _play(store, data_dir, "watch_events", writers.popularity_writer, batches)
     events = read_input(spark, data_dir, "watch_events")
-    return as_receipts(watch_log.receipts_of(store.snapshot(), events)).drop("message")
+    return as_receipts(watch_log.EVENTS.receipts_of(store.snapshot(), events)).drop("message")
 
 
 def stream_category_leaders(
