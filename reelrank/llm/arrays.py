@@ -136,12 +136,15 @@ def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
 
     By default a batch takes up to 64 MiB, both outside the executor's heap and in Python.
     """
-    before = spark.conf.get(_BATCH_SETTING)
+    before = spark.conf.get(_BATCH_SETTING, None)
     spark.conf.set(_BATCH_SETTING, str(size))
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_SETTING, before)
+        if before is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, before)
 
 
 def prefer_small_batches(spark: SparkSession) -> None:

@@ -102,6 +102,10 @@ def test_a_shard_spans_batches_and_the_session_keeps_its_batch_size(spark, path,
     assert set(bag(read_shards(session, str(tmp_path)), "part").values()) == {1}
     assert session.conf.get(setting) == "9m"
 
+    session.conf.unset(setting)
+    write_tokens(frame(session, rows[:1]), str(tmp_path / "again"), path, end_id=2)
+    assert session.conf.get(setting, None) is None
+
 
 def test_no_rows(spark, path, tmp_path):
     write_tokens(frame(spark, []), str(tmp_path), path, end_id=2)
