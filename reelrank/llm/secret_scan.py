@@ -104,6 +104,21 @@ def _in_code_points(data: bytes, secrets: Sequence[Secret]) -> list[Secret]:
     return [secret._replace(start=start, end=end) for secret, (start, end) in zip(secrets, spans)]
 
 
+def _without_overruns(secrets: dict[Secret, bool | None]) -> list[Secret]:
+    """Drop second readings of a compressed stream that run past the place where it ended.
+
+    Resolving escapes once too often shortens a stream, which then swallows the text after it. Each
+    secret comes with whether its outermost stream ended properly, or None if it is in no stream.
+    """
+    closed = sorted((found for found, ended in secrets.items() if ended), reverse=True)
+    first_ends = {(found.kind, found.start): found.end for found in closed}
+    return [
+        found
+        for found, ended in secrets.items()
+        if ended is None or found.end <= first_ends.get((found.kind, found.start), found.end)
+    ]
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """Searches by ``rules`` under ``wrappings``, to any depth.
@@ -149,28 +164,29 @@ class SecretScanner:
             layer, data, rules, wrappings = worklist.popleft()
             findings.extend((layer, Secret(r.kind, *at, ())) for r in rules for at in r.spans(data))
             for name, _, unwrap in wrappings:
-                for decoded, source in unwrap(data, room):
+                for decoded, source, ended in unwrap(data, room):
                     if decoded is None:
                         findings.append((layer, Secret(OVERSIZED, *source(0, 0), (name,))))
                         continue
                     inner, room = _digest(decoded), room - len(decoded)
-                    links[inner].append((layer, name, source))
+                    links[inner].append((layer, name, source, ended))
                     if inner not in seen:
                         seen.add(inner)
                         worklist.append((inner, decoded, self.rules, self.wrappings))
 
         # Breadth first, so a span that is reached in several ways keeps the fewest wrappings.
-        reached, secrets = set(), []
-        while findings:
-            layer, (kind, start, end, names) = findings.popleft()
+        reached, secrets, outwards = set(), {}, deque((*found, None) for found in findings)
+        while outwards:
+            layer, (kind, start, end, names), stream_ended = outwards.popleft()
             if (layer, kind, start, end) in reached:
                 continue
             reached.add((layer, kind, start, end))
             if layer == top:
-                secrets.append(Secret(kind, start, end, names))
-            for outer, name, source in links[layer]:
-                findings.append((outer, Secret(kind, *source(start, end), (name, *names))))
-        return secrets
+                secrets[Secret(kind, start, end, names)] = stream_ended
+            for outer, name, source, ended in links[layer]:
+                wrapped = Secret(kind, *source(start, end), (name, *names))
+                outwards.append((outer, wrapped, stream_ended if ended is None else ended))
+        return _without_overruns(secrets)
 
 
 STANDARD_SCANNER = SecretScanner()

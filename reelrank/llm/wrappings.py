@@ -24,10 +24,14 @@ Span = tuple[int, int]
 
 
 class Layer(NamedTuple):
-    """Decoded ``data``, or None if it was too large, with the ``source`` of any span of it."""
+    """Decoded ``data``, or None if it was too large, with the ``source`` of any span of it.
+
+    The layer of a compressed stream also says whether that stream ``ended`` properly.
+    """
 
     data: bytes | None
     source: Callable[[int, int], Span]
+    ended: bool | None = None
 
 
 class Wrapping(NamedTuple):
@@ -111,11 +115,12 @@ def _unescape(data: bytes, room: int) -> Iterator[Layer]:
         yield Layer(plain, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
 
 
-_FORM_SIGN = re.compile(rf"\+{_PERCENT}|{_PERCENT}\+".encode())
+_UNESCAPED = "[A-Za-z0-9_.~*-]*"
+_FORM_SIGN = re.compile(rf"\+{_UNESCAPED}{_PERCENT}|{_PERCENT}{_UNESCAPED}\+".encode())
 
 
 def _form_spaces(data: bytes, room: int) -> Iterator[Layer]:
-    """The data with plus signs read as spaces, if one stands beside a URL escape as in a form."""
+    """The data with plus signs read as spaces, if one shares a form's value with a URL escape."""
     if sign := _FORM_SIGN.search(data):
         if len(data) > room:
             yield Layer(None, partial(_whole, sign.span()))
@@ -220,7 +225,7 @@ def _compressed(
                 yield Layer(None, partial(_whole, (found.start(), len(data))))
                 return
             if plain and (ended or not must_end):
-                yield Layer(plain, partial(_whole, (found.start(), end)))
+                yield Layer(plain, partial(_whole, (found.start(), end)), ended)
             at = end if ended else found.end()
 
     return Wrapping(name, magic, unwrap)
@@ -236,7 +241,7 @@ def _bare_deflate(data: bytes, room: int) -> Iterator[Layer]:
     if len(plain) > room:
         yield Layer(None, partial(_whole, (0, len(data))))
     elif stream.eof and (size := len(data) - len(stream.unused_data)) >= _SHORTEST_SECRET:
-        yield Layer(plain, partial(_whole, (0, size)))
+        yield Layer(plain, partial(_whole, (0, size)), True)
 
 
 STANDARD_WRAPPINGS = (

@@ -16,7 +16,7 @@ from urllib.parse import quote_from_bytes, quote_plus
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from reelrank.llm import jobs
@@ -94,6 +94,9 @@ STEPS = st.one_of(
 
 @settings(deadline=None, max_examples=200)
 @given(st.lists(STEPS, min_size=1, max_size=4), st.sampled_from([PASSWORD, ACCESS_KEY, HEX_KEY]))
+@example([("base64",), ("base64",), ("url",), ("zstd", "url")], PASSWORD)
+@example([("url",), ("zstd", "url")], PASSWORD)
+@example([("byte escapes",), ("zlib", "form")], HEX_KEY)
 def test_any_nesting_is_unwrapped_and_redacted(steps, secret):
     wrapped = f"some words; {secret}; more words".encode()
     for name in (name for step in steps for name in step):
