@@ -153,8 +153,7 @@ def scan_all(
     room, item_count = limits.BROADCAST_BYTES.of(probes), count_items()
     probe_count, size = _probe_bytes(probes, dimension, item_count)
     if item_count * _vector_bytes(dimension) <= min(size, room):
-        few = items.toArrow()
-        probes = skew.spread(probes, _MIN_PROBES_PER_TILE * _vector_bytes(dimension))
+        few, probes = items.toArrow(), skew.spread(probes)
         found = _scan_past(few, probes, lambda held, block: kernel(block, held), schema, rows)
         return Scan(found, 1)
     if size <= room * limits.BROADCAST_BLOCKS.of(probes):
