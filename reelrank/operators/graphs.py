@@ -6,14 +6,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import limits
 from reelrank.operators import skew
+from reelrank.operators.user_tiles import TILE, UserTiles
 from reelrank.sources.scratch import materialize
 
 _STEPS_PER_CUT = 5
+_ENDS = ("user_id", "video_id")
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,59 @@ class _Side:
         )
 
 
+def _pack_tile(links: pa.Table) -> pa.Table:
+    """A tile's links as one row, with each end as the place of its id among those of the tile."""
+    ends = {}
+    for name in _ENDS:
+        ids = links[name].combine_chunks().dictionary_encode()
+        places = (pc.rank(ids.dictionary).to_numpy() - 1).astype(np.int32)
+        ends[name] = places[ids.indices.to_numpy()]
+    packed = {name: [places.tobytes()] for name, places in ends.items()}
+    return pa.table({TILE: links[TILE][:1], "users": [int(ends["user_id"].max()) + 1], **packed})
+
+
+def _through_users(
+    packed: DataFrame, scores: DataFrame, tiles: int, base: float, damping: float
+) -> DataFrame:
+    """Two steps: each tile's users take in the videos' shares, and share out their own scores."""
+
+    def step(tile: pa.Table, shares: pa.Table) -> pa.Table:
+        user, video = (np.frombuffer(tile[end][0].as_py(), np.int32) for end in _ENDS)
+        shares = shares.sort_by("node")
+        own = base + damping * np.bincount(user, shares["share"].to_numpy()[video])
+        received = np.bincount(video, (own / np.bincount(user))[user])
+        return pa.table({"node": shares["node"], "received": received})
+
+    sent = scores.selectExpr(f"explode(tiles) AS {TILE}", "node", "score / viewers AS share")
+    both = packed.groupBy(TILE).cogroup(sent.repartitionById(tiles, TILE).groupBy(TILE))
+    return both.applyInArrow(step, f"node {dict(scores.dtypes)['node']}, received DOUBLE")
+
+
+def _rank_in_tiles(links: DataFrame, tiles: UserTiles, steps: int, damping: float) -> DataFrame:
+    """PageRank in which users never leave their tile, and a score moves once per video and tile."""
+    placed = tiles.place(links)
+    videos = materialize(
+        placed.groupBy(TILE, F.col("video_id").alias("node"))
+        .count()
+        .groupBy("node")
+        .agg(F.sum("count").alias("viewers"), F.collect_list(TILE).alias("tiles"))
+    )
+    columns = f"{TILE} INT, users BIGINT, user_id BINARY, video_id BINARY"
+    packed = placed.groupBy(TILE).applyInArrow(_pack_tile, columns)
+    packed = packed.repartitionById(tiles.count, TILE).persist()
+    try:
+        nodes = max(1, videos.count() + (packed.agg(F.sum("users")).first()[0] or 0))
+        base, scores = (1 - damping) / nodes, videos.withColumn("score", F.lit(1 / nodes))
+        # With an odd number of steps, the users begin, from their starting scores.
+        for rule in [(1 / nodes, 0.0)] * (steps % 2) + [(base, damping)] * (steps // 2):
+            sent = _through_users(packed, scores, tiles.count, *rule)
+            summed = sent.groupBy("node").agg((base + damping * F.sum("received")).alias("score"))
+            scores = materialize(videos.join(summed, "node"))
+        return scores.select(F.col("node").alias("video_id"), "viewers", "score")
+    finally:
+        packed.unpersist()
+
+
 def rank_videos(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank on the undirected graph of distinct ``user_id`` and ``video_id`` links.
 
@@ -64,6 +120,14 @@ def rank_videos(links: DataFrame, steps: int = 20, damping: float = 0.85) -> Dat
     just the side that the result depends on.
     """
     links = materialize(links)
+    tiles = UserTiles.of(links)
+    if tiles.heavy is None:
+        return _rank_in_tiles(links, tiles, steps, damping)
+    return _rank_by_lists(links, steps, damping)
+
+
+def _rank_by_lists(links: DataFrame, steps: int, damping: float) -> DataFrame:
+    """PageRank that shuffles at every step, and so can split a user who fits no tile."""
     videos, users = _Side.of(links, "video_id", "user_id"), _Side.of(links, "user_id", "video_id")
     try:
         nodes = max(1, videos.degrees().union(users.degrees()).count())
