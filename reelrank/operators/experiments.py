@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.skew import sized_tasks
 from reelrank.sources.scratch import materialize
 
 ARMS = ("control", "treatment")
@@ -27,6 +28,9 @@ def _activity(arms: DataFrame, before: DataFrame, during: DataFrame) -> DataFram
     """Per user, their arm and each metric ``_before`` and ``_during`` the test."""
     rows = before.select("user_id", "video_id", F.lit(False).alias("in_test"))
     rows = rows.union(during.select("user_id", "video_id", F.lit(True)))
+    # Few rows share a pair, so summing before the shuffle would only fill a task's memory.
+    tasks = sized_tasks(rows)
+    rows = rows.repartition(tasks, "user_id", "video_id")
     pairs = rows.groupBy("user_id", "video_id").agg(
         F.count_if(~F.col("in_test")).alias("before"), F.count_if("in_test").alias("during")
     )
@@ -38,7 +42,8 @@ def _activity(arms: DataFrame, before: DataFrame, during: DataFrame) -> DataFram
             F.count(F.when(watched, F.col("video_id"))).alias(f"videos_{period}"),
             F.max(watched.cast("long")).alias(f"active_{period}"),
         ]
-    return arms.join(pairs.groupBy("user_id").agg(*measures), "user_id", "left").fillna(0)
+    activity = pairs.repartition(tasks, "user_id").groupBy("user_id").agg(*measures)
+    return arms.repartition(tasks, "user_id").join(activity, "user_id", "left").fillna(0)
 
 
 def _comparison(metric: str, slope: float) -> Column:

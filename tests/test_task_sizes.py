@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from reelrank import limits
+from reelrank.operators import experiments
 from reelrank.operators.skew import input_bytes, task_slots
 from reelrank.plans import personal
-from reelrank.sources.inputs import read_log
+from reelrank.sources.inputs import read_input, read_log
 from tests.support.runs import session_with
-from tests.support.shuffles import shuffled
+from tests.support.shuffles import note_shuffles, shuffled
 from tests.support.tables import pocket_tables, write_tables
 
 
@@ -29,3 +30,10 @@ def session(spark, folder):
 def test_category_affinity_sizes_its_tasks_by_the_log(session, folder):
     affinity = personal.category_affinity(session, folder)
     assert max(shuffled(affinity, "numPartitions")) >= 2 * task_slots(affinity) + 8
+
+
+def test_comparing_arms_sizes_its_tasks_by_the_log(session, folder, monkeypatch):
+    noted = note_shuffles(monkeypatch, experiments, session, "numPartitions")
+    log, users = read_log(session, folder), read_input(session, folder, "users")
+    experiments.compare_arms(experiments.assign_arms(users, "trial"), log, log)
+    assert min(noted) >= 2 * task_slots(log) + 8
