@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.fields import tokens, video_text
-from reelrank.functions.matrices import grouped_sums, to_vectors, unit_rows
+from reelrank.functions.matrices import to_vectors, unit_rows
 from reelrank.functions.vectors import is_usable
 from reelrank.sources.scratch import materialize
 
@@ -49,11 +49,15 @@ def token_hasher(dimension: int) -> Callable[[pa.ListArray], pa.ListArray]:
         return bytes(hashlib.md5(text, usedforsecurity=False).digest()[0] < 0x80 for text in texts)
 
     def hash_tokens(texts: pa.ListArray) -> pa.ListArray:
-        words = texts.flatten().dictionary_encode()
-        bits = b"".join(map(positive_components, words.dictionary.to_pylist()))
-        signs = 2.0 * np.frombuffer(bits, np.int8).reshape(-1, dimension) - 1
-        owners = pc.list_parent_indices(texts).to_numpy()
-        sums = grouped_sums(owners, len(texts), signs, words.indices.to_numpy())
+        flat, owners = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
+        step = max(1, _COMPONENTS_AT_ONCE // dimension)
+        sums = np.zeros((len(texts), dimension))
+        for at in range(0, len(flat), step):
+            words = flat[at : at + step].dictionary_encode()
+            known = b"".join(map(positive_components, words.dictionary.to_pylist()))
+            bits = np.frombuffer(known, np.int8).reshape(-1, dimension)[words.indices.to_numpy()]
+            rows, firsts = np.unique(owners[at : at + step], return_index=True)
+            sums[rows] += np.add.reduceat(2 * bits - 1, firsts, dtype=np.int32)
         return to_vectors(unit_rows(sums).astype(np.float32), missing=~sums.any(axis=1))
 
     return hash_tokens
