@@ -36,3 +36,10 @@ def test_texts_that_are_summed_in_pieces_get_their_whole_vectors():
     expected = unit_rows(np.array([1000 * a + 500 * b, 700 * b + c])).astype(np.float32)
     assert vectors.is_null().to_pylist() == [False, True, True, False]
     assert np.array_equal(to_matrix(vectors.drop_null()), expected)
+
+
+def test_a_later_task_does_not_hash_a_token_again(monkeypatch):
+    hashed, md5, texts = [], hashlib.md5, pa.array([["cats", "dogs"]])
+    first = token_hasher(1536)(texts)
+    monkeypatch.setattr(hashlib, "md5", lambda text, **how: hashed.append(text) or md5(text, **how))
+    assert token_hasher(1536)(texts) == first and not hashed
