@@ -55,13 +55,9 @@ def rows_of_videos(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def running_popularity(events: DataFrame, totals: DataFrame) -> DataFrame:
     """Each event with its video's ``total_before`` all of them, and the total just after it."""
     counted = events.select("seq", "user_id", "video_id", event_watches().alias("watch_count"))
-    running = running_totals(
-        salted_join(counted, totals.select("video_id", "total"), "video_id", "left"),
-        keys=["video_id"],
-        order=["seq"],
-        amounts={"added": F.col("watch_count")},
-    )
-    return running.select(
+    # Summing comes first, or its search for hot videos would run the join an extra time.
+    running = running_totals(counted, ["video_id"], ["seq"], {"added": F.col("watch_count")})
+    return salted_join(running, totals.select("video_id", "total"), "video_id", "left").select(
         *counted.columns,
         (F.coalesce("total", F.lit(0)) + F.col("added")).alias("current_popularity"),
         F.col("total").alias("total_before"),
